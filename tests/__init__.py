@@ -1,0 +1 @@
+"""Tests of the library. The sample tables are found through TEST_DATA_DIR."""

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from trailerlake.definitions import sql_definition
 from trailerlake.sources.schemas import SOURCE_TABLES
 
 Rows = list[dict]
@@ -19,6 +20,17 @@ def rows_of(frame: DataFrame) -> Rows:
     return _naive(frame.toArrow().to_pylist())
 
 
+def values(frame: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or the sorted tuples of several."""
+    rows = rows_of(frame.select(*columns).orderBy(*columns))
+    return [row[columns[0]] if len(columns) == 1 else tuple(row.values()) for row in rows]
+
+
+def defined_rows(name: str, data_dir: str) -> Rows:
+    """The rows that the named SQL definition gives."""
+    return sql_rows(sql_definition(name), data_dir)
+
+
 def sql_rows(statement: str, data_dir: str) -> Rows:
     """The rows of a DuckDB statement over the source tables in a folder."""
     with duckdb.connect() as connection:

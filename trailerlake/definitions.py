@@ -26,6 +26,11 @@ def _in_dependency_order(name: str) -> list[str]:
     return list(dict.fromkeys([*needed, name]))
 
 
+def has_definition(name: str) -> bool:
+    """Whether there is a definition of that name."""
+    return name in _statements()
+
+
 def sql_over_definitions(statement: str, *names: str) -> str:
     """A SELECT statement made self-contained by the definitions that it reads."""
     needed = dict.fromkeys(step for name in names for step in _in_dependency_order(name))

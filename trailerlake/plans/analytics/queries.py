@@ -8,6 +8,7 @@ from trailerlake.plans.analytics import estimates, rates
 from trailerlake.plans.conduct.infractions import infractions, monitored_limits
 from trailerlake.plans.trips.segments import find_trips
 from trailerlake.plans.trips.summaries import route, summarize
+from trailerlake.session import materialize
 from trailerlake.sources.dataset import Dataset
 
 
@@ -27,7 +28,7 @@ def customer_fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_infraction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The infractions of each trip, and their rate per 100 km."""
     data = Dataset(spark, data_dir)
-    trips = find_trips(data.positions)
+    trips = materialize(find_trips(data.positions))
     return rates.trip_rates(trips, summarize(data.positions, trips, route()), _infractions(data))
 
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailerlake.periods import DayRange
 from trailerlake.plans.brakes import enrichment, scoring
 from trailerlake.plans.brakes.frames import EVENT_KEY, decode_frames, rejected_frames
-from trailerlake.plans.brakes.kinematics import kinematics_from_frames
+from trailerlake.plans.brakes.kinematics import kinematics, kinematics_from_frames
 from trailerlake.sources.merges import append_unseen, insert_first, upsert
 from trailerlake.sources.tables import Store, VersionedTable
 
-_PENDING, _CONSUMED = "pending", "consumed"
+# How far a usable braking has come. It is retired if the load settings change while it waits.
+_PENDING, _CONSUMED, _RETIRED = "pending", "consumed", "retired"
 
 SET_LATER = {**enrichment.ENRICHMENT, "change_time": "timestamp", "outdated": "boolean"}
 
@@ -74,6 +76,22 @@ def score_frames(
     _store_scores(store, scoring.number_events(events), vehicles, scoring.WINDOW_SIZE)
 
 
+def score_stored_events(
+    store: Store, positions: DataFrame, vehicles: DataFrame, versions: DataFrame
+) -> None:
+    """The regular run on the event table: enrich, flag, and score the windows that are new."""
+    enrich_stored_events(store, positions, vehicles)
+    flag_stored_events(store, versions)
+    queue = _scoring_queue(store)
+    if queue.partitions():
+        waiting = enrichment.flag_outdated(queue.read([_PENDING]), versions)
+        progress = f"IF(outdated, '{_RETIRED}', progress) AS progress"
+        queue.replace_partitions(waiting.selectExpr(*scoring.MODEL_INPUTS, progress), [_PENDING])
+    usable = kinematics(event_table(store).read(), enrichment.eligible_vehicles(vehicles))
+    score_new_events(store, usable, vehicles)
+    flag_stored_scores(store, versions)
+
+
 def score_new_events(
     store: Store, new_events: DataFrame, vehicles: DataFrame, size: int = scoring.WINDOW_SIZE
 ) -> None:
@@ -86,7 +104,9 @@ def score_new_events(
     queue = _scoring_queue(store)
     arrivals = new_events.select(scoring.MODEL_INPUTS)
     if queue.partitions():
-        arrivals = arrivals.join(queue.read().select("frame_id"), "frame_id", "left_anti")
+        since = DayRange.spanning(arrivals, F.to_date("message_time")).start
+        taken_in = queue.read().where(F.col("message_time") >= since).select("frame_id")
+        arrivals = arrivals.join(taken_in, "frame_id", "left_anti")
     queue.append(arrivals.withColumn("progress", F.lit(_PENDING)))
 
     numbered = scoring.number_events(queue.read([_PENDING]))
@@ -100,7 +120,8 @@ def scoring_standings(
     store: Store, vehicles: DataFrame, size: int = scoring.WINDOW_SIZE
 ) -> DataFrame:
     """Where every eligible vehicle stands after the runs of `score_new_events` so far."""
-    events = _scoring_queue(store).read().withColumn("consumed", F.col("progress") == _CONSUMED)
+    events = _scoring_queue(store).read([_PENDING, _CONSUMED])
+    events = events.withColumn("consumed", F.col("progress") == _CONSUMED)
     eligible = enrichment.eligible_vehicles(vehicles)
     return scoring.standings(eligible, events, score_table(store).read(), size)
 

@@ -38,7 +38,7 @@ _BLOCK = ["vehicle_id", "block"]
 
 
 def adjusted_pressure(pressure: Column, retarder_share: Column) -> Column:
-    """The pressure, lowered by up to 23% of its effective part where the retarder is little used."""
+    """The pressure, lowered by up to 23% of its effective part if the retarder is little used."""
     factor = 1 - 0.23 * (1 - 3.3 * retarder_share)
     lowered = ONSET_PRESSURE_BAR + (pressure - ONSET_PRESSURE_BAR) * factor
     return F.when(retarder_share < USUAL_RETARDER_SHARE, lowered).otherwise(pressure)

@@ -72,7 +72,7 @@ def infractions(positions: DataFrame, limits: DataFrame, *carried: str) -> DataF
             }
         )
     )
-    return drop_copies(found.select(*DETAIL_COLUMNS, *carried), *DETAIL_KEY, *carried)
+    return drop_copies(found.select(*DETAIL_COLUMNS, *carried), *DETAIL_KEY)
 
 
 def daily_counts(details: DataFrame, *keys: str) -> DataFrame:

@@ -4,16 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from trailerlake.plans.conduct.infractions import DETAIL_KEY, daily_counts, infractions
+from trailerlake.periods import DayRange
+from trailerlake.plans.conduct.infractions import (
+    DETAIL_COLUMNS,
+    DETAIL_KEY,
+    daily_counts,
+    infractions,
+)
 from trailerlake.sources.merges import append_unseen
+from trailerlake.sources.positions import landed_on
 from trailerlake.sources.tables import Store, Table
 
 
-def load_infraction_details(store: Store, new_positions: DataFrame, limits: DataFrame) -> Table:
-    """Append the infractions of newly landed positions, skipping any that are already stored."""
-    table = store.partitioned("infraction_details", "insert_day")
-    append_unseen(table, infractions(new_positions, limits, "insert_day"), DETAIL_KEY)
-    return table
+def infraction_table(store: Store) -> Table:
+    """The infraction details, by the day on which their positions landed."""
+    return store.partitioned("infraction_details", "insert_day")
+
+
+def load_infractions(
+    store: Store, positions: DataFrame, limits: DataFrame, insert_days: DayRange
+) -> None:
+    """Find and store the infractions of the positions that landed on the given days."""
+    store_infractions(store, infractions(landed_on(positions, insert_days), limits, "insert_day"))
+
+
+def store_infractions(store: Store, details: DataFrame) -> None:
+    """Append detail rows, skipping any that an earlier attempt has stored."""
+    rows = details.select(*DETAIL_COLUMNS, "insert_day")
+    append_unseen(infraction_table(store), rows, DETAIL_KEY)
 
 
 def rebuild_infraction_counts(store: Store, positions: DataFrame, limits: DataFrame) -> Table:

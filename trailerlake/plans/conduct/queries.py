@@ -12,10 +12,10 @@ from trailerlake.sources.tables import Store
 
 def infraction_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The infraction detail table."""
-    data = Dataset(spark, data_dir)
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
     limits = monitored_limits(data.vehicles, data.table("usage_policies"))
-    table = jobs.load_infraction_details(Store.scratch(spark), data.positions, limits)
-    return table.read().select(DETAIL_COLUMNS)
+    jobs.load_infractions(store, data.positions, limits, data.insert_days)
+    return jobs.infraction_table(store).read().select(DETAIL_COLUMNS)
 
 
 def infraction_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

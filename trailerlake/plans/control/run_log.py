@@ -46,7 +46,7 @@ class RunLog:
     def run(
         self, process: str, days: DayRange, job: Callable[[DayRange], None], rerun: bool = False
     ) -> None:
-        """Run and log `job` for those of `days` after its last window, or for all on a `rerun`."""
+        """Run and log `job` for its pending days, or on a `rerun` for exactly `days`."""
         for window in [days] if rerun else self.pending(process, days):
             with self.recording(process, window):
                 job(window)
@@ -54,7 +54,11 @@ class RunLog:
     def pending(
         self, process: str, days: DayRange, parameters: Sequence[str | None] = (None,)
     ) -> dict[DayRange, list[str | None]]:
-        """The parts of `days` still to do, each with the parameter values that need it."""
+        """The days still to do up to `days.last`, with the parameter values that need them.
+
+        A job goes on where its last run ended, so that no day is skipped or repeated.
+        `days.first` only says where its very first run starts.
+        """
         resume_at = {}
         if self.table.partitions():
             own_runs = self.runs().where(F.col("process_name") == process)
@@ -63,7 +67,7 @@ class RunLog:
             resume_at = dict(ends.collect())
         pending: dict[DayRange, list[str | None]] = {}
         for value in parameters:
-            first = max(days.first, resume_at.get(value) or days.first)
+            first = resume_at.get(value) or days.first
             if first <= days.last:
                 pending.setdefault(DayRange(first, days.last), []).append(value)
         return pending

@@ -2,39 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailerlake.plans.conduct.infractions import infractions
+from trailerlake.plans.positions.staging import per_run
 from trailerlake.plans.tires.readings import extremes, readings, with_tire_service
 
 LOCAL_DAY = ["vehicle_id", "local_day"]
 RUN_KEY = ["run_day", *LOCAL_DAY]
 
 
-def latest_runs(staged: DataFrame) -> DataFrame:
-    """For each staged vehicle-day, the last run that touched it, which has the most positions."""
-    return staged.groupBy(LOCAL_DAY).agg(F.max("run_day").alias("run_day"))
-
-
-def run_figures(staged: DataFrame, vehicles: DataFrame, limits: DataFrame) -> DataFrame:
-    """Per run and touched vehicle-day: what was staged, what was new, and the day's figures."""
-    new = F.expr("count_if(flag_new = 1)")
-    positions = staged.groupBy(*RUN_KEY, "gmt_bucket").agg(
-        F.count("*").alias("staged_positions"), new.alias("new_positions")
-    )
-    conduct = (
-        infractions(staged, limits, "run_day", "local_day", "flag_new")
-        .groupBy(RUN_KEY)
-        .agg(F.count("*").alias("infraction_count"), new.alias("new_infractions"))
+def run_figures(staged: DataFrame, vehicles: DataFrame, details: DataFrame) -> DataFrame:
+    """Per run and touched vehicle-day: what was staged, what was new, and the day's figures.
+
+    `details` are the staged positions' infractions. Everything is first reduced to one row per
+    vehicle-day and insert day, and only those rows are repeated for each run.
+    """
+    arrival = [*LOCAL_DAY, "insert_day"]
+    positions = staged.groupBy(*arrival, "gmt_bucket", "run_days").agg(_count("positions"))
+    conduct = details.groupBy(arrival).agg(_count("infractions"))
+    tires = readings(with_tire_service(staged, vehicles)).groupBy(arrival)
+    arrivals = (
+        positions.join(conduct, arrival, "left")
+        .join(tires.agg(_count("readings"), *extremes()), arrival, "left")
+        .withColumnsRenamed({"min_pressure": "pressure", "max_temperature": "temperature"})
+        .fillna(0, ["infractions", "readings"])
     )
-    tires = (
-        readings(with_tire_service(staged, vehicles))
-        .groupBy(RUN_KEY)
-        .agg(new.alias("new_readings"), *extremes())
+    runs = per_run(arrivals).groupBy(*RUN_KEY, "gmt_bucket")
+    figures = runs.agg(
+        F.expr("sum(positions) AS staged_positions"),
+        F.expr("sum(positions * flag_new) AS new_positions"),
+        F.expr("sum(infractions) AS infraction_count"),
+        F.expr("sum(infractions * flag_new) AS new_infractions"),
+        F.expr("sum(readings * flag_new) AS new_readings"),
+        F.expr("sum(readings) > 0 AS measured"),
+        *extremes(),
     )
-    return (
-        positions.join(conduct, RUN_KEY, "left")
-        .join(tires, RUN_KEY, "left")
-        .fillna(0, ["infraction_count", "new_infractions", "new_readings"])
+    return figures.selectExpr(
+        "* EXCEPT (measured, min_pressure, max_temperature)",
+        "IF(measured, min_pressure, NULL) AS min_pressure",
+        "IF(measured, max_temperature, NULL) AS max_temperature",
     )
+
+
+def _count(name: str) -> Column:
+    return F.count("*").alias(name)

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailerlake.periods import DayRange
 from trailerlake.plans.conduct.infractions import daily_counts, infractions, monitored_limits
-from trailerlake.plans.conduct.jobs import load_infraction_details
+from trailerlake.plans.conduct.jobs import store_infractions
 from trailerlake.plans.control.run_log import RunLog
-from trailerlake.plans.nightly.figures import LOCAL_DAY, RUN_KEY, latest_runs, run_figures
+from trailerlake.plans.nightly.figures import LOCAL_DAY, RUN_KEY, run_figures
 from trailerlake.plans.positions.jobs import read_staged, stage_zones
 from trailerlake.plans.tires.jobs import daily_tire_table, load_tire_details
 from trailerlake.plans.tires.readings import daily_extremes
+from trailerlake.session import cached
 from trailerlake.sources.merges import restate, upsert
 from trailerlake.sources.tables import Store, VersionedTable
 
@@ -49,22 +51,21 @@ def run_nightly_chain(
         with log.recording(PROCESS, days, due_buckets):
             staging = stage_zones(store, local_positions, vehicles, due_buckets, days)
             try:
-                _derive(store, read_staged(staging, due_buckets), vehicles, limits)
+                _derive(store, read_staged(staging, due_buckets), vehicles, limits, days)
             finally:
                 staging.drop_partitions(due_buckets)
 
 
-def _derive(store: Store, staged: DataFrame, vehicles: DataFrame, limits: DataFrame) -> None:
-    new_positions = staged.where("flag_new = 1")
-    last_runs = latest_runs(staged)
-    touched_days = last_runs.select(LOCAL_DAY)
-    whole_days = staged.join(last_runs, RUN_KEY, "left_semi")
-
-    load_infraction_details(store, new_positions, limits)
-    counts = daily_counts(infractions(whole_days, limits, "local_day"), "local_day")
-    restate(infraction_day_table(store), counts, touched_days)
+def _derive(
+    store: Store, staged: DataFrame, vehicles: DataFrame, limits: DataFrame, days: DayRange
+) -> None:
+    staged = staged.withColumn("is_new", F.expr("array_contains(run_days, insert_day)"))
+    touched_days = staged.select(LOCAL_DAY).distinct()
+    with cached(infractions(staged, limits, "insert_day", "local_day", "is_new")) as details:
+        store_infractions(store, details.where("is_new"))
+        restate(infraction_day_table(store), daily_counts(details, "local_day"), touched_days)
 
-    load_tire_details(store, new_positions, vehicles)
-    restate(daily_tire_table(store), daily_extremes(whole_days, vehicles), touched_days)
+        load_tire_details(store, staged.where("is_new"), vehicles, days)
+        restate(daily_tire_table(store), daily_extremes(staged, vehicles), touched_days)
 
-    upsert(run_figure_table(store), run_figures(staged, vehicles, limits), RUN_KEY)
+        upsert(run_figure_table(store), run_figures(staged, vehicles, details), RUN_KEY)

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Collection, Container
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailerlake.plans.tires.readings import reading_count
 from trailerlake.sources.tables import PartitionedTable, VersionedTable
 
 
+def open_backup(spark: SparkSession, backup_folder: str) -> PartitionedTable:
+    """The exports in a backup folder, one subfolder `local_day=<day>` each."""
+    return PartitionedTable(spark, backup_folder, ["local_day"])
+
+
 def export_days(
     source: VersionedTable, backup_folder: str, days: Container[str] | None = None
 ) -> PartitionedTable:
-    """Copy all or some days to `<backup_folder>/local_day=<day>`, in place of older exports."""
-    backup = PartitionedTable(source.spark, backup_folder, ["local_day"])
+    """Copy all or some days to the backup folder, in place of older exports of those days."""
+    backup = open_backup(source.spark, backup_folder)
     # The source files are already cut by day, so the copy needs no shuffle.
     backup.write_partitions(source.read(days), arranged=True)
     return backup

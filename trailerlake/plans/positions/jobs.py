@@ -37,6 +37,21 @@ def position_table(store: Store) -> VersionedTable:
     return store.versioned("positions", "local_day", "zone_slug")
 
 
+def rejected_position_table(store: Store) -> VersionedTable:
+    """The landed rows without a vehicle or a usable time, whole."""
+    return store.versioned("rejected_positions")
+
+
+def rejected_line_table(store: Store) -> VersionedTable:
+    """The unreadable lines of position files, with the file that each came from."""
+    return store.versioned("rejected_lines")
+
+
+def staging_table(store: Store) -> VersionedTable:
+    """The positions that each time-zone bucket's latest run staged."""
+    return store.versioned("staging", "gmt_bucket")
+
+
 def read_positions(table: VersionedTable, local_days: DayRange | None = None) -> DataFrame:
     """The stored positions, with their local time; of some days only if those are given."""
     return from_stored(table.read(local_days))
@@ -49,12 +64,9 @@ def payload_overview(stored: DataFrame) -> DataFrame:
 
 
 def load_landed_positions(store: Store, landed: DataFrame, vehicles: DataFrame) -> VersionedTable:
-    """Add the landed rows that the position table doesn't hold yet.
-
-    Rows without a vehicle or a usable time go to the table `rejected_positions`.
-    """
+    """Add the landed rows that the position table doesn't hold yet; set aside unusable ones."""
     rejected = drop_copies(landed.where(f"({USABLE}) IS NOT TRUE"), "ingest_id")
-    append_unseen(store.versioned("rejected_positions"), rejected, ["ingest_id"])
+    append_unseen(rejected_position_table(store), rejected, ["ingest_id"])
 
     table = position_table(store)
     positions = from_landed(landed)
@@ -75,11 +87,11 @@ def load_position_files(
 ) -> VersionedTable:
     """Add the JSON line files of `input_folder` that haven't been loaded to the position table.
 
-    Unreadable lines go to the table `rejected_lines`. Vehicles without a time zone get
+    Unreadable lines are set aside in a table of their own. Vehicles without a time zone get
     `default_zone`, and `drop_unassigned` leaves out vehicle ids up to 0. A stopped load is
     finished by calling this again.
     """
-    table, quarantine = position_table(store), store.versioned("rejected_lines")
+    table, quarantine = position_table(store), rejected_line_table(store)
 
     def load(lines: DataFrame, load_no: int) -> None:
         stamped = lines.selectExpr(
@@ -97,7 +109,7 @@ def load_position_files(
 
     files = store.spark.readStream.text(input_folder)
     lines = files.selectExpr("value AS body", "_metadata.file_path AS source_file")
-    start_stream(lines, load, store.checkpoint("position_files")).awaitTermination()
+    start_stream(lines, load, store, store.checkpoint("position_files")).awaitTermination()
     return table
 
 
@@ -111,7 +123,7 @@ def stage_zones(
     """Replace the staging data of the given time-zone buckets; other buckets keep theirs."""
     if isinstance(buckets, str) or not buckets or None in buckets:
         raise ValueError("Staging needs a list of one or more time-zone buckets.")
-    table = store.versioned("staging", "gmt_bucket")
+    table = staging_table(store)
     staged = staged_positions(local_positions, vehicles, buckets, insert_days)
     table.replace_partitions(staged.drop(*DERIVED_COLUMNS), buckets)
     return table

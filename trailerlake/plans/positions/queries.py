@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailerlake.plans.positions import facts, jobs
-from trailerlake.plans.positions.staging import zone_buckets
+from trailerlake.plans.positions.staging import per_run, zone_buckets
 from trailerlake.sources.dataset import Dataset
 from trailerlake.sources.tables import Store
 
@@ -43,7 +43,7 @@ def zone_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     table = jobs.stage_zones(
         Store.scratch(spark), data.local_positions, data.vehicles, buckets, data.insert_days
     )
-    return jobs.read_staged(table, buckets).select(
+    return per_run(jobs.read_staged(table, buckets)).select(
         "run_day", "ingest_id", "gmt_bucket", "vehicle_id", "local_day", "position_time", "flag_new"
     )
 

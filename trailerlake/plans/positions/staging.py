@@ -17,10 +17,10 @@ STAGING_LOOK_AHEAD_DAYS = 1
 def staged_positions(
     local_positions: DataFrame, vehicles: DataFrame, buckets: Sequence[str], insert_days: DayRange
 ) -> DataFrame:
-    """For each `run_day`, all positions known by then of the vehicle-days that it touched.
+    """The positions of the vehicle-days that the daily runs of `insert_days` touch.
 
-    Daily figures need whole days, so one late position brings its day back. `flag_new` is 1 on
-    the positions that landed on the run day itself.
+    Daily figures need whole days, so one late position brings back all that is known of its day.
+    A position is given once, with the `run_days` that stage it.
     """
     in_buckets = vehicles.where(F.col("gmt_bucket").isin(list(buckets)))
     # The look-back limits a vehicle-day to seven runs, so the set stays small.
@@ -32,12 +32,15 @@ def staged_positions(
     )
     in_reach = insert_days.widen(LOOK_BACK_DAYS, STAGING_LOOK_AHEAD_DAYS).holds("local_day")
     whole_days = local_positions.where(in_reach).join(touched, ["vehicle_id", "local_day"])
-    return (
-        drop_copies(whole_days, "ingest_id")
-        .selectExpr("* EXCEPT (run_days)", "explode(run_days) AS run_day")
-        .where("insert_day <= run_day")
-        .selectExpr("*", "int(insert_day = run_day) AS flag_new")
-    )
+    known = whole_days.where("insert_day <= array_max(run_days)")
+    later_runs = F.expr("filter(run_days, run_day -> run_day >= insert_day)")
+    return drop_copies(known, "ingest_id").withColumn("run_days", later_runs)
+
+
+def per_run(staged: DataFrame) -> DataFrame:
+    """Staged rows once for each `run_day`, with `flag_new` 1 in the run of their insert day."""
+    runs = staged.selectExpr("* EXCEPT (run_days)", "explode(run_days) AS run_day")
+    return runs.selectExpr("*", "int(insert_day = run_day) AS flag_new")
 
 
 def zone_buckets(vehicles: DataFrame) -> list[str]:

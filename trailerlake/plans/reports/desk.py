@@ -19,7 +19,7 @@ from trailerlake.plans.reports.requests import DONE, FAILED, REQUESTED, ranges,
 from trailerlake.plans.reports.status import STATUS_REPORT
 from trailerlake.session import error_summary, materialize
 from trailerlake.sources.merges import append_unseen, restate
-from trailerlake.sources.tables import Store
+from trailerlake.sources.tables import Store, VersionedTable
 
 logger = logging.getLogger(__name__)
 
@@ -77,6 +77,10 @@ class RequestDesk:
         for report in reports:
             self._serve_or_isolate(report, self._ranges(report, self._with_status(status)))
 
+    def rejected_rows(self, report: Report) -> VersionedTable:
+        """The input rows that a report had to leave out of each request."""
+        return self._store.versioned(f"rejected_{report.report_type.lower()}_rows")
+
     def _with_status(self, status: str) -> DataFrame:
         return self.table.read().where(F.col("status") == status)
 
@@ -89,8 +93,8 @@ class RequestDesk:
         rows = materialize(report.build(requests, self._data))
         folder = self._write_files(report, rows)
         if report.rejects:
-            set_aside = self._store.versioned(f"rejected_{report.report_type.lower()}_rows")
-            restate(set_aside, report.rejects(requests, self._data), requests.select("request_id"))
+            rejected = report.rejects(requests, self._data)
+            restate(self.rejected_rows(report), rejected, requests.select("request_id"))
 
         overview = rows.select(*report.overview, "reported_time")
         if report.overview_repeats:

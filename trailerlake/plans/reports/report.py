@@ -13,7 +13,8 @@ from trailerlake.plans.odometer.totals import closing_state, odometer_days
 from trailerlake.plans.partners.notices import last_delivered, notices
 from trailerlake.plans.register.vehicles import device_list, of_vehicles
 from trailerlake.plans.reports.requests import requested_days
-from trailerlake.plans.trips.segments import find_trips
+from trailerlake.plans.trips.segments import TRIP, find_trips
+from trailerlake.session import materialize
 from trailerlake.sources.dataset import Dataset
 from trailerlake.sources.positions import sent_on
 
@@ -99,8 +100,8 @@ class ReportData:
     def trips(self, vehicles: DataFrame) -> DataFrame:
         """The trips of the given vehicles."""
         if self._trips is None:
-            return find_trips(of_vehicles(self.positions, vehicles))
-        return of_vehicles(self._trips, vehicles)
+            return materialize(find_trips(of_vehicles(self.positions, vehicles)))
+        return of_vehicles(self._trips.select(*TRIP, "end_time", "end_cause"), vehicles)
 
     def requested_vehicles(self, requests: DataFrame) -> DataFrame:
         """The vehicles of the partners who made the requests."""

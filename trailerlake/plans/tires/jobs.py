@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from trailerlake.periods import DayRange
 from trailerlake.plans.tires.readings import DETAIL_KEY, daily_extremes, reading_details
 from trailerlake.sources.merges import append_unseen
+from trailerlake.sources.positions import landed_on
 from trailerlake.sources.tables import Store, Table, VersionedTable
 
 
@@ -14,11 +16,17 @@ def daily_tire_table(store: Store) -> VersionedTable:
     return store.versioned("tire_days", "local_day")
 
 
-def load_tire_details(store: Store, new_positions: DataFrame, vehicles: DataFrame) -> Table:
-    """Append the readings of newly landed positions, skipping any that are already stored."""
-    table = store.partitioned("tire_details", "insert_day")
-    append_unseen(table, reading_details(new_positions, vehicles), DETAIL_KEY)
-    return table
+def tire_detail_table(store: Store) -> Table:
+    """The tire readings, by the day on which their positions landed."""
+    return store.partitioned("tire_details", "insert_day")
+
+
+def load_tire_details(
+    store: Store, positions: DataFrame, vehicles: DataFrame, insert_days: DayRange
+) -> None:
+    """Append the readings that landed on the given days, skipping any that are already stored."""
+    details = reading_details(landed_on(positions, insert_days), vehicles)
+    append_unseen(tire_detail_table(store), details, DETAIL_KEY)
 
 
 def rebuild_tire_days(store: Store, local_positions: DataFrame, vehicles: DataFrame) -> Table:

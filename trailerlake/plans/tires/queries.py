@@ -11,9 +11,9 @@ from trailerlake.sources.tables import Store
 
 def tire_reading_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tire detail table: one row per reading of a vehicle with the tire service."""
-    data = Dataset(spark, data_dir)
-    table = jobs.load_tire_details(Store.scratch(spark), data.positions, data.vehicles)
-    return table.read().drop("insert_day")
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    jobs.load_tire_details(store, data.positions, data.vehicles, data.insert_days)
+    return jobs.tire_detail_table(store).read().drop("insert_day")
 
 
 def tire_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trailerlake.periods import ONE_DAY, DayRange
 from trailerlake.plans.control.run_log import RunLog
 from trailerlake.plans.odometer.jobs import load_odometer
 from trailerlake.plans.trips import episodes, segments, sensors, summaries
+from trailerlake.session import materialize
 from trailerlake.sources.positions import sent_on
 from trailerlake.sources.tables import Store, VersionedTable
 
@@ -42,7 +42,7 @@ class TripRun:
         states = last_position_table(store)
         day_before = {str(days.first - ONE_DAY)} & states.partitions()
         state = states.read(day_before) if day_before else None
-        self._trip_days = segments.trip_days(self._positions, state)
+        self._trip_days = materialize(segments.trip_days(self._positions, state))
         self._trips = segments.trips_of(self._trip_days)
 
     def write_trips(self) -> VersionedTable:

@@ -12,12 +12,16 @@ from trailerlake.plans.odometer.totals import odometer_days
 from trailerlake.plans.trips import jobs, sensors, summaries
 from trailerlake.plans.trips.episodes import day_totals
 from trailerlake.plans.trips.segments import find_trips
+from trailerlake.session import materialize
 from trailerlake.sources.dataset import Dataset
 from trailerlake.sources.tables import Store
 
 
 def _per_trip(
-    spark: SparkSession, data_dir: str, summary: Callable[..., DataFrame], *aspects: summaries.Aspect
+    spark: SparkSession,
+    data_dir: str,
+    summary: Callable[..., DataFrame],
+    *aspects: summaries.Aspect,
 ) -> DataFrame:
     positions = Dataset(spark, data_dir).positions
     return summary(positions, find_trips(positions), *aspects).drop("day")
@@ -125,5 +129,6 @@ def trip_status_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         "max_temperature",
     )
     assets = project("assets", "slot", "asset", "tag", "battery_status")
-    lists = _per_trip(spark, data_dir, sensors.sensor_lists)
+    positions = Dataset(spark, data_dir).positions
+    lists = sensors.sensor_lists(positions, materialize(find_trips(positions))).drop("day")
     return lists.withColumns({"tires": tires, "assets": assets})

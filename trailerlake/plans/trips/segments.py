@@ -9,7 +9,7 @@ Walked row by row, this would tie a vehicle's whole history to one task. It is d
 1. Where a trip ends depends only on where it starts, so windows over the vehicle-day find the end
    of every *possible* trip.
 2. The real trips are picked from these, for both cases: with and without a carry-over.
-3. Only a few flags per vehicle-day are then chained to learn which case holds.
+3. Only these summaries, one row per vehicle and day, are chained to learn which case holds.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailerlake.operators.intervals import tag_with_interval
-from trailerlake.session import materialize
 from trailerlake.sources.positions import VEHICLE_DAY, timeline
 
 TRIP = [*VEHICLE_DAY, "begin_time"]
@@ -77,8 +76,7 @@ def trip_days(positions: DataFrame, last_positions: DataFrame | None = None) ->
 
     `last_positions` is the state that the run before these positions left behind.
     """
-    plans = materialize(plan_days(timeline(positions, *RULE_INPUTS)))
-    return with_carry_overs(plans, last_positions)
+    return with_carry_overs(plan_days(timeline(positions, *RULE_INPUTS)), last_positions)
 
 
 def trips_of(days: DataFrame) -> DataFrame:
@@ -99,7 +97,7 @@ def trip_rows(positions: DataFrame, trips: DataFrame, *columns: str) -> DataFram
 
 def plan_days(rows: DataFrame) -> DataFrame:
     """Each vehicle-day's trips `if_fresh` and `if_carried`, from a timeline of `RULE_INPUTS`."""
-    in_order = Window.partitionBy(VEHICLE_DAY).orderBy("trip.begin_time")
+    in_order = Window.partitionBy(VEHICLE_DAY).orderBy("position_time")
     reached = F.max("trip.end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     # Picking among overlapping candidates doesn't affect those that start after all of them end.
     clusters = (
@@ -130,9 +128,7 @@ def with_carry_overs(plans: DataFrame, last_positions: DataFrame | None = None)
     it ends outside a trip) or reverses it. So the answer is a parity along the chain.
     """
     days = plans.selectExpr(
-        *VEHICLE_DAY,
-        "carry_after",
-        "last_time",
+        "*",
         "array_contains(if_fresh.end_time, last_time) AS fresh_ends_in_trip",
         "array_contains(if_carried.end_time, last_time) AS carried_ends_in_trip",
     )
@@ -145,16 +141,16 @@ def with_carry_overs(plans: DataFrame, last_positions: DataFrame | None = None)
     by_day = Window.partitionBy("vehicle_id").orderBy("day")
     along_chain = Window.partitionBy("vehicle_id", "chain").orderBy("day")
     stands_alone = F.expr("(in_reach AND fresh_ends_in_trip != carried_ends_in_trip) IS NOT TRUE")
-    carries = (
+    return (
         days.withColumn("in_reach", F.lag("last_time").over(by_day) > F.col("carry_after"))
         .withColumn("chain", F.count_if(stands_alone).over(by_day))
         .withColumn("ends_in_trip", F.count_if("fresh_ends_in_trip").over(along_chain) % 2 == 1)
         .withColumn("follows_trip", F.lag("ends_in_trip").over(by_day))
+        .where("if_fresh IS NOT NULL")
         .selectExpr(
-            *VEHICLE_DAY, "(in_reach AND follows_trip) IS TRUE AS carried_in", "ends_in_trip"
+            *plans.columns, "(in_reach AND follows_trip) IS TRUE AS carried_in", "ends_in_trip"
         )
     )
-    return plans.join(carries, VEHICLE_DAY)
 
 
 def _possible_trips(rows: DataFrame) -> DataFrame:
@@ -182,6 +178,7 @@ def _possible_trips(rows: DataFrame) -> DataFrame:
         .where("may_start")
         .select(
             *VEHICLE_DAY,
+            "position_time",
             "cause",
             "last_time",
             F.expr(carry_after).alias("carry_after"),

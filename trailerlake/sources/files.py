@@ -8,12 +8,16 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, reached through the Hadoop file system of the session."""
+    """A folder, reached through the Hadoop file system of the session.
+
+    The object remembers the entries that it made, and can remove those and nothing else.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = path
+        self.path = path
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_entries: set[str] = set()
 
     def names(self, inside: str = "") -> list[str]:
         """The sorted entries of the folder or of one inside it; none if it doesn't exist."""
@@ -40,27 +44,20 @@ class Folder:
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
-            raise FileExistsError(f"Another writer created {self._path}/{name} first.")
-
-    def _resolve(self, name: str):
-        return self._path_class(f"{self._path}/{name}")
-
-
-class WorkFolders(Folder):
-    """A folder that hands out new subfolders, and can remove those and nothing else."""
+            raise FileExistsError(f"Another writer created {self.path}/{name} first.")
+        self._own_entries.add(name)
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._handed_out: set[str] = set()
-
-    def new(self, prefix: str) -> str:
+    def new_subfolder(self, prefix: str) -> str:
         """A subfolder name that has never been used."""
         name = prefix + uuid.uuid4().hex
-        self._handed_out.add(name)
+        self._own_entries.add(name)
         return name
 
-    def keep_only(self, names: set[str]) -> None:
-        """Remove the subfolders handed out by this object, except the named ones."""
-        for name in self._handed_out - names:
+    def remove_own_entries(self, keep: set[str]) -> None:
+        """Remove the files and subfolders made through this object, except those in `keep`."""
+        for name in self._own_entries - keep:
             self._system.delete(self._resolve(name), True)
-        self._handed_out &= names
+        self._own_entries &= keep
+
+    def _resolve(self, name: str):
+        return self._path_class(f"{self.path}/{name}")

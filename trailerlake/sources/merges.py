@@ -23,8 +23,8 @@ def append_unseen(table: Table, rows: DataFrame, keys: list[str]) -> None:
         return
     with cached(rows):
         if touched := table.partitions_of(rows):
-            stored_keys = table.read(touched, rows.schema).select(keys)
-            table.append(rows.join(stored_keys, keys, "left_anti").select(rows.columns))
+            seen = _stored_matches(table, rows, keys, touched).select(keys)
+            table.append(rows.join(seen, keys, "left_anti").select(rows.columns))
 
 
 def insert_first(
@@ -40,7 +40,7 @@ def insert_first(
         table.append(firsts)
         return
     with cached(firsts):
-        stored = table.read(table.partitions_of(firsts))
+        stored = _stored_matches(table, firsts, keys, table.partitions_of(firsts))
         stored = stored.select(*keys, F.col(arrival).alias("stored_arrival"))
         winners = firsts.join(stored, keys, "left").where(
             f"stored_arrival IS NULL OR {arrival} < stored_arrival"
@@ -85,6 +85,13 @@ def accumulate(
     _rewrite_touched(table, reduced, lambda stored: reduce(stored.unionByName(reduced)))
 
 
+def _stored_matches(
+    table: Table, rows: DataFrame, keys: list[str], partitions: set[str]
+) -> DataFrame:
+    """Asked this way round, a small batch only scans the stored keys and shuffles none of them."""
+    return table.read(partitions, rows.schema).join(rows.select(keys), keys, "left_semi")
+
+
 def _rewrite_touched(
     table: VersionedTable, rows: DataFrame, merged_with: Callable[[DataFrame], DataFrame]
 ) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Container, Sequence
 from urllib.parse import unquote
 
@@ -17,10 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trailerlake.session import configure, scratch_folder
-from trailerlake.sources.files import WorkFolders
+from trailerlake.sources.files import Folder
 
 Schema = StructType | str
 
+MAX_APPENDS = 32
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -40,7 +43,7 @@ class Table(ABC):
         self.partition_by = list(partition_by)
         self._format = file_format
         self._options = options
-        self._root = WorkFolders(spark, path)
+        self._root = Folder(spark, path)
 
     @abstractmethod
     def append(self, rows: DataFrame) -> None:
@@ -91,9 +94,8 @@ class Table(ABC):
         """Unless the caller has `arranged` the rows, gather small partitions and split big ones."""
         if self.partition_by and not arranged:
             rows = rows.hint("rebalance", *self.partition_by)
-        return rows.write.format(self._format).options(**self._options).partitionBy(
-            self.partition_by
-        )
+        writer = rows.write.format(self._format).options(**self._options)
+        return writer.partitionBy(self.partition_by)
 
 
 class PartitionedTable(Table):
@@ -140,7 +142,13 @@ class VersionedTable(Table):
     def drop_partitions(self, partitions: Container[str]) -> None:
         """Take partitions out of the table, and free at once what this object wrote for them."""
         self._commit([], partitions)
-        self._root.keep_only(_write_folders(self._contents()[0]))
+        self._root.remove_own_entries(keep=_entries_of(self._latest()))
+
+    def compact(self) -> None:
+        """Rewrite the partitions that many small appends have scattered."""
+        appends = Counter(self._partition_of(folder) for folder in self._contents()[0])
+        if scattered := {name for name, count in appends.items() if count > MAX_APPENDS}:
+            self.replace_partitions(self.read(scattered), scattered)
 
     def last_label(self) -> str | None:
         """The label of the latest labelled append."""
@@ -149,7 +157,7 @@ class VersionedTable(Table):
     def unused_folders(self) -> list[str]:
         """Folders that the table no longer reads, for the storage's own retention to clear."""
         written = {name for name in self._root.names() if name.startswith("write_id=")}
-        unused = written - _write_folders(self._contents()[0])
+        unused = written - _entries_of(self._latest())
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _contents(self) -> tuple[list[str], StructType | None]:
@@ -163,7 +171,7 @@ class VersionedTable(Table):
         return json.loads(self._root.read_text(f"_versions/{names[-1]}"))
 
     def _write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
-        folder = self._root.new("write_id=w")
+        folder = self._root.new_subfolder("write_id=w")
         self._writer(rows, arranged).save(f"{self.path}/{folder}")
         if not self.partition_by:
             return [folder]
@@ -184,12 +192,16 @@ class VersionedTable(Table):
             "schema": schema.jsonValue() if schema else before["schema"],
             "label": label or before.get("label"),
         }
-        self._root.publish_text(f"_versions/{after['number']:012d}.json", json.dumps(after))
-        self._root.keep_only(_write_folders(before["folders"] + added))
+        self._root.publish_text(_version_file(after), json.dumps(after))
+        self._root.remove_own_entries(keep=_entries_of(before) | _entries_of(after))
+
 
+def _version_file(version: dict) -> str:
+    return f"_versions/{version['number']:012d}.json"
 
-def _write_folders(folders: list[str]) -> set[str]:
-    return {folder.partition("/")[0] for folder in folders}
+
+def _entries_of(version: dict) -> set[str]:
+    return {_version_file(version), *(folder.partition("/")[0] for folder in version["folders"])}
 
 
 class Store:
@@ -221,6 +233,12 @@ class Store:
             )
         return self._open[name]
 
+    def compact(self) -> None:
+        """Compact the versioned tables that were opened through this object."""
+        for table in self._open.values():
+            if isinstance(table, VersionedTable):
+                table.compact()
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream that writes to this store records its progress."""
         return f"{self.root}/checkpoints/{stream_name}"

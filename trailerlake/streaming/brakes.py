@@ -27,7 +27,7 @@ def start_frame_stream(
             quarantine_frames(store, batch)
             store_events(store, batch)
 
-    return start_stream(frames, handle, checkpoint, interval)
+    return start_stream(frames, handle, store, checkpoint, interval)
 
 
 def enriched_event_table(store: Store) -> VersionedTable:
@@ -74,4 +74,4 @@ def start_enrichment_stream(
     both = as_side(decode_frames(frames), "event").unionByName(
         as_side(enrichment.candidates(from_landed(landed)), "offer"), allowMissingColumns=True
     )
-    return start_stream(both, handle, checkpoint, interval)
+    return start_stream(both, handle, store, checkpoint, interval)

@@ -57,4 +57,4 @@ def start_message_stream(
             for output in outputs:
                 output.write(store, routed)
 
-    return start_stream(messages, handle, checkpoint, interval)
+    return start_stream(messages, handle, store, checkpoint, interval)

@@ -34,4 +34,4 @@ def start_notice_stream(
             append_unseen(notice_table(store), notices.drop("body"), ["message_id"])
             append_unseen(rejected_notice_table(store), others, ["message_id"])
 
-    return start_stream(messages, handle, checkpoint, interval)
+    return start_stream(messages, handle, store, checkpoint, interval)

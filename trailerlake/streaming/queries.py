@@ -92,6 +92,12 @@ def stream_tracker_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.tracker_table(store).read().drop("day")
 
 
+def stream_vehicle_registration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle that the live topic brought in, with the message that first showed it."""
+    store = _after_messages(spark, data_dir, messages.TRAILER_POSITIONS, messages.TRACKER_POSITIONS)
+    return positions.pending_vehicle_table(store).read()
+
+
 def stream_tire_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live tire reading, once."""
     store = _after_messages(spark, data_dir, messages.TIRE_DETAILS)

@@ -1,4 +1,4 @@
-"""Starting a stream that hands each micro-batch to a function."""
+"""Starting a stream that merges each micro-batch into a store."""
 
 from __future__ import annotations
 
@@ -7,17 +7,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from trailerlake.sources.tables import Store
+
+BATCHES_BETWEEN_COMPACTIONS = 100
+
 
 def start_stream(
     source: DataFrame,
     handle_batch: Callable[[DataFrame, int], None],
+    store: Store,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Run a batch every `interval`, like "10 seconds"; without one, catch up and then stop."""
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        handle_batch(batch, batch_id)
+        if (batch_id + 1) % BATCHES_BETWEEN_COMPACTIONS == 0:
+            store.compact()
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        source.writeStream.foreachBatch(handle_batch)
+        source.writeStream.foreachBatch(run_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

@@ -9,3 +9,4 @@ LEFT JOIN (
                 ORDER BY temperature DESC NULLS LAST, slot_no) AS sensors
     FROM live_readings GROUP BY ALL
 ) USING (message_id, payload_no)
+WHERE json_array_length(tpm, 'sensors') > 0

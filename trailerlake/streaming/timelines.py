@@ -29,7 +29,8 @@ def start_odometer_stream(
 ) -> StreamingQuery:
     """Keep `live_odometer` current from a stream of landed positions."""
     handle = _day_refresher(store, "odometer", totals.summarize_days, totals.chain_days)
-    return start_stream(_timeline_rows(landed, [totals.READING]), handle, checkpoint, interval)
+    rows = _timeline_rows(landed, [totals.READING])
+    return start_stream(rows, handle, store, checkpoint, interval)
 
 
 def live_odometer(store: Store) -> DataFrame:
@@ -45,7 +46,8 @@ def start_trip_stream(
 ) -> StreamingQuery:
     """Keep `live_trips` current from a stream of landed positions."""
     handle = _day_refresher(store, "trip", segments.plan_days, segments.with_carry_overs)
-    return start_stream(_timeline_rows(landed, segments.RULE_INPUTS), handle, checkpoint, interval)
+    rows = _timeline_rows(landed, segments.RULE_INPUTS)
+    return start_stream(rows, handle, store, checkpoint, interval)
 
 
 def live_trips(store: Store) -> DataFrame:
