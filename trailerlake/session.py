@@ -16,7 +16,7 @@ RUNTIME_DEFAULTS = {
     # Split a hot vehicle or partner in a join even if the next step then needs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows grow a hundredfold after many shuffles (nested lists, XML), so small ones stay spread.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
