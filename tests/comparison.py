@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -26,6 +28,13 @@ def values(frame: DataFrame, *columns: str) -> list:
     return [row[columns[0]] if len(columns) == 1 else tuple(row.values()) for row in rows]
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan with the details of every step."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def defined_rows(name: str, data_dir: str) -> Rows:
     """The rows that the named SQL definition gives."""
     return sql_rows(sql_definition(name), data_dir)

@@ -29,8 +29,9 @@ SMALL_JOB_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    session = build_session("trailerlake tests", "local[*]", SMALL_JOB_SETTINGS)
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = build_session("trailerlake tests", "local[*]", SMALL_JOB_SETTINGS | catalog)
     session.sparkContext.setLogLevel("OFF")
     return session
 

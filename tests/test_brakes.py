@@ -11,10 +11,11 @@ import pytest
 from tests.builders import at, brakings, frame, naive, payloads, position, scored_vehicle
 from tests.comparison import assert_same_rows, defined_rows, rows_of, sql_rows, values
 from tests.faults import stopped_before_commit
+from trailerlake.execution import materialize
 from trailerlake.operators.robust_fit import huber_estimates
+from trailerlake.periods import DayRange
 from trailerlake.plans.brakes import jobs, queries, scoring
 from trailerlake.plans.brakes.frames import brake_events
-from trailerlake.session import materialize
 
 
 def plain_fit(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float, np.ndarray] | None:
@@ -36,7 +37,8 @@ def plain_fit(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float, np.ndarr
     relative = (y - x @ theta) / scale
     share = np.mean(np.abs(relative) <= 1.345)
     factor = (1 + (1 - share) / (100 * share)) * scale / share
-    return theta, scale, np.linalg.inv(gram) * factor**2 * np.sum(relative.clip(-1.345, 1.345) ** 2) / 198
+    clipped_squares = np.sum(relative.clip(-1.345, 1.345) ** 2)
+    return theta, scale, np.linalg.inv(gram) * factor**2 * clipped_squares / 198
 
 
 class PlainScoring:
@@ -52,7 +54,8 @@ class PlainScoring:
             key=lambda event: (event["message_time"], event["brake_time"], event["frame_id"]),
         ):
             self.events[event["vehicle_id"]].append(event)
-        windows = sorted(defined_rows("brake_rolling_windows", folder), key=lambda w: w["window_no"])
+        windows = defined_rows("brake_rolling_windows", folder)
+        windows.sort(key=lambda window: window["window_no"])
         self.fitted = [(window, self.fit(window)) for window in windows]
 
     def fit(self, window: dict):
@@ -144,6 +147,24 @@ def test_a_stop_between_scoring_and_marking_loses_and_doubles_nothing(store, awk
     assert_same_rows(jobs.score_table(store).read().select(*expected[0]), expected)
 
 
+def test_a_window_is_scored_if_the_next_one_of_its_time_has_a_gap(spark):
+    # Events 2 and 3 were sent together, and the later of them has no brake value.
+    events = spark.range(4).selectExpr(
+        "1L AS vehicle_id",
+        "id AS frame_id",
+        "timestamp_seconds(least(id, 2)) AS message_time",
+        "timestamp_seconds(id) AS brake_time",
+        "double(1 + id) AS pressure_bar",
+        "double(20 - id) AS load_t",
+        "50D AS distance_m",
+        "0.5D AS retarder_share",
+        "IF(id < 3, pressure_bar / 4, NULL) AS brake",
+    )
+    eligible = spark.sql("SELECT 1L AS vehicle_id, 20000 AS max_load_kg")
+    scores = scoring.scores(scoring.number_events(events), eligible, size=3)
+    assert values(scores, "load_t", "performance") == [(18, pytest.approx(6.5 / 4))]
+
+
 def test_singular_and_exact_windows_do_not_disturb_their_neighbours():
     dice = np.random.default_rng(5)
     x1, x2, y = dice.uniform(1, 3, (3, 3, 200))
@@ -195,6 +216,20 @@ def test_a_later_enrichment_fills_waiting_events_and_leaves_the_others(store, da
         assert values(jobs.event_table(store).read(), "load_kg") == loads
 
 
+def test_runs_over_overlapping_recent_days_score_like_one_run(store, dataset):
+    positions, frames = brakings(random.Random(4), 1, 220, first_id=0, start="05 15:30:00")
+    data = dataset(positions=positions, brake_frames=frames, vehicles=[scored_vehicle(1)])
+    inputs = (data.positions, data.vehicles, data.table("vehicle_versions"))
+    jobs.store_events(store, data.table("brake_frames"))
+
+    jobs.score_stored_events(store, *inputs, DayRange.parse("2024-03-05"))
+    assert jobs.event_table(store).read().where("vehicle_id IS NULL").count() == 16
+    jobs.score_stored_events(store, *inputs, DayRange.parse("2024-03-05..2024-03-06"))
+
+    expected = PlainScoring(data.folder).scores()
+    assert_same_rows(jobs.score_table(store).read().select(*expected[0]), expected)
+
+
 def test_a_load_change_flags_old_scores_and_restarts_the_window(store, dataset):
     positions, frames = brakings(random.Random(2), 1, 210, first_id=0, start="05 00:00:00")
     change = {"vehicle_id": 1, "version_no": 1, "low_load": 1, "date_from": at("05 08:30:00")}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import uuid
+
 import pytest
 
 from tests.builders import at, frame, payloads, position, request, tires, vehicle
@@ -10,7 +13,10 @@ from trailerlake.cli import main
 from trailerlake.plans.bi import jobs as bi
 from trailerlake.plans.brakes.jobs import event_table
 from trailerlake.plans.nightly.jobs import run_figure_table
+from trailerlake.plans.positions.jobs import position_table, truck_asset_table
 from trailerlake.plans.trips.jobs import trip_table
+from trailerlake.sources.database import Database
+from trailerlake.streaming.brakes import enriched_event_table
 
 COMMANDS = """
     load-positions
@@ -23,16 +29,19 @@ COMMANDS = """
     nightly --days 2024-03-05 --buckets ZERO
     customer-vehicles
     stream frames
-    score-brakes
+    stream brakings
+    score-brakes --days 2024-03-01..2024-03-05
     serve-reports --now 2024-04-01
     extract-bi --since 2024-03-05 --now 2024-03-12
     trim-log
+    list-unused
     query firmware_release
 """
 
 
 def test_a_day_of_operations(store, dataset, capsys):
-    measured = {"payload_tpm": tires(800_000), "payload_ebs": payloads({"axle_load_sum_mean": 9000})}
+    loaded = payloads({"axle_load_sum_mean": 9000})
+    measured = {"payload_tpm": tires(800_000), "payload_ebs": loaded}
     rows = [
         position(f"05 10:0{minute}:00", cause, odometro=minute, software_version="4660", **measured)
         for minute, cause in enumerate([1, 4, 10, 11])
@@ -51,7 +60,11 @@ def test_a_day_of_operations(store, dataset, capsys):
     for command in COMMANDS.format(root=store.root).strip().splitlines():
         main([*command.split(), "--data", data.folder, "--store", store.root])
 
-    assert "12/3.4" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert "12/3.4" in printed
+    # The restore replaced the only day that was loaded, while the trips were written just once.
+    assert f"{store.root}/positions/write_id=" in printed
+    assert f"{store.root}/trips/" not in printed
     requests = store.versioned("report_requests").read()
     assert values(requests, "request_id", "status", "row_count") == [
         (0, "DONE", 3),
@@ -61,6 +74,8 @@ def test_a_day_of_operations(store, dataset, capsys):
     for table, definition in (
         (store.partitioned("warehouse_positions", "run_day"), "warehouse_positions_load"),
         (trip_table(store), "trip_summary"),
+        (truck_asset_table(store), "position_truck_assets"),
+        (enriched_event_table(store), "stream_brake_enrichment"),
         (run_figure_table(store), "nightly_zone_chain"),
         (event_table(store), "brake_event_enrichment"),
         (bi.INDEX_TABLE.open(store), "bi_index_extract"),
@@ -71,6 +86,34 @@ def test_a_day_of_operations(store, dataset, capsys):
         assert_same_rows(table.read().select(*expected[0]), expected)
 
 
+def test_a_source_table_can_come_from_the_catalog(spark, store, dataset):
+    register = dataset(vehicles=[vehicle(timezone="Europe/Paris")]).vehicles
+    register.selectExpr("'unused' AS remark", "*").createOrReplaceTempView("register")
+    places = ["--data", dataset(positions=[position("05 10:00:00")]).folder, "--store", store.root]
+    main(["load-positions", *places, "--table", "vehicles", "register"])
+    assert values(position_table(store).read(), "local_time") == ["2024-03-05 11:00:00"]
+    with pytest.raises(ValueError, match="no source table named trucks"):
+        main(["load-positions", *places, "--table", "trucks", "register"])
+
+
+def test_a_result_can_go_into_the_catalog(spark, store, dataset):
+    places = ["--data", dataset(vehicles=[vehicle()]).folder, "--store", store.root]
+    main(["query", "vehicle_dimension", *places, "--into", "devices"])
+    assert values(spark.table("devices"), "device_name") == ["LDL_CRCU1_S1"]
+
+
+def test_the_database_connection_comes_from_a_file(spark, store, dataset, tmp_path):
+    connection = {"url": f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true"}
+    (tmp_path / "register.json").write_text(json.dumps(connection))
+    database = Database(spark, **connection)
+    database.append(spark.sql("SELECT 1L AS vehicle_id, 'WEB_CCA' AS service"), "subscriptions")
+
+    places = ["--data", dataset(positions=[position("05 10:00:00")]).folder, "--store", store.root]
+    main(["load-positions", *places])
+    main(["service-usage", *places, "--connection", str(tmp_path / "register.json")])
+    assert values(database.read("service_usage"), "service", "position_count") == [("WEB_CCA", 1)]
+
+
 def test_the_nightly_chain_refuses_to_run_without_a_bucket():
     with pytest.raises(SystemExit):
         main(["nightly", "--days", "2024-03-05", "--data", "in", "--store", "out"])

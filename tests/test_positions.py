@@ -34,7 +34,8 @@ def test_overlapping_loads_store_each_row_once(store, awkward):
 
 def test_reading_some_days_opens_only_their_files(store, dataset):
     positions = [position("10 04:59:59"), position("10 05:00:00"), position("11 04:00:00")]
-    table = load(store, dataset(positions=positions, vehicles=[vehicle(timezone="America/New_York")]))
+    vehicles = [vehicle(timezone="America/New_York")]
+    table = load(store, dataset(positions=positions, vehicles=vehicles))
     day = jobs.read_positions(table, DayRange.parse("2024-03-10"))
     assert values(day, "local_time") == ["2024-03-10 00:00:00"]
     (file,) = day.inputFiles()

@@ -39,7 +39,8 @@ def elements_of(served_request: dict) -> list[ElementTree.Element]:
 
 
 def alert(alert_id: int, text: str = '{"ROName": "a"}') -> dict:
-    return {"alert_id": alert_id, "partner_id": 5, "raised_at": at("05 10:00:00"), "alert_json": text}
+    raised_at = at("05 10:00:00")
+    return {"alert_id": alert_id, "partner_id": 5, "raised_at": raised_at, "alert_json": text}
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +114,8 @@ def test_documents_that_differ_only_in_depth_are_both_sent(store, dataset):
 def test_a_failing_request_is_marked_and_holds_up_no_other(store, dataset):
     requests = [request(number, "ALERT", "05 00:00:00", None) for number in (1, 2, 3)]
     # The second alert's text is cut on purpose.
-    desk = desk_for(store, dataset(report_requests=requests, raised_alerts=[alert(1), alert(2, "{")]))
+    alerts = [alert(1), alert(2, "{")]
+    desk = desk_for(store, dataset(report_requests=requests, raised_alerts=alerts))
 
     def fail_on_third(asked, data):
         return ALERT_REPORT.build(asked, data).where("assert_true(request_id != 3, 'bad') IS NULL")

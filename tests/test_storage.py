@@ -11,7 +11,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.builders import naive, position
-from tests.comparison import rows_of, values
+from tests.comparison import plan_of, rows_of, values
 from tests.faults import stopped_before_commit
 from trailerlake.plans.register.jobs import publish_service_usage, service_usage
 from trailerlake.session import shared_folder
@@ -96,9 +96,10 @@ def test_restate_removes_rows_without_a_successor(store, rows):
     assert contents(table) == [("a", 1, 2), ("a", 2, 1)]
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock()
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     session.sparkContext.getCheckpointDir.return_value = None
     session.conf.get.return_value = "hdfs:///shared/"
     assert shared_folder(session) == "hdfs:///shared"
@@ -107,15 +108,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session)
 
 
-def test_database_exchange_filters_in_the_database_and_can_be_rerun(spark, dataset, capsys):
+def test_database_exchange_filters_in_the_database_and_can_be_rerun(spark, dataset):
     database = Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
     big_id = 2**62
     services = f"({big_id}, 'WEB_É'), ({big_id}, 'WEB_É'), (2, 'WEB_É '), (2, 'WEB_É'), (2, 'WEBX')"
     database.append(spark.sql(f"VALUES {services} AS t(vehicle_id, service)"), "subscriptions")
     positions = dataset(positions=[position("05 10:00:00", veiculo=big_id)] * 2).positions
 
-    service_usage(database.read("subscriptions"), positions).explain("formatted")
-    assert "*StringStartsWith(service,WEB_)" in capsys.readouterr().out
+    usage = service_usage(database.read("subscriptions"), positions)
+    assert "*StringStartsWith(service,WEB_)" in plan_of(usage)
     for _ in range(2):
         stored = publish_service_usage(database, positions, date(2024, 4, 1))
         assert values(stored, *stored.columns) == [
@@ -128,7 +129,8 @@ def test_database_exchange_filters_in_the_database_and_can_be_rerun(spark, datas
 
 def test_topic_records_become_frames_and_rows_become_records(spark):
     records = spark.sql(
-        """VALUES (7L, 2, binary('{"Payload": "01FD"}')), (8L, 0, X'FF') AS t(offset, partition, value)"""
+        """VALUES (7L, 2, binary('{"Payload": "01FD"}')), (8L, 0, X'FF')
+        AS t(offset, partition, value)"""
     ).selectExpr("*", "current_timestamp() AS timestamp")
     frames = topics.as_frames(topics.as_messages(records))
     assert values(frames, "frame_id", "payload") == [(70_002, "01FD"), (80_000, None)]

@@ -34,7 +34,8 @@ def replay(spark, store, tmp_path) -> Callable[..., Store]:
             restarted = Store(spark, store.root)
             sources = (Dataset(spark, folder).stream(table) for table in tables)
             checkpoint = restarted.checkpoint("test")
-            start(*sources, store=restarted, checkpoint=checkpoint, interval=None).awaitTermination()
+            query = start(*sources, store=restarted, checkpoint=checkpoint, interval=None)
+            query.awaitTermination()
             return restarted
 
         for table in tables:

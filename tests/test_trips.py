@@ -7,11 +7,13 @@ from datetime import date, timedelta
 import pytest
 
 from tests.builders import at, naive, position
-from tests.comparison import assert_same_rows, defined_rows, rows_of, values
+from tests.comparison import assert_same_rows, defined_rows, rows_of, sql_rows, values
 from tests.faults import stopped_before_commit
+from trailerlake.definitions import sql_over_definitions
 from trailerlake.periods import CLOCK_DAYS, DayRange
 from trailerlake.plans.odometer import jobs as odometer
-from trailerlake.plans.trips import jobs, segments, summaries
+from trailerlake.plans.trips import episodes, jobs, segments, summaries
+from trailerlake.sources.positions import timeline
 
 MOTION, UNMOTION, MOVING, SAFETY = 4, 5, 10, 11
 POWERED = {"power_source": True}
@@ -78,7 +80,7 @@ def test_a_carry_over_can_pass_on_or_reverse_from_day_to_day(dataset):
 
     rows = [position("01 23:59:00", MOTION), *powered_all_day(2)]
     rows += [*reversing_day(3), *powered_all_day(4), *reversing_day(5), *reversing_day(6)]
-    days = segments.trip_days(dataset(positions=rows).positions)
+    days = segments.trip_days(timeline(dataset(positions=rows).positions, *segments.RULE_INPUTS))
     assert [flags[1:] for flags in values(days, "day", "carried_in", "ends_in_trip")] == [
         (False, True),
         (True, True),
@@ -95,10 +97,9 @@ def test_route_figures_are_rounded_half_up_step_by_step(dataset):
         position("05 08:00:00", MOTION, {"gnss_distance": 1000}, latitude=0.0),
         position("05 08:00:54", MOVING, {"gnss_distance": 2005}),
     ]
-    positions = dataset(positions=rows).positions
-    (trip,) = rows_of(
-        summaries.summarize(positions, segments.find_trips(positions), summaries.route())
-    )
+    route = summaries.route()
+    tagged = segments.tagged_timeline(dataset(positions=rows).positions, *route.inputs)
+    (trip,) = rows_of(summaries.summarize(tagged, route))
     assert (trip["distance_km"], trip["minutes"], trip["speed_kmh"]) == (1.01, 0.9, 50.5)
     assert (trip["begin_latitude"], trip["end_latitude"]) == (0.0, 47.5)
 
@@ -139,4 +140,10 @@ def test_the_chain_needs_only_its_state_of_earlier_days_and_survives_a_stop(stor
         (jobs.stop_move_table, "trip_stop_move_episodes"),
         (jobs.trip_table, "trip_summary"),
     ):
-        assert_same_rows(table(store).read().drop("day"), defined_rows(definition, awkward.folder))
+        stored = table(store).read().drop("day", "powered", *episodes.UNIT_STATE)
+        assert_same_rows(stored, defined_rows(definition, awkward.folder))
+
+    as_sent = ("vehicle_id", "position_time", *episodes.UNIT_STATE)
+    first_arrivals = sql_over_definitions(f"SELECT {', '.join(as_sent)} FROM timeline", "timeline")
+    stored = jobs.stop_move_table(store).read().select(*as_sent)
+    assert_same_rows(stored, sql_rows(first_arrivals, awkward.folder))

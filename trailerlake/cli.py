@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
+import inspect
+import json
+import logging
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -18,13 +22,14 @@ from trailerlake.plans.odometer.jobs import odometer_state
 from trailerlake.plans.partners.jobs import last_delivered_table, merge_notices
 from trailerlake.plans.positions import backup
 from trailerlake.plans.positions import jobs as positions
-from trailerlake.plans.register.jobs import load_customer_vehicles
+from trailerlake.plans.register.jobs import load_customer_vehicles, publish_service_usage
 from trailerlake.plans.reports.desk import RequestDesk
 from trailerlake.plans.reports.report import ReportData
 from trailerlake.plans.reports.requests import IN_PROCESS
 from trailerlake.plans.trips.jobs import run_daily_chain, trip_table
 from trailerlake.plans.warehouse import jobs as warehouse
 from trailerlake.session import build_session
+from trailerlake.sources.database import Database
 from trailerlake.sources.dataset import Dataset
 from trailerlake.sources.tables import Store
 from trailerlake.sources.topics import Kafka
@@ -35,6 +40,7 @@ from trailerlake.streaming import messages, partners, timelines
 def load_positions(data: Dataset, store: Store, _: Namespace) -> None:
     """Add the landed rows to the position table."""
     positions.load_landed_positions(store, data.table("positions"), data.vehicles)
+    store.compact()
 
 
 def load_files(data: Dataset, store: Store, args: Namespace) -> None:
@@ -42,6 +48,7 @@ def load_files(data: Dataset, store: Store, args: Namespace) -> None:
     positions.load_position_files(
         store, args.folder, data.vehicles, args.default_zone, args.drop_unassigned
     )
+    store.compact()
 
 
 def feed_warehouse(_: Dataset, store: Store, args: Namespace) -> None:
@@ -53,9 +60,11 @@ def feed_warehouse(_: Dataset, store: Store, args: Namespace) -> None:
     warehouse.load_asset_tags(store, stored, DayRange(args.days.last, args.days.last))
 
 
-def daily_trips(_: Dataset, store: Store, args: Namespace) -> None:
-    """Run the odometer and trip chain."""
-    run_daily_chain(store, _stored_positions(store), args.days, rerun=args.rerun)
+def daily_trips(data: Dataset, store: Store, args: Namespace) -> None:
+    """Run the odometer and trip chain, and record the coupled trucks and assets."""
+    stored = _stored_positions(store)
+    run_daily_chain(store, stored, args.days, rerun=args.rerun)
+    positions.load_truck_assets(store, stored, data.vehicles, args.days)
 
 
 def nightly(data: Dataset, store: Store, args: Namespace) -> None:
@@ -69,6 +78,12 @@ def customer_vehicles(data: Dataset, store: Store, _: Namespace) -> None:
     load_customer_vehicles(store, data.table("fleet_customers"), data.vehicles)
 
 
+def service_usage(_: Dataset, store: Store, args: Namespace) -> None:
+    """Append today's use of each subscribed service to the register database."""
+    database = Database(store.spark, **json.loads(args.connection.read_text(encoding="utf-8")))
+    publish_service_usage(database, _stored_positions(store), args.now.date())
+
+
 def merge_delivered(_: Dataset, store: Store, args: Namespace) -> None:
     """Merge the notices that the stream staged into the last delivered times."""
     merge_notices(store, partners.notice_table(store).read(), args.days)
@@ -84,14 +99,15 @@ def serve_reports(data: Dataset, store: Store, args: Namespace) -> None:
 
 def extract_bi(data: Dataset, store: Store, args: Namespace) -> None:
     """Run all BI extracts through their due windows."""
+    report_data = _report_data(data, store)
     for extract in bi.EXTRACTS:
-        bi.run_extract(store, _report_data(data, store), extract, args.now, midnight(args.since))
+        bi.run_extract(store, report_data, extract, args.now, midnight(args.since))
 
 
-def score_brakes(data: Dataset, store: Store, _: Namespace) -> None:
+def score_brakes(data: Dataset, store: Store, args: Namespace) -> None:
     """Enrich and flag the brakings that the stream stored, and score the new windows."""
     versions = data.table("vehicle_versions")
-    brakes.score_stored_events(store, _stored_positions(store), data.vehicles, versions)
+    brakes.score_stored_events(store, _stored_positions(store), data.vehicles, versions, args.days)
 
 
 def export_days(_: Dataset, store: Store, args: Namespace) -> None:
@@ -111,35 +127,33 @@ def trim_log(_data: Dataset, store: Store, _args: Namespace) -> None:
     RunLog(store).trim()
 
 
-# Each stream's source table and the function that starts it.
-_STREAMS = {
-    "messages": ("position_messages", messages.start_message_stream),
-    "notices": ("partner_messages", partners.start_notice_stream),
-    "frames": ("brake_frames", brake_streams.start_frame_stream),
-    "odometer": ("positions", timelines.start_odometer_stream),
-    "trips": ("positions", timelines.start_trip_stream),
-}
+def list_unused(_data: Dataset, store: Store, _args: Namespace) -> None:
+    """Print the folders that the store's tables no longer read. Nothing is deleted."""
+    for folder in store.unused_folders():
+        print(folder)
 
 
 def stream(data: Dataset, store: Store, args: Namespace) -> None:
     """Run a stream from its source table, or from a Kafka topic."""
     table, start = _STREAMS[args.stream]
-    if not args.kafka:
-        source = data.stream(table)
-    elif table == "positions":
-        raise SystemExit("The odometer and trip streams read the landing table, not a topic.")
-    else:
-        servers, topic = args.kafka
-        kafka = Kafka(store.spark, servers)
-        source = kafka.frames(topic) if table == "brake_frames" else kafka.messages(topic)
-    start(source, store, store.checkpoint(args.stream), args.interval).awaitTermination()
+    sources = [_stream_source(data, table, args.kafka)]
+    if start is brake_streams.start_enrichment_stream:
+        sources += [data.stream("positions"), data.vehicles]
+    start(*sources, store, store.checkpoint(args.stream), args.interval).awaitTermination()
 
 
 def query(data: Dataset, store: Store, args: Namespace) -> None:
-    """Run a ready-made query, keep its result in the store and print the first rows."""
-    result = store.versioned(f"results/{args.query}")
-    result.replace(all_queries()[args.query](data.spark, data.folder))
-    result.read().show()
+    """Run a ready-made query, keep its result and print the first rows."""
+    if args.table:
+        raise SystemExit("The ready-made queries read all their tables from --data.")
+    rows = all_queries()[args.query](data.spark, data.folder)
+    if args.into:
+        rows.write.saveAsTable(args.into)
+        data.spark.table(args.into).show()
+    else:
+        result = store.versioned(f"result_{args.query}")
+        result.replace(rows)
+        result.read().show()
 
 
 def _stored_positions(store: Store) -> DataFrame:
@@ -157,14 +171,41 @@ def _report_data(data: Dataset, store: Store) -> ReportData:
     return ReportData(data, **stored)
 
 
+def _stream_source(data: Dataset, table: str, kafka: Sequence[str] | None) -> DataFrame:
+    if not kafka:
+        return data.stream(table)
+    if table == "positions":
+        raise SystemExit("The odometer and trip streams read the landing table, not a topic.")
+    servers, topic = kafka
+    cluster = Kafka(data.spark, servers)
+    return cluster.frames(topic) if table == "brake_frames" else cluster.messages(topic)
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time.astimezone(timezone.utc) if time.tzinfo else time.replace(tzinfo=timezone.utc)
 
 
+# Each stream's source table and the function that starts it.
+_STREAMS = {
+    "messages": ("position_messages", messages.start_message_stream),
+    "notices": ("partner_messages", partners.start_notice_stream),
+    "frames": ("brake_frames", brake_streams.start_frame_stream),
+    "brakings": ("brake_frames", brake_streams.start_enrichment_stream),
+    "odometer": ("positions", timelines.start_odometer_stream),
+    "trips": ("positions", timelines.start_trip_stream),
+}
+
 _ARGUMENTS = {
     "--data": {"required": True, "help": "folder of the source tables"},
     "--store": {"required": True, "help": "folder in which the jobs keep their tables"},
+    "--table": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("SOURCE", "CATALOG_TABLE"),
+        "help": "read a source table from the catalog instead of --data; may be repeated",
+    },
     "--days": {"required": True, "type": DayRange.parse, "help": "a day, or FIRST..LAST"},
     "--rerun": {"action": "store_true", "help": "run the days even if they are logged as done"},
     "--now": {"type": _utc_time, "help": "the present time in UTC (default: the clock's)"},
@@ -173,10 +214,12 @@ _ARGUMENTS = {
     "--drop-unassigned": {"action": "store_true", "help": "leave out vehicle ids up to 0"},
     "--buckets": {"required": True, "nargs": "+", "help": "the time-zone buckets to serve"},
     "--since": {"required": True, "type": date.fromisoformat, "help": "day of the first window"},
+    "--connection": {"required": True, "type": Path, "help": "JSON file with the JDBC options"},
     "--kafka": {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "read this topic"},
     "--interval": {"help": "keep running, with a batch this often, like '10 seconds'"},
+    "--into": {"metavar": "CATALOG_TABLE", "help": "create this table instead of using the store"},
     "stream": {"choices": list(_STREAMS)},
-    "query": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
+    "query": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of those below"},
 }
 
 _COMMANDS: dict[Callable[[Dataset, Store, Namespace], None], list[str]] = {
@@ -186,29 +229,48 @@ _COMMANDS: dict[Callable[[Dataset, Store, Namespace], None], list[str]] = {
     daily_trips: ["--days", "--rerun"],
     nightly: ["--days", "--buckets"],
     customer_vehicles: [],
+    service_usage: ["--connection", "--now"],
     merge_delivered: ["--days"],
     serve_reports: ["--now"],
     extract_bi: ["--since", "--now"],
-    score_brakes: [],
+    score_brakes: ["--days"],
     export_days: ["--days", "--folder"],
     restore_days: ["--days", "--folder"],
     trim_log: [],
+    list_unused: [],
     stream: ["stream", "--kafka", "--interval"],
-    query: ["query"],
+    query: ["query", "--into"],
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the command that `argv`, or else the process's own arguments, names."""
+def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="trailerlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command, arguments in _COMMANDS.items():
-        name, summary = command.__name__.replace("_", "-"), command.__doc__
-        options = commands.add_parser(name, help=summary, description=summary)
-        for argument in ("--data", "--store", *arguments):
+        options = commands.add_parser(
+            command.__name__.replace("_", "-"),
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=_query_list() if command is query else None,
+            formatter_class=RawDescriptionHelpFormatter,
+        )
+        for argument in ("--data", "--store", "--table", *arguments):
             options.add_argument(argument, **_ARGUMENTS[argument])
         options.set_defaults(command=command, now=datetime.now(timezone.utc))
-    args = parser.parse_args(argv)
+    return parser
+
+
+def _query_list() -> str:
+    queries = sorted(all_queries().items())
+    return "\n".join(f"{name}\n    {inspect.getdoc(one).splitlines()[0]}" for name, one in queries)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that `argv`, or else the process's own arguments, names."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("trailerlake").setLevel(logging.INFO)
 
     spark = build_session(f"trailerlake {args.command.__name__}")
-    args.command(Dataset(spark, args.data), Store(spark, args.store), args)
+    catalog_tables = {source: spark.table(name) for source, name in args.table}
+    args.command(Dataset(spark, args.data, **catalog_tables), Store(spark, args.store), args)

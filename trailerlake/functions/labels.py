@@ -70,8 +70,8 @@ FULL_BATTERY_LEVEL = 5
 
 def look_up(code: Column, names: Mapping[int, str], default: str | None = None) -> Column:
     """The name of a code; `default` for unknown codes and null."""
-    table = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return F.coalesce(F.try_element_at(table, code), F.lit(default))
+    entries = ", ".join(f"{number}, '{name}'" for number, name in names.items())
+    return F.coalesce(F.try_element_at(F.expr(f"map({entries})"), code), F.lit(default))
 
 
 def _numbered(names: Mapping[int, str]) -> dict[int, str]:

@@ -61,11 +61,10 @@ def project(entries: Column | str, *same: str, **renamed: str | None) -> Column:
     `new=None` adds a text field that is always null.
     """
     names = {**{name: name for name in same}, **renamed}
-
-    def cut_down(entry: Column) -> Column:
-        return record(**{new: entry[old] if old else None for new, old in names.items()})
-
-    return F.transform(entries, cut_down)
+    fields = ", ".join(
+        f"entry.{old} AS {new}" if old else f"string(NULL) AS {new}" for new, old in names.items()
+    )
+    return F.call_function("transform", entries, F.expr(f"entry -> struct({fields})"))
 
 
 def nulls_last_key(*values: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailerlake.session import materialize
+from trailerlake.execution import materialize
 
 
 def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Huber regression on two variables, without intercept, for every sliding window of a block.
 
 The fit is iterative and needs a median in each step, which Spark's aggregates could only give
-with one shuffle per step. So Spark forms bounded blocks, and NumPy fits all windows of a block at
+with one shuffle per step. So Spark forms bounded blocks, and NumPy fits many windows of a block at
 once. The method and the covariance are those of Huber, Robust Statistics (1981), chapter 7.
 """
 
@@ -24,6 +24,8 @@ NORMAL_MEDIAN_DEVIATION = 0.6744897502
 SINGULAR_RATIO = 1e-12
 TOLERANCE = 1e-8
 MAX_REFITS = 50
+# Few enough that the matrices of the windows that are fitted together stay in the CPU's cache.
+WINDOWS_AT_ONCE = 128
 
 ESTIMATES = ("theta_1", "theta_2", "scale", "cov_11", "cov_12", "cov_22")
 
@@ -41,13 +43,14 @@ def fit_sliding_windows(
 
     def fit_block(block: pa.Table) -> pa.Table:
         block = block.sort_by(place)
-        x1, x2, y, closing_x1 = (block[name].to_numpy() for name in inputs)
+        *series, closing_x1 = (block[name].to_numpy() for name in inputs)
         ends = np.flatnonzero(~np.isnan(closing_x1))
-        estimates = np.empty((len(ESTIMATES), 0))
-        if ends.size:
-            x1, x2, y = (sliding_window_view(one, size)[ends - size + 1] for one in (x1, x2, y))
-            x1[:, -1] = closing_x1[ends]
-            estimates = huber_estimates(x1, x2, y)
+        estimates = np.empty((len(ESTIMATES), ends.size))
+        for first in range(0, ends.size, WINDOWS_AT_ONCE):
+            chosen = slice(first, first + WINDOWS_AT_ONCE)
+            x1, x2, y = (sliding_window_view(one, size)[ends[chosen] - size + 1] for one in series)
+            x1[:, -1] = closing_x1[ends[chosen]]
+            estimates[:, chosen] = huber_estimates(x1, x2, y)
         singular = np.isnan(estimates[0])
         fits = block.select(carried).take(ends).append_column("singular", pa.array(singular))
         for name, values in zip(ESTIMATES, estimates):

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailerlake.session import materialize
+from trailerlake.execution import materialize
 
 Order = Sequence[Column | str]
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailerlake.plans.analytics import estimates, rates
 from trailerlake.plans.conduct.infractions import infractions, monitored_limits
-from trailerlake.plans.trips.segments import find_trips
+from trailerlake.plans.trips.segments import tagged_timeline
 from trailerlake.plans.trips.summaries import route, summarize
-from trailerlake.session import materialize
 from trailerlake.sources.dataset import Dataset
 
 
@@ -17,31 +16,50 @@ def _infractions(data: Dataset) -> DataFrame:
     return infractions(data.positions, limits)
 
 
+def _routes(data: Dataset) -> DataFrame:
+    aspect = route()
+    return summarize(tagged_timeline(data.positions, *aspect.inputs), aspect)
+
+
 def customer_fleet_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, distance and infractions of every customer, including all customers below it."""
+    """Vehicles, trips, distance and infractions of each customer and all customers below it.
+
+    Infractions are also given per 100 km, so that fleets of different sizes can be compared.
+    """
     data = Dataset(spark, data_dir)
-    routes = summarize(data.positions, find_trips(data.positions), route())
     customers = data.table("fleet_customers")
-    return rates.fleet_rollup(customers, data.vehicles, routes, _infractions(data))
+    return rates.fleet_rollup(customers, data.vehicles, _routes(data), _infractions(data))
 
 
 def trip_infraction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The infractions of each trip, and their rate per 100 km."""
+    """The infractions of each trip by type, and their rate per 100 km.
+
+    An infraction counts once per second, however often it was sent or found.
+    """
     data = Dataset(spark, data_dir)
-    trips = materialize(find_trips(data.positions))
-    return rates.trip_rates(trips, summarize(data.positions, trips, route()), _infractions(data))
+    return rates.trip_rates(_routes(data), _infractions(data))
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late positions land each day, to judge the five-day look-back."""
+    """How many seconds late the positions of each insert day landed, to judge the look-back.
+
+    The quantiles are estimates whose rank is off by at most 0.1%; the counts and the maximum are
+    exact.
+    """
     return estimates.arrival_delays(Dataset(spark, data_dir).positions)
 
 
 def tire_pressure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of tire pressures in each customer's fleet, to review alert thresholds."""
+    """The spread of tire pressures in each customer's fleet, to review alert thresholds.
+
+    The quantiles are estimates whose rank is off by at most 0.1%; the counts are exact.
+    """
     return estimates.pressure_spread(Dataset(spark, data_dir).positions)
 
 
 def fleet_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of vehicles and tire sensors per day, and of sensors so far."""
+    """About how many vehicles and tire sensors reported on each insert day, and sensors so far.
+
+    The estimates come from sketches with a standard error of 0.6%.
+    """
     return estimates.distinct_counts(Dataset(spark, data_dir).positions)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailerlake.operators.intervals import tag_with_interval
+from trailerlake.execution import materialize
 from trailerlake.plans.conduct.infractions import HARSH_BRAKING, LATERAL, SPEEDING
 from trailerlake.plans.register.customers import coverage, equipped_vehicles
-from trailerlake.plans.trips.segments import TRIP
+from trailerlake.plans.trips.segments import TRIP, tag_with_trips
 from trailerlake.plans.trips.summaries import per_trip
-from trailerlake.sources.positions import VEHICLE_DAY
 
 _COUNTED_TYPES = {
     "lateral_count": LATERAL,
@@ -20,18 +19,18 @@ _COUNTED_TYPES = {
 _TOTALS = ("trip_count", "distance_km", "infraction_count")
 
 
-def trip_rates(trips: DataFrame, routes: DataFrame, details: DataFrame) -> DataFrame:
+def trip_rates(routes: DataFrame, details: DataFrame) -> DataFrame:
     """At how many different times each trip had an infraction of each type, also per 100 km."""
     types = {name: F.bool_or(F.col("infraction_type") == no) for name, no in _COUNTED_TYPES.items()}
     moments = details.groupBy("vehicle_id", "position_time").agg(
         F.to_date("position_time").alias("day"), *(met.alias(name) for name, met in types.items())
     )
-    tagged = tag_with_interval(
-        moments, trips, VEHICLE_DAY, "position_time", "begin_time", "end_time"
+    trips = materialize(routes.select(*TRIP, "end_time", "distance_km"))
+    counts = per_trip(
+        tag_with_trips(moments, trips), **{name: F.count_if(name) for name in _COUNTED_TYPES}
     )
-    counts = per_trip(tagged, **{name: F.count_if(name) for name in _COUNTED_TYPES})
     return (
-        routes.join(counts, TRIP, "left")
+        trips.join(counts, TRIP, "left")
         .fillna(0, list(_COUNTED_TYPES))
         .selectExpr(
             "vehicle_id",

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailerlake.execution import cached, error_summary, materialize, side_by_side
 from trailerlake.plans.bi import tables
 from trailerlake.plans.bi.windows import Windows
 from trailerlake.plans.reports.report import ReportData
-from trailerlake.session import cached, error_summary
 from trailerlake.sources.merges import upsert
 from trailerlake.sources.tables import PartitionedTable, Store, VersionedTable
 
@@ -92,9 +93,12 @@ def run_extract(
     if not windows.count:
         return
     try:
-        for table in extract.tables:
-            table.load(store, data, windows)
-        _log(store, extract, _with_position_counts(windows, data.positions), PROCESSED)
+        counted, *_ = side_by_side(
+            store.spark,
+            partial(materialize, _with_position_counts(windows, data.positions)),
+            *(partial(table.load, store, data, windows) for table in extract.tables),
+        )
+        _log(store, extract, counted, PROCESSED)
     except Exception as error:
         stuck_at = windows.first().as_rows(store.spark)
         _log(store, extract, stuck_at, FAILED, error_summary(error))

@@ -25,43 +25,66 @@ def _extracted(
 
 
 def bi_index_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position index of subscribed vehicles."""
+    """The position index of subscribed vehicles, as flat rows for the BI store.
+
+    One distinct row per installed device and position that the partner doesn't have yet.
+    """
     return _extracted(spark, data_dir, jobs.INDEX, jobs.INDEX_TABLE)
 
 
 def bi_index_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The asset slots of subscribed customers' positions."""
+    """Every asset slot at the positions of subscribed customers, to go with the BI index.
+
+    A position without any keeps a row of nulls.
+    """
     return _extracted(spark, data_dir, jobs.INDEX, jobs.ASSET_TABLE)
 
 
 def bi_monitoring_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct main values of the monitoring table of subscribed vehicles."""
+    """The distinct main values of the BI monitoring table of subscribed vehicles.
+
+    The table also holds all single values of the monitoring document, and is copied as JSON for a
+    partner.
+    """
     rows = _extracted(spark, data_dir, jobs.MONITORING, jobs.MONITORING_TABLE)
     return rows.select(*MONITORING_OVERVIEW).distinct()
 
 
 def bi_monitoring_wsn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The asset, probe and door values of subscribed customers' positions."""
+    """Asset, probe and door values at the positions of subscribed customers.
+
+    One distinct row per combination of the three within a payload, with nulls for an empty list.
+    """
     return _extracted(spark, data_dir, jobs.MONITORING, jobs.SENSOR_TABLE)
 
 
 def bi_monitoring_tires(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tire readings and alert flags of subscribed customers' positions."""
+    """Each valid tire slot at the positions of subscribed customers, with its alert flags."""
     return _extracted(spark, data_dir, jobs.MONITORING, jobs.TIRE_TABLE)
 
 
 def bi_monitoring_reefer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cooling unit values of subscribed customers' positions."""
+    """Cooling unit values at the positions of subscribed customers.
+
+    One distinct row per combination of a compartment, an input and a service time, with nulls for
+    an empty list.
+    """
     return _extracted(spark, data_dir, jobs.MONITORING, jobs.REEFER_TABLE)
 
 
 def bi_status_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main values of the flat trip status table of subscribed vehicles."""
+    """The main values of the flat trip status table of subscribed vehicles.
+
+    One row per device, undelivered trip and combination of the trip's tires, probes and assets.
+    """
     return _extracted(spark, data_dir, jobs.STATUS, jobs.STATUS_TABLE).select(*STATUS_OVERVIEW)
 
 
 def bi_window_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that each extract goes through and the one where it stops, without its tables."""
+    """The windows that each BI extract has been through, and the one that it waits at.
+
+    A window is due six days after its start. Only the bookkeeping runs here, without the tables.
+    """
     data, store = ReportData(Dataset(spark, data_dir)), Store.scratch(spark)
     for extract in jobs.EXTRACTS:
         windows_only = replace(extract, tables=())

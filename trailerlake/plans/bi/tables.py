@@ -13,7 +13,7 @@ from trailerlake.plans.positions.facts import latest_firmware
 from trailerlake.plans.register.vehicles import of_vehicles
 from trailerlake.plans.reports.index import index_entries
 from trailerlake.plans.reports.report import ReportData, undelivered
-from trailerlake.plans.reports.status import TRIP_OVERVIEW, trip_statuses
+from trailerlake.plans.reports.status import TRIP_OVERVIEW, status_timeline, trip_statuses
 from trailerlake.plans.tires.readings import valid_slots
 from trailerlake.plans.trips import sensors
 from trailerlake.plans.trips.segments import TRIP
@@ -179,19 +179,17 @@ def status_rows(data: ReportData, windows: Windows) -> DataFrame:
 
     A trip belongs to the window of its reported begin, and may run until that day ends.
     """
-    vehicles = _subscribed_vehicles(data)
-    positions = of_vehicles(windows.positions_of_days(data.positions), vehicles)
-    trips = data.trips(vehicles)
+    tagged = status_timeline(data, _subscribed_vehicles(data), windows.days)
 
     def prefixed(summary: DataFrame, prefix: str) -> DataFrame:
         shared = ("first_temperature", "min_temperature", "max_temperature")
         return summary.withColumnsRenamed({name: f"{prefix}_{name}" for name in shared})
 
-    statuses = trip_statuses(positions, trips).where(windows.holds("reported_begin"))
+    statuses = trip_statuses(tagged).where(windows.holds("reported_begin"))
     return (
         undelivered(statuses, _subscribed_devices(data), "reported_begin")
-        .join(prefixed(sensors.probe_summary(positions, trips), "probe"), TRIP, "left")
-        .join(sensors.asset_summary(positions, trips), TRIP, "left")
-        .join(prefixed(sensors.tire_summary(positions, trips), "tire"), TRIP, "left")
+        .join(prefixed(sensors.probe_summary(tagged), "probe"), TRIP, "left")
+        .join(sensors.asset_summary(tagged), TRIP, "left")
+        .join(prefixed(sensors.tire_summary(tagged), "tire"), TRIP, "left")
         .drop("day", "partner_id", "installed", "delivered_until", "reported_time")
     )

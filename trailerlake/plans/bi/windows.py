@@ -34,6 +34,11 @@ class Windows:
         """The last second of the last window."""
         return self.start + self.count * self.interval - _SECOND
 
+    @property
+    def days(self) -> DayRange:
+        """The days that the windows touch."""
+        return DayRange(self.start.date(), self.end.date())
+
     def first(self) -> Windows:
         """Just the window that begins at `start`."""
         return Windows(self.start, self.interval)
@@ -46,13 +51,9 @@ class Windows:
         """A filter for a timestamp column."""
         return F.col(time).between(self.start, self.end)
 
-    def positions_of_days(self, positions: DataFrame) -> DataFrame:
-        """The positions of all days that the windows touch."""
-        return sent_on(positions, DayRange(self.start.date(), self.end.date()))
-
     def positions_in(self, positions: DataFrame) -> DataFrame:
         """The positions with a time in the windows."""
-        return self.positions_of_days(positions).where(self.holds("position_time"))
+        return sent_on(positions, self.days).where(self.holds("position_time"))
 
     def start_of(self, time: str) -> Column:
         """The start of the window that a time falls in."""

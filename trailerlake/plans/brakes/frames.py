@@ -51,7 +51,7 @@ def check_frames(frames: DataFrame) -> DataFrame:
     tests = {
         "OTHER_TYPE": payload.startswith(BRAKE_FRAME_PREFIX),
         "OTHER_FIRMWARE": F.col("software_version").isin(*SUPPORTED_FIRMWARE),
-        "BAD_HEX": (F.octet_length(payload) % 2 == 0) & payload.rlike(rf"\A{_HEX}*+\z"),
+        "BAD_HEX": (F.octet_length(payload) % 2 == 0) & F.unhex(payload).isNotNull(),
         "BAD_TEXT": F.col("brake_text").rlike(_TEXT_PATTERN),
         "BAD_ID": (
             F.col("unit_identifier").rlike(_ID_PATTERN) & F.col("session_key").rlike(_ID_PATTERN)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailerlake.periods import DayRange
+from trailerlake.periods import CLOCK_DAYS, DayRange
 from trailerlake.plans.brakes import enrichment, scoring
 from trailerlake.plans.brakes.frames import EVENT_KEY, decode_frames, rejected_frames
 from trailerlake.plans.brakes.kinematics import kinematics, kinematics_from_frames
 from trailerlake.sources.merges import append_unseen, insert_first, upsert
+from trailerlake.sources.positions import sent_on
 from trailerlake.sources.tables import Store, VersionedTable
 
 # How far a usable braking has come. It is retired if the load settings change while it waits.
@@ -33,6 +34,11 @@ def score_table(store: Store) -> VersionedTable:
     return store.versioned("brake_scores", "score_day")
 
 
+def eligible_vehicle_table(store: Store) -> VersionedTable:
+    """The vehicles whose brakings the latest enrichment looked for."""
+    return store.versioned("brake_vehicles")
+
+
 def quarantine_frames(store: Store, frames: DataFrame) -> None:
     """Set aside the frames that cannot be decoded."""
     append_unseen(quarantine_table(store), rejected_frames(frames), ["frame_id"])
@@ -48,13 +54,15 @@ def store_events(store: Store, frames: DataFrame) -> None:
     insert_first(event_table(store), events, EVENT_KEY, "frame_id")
 
 
-def enrich_stored_events(store: Store, positions: DataFrame, vehicles: DataFrame) -> None:
-    """Enrich the stored brakings that have no vehicle yet. Those still without one wait."""
-    eligible = store.versioned("brake_vehicles")
+def enrich_stored_events(
+    store: Store, positions: DataFrame, vehicles: DataFrame, days: DayRange = CLOCK_DAYS
+) -> None:
+    """Enrich the brakings sent on `days` that have no vehicle yet. Those still without one wait."""
+    eligible = eligible_vehicle_table(store)
     eligible.replace(enrichment.eligible_vehicles(vehicles))
     table = event_table(store)
-    waiting = table.read().where("vehicle_id IS NULL").drop(*enrichment.ENRICHMENT)
-    enriched = enrichment.enrich(waiting, positions, eligible.read())
+    waiting = table.read(days).where("vehicle_id IS NULL").drop(*enrichment.ENRICHMENT)
+    enriched = enrichment.enrich(waiting, sent_on(positions, days), eligible.read())
     upsert(table, enriched.where("vehicle_id IS NOT NULL"), ["frame_id"])
 
 
@@ -77,17 +85,25 @@ def score_frames(
 
 
 def score_stored_events(
-    store: Store, positions: DataFrame, vehicles: DataFrame, versions: DataFrame
+    store: Store,
+    positions: DataFrame,
+    vehicles: DataFrame,
+    versions: DataFrame,
+    days: DayRange = CLOCK_DAYS,
 ) -> None:
-    """The regular run on the event table: enrich, flag, and score the windows that are new."""
-    enrich_stored_events(store, positions, vehicles)
+    """The regular run on the event table: enrich, flag, and score the windows that are new.
+
+    It takes in the brakings sent on `days`. Ranges may overlap from run to run, so give it as many
+    recent days as frames and positions can be late; then it doesn't read the whole history.
+    """
+    enrich_stored_events(store, positions, vehicles, days)
     flag_stored_events(store, versions)
     queue = _scoring_queue(store)
     if queue.partitions():
         waiting = enrichment.flag_outdated(queue.read([_PENDING]), versions)
         progress = f"IF(outdated, '{_RETIRED}', progress) AS progress"
         queue.replace_partitions(waiting.selectExpr(*scoring.MODEL_INPUTS, progress), [_PENDING])
-    usable = kinematics(event_table(store).read(), enrichment.eligible_vehicles(vehicles))
+    usable = kinematics(event_table(store).read(days), enrichment.eligible_vehicles(vehicles))
     score_new_events(store, usable, vehicles)
     flag_stored_scores(store, versions)
 
@@ -131,8 +147,7 @@ def _scoring_queue(store: Store) -> VersionedTable:
 
 
 def _store_scores(store: Store, numbered: DataFrame, vehicles: DataFrame, size: int) -> None:
-    fits = scoring.fit_windows(numbered, size)
-    rows = scoring.scores(fits, enrichment.eligible_vehicles(vehicles)).selectExpr(
+    rows = scoring.scores(numbered, enrichment.eligible_vehicles(vehicles), size).selectExpr(
         "*", "timestamp(NULL) AS change_time", "false AS outdated", "date(score_time) AS score_day"
     )
     upsert(score_table(store), rows, scoring.SCORE_KEY)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailerlake.execution import materialize
 from trailerlake.periods import SNAPSHOT_TIME, history_then_recent
 from trailerlake.plans.brakes import jobs, scoring
 from trailerlake.plans.brakes.enrichment import ENRICHMENT
 from trailerlake.plans.brakes.kinematics import kinematics_from_frames
-from trailerlake.session import materialize
 from trailerlake.sources.dataset import Dataset
 from trailerlake.sources.tables import Store
 
@@ -26,7 +26,10 @@ def _store_with_enriched_events(data: Dataset) -> Store:
 
 
 def brake_frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frames that the decoder turns away, each with its reason."""
+    """The frames that the decoder turns away, each with the first test that it fails.
+
+    The reasons are OTHER_TYPE, OTHER_FIRMWARE, BAD_HEX, BAD_TEXT and BAD_ID.
+    """
     store = Store.scratch(spark)
     jobs.quarantine_frames(store, Dataset(spark, data_dir).table("brake_frames"))
     rejected = jobs.quarantine_table(store).read()
@@ -34,13 +37,19 @@ def brake_frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brake_event_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored braking with the vehicle, load and wheel-speed values of its position."""
+    """Each braking with the vehicle, load and wheel-speed values of the position sent with it.
+
+    They stay null unless that position is of a scored vehicle and has a load.
+    """
     store = _store_with_enriched_events(Dataset(spark, data_dir))
     return jobs.event_table(store).read().select("frame_id", "message_time", *ENRICHMENT)
 
 
 def brake_load_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stored braking of a vehicle, whether the load settings have changed since."""
+    """For each braking of a vehicle, whether the load settings have changed since.
+
+    An outdated braking describes a trailer that no longer exists in that form, and isn't scored.
+    """
     data = Dataset(spark, data_dir)
     store = _store_with_enriched_events(data)
     jobs.flag_stored_events(store, data.table("vehicle_versions"))
@@ -49,17 +58,27 @@ def brake_load_change_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brake_event_kinematics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brakings that are fit for scoring, with their slope-corrected deceleration."""
+    """The brakings that are fit for scoring, with their deceleration corrected for the slope.
+
+    Long, slow, anti-lock and nearly empty brakings are left out.
+    """
     return kinematics_from_frames(*_inputs(Dataset(spark, data_dir)))
 
 
 def brake_rolling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's sliding windows of 200 brakings."""
+    """Each vehicle's sliding windows of 200 brakings, which the model is fitted on.
+
+    One row per window with its mean load, its retarder share and its last braking's adjusted
+    pressure.
+    """
     return scoring.rolling_windows(scoring.number_events(brake_event_kinematics(spark, data_dir)))
 
 
 def brake_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The robust fit of braking on pressure and load for every window."""
+    """The robust fit of braking on pressure and load for every window of every vehicle.
+
+    A window in which pressure and load cannot be told apart is `singular` and has no coefficients.
+    """
     fits = scoring.fit_windows(scoring.number_events(brake_event_kinematics(spark, data_dir)))
     return fits.selectExpr(
         "vehicle_id",
@@ -72,14 +91,22 @@ def brake_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def brake_performance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The score table, made from the raw frames."""
+    """Each trailer's expected deceleration at full pressure and maximum load, over time.
+
+    The scores are made from the raw frames, and come with a confidence range of two standard
+    errors.
+    """
     store = Store.scratch(spark)
     jobs.score_frames(store, *_inputs(Dataset(spark, data_dir)))
-    return jobs.score_table(store).read().drop("change_time", "outdated", "score_day")
+    stored = jobs.score_table(store).read()
+    return stored.drop(*scoring.LAST_BRAKING, "change_time", "outdated", "score_day")
 
 
 def brake_incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every eligible trailer's standing after a backfill and a later run of the scoring."""
+    """Every eligible trailer's latest score, and how many brakings its next one needs.
+
+    This is the standing after a backfill and a later run that fitted only the new windows.
+    """
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     events = materialize(kinematics_from_frames(*_inputs(data)).select(scoring.MODEL_INPUTS))
     by_day = events.withColumn("message_day", F.to_date("message_time"))

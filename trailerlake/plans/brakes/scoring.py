@@ -11,8 +11,8 @@ from trailerlake.operators.running import number_rows
 from trailerlake.operators.sliding import overlapping_blocks
 
 WINDOW_SIZE = 200
-# Few enough that a block's matrices stay in the processor's cache.
-WINDOWS_PER_BLOCK = 500
+# The most work that one task gets of one vehicle. Neighbouring blocks overlap by 199 brakings.
+WINDOWS_PER_BLOCK = 1000
 
 FULL_PRESSURE_BAR = 6.5
 # Brakes start to act at this pressure.
@@ -22,7 +22,9 @@ USUAL_RETARDER_SHARE = 0.3
 
 SCORE_KEY = ["vehicle_id", "score_time"]
 EVENT_ORDER = ["message_time", "brake_time", "frame_id"]
-MODEL_INPUTS = ["vehicle_id", *EVENT_ORDER, "pressure_bar", "load_t", "retarder_share", "brake"]
+# Values of the braking that closes a window, which are stored with its score.
+LAST_BRAKING = ["load_t", "distance_m", "retarder_share"]
+MODEL_INPUTS = ["vehicle_id", *EVENT_ORDER, "pressure_bar", "brake", *LAST_BRAKING]
 WINDOW_COLUMNS = [
     "vehicle_id",
     "window_no",
@@ -56,21 +58,20 @@ def rolling_windows(numbered: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
 
 def fit_windows(numbered: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """The rolling windows with the robust fit of `brake` on pressure (1) and load (2)."""
-    blocks = _described_blocks(numbered, size).selectExpr(
-        "*",
-        "pressure_bar AS x1",
-        "load_t AS x2",
-        "brake AS y",
-        "IF(complete, adjusted_pressure, NULL) AS closing_x1",
-    )
-    return fit_sliding_windows(blocks, _BLOCK, "event_no", size, WINDOW_COLUMNS)
+    return _fit(_described_blocks(numbered, size), F.col("complete"), size)
 
 
-def scores(fits: DataFrame, eligible: DataFrame) -> DataFrame:
+def scores(numbered: DataFrame, eligible: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
     """The fitted deceleration at full pressure and maximum load, with two standard errors.
 
-    Of the windows that end at the same time, the last one gives the score.
+    Of the windows that end at the same time, the last one gives the score. Units send several
+    brakings at once, so most windows are overtaken by the next and needn't be fitted.
     """
+    end_time = F.when(F.col("complete"), F.col("last_time"))
+    next_end_time = F.lead(end_time).over(Window.partitionBy(_BLOCK).orderBy("event_no"))
+    wanted = F.col("complete") & ~next_end_time.eqNullSafe(end_time)
+    fits = _fit(_described_blocks(numbered, size), wanted, size)
+
     pressure, load = FULL_PRESSURE_BAR, F.col("max_load_kg") / 1000
     performance = pressure * F.col("theta_1") + load * F.col("theta_2")
     variance = (
@@ -88,6 +89,7 @@ def scores(fits: DataFrame, eligible: DataFrame) -> DataFrame:
             "first_time",
             "mean_load_t",
             "rolling_retarder",
+            *LAST_BRAKING,
             performance.alias("performance"),
             spread.alias("confidence_range"),
             (100 - spread).alias("confidence"),
@@ -135,6 +137,18 @@ def standings(
     )
 
 
+def _fit(blocks: DataFrame, wanted: Column, size: int) -> DataFrame:
+    variables = blocks.withColumns(
+        {
+            "x1": F.col("pressure_bar"),
+            "x2": F.col("load_t"),
+            "y": F.col("brake"),
+            "closing_x1": F.when(wanted, F.col("adjusted_pressure")),
+        }
+    )
+    return fit_sliding_windows(variables, _BLOCK, "event_no", size, WINDOW_COLUMNS + LAST_BRAKING)
+
+
 def _described_blocks(numbered: DataFrame, size: int) -> DataFrame:
     """The brakings in overlapping blocks, each with the figures of the window that it ends."""
     in_block = Window.partitionBy(_BLOCK).orderBy("event_no")

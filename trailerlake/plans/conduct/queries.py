@@ -11,7 +11,11 @@ from trailerlake.sources.tables import Store
 
 
 def infraction_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The infraction detail table."""
+    """Each lateral acceleration (1), harsh braking (2) and speeding (3) event, with its truck.
+
+    Only vehicles with the driving-conduct service and a speed policy are looked at. An event is
+    listed once per limit and payload that it was found with.
+    """
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     limits = monitored_limits(data.vehicles, data.table("usage_policies"))
     jobs.load_infractions(store, data.positions, limits, data.insert_days)
@@ -19,7 +23,10 @@ def infraction_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infraction_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of infractions per customer, vehicle, day and type."""
+    """The number of infraction details per customer, vehicle, UTC day and type.
+
+    A position that landed late counts on the day that it was sent.
+    """
     data = Dataset(spark, data_dir)
     limits = monitored_limits(data.vehicles, data.table("usage_policies"))
     return jobs.rebuild_infraction_counts(Store.scratch(spark), data.positions, limits).read()

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailerlake.execution import materialize
 from trailerlake.periods import SNAPSHOT_TIME
 from trailerlake.plans.control.run_log import RunLog, newest_runs
-from trailerlake.session import materialize
 from trailerlake.sources.dataset import Dataset
 from trailerlake.sources.tables import Store
 
@@ -18,12 +18,18 @@ def _stored_log(spark: SparkSession, data_dir: str) -> RunLog:
 
 
 def process_next_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each incremental job must resume. The windows are logged once they are settled."""
+    """Where each incremental job must resume: at the end of its last data window.
+
+    A job without one starts at yesterday's midnight. The new windows are added to the log.
+    """
     return _stored_log(spark, data_dir).advance(SNAPSHOT_TIME, materialize)
 
 
 def process_runs_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log after trimming it to the newest 30 runs of each job."""
+    """The run log after trimming it to the newest 30 runs of each job and parameter value.
+
+    Runs that tie at the limit all stay.
+    """
     log = _stored_log(spark, data_dir)
     log.trim()
     return newest_runs(log.runs())

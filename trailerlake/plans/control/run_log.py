@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -14,6 +15,8 @@ from trailerlake.periods import ONE_DAY, DayRange, midnight
 from trailerlake.sources.schemas import SOURCE_TABLES
 from trailerlake.sources.tables import Store
 
+logger = logging.getLogger(__name__)
+
 JOB = ["process_name", "parameters"]
 RUNS_KEPT = 30
 
@@ -78,6 +81,7 @@ class RunLog:
     ) -> Iterator[None]:
         """Log one run per parameter value if the block ends without an error."""
         started_at = datetime.now(timezone.utc)
+        logger.info("Running %s for %s.", process, days)
         yield
         windows = self.table.spark.range(1, numPartitions=1).select(
             F.lit(process).alias("process_name"),
@@ -86,6 +90,7 @@ class RunLog:
             F.lit(days.end).alias("window_end"),
         )
         self._log(windows, started_at)
+        logger.info("Finished %s for %s.", process, days)
 
     def advance(self, now: datetime, job: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Hand every job's next window to `job`; log and return those that it gives back done."""

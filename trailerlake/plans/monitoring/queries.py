@@ -19,7 +19,11 @@ def _per_position(positions: DataFrame, **values: Column) -> DataFrame:
 
 
 def monitoring_document(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each position's nested document, in the partners' field names and as text."""
+    """Each position's whole nested document, in the partners' field names and as text.
+
+    It has 117 fields for power, tires, brakes, wireless sensors and the cooling unit. A field is
+    null where the position has no value for it.
+    """
     positions = drop_copies(Dataset(spark, data_dir).positions, "ingest_id")
     documents = with_text_document(positions)
     return documents.select("ingest_id", "vehicle_id", "position_time", "Document")
@@ -34,7 +38,10 @@ def monitoring_power_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitoring_sensor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tire, asset, probe and door lists of each position."""
+    """The document's tire, asset, probe and door lists at each position.
+
+    A list is null if the position has no payload of its kind.
+    """
     return _per_position(
         Dataset(spark, data_dir).positions,
         receiver=parts.receiver(),
@@ -46,7 +53,10 @@ def monitoring_sensor_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitoring_ebs_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brake system's transition counters at each position, as activations and states."""
+    """The brake system's 18 transition counters at each position, as activations and states.
+
+    A counter goes up at every switch, so half of it is the activations and an odd one means on.
+    """
     return _per_position(
         Dataset(spark, data_dir).positions,
         counts=F.transform(parts.transition_counters(), finished_activations),
@@ -57,7 +67,10 @@ def monitoring_ebs_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitoring_reefer_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cooling unit's values at each position that reports one."""
+    """The cooling unit's values at each position that reports one.
+
+    Each compartment is paired with the temperature probe at the same place in its list.
+    """
     copied = ("fuel_level", "time_engine", "reefer_battery_voltage", "reefer_alarm_number")
     return _per_position(
         Dataset(spark, data_dir).positions.where("size(payload_reefer.content.fuel_level) > 0"),

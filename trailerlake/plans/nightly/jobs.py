@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailerlake.execution import cached, side_by_side
 from trailerlake.periods import DayRange
 from trailerlake.plans.conduct.infractions import daily_counts, infractions, monitored_limits
 from trailerlake.plans.conduct.jobs import store_infractions
@@ -15,7 +17,6 @@ from trailerlake.plans.nightly.figures import LOCAL_DAY, RUN_KEY, run_figures
 from trailerlake.plans.positions.jobs import read_staged, stage_zones
 from trailerlake.plans.tires.jobs import daily_tire_table, load_tire_details
 from trailerlake.plans.tires.readings import daily_extremes
-from trailerlake.session import cached
 from trailerlake.sources.merges import restate, upsert
 from trailerlake.sources.tables import Store, VersionedTable
 
@@ -65,7 +66,11 @@ def _derive(
         store_infractions(store, details.where("is_new"))
         restate(infraction_day_table(store), daily_counts(details, "local_day"), touched_days)
 
-        load_tire_details(store, staged.where("is_new"), vehicles, days)
-        restate(daily_tire_table(store), daily_extremes(staged, vehicles), touched_days)
-
-        upsert(run_figure_table(store), run_figures(staged, vehicles, details), RUN_KEY)
+        tire_days = daily_extremes(staged, vehicles)
+        figures = run_figures(staged, vehicles, details)
+        side_by_side(
+            store.spark,
+            partial(load_tire_details, store, staged.where("is_new"), vehicles, days),
+            partial(restate, daily_tire_table(store), tire_days, touched_days),
+            partial(upsert, run_figure_table(store), figures, RUN_KEY),
+        )

@@ -11,7 +11,11 @@ from trailerlake.sources.tables import Store
 
 
 def nightly_zone_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures of every nightly run, after running all buckets over all insert days."""
+    """What every nightly run found for each vehicle-day that it touched.
+
+    One row per run day, vehicle and local day, with the staged and new positions, infractions and
+    tire extremes. A day's latest run holds its figures as corrected by late data.
+    """
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     run_nightly_chain(
         store,

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from trailerlake.execution import materialize
 from trailerlake.periods import DayRange
 from trailerlake.plans.control.carried_state import CarriedState
 from trailerlake.plans.odometer import totals
-from trailerlake.session import materialize
-from trailerlake.sources.positions import sent_on, timeline
+from trailerlake.sources.positions import VEHICLE_DAY, sent_on, shared_timeline
 from trailerlake.sources.tables import Store, VersionedTable
 
 
@@ -22,19 +22,25 @@ def odometer_table(store: Store) -> VersionedTable:
     return store.versioned("odometer", "day")
 
 
-def advance_odometer_state(store: Store, positions: DataFrame, days: DayRange) -> DataFrame:
-    """Merge the given days into the stored state, and return their chained summaries."""
-    states = odometer_state(store)
-    state = states.before(days)
-    summaries = materialize(totals.odometer_days(sent_on(positions, days), state))
-    states.save(days, totals.closing_state(summaries, state))
-    return summaries
+def load_odometer(store: Store, positions: DataFrame, days: DayRange) -> None:
+    """Run the odometer job for the given days, going on from the state of the days before."""
+    with shared_timeline(sent_on(positions, days), totals.READING) as readings:
+        store_odometer(store, readings, days)
 
 
-def load_odometer(store: Store, positions: DataFrame, days: DayRange) -> DataFrame:
+def store_odometer(store: Store, readings: DataFrame, days: DayRange) -> DataFrame:
     """Like `advance_odometer_state`, and also replace these days in the odometer table."""
-    summaries = advance_odometer_state(store, positions, days)
-    readings = timeline(sent_on(positions, days), totals.READING).where("odometro IS NOT NULL")
-    rows = totals.with_running_total(readings, summaries).drop("opening_total")
+    summaries = advance_odometer_state(store, readings, days)
+    known = readings.where("odometro IS NOT NULL").select(*VEHICLE_DAY, "position_time", "odometro")
+    rows = totals.with_running_total(known, summaries).drop("opening_total")
     odometer_table(store).replace_partitions(rows, days)
     return summaries
+
+
+def advance_odometer_state(store: Store, readings: DataFrame, days: DayRange) -> DataFrame:
+    """Merge the timeline of the given days into the stored state; return the days' summaries."""
+    states = odometer_state(store)
+    state = states.before(days)
+    summaries = materialize(totals.odometer_days(readings, state))
+    states.save(days, totals.closing_state(summaries, state))
+    return summaries

@@ -6,20 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailerlake.periods import CLOCK_DAYS, SNAPSHOT_TIME, history_then_recent
 from trailerlake.plans.odometer import jobs
+from trailerlake.plans.odometer.totals import READING
 from trailerlake.sources.dataset import Dataset
+from trailerlake.sources.positions import sent_on, timeline
 from trailerlake.sources.tables import Store
 
 
 def cumulative_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The odometer table: at each reading, the step and a total that never falls."""
+    """At each odometer reading, the step and a total that never falls, in units of 100 m.
+
+    A reading below the one before means that the unit was reset, and counts in full.
+    """
     store = Store.scratch(spark)
     jobs.load_odometer(store, Dataset(spark, data_dir).positions, CLOCK_DAYS)
     return jobs.odometer_table(store).read().drop("day")
 
 
 def odometer_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The odometer state after a backfill and a later run that was merged into it."""
+    """Each vehicle's odometer state: its total, its last raw reading, its first and last day.
+
+    It is the stored state after a backfill and a later run, and all that the next run needs to
+    know.
+    """
     positions, store = Dataset(spark, data_dir).positions, Store.scratch(spark)
     for days in history_then_recent(SNAPSHOT_TIME):
-        jobs.advance_odometer_state(store, positions, days)
+        jobs.advance_odometer_state(store, timeline(sent_on(positions, days), READING), days)
     return jobs.odometer_state(store).latest()

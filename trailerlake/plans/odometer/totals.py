@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailerlake.sources.positions import VEHICLE_DAY, timeline
+from trailerlake.sources.positions import VEHICLE_DAY
 
 STATE_SCHEMA = (
     "vehicle_id bigint, total_odometer bigint, last_odometro bigint, first_day date, last_day date"
@@ -70,9 +70,9 @@ def chain_days(summaries: DataFrame, state: DataFrame | None = None) -> DataFram
     )
 
 
-def odometer_days(positions: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """The chained summary of every vehicle-day that has a position."""
-    return chain_days(summarize_days(timeline(positions, READING)), state)
+def odometer_days(readings: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """The chained summary of every vehicle-day of a timeline with the `READING`."""
+    return chain_days(summarize_days(readings), state)
 
 
 def with_running_total(readings: DataFrame, days: DataFrame) -> DataFrame:

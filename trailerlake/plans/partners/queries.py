@@ -13,7 +13,10 @@ from trailerlake.sources.tables import Store
 
 
 def partner_last_position_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last delivered time per device, after merging all received days in two runs."""
+    """The time up to which the partner already has each device's data, so reports can skip it.
+
+    The notices are merged in two runs of whole days. An older notice never moves a time back.
+    """
     messages, store = Dataset(spark, data_dir).table("partner_messages"), Store.scratch(spark)
     received = notices(messages)
     for days in DayRange.spanning(messages, F.to_date("received_at")).halves():

@@ -12,7 +12,14 @@ from trailerlake.functions.lists import empty_if_null, first_payload
 from trailerlake.functions.sensors import first_active_asset
 from trailerlake.operators.ranking import drop_copies
 from trailerlake.plans.register.vehicles import FIRST_TRUCK_SERVICE, has_service
-from trailerlake.sources.positions import LOOK_AHEAD_DAYS, LOOK_BACK_DAYS, days_late, timeline
+from trailerlake.sources.positions import (
+    LOOK_AHEAD_DAYS,
+    LOOK_BACK_DAYS,
+    USABLE,
+    VEHICLE_DAY,
+    days_late,
+    timeline,
+)
 
 _COLLAPSED_BY_MAXIMUM = (
     "latitude",
@@ -27,6 +34,17 @@ _COLLAPSED_BY_MAXIMUM = (
 )
 
 
+def unusable_rows(landed: DataFrame) -> DataFrame:
+    """The landed rows that are no position, once each, with the first `reason` that applies."""
+    reason = (
+        F.when(F.isnull("veiculo"), "NO_VEHICLE")
+        .when(F.isnull("data_posicao"), "NO_TIME")
+        .otherwise("BAD_CLOCK")
+    )
+    unusable = drop_copies(landed.where(f"({USABLE}) IS NOT TRUE"), "ingest_id")
+    return unusable.withColumn("reason", reason)
+
+
 def run_outcomes(local_positions: DataFrame) -> DataFrame:
     """The incremental run that each position belongs to, and whether that run sees it."""
     outcome = (
@@ -83,7 +101,7 @@ def trucks_and_assets(positions: DataFrame, vehicles: DataFrame) -> DataFrame:
         timeline(positions, f"{first_payload('wsn', 'vid')} AS vid")
         .join(services, "vehicle_id", "left")
         .select(
-            "vehicle_id",
+            *VEHICLE_DAY,
             "position_time",
             first_slot_only.alias("first_slot_only"),
             F.zeroifnull(first_active_asset(considered)["id"]).alias("truck_id"),

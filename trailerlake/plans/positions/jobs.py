@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailerlake.execution import cached, side_by_side
 from trailerlake.functions.lists import null_if_empty
 from trailerlake.operators.ranking import drop_copies
 from trailerlake.periods import DayRange
+from trailerlake.plans.positions.facts import trucks_and_assets, unusable_rows
 from trailerlake.plans.positions.staging import staged_positions
-from trailerlake.session import cached
 from trailerlake.sources.merges import append_unseen
 from trailerlake.sources.messages import decode_transmissions
 from trailerlake.sources.positions import (
     DERIVED_COLUMNS,
-    USABLE,
     as_positions,
     from_landed,
     from_stored,
     landed_on,
+    sent_on,
     with_local_time,
 )
 from trailerlake.sources.schemas import PAYLOAD_LISTS
@@ -38,7 +40,7 @@ def position_table(store: Store) -> VersionedTable:
 
 
 def rejected_position_table(store: Store) -> VersionedTable:
-    """The landed rows without a vehicle or a usable time, whole."""
+    """The landed rows without a vehicle or a usable time, whole and with the `reason`."""
     return store.versioned("rejected_positions")
 
 
@@ -52,6 +54,11 @@ def staging_table(store: Store) -> VersionedTable:
     return store.versioned("staging", "gmt_bucket")
 
 
+def truck_asset_table(store: Store) -> VersionedTable:
+    """The truck and the assets that were coupled at each timeline position."""
+    return store.versioned("truck_assets", "day")
+
+
 def read_positions(table: VersionedTable, local_days: DayRange | None = None) -> DataFrame:
     """The stored positions, with their local time; of some days only if those are given."""
     return from_stored(table.read(local_days))
@@ -59,22 +66,34 @@ def read_positions(table: VersionedTable, local_days: DayRange | None = None) ->
 
 def payload_overview(stored: DataFrame) -> DataFrame:
     """Stored rows with the diagnostic session and the number of payloads of each kind."""
-    counts = (f"array_size({name}) AS {name.split('_')[1]}_payloads" for name in PAYLOAD_LISTS)
+    # Counting one field of each list keeps Parquet from reading all the others.
+    counts = (
+        f"array_size({name}.header.payload_type) AS {name.removeprefix('payload_')}_payloads"
+        for name in PAYLOAD_LISTS
+    )
     return stored.selectExpr("*", "payload_diag.header.session_number", *counts)
 
 
 def load_landed_positions(store: Store, landed: DataFrame, vehicles: DataFrame) -> VersionedTable:
     """Add the landed rows that the position table doesn't hold yet; set aside unusable ones."""
-    rejected = drop_copies(landed.where(f"({USABLE}) IS NOT TRUE"), "ingest_id")
-    append_unseen(rejected_position_table(store), rejected, ["ingest_id"])
-
     table = position_table(store)
     positions = from_landed(landed)
     rows = drop_copies(for_storage(positions), "ingest_id")
     if table.partitions():
         loaded = landed_on(table.read(), DayRange.spanning(positions, "insert_day"))
         rows = rows.join(loaded.select("ingest_id"), "ingest_id", "left_anti")
-    table.append(with_local_time(rows, vehicles))
+    side_by_side(
+        store.spark,
+        partial(table.append, with_local_time(rows, vehicles)),
+        partial(set_aside_unusable, store, landed),
+    )
+    return table
+
+
+def set_aside_unusable(store: Store, landed: DataFrame) -> VersionedTable:
+    """Keep the landed rows that are no position, so that their units can be looked into."""
+    table = rejected_position_table(store)
+    append_unseen(table, unusable_rows(landed), ["ingest_id"])
     return table
 
 
@@ -113,6 +132,14 @@ def load_position_files(
     return table
 
 
+def load_truck_assets(
+    store: Store, positions: DataFrame, vehicles: DataFrame, days: DayRange
+) -> None:
+    """Replace the given days of the truck and asset table."""
+    rows = trucks_and_assets(sent_on(positions, days), vehicles)
+    truck_asset_table(store).replace_partitions(rows, days)
+
+
 def stage_zones(
     store: Store,
     local_positions: DataFrame,
@@ -125,7 +152,8 @@ def stage_zones(
         raise ValueError("Staging needs a list of one or more time-zone buckets.")
     table = staging_table(store)
     staged = staged_positions(local_positions, vehicles, buckets, insert_days)
-    table.replace_partitions(staged.drop(*DERIVED_COLUMNS), buckets)
+    # There are so few buckets that gathering them isn't worth another shuffle of whole positions.
+    table.replace_partitions(staged.drop(*DERIVED_COLUMNS), buckets, arranged=True)
     return table
 
 

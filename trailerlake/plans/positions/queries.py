@@ -11,7 +11,11 @@ from trailerlake.sources.tables import Store
 
 
 def position_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The position table after loading the landed rows, with payloads shown as counts."""
+    """The position table that all batch jobs read, after loading the landed rows into it.
+
+    One row per position, with its local time and day. The payloads are stored whole and shown here
+    as counts.
+    """
     data = Dataset(spark, data_dir)
     table = jobs.load_landed_positions(Store.scratch(spark), data.table("positions"), data.vehicles)
     return jobs.payload_overview(table.read()).select(
@@ -31,13 +35,39 @@ def position_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def position_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed rows that the load sets aside, to find units that are unassigned or mis-set.
+
+    The reason is NO_VEHICLE, NO_TIME, or BAD_CLOCK for a time that no 32-bit clock can show.
+    """
+    landed = Dataset(spark, data_dir).table("positions")
+    table = jobs.set_aside_unusable(Store.scratch(spark), landed)
+    return table.read().selectExpr(
+        "ingest_id",
+        "reason",
+        "data_insert",
+        "veiculo AS vehicle_id",
+        "cliente AS customer_id",
+        "pyaload_diag.header.owner_id AS unit_id",
+        "data_posicao AS clock",
+    )
+
+
 def incremental_position_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each position's incremental run, and whether the look-back misses it."""
+    """Each position's daily incremental run, and whether that run picks it up.
+
+    A run opens only the local days from five before its own to two after it. A position outside
+    them is TOO_LATE or TOO_EARLY, and never reaches the warehouse feeds.
+    """
     return facts.run_outcomes(Dataset(spark, data_dir).local_positions)
 
 
 def zone_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the nightly runs of all buckets and insert days stage."""
+    """What the nightly runs stage: all known positions of the vehicle-days that got new data.
+
+    One row per run day and position. `flag_new` is 1 in the run of the day on which the position
+    landed.
+    """
     data = Dataset(spark, data_dir)
     buckets = zone_buckets(data.vehicles)
     table = jobs.stage_zones(
@@ -49,16 +79,25 @@ def zone_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def position_duplicates_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transmissions resent for the same vehicle and second, collapsed into one row."""
+    """Transmissions resent for the same vehicle and second, collapsed into one row.
+
+    Each value is the greatest that was sent for it, and `copies` says how often the unit sent.
+    """
     return facts.collapse_resent(Dataset(spark, data_dir).positions)
 
 
 def position_truck_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The truck and the assets coupled to the trailer at each position."""
+    """The truck that pulled the trailer at each timeline position, and all coupled asset ids.
+
+    The truck is the first active entry of the asset list, or 0 if there is none.
+    """
     data = Dataset(spark, data_dir)
-    return facts.trucks_and_assets(data.positions, data.vehicles)
+    return facts.trucks_and_assets(data.positions, data.vehicles).drop("day")
 
 
 def firmware_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's latest known firmware and its release label."""
+    """Each vehicle's latest known firmware, when it was seen, and its release label.
+
+    All three are null for a vehicle that never sent a usable version.
+    """
     return facts.latest_firmware(Dataset(spark, data_dir).positions)

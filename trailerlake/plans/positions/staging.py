@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailerlake.execution import snapshot
 from trailerlake.operators.ranking import drop_copies
 from trailerlake.periods import DayRange
 from trailerlake.sources.positions import LOOK_BACK_DAYS, taken_by_runs
@@ -24,7 +25,7 @@ def staged_positions(
     """
     in_buckets = vehicles.where(F.col("gmt_bucket").isin(list(buckets)))
     # The look-back limits a vehicle-day to seven runs, so the set stays small.
-    touched = (
+    touched = snapshot(
         taken_by_runs(local_positions, insert_days, STAGING_LOOK_AHEAD_DAYS)
         .groupBy("vehicle_id", "local_day")
         .agg(F.collect_set("insert_day").alias("run_days"))

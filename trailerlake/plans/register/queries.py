@@ -12,18 +12,28 @@ from trailerlake.sources.tables import Store
 
 
 def vehicle_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicle and device list behind all reports."""
+    """One row per vehicle and device, with the names and ids that all reports print.
+
+    Of a vehicle's external ids, the one of the most wanted kind is chosen.
+    """
     return device_list(Dataset(spark, data_dir).vehicles)
 
 
 def speed_limits_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The speed limits that usage policies set for each vehicle."""
+    """The distinct speed limits that usage policies set for each vehicle.
+
+    A policy reaches a vehicle through its group or subgroup; deleted policies and groups don't
+    count.
+    """
     data = Dataset(spark, data_dir)
     return speed_limits(data.table("usage_policies"), data.vehicles)
 
 
 def customer_vehicle_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of every customer's own and subordinate vehicles."""
+    """The vehicles that each customer may see: its own and those of all customers below it.
+
+    `depth` is the number of steps down to the owner. The tree may be of any depth and hold cycles.
+    """
     data = Dataset(spark, data_dir)
     customers = data.table("fleet_customers")
     return load_customer_vehicles(Store.scratch(spark), customers, data.vehicles).read()

@@ -5,10 +5,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailerlake.execution import error_summary, materialize, side_by_side
 from trailerlake.functions.lists import named_columns
 from trailerlake.plans.reports.alerts import ALERT_REPORT
 from trailerlake.plans.reports.index import INDEX_REPORT
@@ -17,7 +20,6 @@ from trailerlake.plans.reports.monitoring import MONITORING_REPORT
 from trailerlake.plans.reports.report import Report, ReportData
 from trailerlake.plans.reports.requests import DONE, FAILED, REQUESTED, ranges, resolve
 from trailerlake.plans.reports.status import STATUS_REPORT
-from trailerlake.session import error_summary, materialize
 from trailerlake.sources.merges import append_unseen, restate
 from trailerlake.sources.tables import Store, VersionedTable
 
@@ -46,6 +48,7 @@ class RequestDesk:
         self._store = store
         self._data = data
         self._now = now
+        self._updating = Lock()
 
     def submit(self, requests: DataFrame) -> None:
         """Take in the requests that aren't stored yet."""
@@ -70,12 +73,13 @@ class RequestDesk:
             chosen = self._with_status(REQUESTED)
         else:
             chosen = self.table.read().where(F.col("request_id").isin(list(request_ids)))
-        return self._serve(report, self._ranges(report, chosen))
+        return self._serve(report, _of_type(report, self._ranges(chosen)))
 
     def serve_all(self, status: str = REQUESTED, reports: Sequence[Report] = REPORTS) -> None:
         """Send each request with that status to its report. One that fails holds up no other."""
-        for report in reports:
-            self._serve_or_isolate(report, self._ranges(report, self._with_status(status)))
+        due = self._ranges(self._with_status(status))
+        passes = (partial(self._serve_or_isolate, one, _of_type(one, due)) for one in reports)
+        side_by_side(self._store.spark, *passes)
 
     def rejected_rows(self, report: Report) -> VersionedTable:
         """The input rows that a report had to leave out of each request."""
@@ -84,10 +88,9 @@ class RequestDesk:
     def _with_status(self, status: str) -> DataFrame:
         return self.table.read().where(F.col("status") == status)
 
-    def _ranges(self, report: Report, requests: DataFrame) -> DataFrame:
+    def _ranges(self, requests: DataFrame) -> DataFrame:
         """Fixed on disk, because the table changes while they are being served."""
-        of_type = requests.where(F.col("report_type") == report.report_type)
-        return materialize(ranges(of_type, self._now))
+        return materialize(ranges(requests, self._now))
 
     def _serve(self, report: Report, requests: DataFrame) -> DataFrame:
         rows = materialize(report.build(requests, self._data))
@@ -148,12 +151,14 @@ class RequestDesk:
 
     def _update(self, changes: DataFrame) -> None:
         """Set the columns of `changes` on the requests that it names; leave the others alone."""
-        stored = self.table.read()
         packed = changes.selectExpr("request_id", "struct(*) AS changed")
-        columns = (
-            f"IF(changed IS NULL, {name}, changed.{name}) AS {name}"
-            if name in changes.columns
-            else name
-            for name in stored.columns
-        )
-        self.table.replace(stored.join(packed, "request_id", "left").selectExpr(*columns))
+        new_values = {
+            name: F.expr(f"IF(changed IS NULL, {name}, changed.{name})") for name in changes.columns
+        }
+        with self._updating:
+            stored = self.table.read().join(packed, "request_id", "left")
+            self.table.replace(stored.withColumns(new_values).drop("changed"))
+
+
+def _of_type(report: Report, requests: DataFrame) -> DataFrame:
+    return requests.where(F.col("report_type") == report.report_type).drop("report_type")

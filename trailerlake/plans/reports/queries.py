@@ -24,37 +24,62 @@ def _desk(spark: SparkSession, data_dir: str) -> RequestDesk:
 
 
 def report_request_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each open request, whether it is accepted and the end of the range it will cover."""
+    """For each open request, whether it is accepted and the end of the range it will cover.
+
+    An unknown type is refused. A range whose data may still be arriving is made empty.
+    """
     return _desk(spark, data_dir).dispatch()
 
 
 def index_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions reported for the open index requests."""
+    """Where each of a partner's trailers was during each open index request.
+
+    One distinct row per request, installed device and position that the partner doesn't have yet,
+    with the total distance and the coupled assets. The partner gets them as XML.
+    """
     return _desk(spark, data_dir).serve(INDEX_REPORT)
 
 
 def monitoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The positions reported for the open monitoring requests."""
+    """The main values of the full documents that answer the open monitoring requests.
+
+    One distinct row per request, installed device and position that the partner doesn't have yet.
+    The XML files hold the whole document of each.
+    """
     return _desk(spark, data_dir).serve(MONITORING_REPORT)
 
 
 def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips reported for the open status requests."""
+    """The trips that answer the open status requests, with their brake and power figures.
+
+    One row per request, device and trip that the partner doesn't have yet; a request may ask for
+    one trip mode only. The XML files also list each trip's tires, probes and assets.
+    """
     return _desk(spark, data_dir).serve(STATUS_REPORT)
 
 
 def intervention_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The workshop orders reported for the open intervention requests."""
+    """The workshop orders that were updated during each open intervention request.
+
+    One row per request, order and device, with the status history, the components and the field
+    notes. The partner gets them as JSON lines.
+    """
     return _desk(spark, data_dir).serve(INTERVENTION_REPORT)
 
 
 def alert_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts reported for the open alert requests."""
+    """The alerts raised for the partner during each open alert request, parsed from their JSON.
+
+    The partner gets them as XML. Malformed alerts are set aside in a table of their own.
+    """
     return _desk(spark, data_dir).serve(ALERT_REPORT)
 
 
 def report_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After serving all open requests: how many rows each got and how far its data reached."""
+    """After serving all open requests: how many rows each got and how far its data reached.
+
+    The partner's next request can start at `last_info_time`.
+    """
     desk = _desk(spark, data_dir)
     desk.serve_all()
     served = desk.table.read().where("last_info_time IS NOT NULL")

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame
 
+from trailerlake.execution import materialize, snapshot
 from trailerlake.functions.lists import Value
-from trailerlake.plans.odometer.totals import closing_state, odometer_days
+from trailerlake.periods import DayRange
+from trailerlake.plans.odometer.totals import READING, closing_state, odometer_days
 from trailerlake.plans.partners.notices import last_delivered, notices
 from trailerlake.plans.register.vehicles import device_list, of_vehicles
 from trailerlake.plans.reports.requests import requested_days
-from trailerlake.plans.trips.segments import TRIP, find_trips
-from trailerlake.session import materialize
+from trailerlake.plans.trips.segments import TRIP, find_trips, tag_with_trips
 from trailerlake.sources.dataset import Dataset
-from trailerlake.sources.positions import sent_on
+from trailerlake.sources.positions import sent_on, timeline
 
 
 @dataclass(frozen=True)
@@ -71,37 +72,47 @@ class ReportData:
         trips: DataFrame | None = None,
     ) -> None:
         self.source = source
-        self._positions = positions
+        self.positions = source.positions if positions is None else positions
         self._delivered = delivered
         self._odometer_state = odometer_state
         self._trips = trips
+        self._devices: DataFrame | None = None
+        self._making_devices = Lock()
 
-    @cached_property
-    def positions(self) -> DataFrame:
-        """All positions."""
-        return self.source.positions if self._positions is None else self._positions
-
-    @cached_property
+    @property
     def devices(self) -> DataFrame:
-        """The device list, with the time up to which the partner has each device's data."""
-        delivered = self._delivered
-        if delivered is None:
-            delivered = last_delivered(notices(self.source.table("partner_messages")))
-        until = delivered.withColumnRenamed("last_time", "delivered_until")
-        return device_list(self.source.vehicles).join(until, "device_name", "left")
+        """The device list, with the time up to which the partner has each device's data.
+
+        It is made once, by whichever report needs it first.
+        """
+        with self._making_devices:
+            if self._devices is None:
+                delivered = self._delivered
+                if delivered is None:
+                    delivered = last_delivered(notices(self.source.table("partner_messages")))
+                until = delivered.withColumnRenamed("last_time", "delivered_until")
+                devices = device_list(self.source.vehicles).join(until, "device_name", "left")
+                self._devices = snapshot(devices)
+            return self._devices
 
     def total_metres(self, vehicles: DataFrame) -> DataFrame:
         """The present odometer total of at least the given vehicles."""
         state = self._odometer_state
         if state is None:
-            state = closing_state(odometer_days(of_vehicles(self.positions, vehicles)))
+            readings = timeline(of_vehicles(self.positions, vehicles), READING)
+            state = closing_state(odometer_days(readings))
         return state.selectExpr("vehicle_id", "total_odometer * 100 AS total_metres")
 
-    def trips(self, vehicles: DataFrame) -> DataFrame:
-        """The trips of the given vehicles."""
+    def tagged_timeline(self, vehicles: DataFrame, days: DayRange, *inputs: str) -> DataFrame:
+        """The vehicles' timeline of some days with its trips, made once for several summaries."""
+        positions = of_vehicles(self.positions, vehicles)
         if self._trips is None:
-            return materialize(find_trips(of_vehicles(self.positions, vehicles)))
-        return of_vehicles(self._trips.select(*TRIP, "end_time", "end_cause"), vehicles)
+            # A trip can be carried over from the day before, so earlier days have to be cut too.
+            trips = find_trips(positions)
+        else:
+            trips = of_vehicles(self._trips, vehicles)
+        trips = trips.where(days.holds("day")).select(*TRIP, "end_time", "end_cause")
+        return materialize(tag_with_trips(timeline(sent_on(positions, days), *inputs), trips))
 
     def requested_vehicles(self, requests: DataFrame) -> DataFrame:
         """The vehicles of the partners who made the requests."""

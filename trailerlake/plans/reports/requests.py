@@ -49,7 +49,9 @@ def resolve(requests: DataFrame, now: datetime) -> DataFrame:
 def ranges(requests: DataFrame, now: datetime) -> DataFrame:
     """The requests as reports take them: a missing `date_to` is the present."""
     until = F.coalesce("date_to", F.lit(now)).alias("date_to")
-    return requests.select("request_id", "partner_id", "date_from", until, "full_request")
+    return requests.select(
+        "request_id", "report_type", "partner_id", "date_from", until, "full_request"
+    )
 
 
 def requested_days(requests: DataFrame) -> DayRange:

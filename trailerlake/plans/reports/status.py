@@ -9,13 +9,13 @@ from trailerlake.functions.lists import Value, length, project, record
 from trailerlake.functions.text import iso_text, xml_safe, xml_safe_fields
 from trailerlake.functions.tires import COM_CONNECTED
 from trailerlake.operators.parsing import parse_json_column
+from trailerlake.periods import DayRange
 from trailerlake.plans.positions.facts import latest_firmware
 from trailerlake.plans.register.vehicles import of_vehicles
 from trailerlake.plans.reports.report import Report, ReportData, undelivered, xml_files
-from trailerlake.plans.reports.requests import requested
+from trailerlake.plans.reports.requests import requested, requested_days
 from trailerlake.plans.trips import summaries
-from trailerlake.plans.trips.segments import TRIP
-from trailerlake.plans.trips.sensors import sensor_lists
+from trailerlake.plans.trips.sensors import SENSOR_INPUTS, with_sensor_lists
 
 TRIP_OVERVIEW = (
     "device_name",
@@ -35,10 +35,19 @@ TRIP_OVERVIEW = (
 OVERVIEW = ("request_id", *TRIP_OVERVIEW, "release", "tire_count", "asset_count")
 
 
-def trip_statuses(positions: DataFrame, trips: DataFrame) -> DataFrame:
+def status_timeline(data: ReportData, vehicles: DataFrame, days: DayRange) -> DataFrame:
+    """The vehicles' tagged timeline with all that `trip_statuses` and the sensor summaries need."""
+    inputs = [name for aspect in _aspects() for name in aspect.inputs]
+    return data.tagged_timeline(vehicles, days, *inputs, *SENSOR_INPUTS)
+
+
+def trip_statuses(tagged: DataFrame) -> DataFrame:
     """The route, brake and power figures of each trip."""
-    aspects = (summaries.route(), summaries.brakes(), summaries.power_and_climb())
-    return summaries.summarize(positions, trips, *aspects)
+    return summaries.summarize(tagged, *_aspects())
+
+
+def _aspects() -> list[summaries.Aspect]:
+    return [summaries.route(), summaries.brakes(), summaries.power_and_climb()]
 
 
 def with_wanted_mode(requests: DataFrame) -> DataFrame:
@@ -53,8 +62,8 @@ def with_wanted_mode(requests: DataFrame) -> DataFrame:
 
 def _build(requests: DataFrame, data: ReportData) -> DataFrame:
     vehicles = data.requested_vehicles(requests)
-    positions, trips = data.requested_positions(requests), data.trips(vehicles)
-    statuses = trip_statuses(positions, trips).join(sensor_lists(positions, trips), TRIP)
+    tagged = status_timeline(data, vehicles, requested_days(requests))
+    statuses = with_sensor_lists(trip_statuses(tagged), tagged)
     releases = latest_firmware(of_vehicles(data.positions, vehicles))
     devices = data.devices.join(releases.select("vehicle_id", "release"), "vehicle_id")
     rows = requested(undelivered(statuses, devices, "reported_begin"), with_wanted_mode(requests))

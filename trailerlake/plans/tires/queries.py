@@ -10,13 +10,19 @@ from trailerlake.sources.tables import Store
 
 
 def tire_reading_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tire detail table: one row per reading of a vehicle with the tire service."""
+    """The tire detail table: one row per valid sensor reading of a vehicle with the tire service.
+
+    Each has its wheel position, its pressure in Pa and its temperature in °C.
+    """
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     jobs.load_tire_details(store, data.positions, data.vehicles, data.insert_days)
     return jobs.tire_detail_table(store).read().drop("insert_day")
 
 
 def tire_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily tire table: lowest pressure, highest temperature and distance."""
+    """Lowest tire pressure, highest tire temperature and distance per vehicle and local day.
+
+    Sensors send 0 when they have no value, so 0 is an extreme only if there is nothing else.
+    """
     data = Dataset(spark, data_dir)
     return jobs.rebuild_tire_days(Store.scratch(spark), data.local_positions, data.vehicles).read()

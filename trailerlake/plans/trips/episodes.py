@@ -5,14 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailerlake.functions.lists import first_payload
 from trailerlake.functions.numbers import divide_half_up
 from trailerlake.plans.odometer.totals import READING, with_running_total
-from trailerlake.plans.trips.segments import tagged_timeline, trips_of
+from trailerlake.plans.trips.segments import POWERED
+from trailerlake.plans.trips.summaries import LOAD_INPUT
 from trailerlake.sources.positions import VEHICLE_DAY
 
 ODOMETER_UNITS_PER_KM = 10
 
+# Where the trailer was and what state its unit was in, stored as sent.
+UNIT_STATE = (
+    "latitude",
+    "longitude",
+    "velocidade",
+    "horimetro",
+    "ignicao",
+    "gps_valido",
+    "pos_memoria",
+    "blockvehicle",
+    "bateriaint",
+    "id_motorista",
+)
+STOP_MOVE_INPUTS = (READING, LOAD_INPUT, POWERED, *UNIT_STATE)
+
 
 def with_episodes(tagged: DataFrame) -> DataFrame:
     """Number each day's episodes from 1: every trip is one, and every run of rows between."""
@@ -25,14 +40,12 @@ def with_episodes(tagged: DataFrame) -> DataFrame:
     )
 
 
-def stop_move(positions: DataFrame, trip_days: DataFrame, odometer_days: DataFrame) -> DataFrame:
-    """Every timeline row as stopped or moving, with the time and distance up to the next.
+def stop_move(tagged: DataFrame, trip_days: DataFrame, odometer_days: DataFrame) -> DataFrame:
+    """Every row of a tagged timeline as stopped or moving, with time and distance to the next.
 
     The rows of a day cover all of it: the first one counts from midnight and the last one up to
     23:59:59. After a carry-over, the first row also takes the distance driven across midnight.
     """
-    load = f"nullifzero({first_payload('ebs', 'axle_load_sum_mean')}) AS load_kg"
-    tagged = tagged_timeline(positions, trips_of(trip_days), READING, load)
     rows = with_running_total(
         tagged.join(trip_days.select(*VEHICLE_DAY, "carried_in"), VEHICLE_DAY), odometer_days
     )
@@ -59,6 +72,26 @@ def stop_move(positions: DataFrame, trip_days: DataFrame, odometer_days: DataFra
         total.alias("odometer"),
         ((driven_to - driven_from) / ODOMETER_UNITS_PER_KM).alias("km"),
         "load_kg",
+        "powered",
+        *UNIT_STATE,
+    )
+
+
+def episode_totals(stop_move_rows: DataFrame) -> DataFrame:
+    """One row per episode of the stop and move table: when, where, how long and how far.
+
+    The place is that of the episode's first position with a fix.
+    """
+    fixed_at = F.expr("IF(latitude != 0 AND longitude != 0, position_time, NULL)")
+    return stop_move_rows.groupBy(*VEHICLE_DAY, "episode", "stop_move").agg(
+        F.min("position_time").alias("first_time"),
+        F.max("next_time").alias("until"),
+        F.count("*").alias("position_count"),
+        F.expr("double(sum(CAST(minutes AS decimal(18, 4)))) AS minutes"),
+        F.expr("double(sum(CAST(km AS decimal(28, 1)))) AS km"),
+        F.max("velocidade").alias("top_speed"),
+        F.min_by("latitude", fixed_at).alias("latitude"),
+        F.min_by("longitude", fixed_at).alias("longitude"),
     )
 
 

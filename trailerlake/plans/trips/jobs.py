@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from trailerlake.execution import materialize, side_by_side
 from trailerlake.periods import ONE_DAY, DayRange
 from trailerlake.plans.control.run_log import RunLog
-from trailerlake.plans.odometer.jobs import load_odometer
+from trailerlake.plans.odometer.jobs import store_odometer
 from trailerlake.plans.trips import episodes, segments, sensors, summaries
-from trailerlake.session import materialize
-from trailerlake.sources.positions import sent_on
+from trailerlake.sources.positions import sent_on, shared_timeline
 from trailerlake.sources.tables import Store, VersionedTable
 
 
@@ -28,31 +30,47 @@ def trip_table(store: Store) -> VersionedTable:
     return store.versioned("trips", "day")
 
 
+def trip_detail_table(store: Store) -> VersionedTable:
+    """Every tire slot, cargo probe and asset slot at each trip position."""
+    return store.versioned("trip_details", "day")
+
+
+def trip_temperature_table(store: Store) -> VersionedTable:
+    """The cargo probe values at each trip position."""
+    return store.versioned("trip_temperatures", "trip_day")
+
+
+def run_inputs(sensor_tables: bool = True) -> list[str]:
+    """What the timeline of a `TripRun` must hold; less if the sensor tables aren't written."""
+    inputs = [*segments.RULE_INPUTS, *episodes.STOP_MOVE_INPUTS, *summaries.route().inputs]
+    return [*inputs, *sensors.DETAIL_INPUTS] if sensor_tables else inputs
+
+
 class TripRun:
     """The trips of some days, cut once and then written to any of the trip tables.
 
-    Of earlier days it reads only the stored last positions of the day before.
+    `rows` is the timeline of those days with the `run_inputs`. Of earlier days the run reads only
+    the stored last positions of the day before.
     """
 
-    def __init__(self, store: Store, positions: DataFrame, days: DayRange) -> None:
+    def __init__(self, store: Store, rows: DataFrame, days: DayRange) -> None:
         self._store = store
         self._days = days
-        self._positions = sent_on(positions, days)
 
         states = last_position_table(store)
         day_before = {str(days.first - ONE_DAY)} & states.partitions()
         state = states.read(day_before) if day_before else None
-        self._trip_days = materialize(segments.trip_days(self._positions, state))
-        self._trips = segments.trips_of(self._trip_days)
+        self._trip_days = materialize(segments.trip_days(rows, state))
+        self._tagged = segments.tag_with_trips(rows, segments.trips_of(self._trip_days))
 
     def write_trips(self) -> VersionedTable:
         """One row per trip."""
-        rows = summaries.summarize(self._positions, self._trips, summaries.route())
+        rows = summaries.summarize(self._tagged, summaries.route())
         return self._write(trip_table(self._store), rows)
 
     def write_stop_move(self, odometer_days: DataFrame) -> VersionedTable:
         """One row per timeline position."""
-        rows = episodes.stop_move(self._positions, self._trip_days, odometer_days)
+        rows = episodes.stop_move(self._tagged, self._trip_days, odometer_days)
         return self._write(stop_move_table(self._store), rows)
 
     def write_last_positions(self, odometer_days: DataFrame) -> VersionedTable:
@@ -62,13 +80,13 @@ class TripRun:
 
     def write_sensor_details(self) -> VersionedTable:
         """The wide table of tire slots, cargo probes and asset slots."""
-        rows = sensors.sensor_details(self._positions, self._trips)
-        return self._write(self._store.versioned("trip_details", "day"), rows, arranged=True)
+        rows = sensors.sensor_details(self._tagged)
+        return self._write(trip_detail_table(self._store), rows, arranged=True)
 
     def write_cargo_temperatures(self) -> VersionedTable:
         """The probe values for cold-chain reports."""
-        rows = sensors.cargo_temperatures(self._positions, self._trips)
-        return self._write(self._store.versioned("trip_temperatures", "trip_day"), rows)
+        rows = sensors.cargo_temperatures(self._tagged)
+        return self._write(trip_temperature_table(self._store), rows)
 
     def _write(
         self, table: VersionedTable, rows: DataFrame, arranged: bool = False
@@ -86,17 +104,29 @@ def run_daily_chain(
 ) -> None:
     """Run the odometer job and then the trip jobs for those of `days` that aren't done yet.
 
-    An error stops the chain before the run is logged, so calling it again repeats that run.
+    All jobs of a run share one pass over the positions. An error stops the chain before the run
+    is logged, so calling it again repeats that run.
+
+    Args:
+        store: Holds the tables, the state of earlier runs and the run log.
+        positions: The positions; only those of `days` are read.
+        days: The UTC days to process.
+        sensor_tables: Whether to write the large detail and cargo temperature tables too.
+        rerun: Process exactly `days` even if they are logged as done, to take in late positions.
+            Later days build on them, so let the range run up to the last day that is done.
     """
 
     def chain(window: DayRange) -> None:
-        odometer_days = load_odometer(store, positions, window)
-        run = TripRun(store, positions, window)
-        run.write_stop_move(odometer_days)
-        run.write_trips()
-        if sensor_tables:
-            run.write_sensor_details()
-            run.write_cargo_temperatures()
-        run.write_last_positions(odometer_days)
+        with shared_timeline(sent_on(positions, window), *run_inputs(sensor_tables)) as rows:
+            odometer_days = store_odometer(store, rows, window)
+            run = TripRun(store, rows, window)
+            writes = [
+                run.write_trips,
+                partial(run.write_stop_move, odometer_days),
+                partial(run.write_last_positions, odometer_days),
+            ]
+            if sensor_tables:
+                writes += [run.write_sensor_details, run.write_cargo_temperatures]
+            side_by_side(store.spark, *writes)
 
     RunLog(store).run("daily_trip_chain", days, chain, rerun)

@@ -1,56 +1,61 @@
-"""Trip queries."""
+"""Trip queries. A trip is identified by `vehicle_id` and `begin_time`."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
+from trailerlake.execution import materialize
 from trailerlake.functions.lists import project
 from trailerlake.periods import CLOCK_DAYS, SNAPSHOT_TIME, history_then_recent
 from trailerlake.plans.odometer.totals import odometer_days
 from trailerlake.plans.trips import jobs, sensors, summaries
-from trailerlake.plans.trips.episodes import day_totals
-from trailerlake.plans.trips.segments import find_trips
-from trailerlake.session import materialize
+from trailerlake.plans.trips.episodes import UNIT_STATE, day_totals, episode_totals
+from trailerlake.plans.trips.segments import TRIP, find_trips, on_trips, tagged_timeline
 from trailerlake.sources.dataset import Dataset
+from trailerlake.sources.positions import timeline
 from trailerlake.sources.tables import Store
 
 
-def _per_trip(
-    spark: SparkSession,
-    data_dir: str,
-    summary: Callable[..., DataFrame],
-    *aspects: summaries.Aspect,
-) -> DataFrame:
-    positions = Dataset(spark, data_dir).positions
-    return summary(positions, find_trips(positions), *aspects).drop("day")
+def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with its first and last time, why it ended and how many positions it has.
 
+    A motion message starts a trip. A standstill, a silence, a reset of the GNSS distance, a change
+    of transport or power, a safety message or the end of the day's messages ends it.
+    """
+    return find_trips(Dataset(spark, data_dir).positions).drop("day")
 
-def _run_over_all_days(data: Dataset) -> jobs.TripRun:
-    return jobs.TripRun(Store.scratch(data.spark), data.positions, CLOCK_DAYS)
 
+def trip_stop_move_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every timeline position as stopped or moving, so that a day can be split into both.
 
-def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trip with its first and last time, why it ended and how many positions it has."""
-    return find_trips(Dataset(spark, data_dir).positions).drop("day")
+    Each row has its episode of the day, and the minutes and kilometres up to the next position.
+    """
+    rows, run = _run_over_all_days(spark, data_dir)
+    return run.write_stop_move(odometer_days(rows)).read().drop("day", "powered", *UNIT_STATE)
 
 
-def trip_stop_move_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stop and move table."""
-    data = Dataset(spark, data_dir)
-    table = _run_over_all_days(data).write_stop_move(odometer_days(data.positions))
-    return table.read().drop("day")
+def stop_move_episode_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's day as a logbook of stops and moves, to see where trailers stand idle.
+
+    One row per episode with its place, minutes and kilometres; a day's episodes cover all of it.
+    """
+    rows, run = _run_over_all_days(spark, data_dir)
+    return episode_totals(run.write_stop_move(odometer_days(rows)).read())
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trip table: mode, places, distance, time and average speed."""
-    return _run_over_all_days(Dataset(spark, data_dir)).write_trips().read().drop("day")
+    """The trip table: one row per trip with its mode, places, distance, time and average speed."""
+    _, run = _run_over_all_days(spark, data_dir)
+    return run.write_trips().read().drop("day")
 
 
 def trip_sensor_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensor values of the wide trip detail table."""
-    table = _run_over_all_days(Dataset(spark, data_dir)).write_sensor_details()
+    """The sensor values of the trip detail table, for tools that cannot read nested lists.
+
+    A trip position has one row per combination of a tire slot, a cargo probe and an asset slot.
+    """
+    _, run = _run_over_all_days(spark, data_dir)
+    table = run.write_sensor_details()
     return table.read().select(
         "vehicle_id",
         "begin_time",
@@ -72,18 +77,22 @@ def trip_sensor_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_cargo_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of cargo probe temperatures during trips."""
-    return _run_over_all_days(Dataset(spark, data_dir)).write_cargo_temperatures().read()
+    """The cargo probe values at each trip position, unfiltered, as evidence of the cold chain."""
+    _, run = _run_over_all_days(spark, data_dir)
+    return run.write_cargo_temperatures().read()
 
 
 def trip_last_position_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state that each vehicle-day leaves for the next."""
-    data = Dataset(spark, data_dir)
-    return _run_over_all_days(data).write_last_positions(odometer_days(data.positions)).read()
+    """Each vehicle-day's last position, from which the next run continues a trip past midnight."""
+    rows, run = _run_over_all_days(spark, data_dir)
+    return run.write_last_positions(odometer_days(rows)).read()
 
 
 def daily_trip_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's day, read from the tables of a backfill and a later run of the chain."""
+    """Each vehicle's day in figures: positions, episodes, trips, minutes and kilometres.
+
+    They are read from the tables that a backfill and a later run of the daily chain have written.
+    """
     positions, store = Dataset(spark, data_dir).positions, Store.scratch(spark)
     for days in history_then_recent(SNAPSHOT_TIME):
         jobs.run_daily_chain(store, positions, days, sensor_tables=False)
@@ -91,32 +100,35 @@ def daily_trip_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_ebs_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Brake-system activity and average load per trip."""
-    return _per_trip(spark, data_dir, summaries.summarize, summaries.brakes())
+    """How often each brake and stability system acted on each trip, and the average load."""
+    return _summary(spark, data_dir, summaries.brakes())
 
 
 def trip_power_climb_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Power supply, battery state, climb and descent per trip."""
-    return _per_trip(spark, data_dir, summaries.summarize, summaries.power_and_climb())
+    """Each trip's power supply, battery state at both ends, and metres climbed and descended."""
+    return _summary(spark, data_dir, summaries.power_and_climb())
 
 
 def trip_tire_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pressure and temperature range of each tire on each trip."""
-    return _per_trip(spark, data_dir, sensors.tire_summary)
+    """First, last, lowest and highest pressure and temperature of each tire on each trip.
+
+    A sensor that was moved to another slot during a trip has a row for each slot.
+    """
+    return sensors.tire_summary(_sensor_timeline(spark, data_dir)).drop("day")
 
 
 def trip_probe_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Temperature range of each cargo probe on each trip."""
-    return _per_trip(spark, data_dir, sensors.probe_summary)
+    """First, lowest and highest temperature above 0 °C of each cargo probe on each trip."""
+    return sensors.probe_summary(_sensor_timeline(spark, data_dir)).drop("day")
 
 
 def trip_asset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trucks and assets coupled during each trip."""
-    return _per_trip(spark, data_dir, sensors.asset_summary)
+    """The trucks and assets coupled during each trip, per slot, with their last tag and battery."""
+    return sensors.asset_summary(_sensor_timeline(spark, data_dir)).drop("day")
 
 
 def trip_status_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main fields of the nested lists that the status report holds for each trip."""
+    """One row per trip with the status report's lists of tires, receivers, probes and assets."""
     tires = project(
         "tires",
         "sensor",
@@ -129,6 +141,22 @@ def trip_status_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         "max_temperature",
     )
     assets = project("assets", "slot", "asset", "tag", "battery_status")
-    positions = Dataset(spark, data_dir).positions
-    lists = sensors.sensor_lists(positions, materialize(find_trips(positions))).drop("day")
+    tagged = materialize(on_trips(_sensor_timeline(spark, data_dir)))
+    trips = tagged.where("position_time = begin_time").select(TRIP)
+    lists = sensors.with_sensor_lists(trips, tagged).drop("day")
     return lists.withColumns({"tires": tires, "assets": assets})
+
+
+def _run_over_all_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, jobs.TripRun]:
+    """A timeline and its run. Nothing is cached, so each table reads only the columns it needs."""
+    rows = timeline(Dataset(spark, data_dir).positions, *jobs.run_inputs())
+    return rows, jobs.TripRun(Store.scratch(spark), rows, CLOCK_DAYS)
+
+
+def _summary(spark: SparkSession, data_dir: str, aspect: summaries.Aspect) -> DataFrame:
+    tagged = tagged_timeline(Dataset(spark, data_dir).positions, *aspect.inputs)
+    return summaries.summarize(tagged, aspect).drop("day")
+
+
+def _sensor_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tagged_timeline(Dataset(spark, data_dir).positions, *sensors.SENSOR_INPUTS)

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailerlake.operators.intervals import tag_with_interval
@@ -32,13 +32,9 @@ POWERED_SILENCE_SECONDS = 45 * 60
 BATTERY_SILENCE_SECONDS = 15 * 60
 
 # What the rules need of each position. Unknown power or bus counts as off.
-RULE_INPUTS = (
-    "cause",
-    "vehicle_motion",
-    "gnss_distance",
-    "power_source IS TRUE AS powered",
-    "can_activity <=> 2 AS bus_live",
-)
+POWERED = "power_source IS TRUE AS powered"
+BUS_LIVE = "can_activity <=> 2 AS bus_live"
+RULE_INPUTS = ("cause", "vehicle_motion", "gnss_distance", POWERED, BUS_LIVE)
 
 
 class EndRule(NamedTuple):
@@ -65,18 +61,22 @@ END_RULES = (
     EndRule("EBS(CAN_ACTIVITY)/POWERSOURCE", _COUPLED, _UNCOUPLED),
 )
 
+_IN_DAY = "PARTITION BY vehicle_id, day ORDER BY second"
+_DAY_BY_DAY = "PARTITION BY vehicle_id ORDER BY day"
+
 
 def find_trips(positions: DataFrame) -> DataFrame:
     """One row per trip: its `day`, first and last time, end cause and number of positions."""
-    return trips_of(trip_days(positions))
+    return trips_of(trip_days(timeline(positions, *RULE_INPUTS)))
 
 
-def trip_days(positions: DataFrame, last_positions: DataFrame | None = None) -> DataFrame:
+def trip_days(rows: DataFrame, last_positions: DataFrame | None = None) -> DataFrame:
     """One row per vehicle-day with its trips, `last_time`, `carried_in` and `ends_in_trip`.
 
-    `last_positions` is the state that the run before these positions left behind.
+    `rows` is a timeline with the `RULE_INPUTS`, and `last_positions` the state that the run
+    before its first day left behind.
     """
-    return with_carry_overs(plan_days(timeline(positions, *RULE_INPUTS)), last_positions)
+    return with_carry_overs(plan_days(rows), last_positions)
 
 
 def trips_of(days: DataFrame) -> DataFrame:
@@ -84,39 +84,45 @@ def trips_of(days: DataFrame) -> DataFrame:
     return days.selectExpr(*VEHICLE_DAY, "inline(IF(carried_in, if_carried, if_fresh))")
 
 
-def tagged_timeline(positions: DataFrame, trips: DataFrame, *columns: str) -> DataFrame:
-    """The timeline with the given SQL expressions and the columns of each row's trip, if any."""
-    rows = timeline(positions, *columns)
+def tag_with_trips(rows: DataFrame, trips: DataFrame) -> DataFrame:
+    """Add to each row of a timeline the columns of its trip; they are null outside trips."""
     return tag_with_interval(rows, trips, VEHICLE_DAY, "position_time", "begin_time", "end_time")
 
 
-def trip_rows(positions: DataFrame, trips: DataFrame, *columns: str) -> DataFrame:
-    """Like `tagged_timeline`, but only the rows that belong to a trip."""
-    return tagged_timeline(positions, trips, *columns).where("begin_time IS NOT NULL")
+def tagged_timeline(positions: DataFrame, *inputs: str) -> DataFrame:
+    """Find the trips in the positions, and tag their timeline of the given `inputs` with them."""
+    return tag_with_trips(timeline(positions, *inputs), find_trips(positions))
+
+
+def on_trips(tagged: DataFrame) -> DataFrame:
+    """The rows of a tagged timeline that belong to a trip."""
+    return tagged.where("begin_time IS NOT NULL")
 
 
 def plan_days(rows: DataFrame) -> DataFrame:
-    """Each vehicle-day's trips `if_fresh` and `if_carried`, from a timeline of `RULE_INPUTS`."""
-    in_order = Window.partitionBy(VEHICLE_DAY).orderBy("position_time")
-    reached = F.max("trip.end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    """Each vehicle-day's trips `if_fresh` and `if_carried`, from a timeline of `RULE_INPUTS`.
+
+    A day is carried in if the day before ended in a trip, later than this day's `carry_after`.
+    """
+    earlier = f"{_IN_DAY} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     # Picking among overlapping candidates doesn't affect those that start after all of them end.
     clusters = (
         _possible_trips(rows)
-        .withColumn("clear", F.col("trip.begin_time") > reached)
-        .withColumn("cluster", F.count_if("clear").over(in_order))
+        .selectExpr("*", f"trip.begin_time > max(trip.end_time) OVER ({earlier}) AS clear")
+        .selectExpr("*", f"count_if(clear) OVER ({_IN_DAY}) AS cluster")
         .groupBy(*VEHICLE_DAY, "cluster")
         .agg(
-            _pick_trips(F.when(F.col("cause") == MOTION, F.col("trip"))).alias("if_fresh"),
-            _pick_trips(F.col("trip")).alias("if_carried"),
-            F.max("carry_after").alias("carry_after"),
-            F.max("last_time").alias("last_time"),
+            F.expr(_pick_trips(f"IF(cause = {MOTION}, trip, NULL)")).alias("if_fresh"),
+            F.expr(_pick_trips("trip")).alias("if_carried"),
+            F.expr("max(carry_after) AS carry_after"),
+            F.expr("max(last_time) AS last_time"),
         )
     )
     return clusters.groupBy(VEHICLE_DAY).agg(
-        F.flatten(F.collect_list("if_fresh")).alias("if_fresh"),
-        F.flatten(F.collect_list("if_carried")).alias("if_carried"),
-        F.max("carry_after").alias("carry_after"),
-        F.max("last_time").alias("last_time"),
+        F.expr("flatten(collect_list(if_fresh)) AS if_fresh"),
+        F.expr("flatten(collect_list(if_carried)) AS if_carried"),
+        F.expr("max(carry_after) AS carry_after"),
+        F.expr("max(last_time) AS last_time"),
     )
 
 
@@ -138,14 +144,14 @@ def with_carry_overs(plans: DataFrame, last_positions: DataFrame | None = None)
         )
         days = days.unionByName(day_before, allowMissingColumns=True)
 
-    by_day = Window.partitionBy("vehicle_id").orderBy("day")
-    along_chain = Window.partitionBy("vehicle_id", "chain").orderBy("day")
-    stands_alone = F.expr("(in_reach AND fresh_ends_in_trip != carried_ends_in_trip) IS NOT TRUE")
+    starts_chain = "(in_reach AND fresh_ends_in_trip != carried_ends_in_trip) IS NOT TRUE"
+    along_chain = "PARTITION BY vehicle_id, chain ORDER BY day"
+    parity = f"count_if(fresh_ends_in_trip) OVER ({along_chain}) % 2"
     return (
-        days.withColumn("in_reach", F.lag("last_time").over(by_day) > F.col("carry_after"))
-        .withColumn("chain", F.count_if(stands_alone).over(by_day))
-        .withColumn("ends_in_trip", F.count_if("fresh_ends_in_trip").over(along_chain) % 2 == 1)
-        .withColumn("follows_trip", F.lag("ends_in_trip").over(by_day))
+        days.selectExpr("*", f"lag(last_time) OVER ({_DAY_BY_DAY}) > carry_after AS in_reach")
+        .selectExpr("*", f"count_if({starts_chain}) OVER ({_DAY_BY_DAY}) AS chain")
+        .selectExpr("*", f"{parity} = 1 AS ends_in_trip")
+        .selectExpr("*", f"lag(ends_in_trip) OVER ({_DAY_BY_DAY}) AS follows_trip")
         .where("if_fresh IS NOT NULL")
         .selectExpr(
             *plans.columns, "(in_reach AND follows_trip) IS TRUE AS carried_in", "ends_in_trip"
@@ -155,65 +161,65 @@ def with_carry_overs(plans: DataFrame, last_positions: DataFrame | None = None)
 
 def _possible_trips(rows: DataFrame) -> DataFrame:
     """The `trip` that would start at each motion message, and at each day's first row."""
-    backward = Window.partitionBy(VEHICLE_DAY).orderBy(F.desc("second"))
-    ahead = backward.rowsBetween(Window.unboundedPreceding, 0)
-
-    def nearest_end(priority: int, rule: EndRule) -> Column:
-        ending = f"struct(row_no, {priority} AS priority, position_time)"
-        nearest = F.last(F.expr(f"IF({rule.on_row}, {ending}, NULL)"), ignorenulls=True)
-        return F.when(F.expr(rule.if_start), nearest.over(ahead))
-
-    end = F.least(*(nearest_end(priority, rule) for priority, rule in enumerate(END_RULES)))
-    trip = F.struct(
-        F.col("position_time").alias("begin_time"),
-        F.col("ending.position_time").alias("end_time"),
-        F.get(F.lit([rule.end_cause for rule in END_RULES]), "ending.priority").alias("end_cause"),
-        F.expr("bigint(ending.row_no - row_no + 1) AS position_count"),
-    )
+    # Running backward through the day, a growing frame holds the rows that lie ahead.
+    ahead = f"{_IN_DAY} DESC ROWS UNBOUNDED PRECEDING"
+
+    def nearest_end(priority: int, rule: EndRule) -> str:
+        ending = f"IF({rule.on_row}, struct(row_no, {priority} AS priority, position_time), NULL)"
+        return f"IF({rule.if_start}, last({ending}) IGNORE NULLS OVER ({ahead}), NULL)"
+
+    nearest_ends = ", ".join(nearest_end(priority, rule) for priority, rule in enumerate(END_RULES))
+    end_causes = ", ".join(f"'{rule.end_cause}'" for rule in END_RULES)
+    trip = f"""struct(
+        position_time AS begin_time,
+        ending.position_time AS end_time,
+        get(array({end_causes}), ending.priority) AS end_cause,
+        bigint(ending.row_no - row_no + 1) AS position_count)"""
     allowed_silence = f"IF(powered, {POWERED_SILENCE_SECONDS}, {BATTERY_SILENCE_SECONDS})"
-    carry_after = f"IF(row_no = 1, timestamp_seconds(second - {allowed_silence}), NULL)"
     return (
         _with_surroundings(rows)
-        .withColumns({"ending": end, "last_time": F.first("position_time").over(ahead)})
+        .selectExpr(
+            "*",
+            f"least({nearest_ends}) AS ending",
+            f"first(position_time) OVER ({ahead}) AS last_time",
+        )
         .where("may_start")
-        .select(
+        .selectExpr(
             *VEHICLE_DAY,
-            "position_time",
+            "second",
             "cause",
             "last_time",
-            F.expr(carry_after).alias("carry_after"),
-            trip.alias("trip"),
+            f"IF(row_no = 1, timestamp_seconds(second - {allowed_silence}), NULL) AS carry_after",
+            f"{trip} AS trip",
         )
     )
 
 
 def _with_surroundings(rows: DataFrame) -> DataFrame:
     """Add what the end rules need to know about a row's neighbours."""
-    in_day = Window.partitionBy(VEHICLE_DAY).orderBy("second")
-    long_ago = in_day.rangeBetween(Window.unboundedPreceding, -STANDSTILL_SECONDS)
-    second, row_no = F.col("second"), F.row_number().over(in_day)
-    moves, stops = F.col("cause") == MOTION, F.col("cause") == UNMOTION
+    long_ago = f"{_IN_DAY} RANGE BETWEEN UNBOUNDED PRECEDING AND {STANDSTILL_SECONDS} PRECEDING"
+    neighbours = rows.selectExpr("*", "unix_seconds(position_time) AS second").selectExpr(
+        "*",
+        f"row_number() OVER ({_IN_DAY}) AS row_no",
+        f"lead(second) OVER ({_IN_DAY}) - second AS silence",
+        f"lead(gnss_distance) OVER ({_IN_DAY}) AS next_gnss",
+        f"min(second) OVER ({_IN_DAY}) AS first_second",
+        f"max(IF(cause = {MOTION}, second, NULL)) OVER ({_IN_DAY}) AS sent_motion",
+        f"max(IF(cause = {UNMOTION}, second, NULL)) OVER ({long_ago}) AS settled_unmotion",
+    )
     # The first row can always be taken for a motion message: if it isn't one, the rows up to the
     # first real one are outside any trip, and no rule is asked about them.
-    last_motion = F.coalesce(F.max(F.when(moves, second)).over(in_day), F.min(second).over(in_day))
-    return rows.withColumn("second", F.unix_seconds("position_time")).withColumns(
-        {
-            "row_no": row_no,
-            "may_start": (row_no == 1) | moves,
-            "silence": F.lead(second).over(in_day) - second,
-            "next_gnss": F.lead("gnss_distance").over(in_day),
-            "last_motion": last_motion,
-            "settled_unmotion": F.max(F.when(stops, second)).over(long_ago),
-        }
+    return neighbours.selectExpr(
+        "*",
+        f"row_no = 1 OR cause = {MOTION} AS may_start",
+        "coalesce(sent_motion, first_second) AS last_motion",
     )
 
 
-def _pick_trips(candidate: Column) -> Column:
+def _pick_trips(candidate: str) -> str:
     """Aggregate candidates into real trips: each is the first to start after the last has ended."""
-
-    def take_if_free(picked: Column, trip: Column) -> Column:
-        still_running = F.try_element_at(picked, F.lit(-1))["end_time"] >= trip["begin_time"]
-        return F.when(still_running, picked).otherwise(F.concat(picked, F.array(trip)))
-
-    candidates = F.sort_array(F.collect_list(candidate))
-    return F.aggregate(candidates, F.slice(candidates, 1, 0), take_if_free)
+    candidates = f"sort_array(collect_list({candidate}))"
+    none_yet = f"slice({candidates}, 1, 0)"
+    still_running = "try_element_at(picked, -1).end_time >= next.begin_time"
+    take_if_free = f"(picked, next) -> IF({still_running}, picked, concat(picked, array(next)))"
+    return f"aggregate({candidates}, {none_yet}, {take_if_free})"

@@ -1,4 +1,7 @@
-"""What tires, cargo probes and coupled assets reported during trips."""
+"""What tires, cargo probes and coupled assets reported during trips.
+
+The functions take a timeline of the `SENSOR_INPUTS` that is tagged with its trips.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +14,8 @@ from trailerlake.functions.numbers import hex_text
 from trailerlake.functions.tires import tire_position
 from trailerlake.plans.tires.readings import valid_slots
 from trailerlake.plans.trips.episodes import with_episodes
-from trailerlake.plans.trips.segments import TRIP, tagged_timeline, trip_rows
-from trailerlake.plans.trips.summaries import BRAKE_COUNTS, per_trip
+from trailerlake.plans.trips.segments import TRIP, on_trips
+from trailerlake.plans.trips.summaries import BRAKE_COUNTS, COUNTER_INPUTS, per_trip
 
 TIRE_SETTINGS = (
     "nominal_pressure",
@@ -21,6 +24,26 @@ TIRE_SETTINGS = (
     "high_temperature_thr",
 )
 
+SENSOR_INPUTS = (
+    "payload_tpm",
+    "payload_wsn.content.tes AS probe_lists",
+    "payload_wsn.content.vid AS asset_lists",
+)
+
+_AXLE_LOADS = {
+    "axle_load": "axle_load_sum_mean",
+    "axle_load_min": "axle_load_sum_min",
+    "axle_load_max": "axle_load_sum_max",
+}
+_POWER_VALUES = ("power_source", "can_activity", "battery_voltage", "battery_charge_level")
+DETAIL_INPUTS = (
+    *SENSOR_INPUTS,
+    *COUNTER_INPUTS,
+    *(f"zeroifnull({first_payload('ebs', sent)}) AS {name}" for name, sent in _AXLE_LOADS.items()),
+    *_POWER_VALUES,
+    "gnss_altitude",
+)
+
 # Time of day, payload and slot in one number, which keeps the aggregations hash-based.
 _READ_ORDER = (
     "shiftleft(unix_seconds(position_time) % 86400, 44) + shiftleft(bigint(payload_no), 22)"
@@ -28,36 +51,22 @@ _READ_ORDER = (
 )
 
 
-def sensor_details(positions: DataFrame, trips: DataFrame) -> DataFrame:
+def sensor_details(tagged: DataFrame) -> DataFrame:
     """At each trip position, every tire slot combined with every cargo probe and asset slot.
 
-    That is about 144 rows per position. They are made last, from rows that are already arranged
-    by day for writing, so they never pass through a shuffle.
+    This needs the `DETAIL_INPUTS` and gives about 144 rows per position. They are made last, from
+    rows that are already spread evenly and sorted for writing, so they never pass a shuffle.
     """
-    ebs_values = {
-        "axle_load": "axle_load_sum_mean",
-        "axle_load_min": "axle_load_sum_min",
-        "axle_load_max": "axle_load_sum_max",
-        **{f"{counter}_counter": f"{counter}_counter" for counter in BRAKE_COUNTS.values()},
-    }
-    power_values = ("power_source", "can_activity", "battery_voltage", "battery_charge_level")
-    rows = trip_rows(
-        positions,
-        trips,
-        *(f"zeroifnull({first_payload('ebs', old)}) AS {new}" for new, old in ebs_values.items()),
-        *power_values,
-        "gnss_altitude AS altitude",
-        "payload_tpm.content AS receivers",
-        "arrays_zip(payload_wsn.content.tes, payload_wsn.content.vid) AS networks",
-    )
+    order = ("day", "vehicle_id", "position_time")
     return (
-        rows.hint("rebalance", "day")
-        .sortWithinPartitions("day")
-        .withColumn("tpm", F.explode_outer("receivers"))
+        on_trips(tagged)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("tpm", F.explode_outer("payload_tpm.content"))
         .withColumn("slot", F.explode_outer("tpm.sensors"))
-        .withColumn("wsn", F.explode_outer("networks"))
-        .withColumn("probe", F.explode_outer("wsn.tes"))
-        .withColumn("asset", F.explode_outer("wsn.vid"))
+        .withColumn("wsn", F.explode_outer(F.arrays_zip("probe_lists", "asset_lists")))
+        .withColumn("probe", F.explode_outer("wsn.probe_lists"))
+        .withColumn("asset", F.explode_outer("wsn.asset_lists"))
         .selectExpr(
             *TRIP,
             "end_time",
@@ -80,19 +89,18 @@ def sensor_details(positions: DataFrame, trips: DataFrame) -> DataFrame:
             "asset.id AS asset_id",
             "asset.tag AS asset_tag",
             "asset.battery_status AS asset_battery",
-            *ebs_values,
-            *power_values,
-            "altitude",
+            *_AXLE_LOADS,
+            *BRAKE_COUNTS.values(),
+            *_POWER_VALUES,
+            "gnss_altitude AS altitude",
         )
     )
 
 
-def cargo_temperatures(positions: DataFrame, trips: DataFrame) -> DataFrame:
+def cargo_temperatures(tagged: DataFrame) -> DataFrame:
     """The distinct probe values at each trip position, or a row of nulls where there are none."""
-    tagged = tagged_timeline(positions, trips, "payload_wsn.content.tes AS probe_lists")
     return (
-        with_episodes(tagged)
-        .where("begin_time IS NOT NULL")
+        on_trips(with_episodes(tagged))
         .withColumn("probes", F.explode_outer("probe_lists"))
         .withColumn("probe", F.explode_outer("probes"))
         .selectExpr(
@@ -108,9 +116,9 @@ def cargo_temperatures(positions: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def tire_summary(positions: DataFrame, trips: DataFrame) -> DataFrame:
+def tire_summary(tagged: DataFrame) -> DataFrame:
     """First, last, lowest and highest values of each sensor in each slot on each trip."""
-    slots = valid_slots(trip_rows(positions, trips, "payload_tpm"))
+    slots = valid_slots(on_trips(tagged).select(*TRIP, "position_time", "payload_tpm"))
     ranges = {}
     for measure in ("pressure", "temperature"):
         ranges[f"first_{measure}"] = first_known(measure, "read_order")
@@ -130,9 +138,9 @@ def tire_summary(positions: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def probe_summary(positions: DataFrame, trips: DataFrame, min_temperature: int = 0) -> DataFrame:
+def probe_summary(tagged: DataFrame, min_temperature: int = 0) -> DataFrame:
     """First, lowest and highest value above `min_temperature` of each cargo probe on each trip."""
-    probes = _wireless_entries(positions, trips, "tes").withColumnRenamed("index", "probe_index")
+    probes = _wireless_entries(tagged, "probe_lists").withColumnRenamed("index", "probe_index")
     return per_trip(
         probes.where(F.col("temperature") > min_temperature),
         "probe_index",
@@ -142,9 +150,9 @@ def probe_summary(positions: DataFrame, trips: DataFrame, min_temperature: int =
     )
 
 
-def asset_summary(positions: DataFrame, trips: DataFrame) -> DataFrame:
+def asset_summary(tagged: DataFrame) -> DataFrame:
     """The trucks and assets seen in each slot on each trip, with their last tag and battery."""
-    assets = _wireless_entries(positions, trips, "vid").where("id > 0")
+    assets = _wireless_entries(tagged, "asset_lists").where("id > 0")
     return per_trip(
         assets.withColumnsRenamed({"index": "asset_index", "id": "asset_id"}),
         "asset_index",
@@ -154,16 +162,16 @@ def asset_summary(positions: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
-def sensor_lists(positions: DataFrame, trips: DataFrame) -> DataFrame:
-    """One row per trip with its `tires`, `receivers`, `probes` and `assets`, null if empty.
+def with_sensor_lists(trips: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Add to each trip its `tires`, `receivers`, `probes` and `assets`, each null if empty.
 
     A sensor or asset that was seen in several places is listed once, from the first of them.
     """
-    tires = tire_summary(positions, trips).withColumns(
+    tires = tire_summary(tagged).withColumns(
         {"sensor": hex_text(F.col("sensor_id")), "receiver": hex_text(F.col("device_serial"))}
     )
-    probes = probe_summary(positions, trips)
-    assets = asset_summary(positions, trips).withColumns(
+    probes = probe_summary(tagged)
+    assets = asset_summary(tagged).withColumns(
         {"slot": F.col("asset_index") + 1, "asset": hex_text(F.col("asset_id"))}
     )
     receiver = F.when(F.isnotnull("receiver"), F.struct("receiver", "high_temperature_thr"))
@@ -177,16 +185,15 @@ def sensor_lists(positions: DataFrame, trips: DataFrame) -> DataFrame:
         _gather(probes, probes=_entry(_whole_row(probes), "probe_index")),
         _gather(assets, assets=_entry(_whole_row(assets), "asset_id", "asset_index")),
     )
-    result = trips.select(TRIP)
     for one in lists:
-        result = result.join(one, TRIP, "left")
-    return result
+        trips = trips.join(one, TRIP, "left")
+    return trips
 
 
-def _wireless_entries(positions: DataFrame, trips: DataFrame, kind: str) -> DataFrame:
+def _wireless_entries(tagged: DataFrame, lists: str) -> DataFrame:
     return (
-        trip_rows(positions, trips, f"payload_wsn.content.{kind} AS lists")
-        .selectExpr("*", "posexplode(lists) AS (payload_no, entries)")
+        on_trips(tagged)
+        .selectExpr("*", f"posexplode({lists}) AS (payload_no, entries)")
         .selectExpr("*", "posexplode(entries) AS (slot_no, entry)")
         .selectExpr(*TRIP, _READ_ORDER, "entry.*")
     )

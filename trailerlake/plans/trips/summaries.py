@@ -12,41 +12,52 @@ from trailerlake.functions.ebs import started_activations
 from trailerlake.functions.labels import trip_mode
 from trailerlake.functions.lists import first_payload
 from trailerlake.functions.numbers import divide_half_up
-from trailerlake.plans.trips.segments import TRIP, tagged_timeline
+from trailerlake.plans.trips.segments import BUS_LIVE, POWERED, TRIP, on_trips
 from trailerlake.sources.positions import VEHICLE_DAY
 
 # The transition counter behind each count of the brake summary.
 BRAKE_COUNTS = {
-    "abs_count": "abs_active_towing",
-    "vdc_count": "vdc_active_towing",
-    "rop_count": "rop_system",
-    "yc_count": "yc_system",
-    "brake_count": "service_brake",
-    "amber_count": "amber_warning_signal",
-    "red_count": "red_warning_signal",
+    "abs_count": "abs_active_towing_counter",
+    "vdc_count": "vdc_active_towing_counter",
+    "rop_count": "rop_system_counter",
+    "yc_count": "yc_system_counter",
+    "brake_count": "service_brake_counter",
+    "amber_count": "amber_warning_signal_counter",
+    "red_count": "red_warning_signal_counter",
 }
 
+# Timeline inputs that other trip tables use too. A load of 0 means that none was measured.
+LOAD_INPUT = f"nullifzero({first_payload('ebs', 'axle_load_sum_mean')}) AS load_kg"
+COUNTER_INPUTS = tuple(
+    f"zeroifnull({first_payload('ebs', counter)}) AS {counter}" for counter in BRAKE_COUNTS.values()
+)
+
 MAX_PLAUSIBLE_LOAD_KG = 50_000
 MIN_PLAUSIBLE_PERCENT = 40
 
 
 @dataclass(frozen=True)
 class Aspect:
-    """Some figures of a trip: what they need of each position, and how they are aggregated."""
+    """Some figures of a trip. Any number of aspects can be computed in one aggregation.
+
+    Attributes:
+        inputs: What the timeline must hold of each position, as SQL expressions.
+        aggregates: The figures, by name.
+        from_neighbours: Window columns that are added first, while rows outside trips are there.
+    """
 
     inputs: list[str]
     aggregates: dict[str, Column]
     from_neighbours: dict[str, Column] = field(default_factory=dict)
 
 
-def summarize(positions: DataFrame, trips: DataFrame, *aspects: Aspect) -> DataFrame:
-    """One row per trip with the figures of all given aspects, from one pass over the positions."""
-    rows = tagged_timeline(positions, trips, *(name for one in aspects for name in one.inputs))
+def summarize(tagged: DataFrame, *aspects: Aspect) -> DataFrame:
+    """One row per trip with the figures of all aspects, from a tagged timeline of their inputs."""
     aggregates: dict[str, Column] = {}
     for aspect in aspects:
-        rows = rows.withColumns(aspect.from_neighbours)
+        tagged = tagged.withColumns(aspect.from_neighbours)
         aggregates |= aspect.aggregates
-    return per_trip(rows.where("begin_time IS NOT NULL"), **aggregates)
+    return per_trip(on_trips(tagged), **aggregates)
 
 
 def per_trip(rows: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
@@ -101,18 +112,13 @@ def brakes() -> Aspect:
 
     The average is 0 if too few of the measured loads are plausible to trust the gauge.
     """
-    counters = {name: f"{counter}_counter" for name, counter in BRAKE_COUNTS.items()}
     plausible = F.count_if(F.col("load_kg").between(0, MAX_PLAUSIBLE_LOAD_KG))
     trusted = (plausible > 0) & (plausible * 100 >= F.count("load_kg") * MIN_PLAUSIBLE_PERCENT)
     mean_load = F.expr("int(sum(load_kg) DIV count(load_kg))")
     return Aspect(
-        inputs=[
-            *(f"zeroifnull({first_payload('ebs', name)}) AS {name}" for name in counters.values()),
-            f"nullifzero({first_payload('ebs', 'axle_load_sum_mean')}) AS load_kg",
-            "can_activity <=> 2 AS bus_live",
-        ],
+        inputs=[*COUNTER_INPUTS, LOAD_INPUT, BUS_LIVE],
         aggregates={
-            **{name: F.sum(started_activations(F.col(raw))) for name, raw in counters.items()},
+            **{name: F.sum(started_activations(F.col(raw))) for name, raw in BRAKE_COUNTS.items()},
             "load_average": F.when(trusted, mean_load).otherwise(0),
             "can_connected": F.bool_or("bus_live"),
         },
@@ -126,7 +132,7 @@ def power_and_climb() -> Aspect:
     starts_powered = F.min_by("powered", "position_time")
     return Aspect(
         inputs=[
-            "power_source IS TRUE AS powered",
+            POWERED,
             "battery_voltage",
             "IF(battery_charge_level >= 1, (battery_charge_level - 1) * 25, 0) AS charge",
             "bigint(gnss_altitude) AS altitude",

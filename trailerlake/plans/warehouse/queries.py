@@ -12,20 +12,30 @@ from trailerlake.sources.tables import Store
 
 
 def warehouse_positions_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's flat position table."""
+    """The warehouse's flat position table, for tools that cannot read nested payloads.
+
+    One distinct row per position and brake payload, with supply voltage, battery charge and axle
+    load.
+    """
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     return jobs.load_warehouse_positions(store, data.local_positions, data.insert_days).read()
 
 
 def warehouse_wsn_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's sensor table, with its JSON lists parsed again."""
+    """The doors, cargo temperatures and coupled assets of each wireless-sensor payload.
+
+    The warehouse holds the three lists as JSON text; here they are parsed again.
+    """
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     table = jobs.load_warehouse_sensors(store, data.local_positions, data.insert_days)
     return lists_from_json(table.read().drop("run_day"))
 
 
 def rfms_positions_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The measured fields of the rFMS table, with its JSON lists parsed again."""
+    """The positions of the last 20 days in rFMS, the form that fleet management systems read.
+
+    Only the measured fields are shown, with the JSON lists parsed again.
+    """
     data, store = Dataset(spark, data_dir), Store.scratch(spark)
     table = jobs.load_rfms_positions(store, data.local_positions, data.insert_days, SNAPSHOT_TIME)
     return lists_from_json(table.read()).select(
@@ -46,6 +56,9 @@ def rfms_positions_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def active_asset_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The asset tags of each daily run in the month that has just ended."""
+    """The trucks and assets that each customer's trailers were coupled to since the day before.
+
+    One row per customer, asset and tag for each daily run of the month that has just ended.
+    """
     positions = Dataset(spark, data_dir).local_positions
     return jobs.load_asset_tags(Store.scratch(spark), positions, SNAPSHOT_MONTH).read()

@@ -1,13 +1,12 @@
-"""Spark session settings and the shared scratch space that the jobs rely on."""
+"""Spark session settings, and the shared folder in which the jobs keep intermediate results."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -18,6 +17,12 @@ RUNTIME_DEFAULTS = {
     # Rows grow a hundredfold after many shuffles (nested lists, XML), so small ones stay spread.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, so fusing operators beyond this size slows them down.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # JSON and hex bodies compress more than tenfold, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Listing a month of day folders takes less time than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
 }
 
 STARTUP_DEFAULTS = {
@@ -26,6 +31,7 @@ STARTUP_DEFAULTS = {
     # Recording the call site of every Column makes wide projections ten times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
 }
 
 
@@ -55,7 +61,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     folder = tempfile.mkdtemp(prefix="trailerlake-")
     spark.conf.set(CHECKPOINT_SETTING, folder)
@@ -65,27 +71,3 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, unused place inside the shared folder."""
     return f"{shared_folder(spark)}/trailerlake-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive the loss of an executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached inside the block. Lost partitions are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def error_summary(error: Exception) -> str:
-    """One line about a failure for a status table; Spark's messages go on with a stack trace."""
-    first_lines = " ".join(str(error).strip().splitlines()[:2])
-    return f"{type(error).__name__}: {first_lines}"

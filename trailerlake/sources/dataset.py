@@ -1,33 +1,47 @@
-"""A folder of source tables."""
+"""The source tables that the jobs read."""
 
 from __future__ import annotations
 
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trailerlake.periods import DayRange
 from trailerlake.session import configure
 from trailerlake.sources.positions import from_landed, with_local_time
 from trailerlake.sources.schemas import SOURCE_TABLES
 
+# A stream works through a backlog of files in batches of about this size.
+BATCH_BYTES = 16 * 2**30
+
 
 class Dataset:
-    """The source tables under one folder, each a Parquet file or folder `<name>.parquet`."""
+    """The source tables under one folder, each a Parquet file or folder `<name>.parquet`.
+
+    Tables that are kept somewhere else, such as in the catalog or in a database, are passed by
+    name: `Dataset(spark, folder, vehicles=spark.table("register.vehicles"))`.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, **elsewhere: DataFrame) -> None:
+        if unknown := sorted(elsewhere.keys() - SOURCE_TABLES.keys()):
+            raise ValueError(f"There is no source table named {', '.join(unknown)}.")
         self.spark = configure(spark)
         self.folder = str(folder).rstrip("/")
+        self._elsewhere = elsewhere
 
     def table(self, name: str) -> DataFrame:
-        """A source table as it was delivered."""
+        """A source table as it was delivered, with its declared columns and types."""
+        if name in self._elsewhere:
+            return self._elsewhere[name].to(StructType.fromDDL(SOURCE_TABLES[name]))
         return self.spark.read.schema(SOURCE_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        """A source table as a file stream; `options` are those of Spark's file source."""
-        reader = self.spark.readStream.schema(SOURCE_TABLES[name]).options(**options)
+    def stream(self, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+        """A source table of the folder as a stream of the files that are added to it."""
+        reader = self.spark.readStream.schema(SOURCE_TABLES[name])
         # The file source takes a single file only when it is given as a pattern.
-        return reader.parquet(f"{self.folder}/{{{name}}}.parquet")
+        pattern = f"{self.folder}/{{{name}}}.parquet"
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
     @cached_property
     def vehicles(self) -> DataFrame:

@@ -27,6 +27,11 @@ class Folder:
         entries = self._system.listStatus(path)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name among the files that match a glob pattern, however many there are."""
+        in_name_order = self._system.globStatus(self._resolve(pattern))
+        return in_name_order[len(in_name_order) - 1].getPath().getName() if in_name_order else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._resolve(name))

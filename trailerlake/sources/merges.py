@@ -11,20 +11,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailerlake.execution import cached
 from trailerlake.operators.ranking import first_per_key
-from trailerlake.session import cached
 from trailerlake.sources.tables import Table, VersionedTable
 
 
 def append_unseen(table: Table, rows: DataFrame, keys: list[str]) -> None:
-    """Append the rows whose keys the table doesn't hold yet."""
+    """Append the rows whose keys the table doesn't hold yet.
+
+    The first key must be a number. If it grows with time, like an offset or a landing number, the
+    files of earlier appends are skipped by their statistics instead of being read.
+    """
     if not table.partitions():
         table.append(rows)
         return
     with cached(rows):
-        if touched := table.partitions_of(rows):
-            seen = _stored_matches(table, rows, keys, touched).select(keys)
-            table.append(rows.join(seen, keys, "left_anti").select(rows.columns))
+        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+        if low is None:
+            return
+        stored = _stored_matches(table, rows, keys, table.partitions_of(rows))
+        seen = stored.where(F.col(keys[0]).between(low, high)).select(keys)
+        table.append(rows.join(seen, keys, "left_anti").select(rows.columns))
 
 
 def insert_first(

@@ -10,9 +10,12 @@ shuffle that many results don't need, so each job drops them where it matters, a
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailerlake.execution import cached
 from trailerlake.operators.ranking import first_per_key
 from trailerlake.periods import DayRange
 from trailerlake.sources.schemas import DIAG_CONTENT
@@ -128,11 +131,19 @@ def taken_by_runs(
     )
 
 
-def timeline(positions: DataFrame, *columns: str) -> DataFrame:
+def timeline(positions: DataFrame, *inputs: str) -> DataFrame:
     """One row per vehicle and second, the first to arrive, with the given SQL expressions.
 
     However often a unit resends, a vehicle-day of the timeline has at most 86,400 rows. That
     bound is what lets ordered work be partitioned by vehicle and day.
+
+    Each calculation lists the `inputs` that it needs. To serve several from one timeline, pass
+    all their lists; inputs that they share are taken once.
     """
-    rows = positions.selectExpr(*VEHICLE_DAY, "position_time", "ingest_id", *columns)
+    rows = positions.selectExpr(*VEHICLE_DAY, "position_time", "ingest_id", *dict.fromkeys(inputs))
     return first_per_key(rows, ["vehicle_id", "position_time"], ["ingest_id"]).drop("ingest_id")
+
+
+def shared_timeline(positions: DataFrame, *inputs: str) -> AbstractContextManager[DataFrame]:
+    """A timeline for several jobs: read once, and cached by vehicle-day inside the block."""
+    return cached(timeline(positions, *inputs).repartition(*VEHICLE_DAY))

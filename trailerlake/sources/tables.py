@@ -8,9 +8,11 @@ halfway must not lose anything: each write goes to a new folder and takes effect
 from __future__ import annotations
 
 import json
+import logging
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Container, Sequence
+from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -20,12 +22,22 @@ from pyspark.sql.types import StructType
 from trailerlake.session import configure, scratch_folder
 from trailerlake.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 Schema = StructType | str
 
+# A partition that is spread over more writes than this is due for compaction.
 MAX_APPENDS = 32
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# In a mounted folder, Hadoop would put a hidden checksum file beside every file that consumers
+# pick up. These options don't affect HDFS or object stores.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class Table(ABC):
     """Files under one path. A partition is named by the text of the first partition column."""
@@ -94,7 +106,7 @@ class Table(ABC):
         """Unless the caller has `arranged` the rows, gather small partitions and split big ones."""
         if self.partition_by and not arranged:
             rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.format(self._format).options(**self._options)
+        writer = rows.write.format(self._format).options(**_WITHOUT_CHECKSUM_FILES, **self._options)
         return writer.partitionBy(self.partition_by)
 
 
@@ -117,6 +129,25 @@ class PartitionedTable(Table):
         return self._partition_folders(), self._written_schema
 
 
+@dataclass(frozen=True)
+class _Version:
+    """One state of a versioned table. `folders` are whole writes, or partitions inside them."""
+
+    number: int = 0
+    folders: list[str] = field(default_factory=list)
+    schema: dict | None = None
+    label: str | None = None
+
+    @property
+    def file(self) -> str:
+        return f"_versions/{self.number:012d}.json"
+
+    @property
+    def entries(self) -> set[str]:
+        """What has to stay in the table's folder for this version to be readable."""
+        return {self.file, *(folder.partition("/")[0] for folder in self.folders)}
+
+
 class VersionedTable(Table):
     """A table whose newest file in `_versions` lists the folders that are in force.
 
@@ -142,7 +173,7 @@ class VersionedTable(Table):
     def drop_partitions(self, partitions: Container[str]) -> None:
         """Take partitions out of the table, and free at once what this object wrote for them."""
         self._commit([], partitions)
-        self._root.remove_own_entries(keep=_entries_of(self._latest()))
+        self._root.remove_own_entries(keep=self._latest().entries)
 
     def compact(self) -> None:
         """Rewrite the partitions that many small appends have scattered."""
@@ -152,23 +183,26 @@ class VersionedTable(Table):
 
     def last_label(self) -> str | None:
         """The label of the latest labelled append."""
-        return self._latest().get("label")
+        return self._latest().label
 
     def unused_folders(self) -> list[str]:
-        """Folders that the table no longer reads, for the storage's own retention to clear."""
+        """Folders that the table doesn't read, for the storage's own retention to clear.
+
+        A write that is still in progress is among them, so only old ones may be cleared.
+        """
         written = {name for name in self._root.names() if name.startswith("write_id=")}
-        unused = written - _entries_of(self._latest())
+        unused = written - self._latest().entries
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _contents(self) -> tuple[list[str], StructType | None]:
         version = self._latest()
-        return version["folders"], version["schema"] and StructType.fromJson(version["schema"])
+        return version.folders, StructType.fromJson(version.schema) if version.schema else None
 
-    def _latest(self) -> dict:
-        names = [name for name in self._root.names("_versions") if name.endswith(".json")]
-        if not names:
-            return {"number": 0, "folders": [], "schema": None}
-        return json.loads(self._root.read_text(f"_versions/{names[-1]}"))
+    def _latest(self) -> _Version:
+        name = self._root.last_name("_versions/*.json")
+        if name is None:
+            return _Version()
+        return _Version(**json.loads(self._root.read_text(f"_versions/{name}")))
 
     def _write(self, rows: DataFrame, arranged: bool = False) -> list[str]:
         folder = self._root.new_subfolder("write_id=w")
@@ -185,23 +219,16 @@ class VersionedTable(Table):
         label: str | None = None,
     ) -> None:
         before = self._latest()
-        kept = [name for name in before["folders"] if self._partition_of(name) not in dropped]
-        after = {
-            "number": before["number"] + 1,
-            "folders": kept + added,
-            "schema": schema.jsonValue() if schema else before["schema"],
-            "label": label or before.get("label"),
-        }
-        self._root.publish_text(_version_file(after), json.dumps(after))
-        self._root.remove_own_entries(keep=_entries_of(before) | _entries_of(after))
-
-
-def _version_file(version: dict) -> str:
-    return f"_versions/{version['number']:012d}.json"
-
-
-def _entries_of(version: dict) -> set[str]:
-    return {_version_file(version), *(folder.partition("/")[0] for folder in version["folders"])}
+        kept = [name for name in before.folders if self._partition_of(name) not in dropped]
+        after = _Version(
+            number=before.number + 1,
+            folders=kept + added,
+            schema=schema.jsonValue() if schema else before.schema,
+            label=label or before.label,
+        )
+        self._root.publish_text(after.file, json.dumps(asdict(after)))
+        logger.info("%s is at version %d.", self.path, after.number)
+        self._root.remove_own_entries(keep=before.entries | after.entries)
 
 
 class Store:
@@ -239,6 +266,13 @@ class Store:
             if isinstance(table, VersionedTable):
                 table.compact()
 
+    def unused_folders(self) -> list[str]:
+        """The folders that none of the store's versioned tables reads any more."""
+        root = Folder(self.spark, self.root)
+        versioned = (name for name in root.names() if root.last_name(f"{name}/_versions/*.json"))
+        tables = (VersionedTable(self.spark, f"{self.root}/{name}") for name in versioned)
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream that writes to this store records its progress."""
         return f"{self.root}/checkpoints/{stream_name}"

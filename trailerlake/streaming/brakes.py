@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trailerlake.execution import cached
 from trailerlake.plans.brakes import enrichment
 from trailerlake.plans.brakes.frames import EVENT_KEY, POSITION_KEY, decode_frames
 from trailerlake.plans.brakes.jobs import quarantine_frames, store_events
 from trailerlake.plans.register.vehicles import of_vehicles
-from trailerlake.session import cached
 from trailerlake.sources.merges import accumulate, insert_first, restate
 from trailerlake.sources.positions import from_landed
 from trailerlake.sources.tables import Store, VersionedTable

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trailerlake.session import cached
+from trailerlake.execution import cached, side_by_side
 from trailerlake.sources.tables import Store
 from trailerlake.streaming import positions, routing, sensor_health, tires
 from trailerlake.streaming.runner import start_stream
@@ -26,6 +27,7 @@ TRAILER_POSITIONS = Output(
     positions.store_trailer_positions, ("payload_tpm", "payload_ebs", "payload_wsn")
 )
 TRACKER_POSITIONS = Output(positions.store_tracker_positions)
+NEW_VEHICLES = Output(positions.register_vehicles)
 TIRE_DETAILS = Output(tires.store_tire_details, ("payload_tpm",))
 TIRE_MESSAGES = Output(tires.publish_tire_messages, ("payload_tpm",))
 TIRE_EXTREMES = Output(tires.store_daily_extremes, ("payload_tpm",))
@@ -35,6 +37,7 @@ ALL_OUTPUTS = (
     ROUTES,
     TRAILER_POSITIONS,
     TRACKER_POSITIONS,
+    NEW_VEHICLES,
     TIRE_DETAILS,
     TIRE_MESSAGES,
     TIRE_EXTREMES,
@@ -54,7 +57,8 @@ def start_message_stream(
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with cached(routing.route_messages(batch, *payloads)) as routed:
-            for output in outputs:
-                output.write(store, routed)
+            # Counting fills the cache, so the outputs don't each decode the batch.
+            routed.count()
+            side_by_side(store.spark, *(partial(one.write, store, routed) for one in outputs))
 
     return start_stream(messages, handle, store, checkpoint, interval)

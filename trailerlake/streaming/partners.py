@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from trailerlake.execution import cached
 from trailerlake.operators.ranking import drop_copies
 from trailerlake.plans.partners.notices import IS_NOTICE, decode_notices
-from trailerlake.session import cached
 from trailerlake.sources.merges import append_unseen
 from trailerlake.sources.tables import Store, Table
 from trailerlake.streaming.runner import start_stream

@@ -114,31 +114,28 @@ def pending_vehicle_table(store: Store) -> VersionedTable:
 
 
 def store_trailer_positions(store: Store, routed: DataFrame) -> None:
-    """Insert a batch's unseen trailer positions and register their vehicles."""
-    positions = routed_to(routed, TRAILER)
-    _insert(trailer_table(store), trailer_rows(positions))
-    _register_vehicles(store, positions)
+    """Insert a batch's unseen trailer positions."""
+    _insert(trailer_table(store), trailer_rows(routed_to(routed, TRAILER)))
 
 
 def store_tracker_positions(store: Store, routed: DataFrame) -> None:
-    """Insert a batch's unseen tracker positions and register their vehicles."""
-    positions = routed_to(routed, TRACKER)
-    _insert(tracker_table(store), tracker_rows(positions))
-    _register_vehicles(store, positions)
+    """Insert a batch's unseen tracker positions."""
+    _insert(tracker_table(store), tracker_rows(routed_to(routed, TRACKER)))
 
 
-def _insert(table: VersionedTable, rows: DataFrame) -> None:
-    by_day = rows.withColumn("day", F.to_date("position_time"))
-    insert_first(table, by_day, POSITION_KEY, "message_id")
-
-
-def _register_vehicles(store: Store, positions: DataFrame) -> None:
-    entries = positions.selectExpr(
+def register_vehicles(store: Store, routed: DataFrame) -> None:
+    """Register a batch's unseen vehicles as PENDING, with the message that first showed them."""
+    entries = routed_to(routed, TRAILER, TRACKER).selectExpr(
         "vehicle_id", "'PENDING' AS status", "route AS unit_kind", "message_id", "position_time"
     )
     insert_first(pending_vehicle_table(store), entries, ["vehicle_id"], "message_id")
 
 
+def _insert(table: VersionedTable, rows: DataFrame) -> None:
+    by_day = rows.withColumn("day", F.to_date("position_time"))
+    insert_first(table, by_day, POSITION_KEY, "message_id")
+
+
 def _labels() -> dict[str, Value]:
     return {
         "motion_label": labels.motion_label(F.col("vehicle_motion")),

@@ -35,18 +35,24 @@ def _after_messages(spark: SparkSession, data_dir: str, *outputs: messages.Outpu
 
 
 def _trailer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = _after_messages(spark, data_dir, messages.TRAILER_POSITIONS)
+    store = _after_messages(spark, data_dir, messages.TRAILER_POSITIONS, messages.NEW_VEHICLES)
     return positions.trailer_table(store).read()
 
 
 def stream_message_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route of every live message."""
+    """The path that each live message took: TRAILER, TRACKER, or the reason for neither.
+
+    Rejected messages are quarantined with their body, and never stop the stream.
+    """
     store = _after_messages(spark, data_dir, messages.ROUTES)
     return routing.route_table(store).read().drop("received_day")
 
 
 def stream_trailer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live trailer positions with their decoded labels."""
+    """The live trailer positions with their motion, cause and power labels.
+
+    One row per vehicle and second, from the first message that reported it.
+    """
     return _trailer_positions(spark, data_dir).select(
         *positions.BASIC_COLUMNS,
         "session_number",
@@ -60,7 +66,10 @@ def stream_trailer_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trailer_ebs_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, infraction flags and wheel-speed difference of the live trailer positions."""
+    """Load, infraction flags and wheel-speed difference of each live trailer position.
+
+    They are zeros unless the brake payload was `complete`.
+    """
     return _trailer_positions(spark, data_dir).select(
         *positions.POSITION_KEY,
         "complete",
@@ -75,7 +84,10 @@ def stream_trailer_ebs_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trailer_sensor_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Truck ids, probe temperatures and tire thresholds of the live trailer positions."""
+    """Truck ids, probe temperatures and tire thresholds of each live trailer position.
+
+    Each slot has a column of its own, which is null where the slot is unused.
+    """
     return _trailer_positions(spark, data_dir).select(
         *positions.POSITION_KEY,
         *(f"truck_id_{slot}" for slot in range(positions.TRUCK_SLOTS)),
@@ -87,55 +99,88 @@ def stream_trailer_sensor_slots(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_tracker_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live positions of simple trackers."""
-    store = _after_messages(spark, data_dir, messages.TRACKER_POSITIONS)
+    """The live positions of simple trackers, which send no payloads.
+
+    One row per vehicle and second, from the first message that reported it.
+    """
+    store = _after_messages(spark, data_dir, messages.TRACKER_POSITIONS, messages.NEW_VEHICLES)
     return positions.tracker_table(store).read().drop("day")
 
 
 def stream_vehicle_registration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle that the live topic brought in, with the message that first showed it."""
-    store = _after_messages(spark, data_dir, messages.TRAILER_POSITIONS, messages.TRACKER_POSITIONS)
+    store = _after_messages(spark, data_dir, messages.NEW_VEHICLES)
     return positions.pending_vehicle_table(store).read()
 
 
 def stream_tire_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every live tire reading, once."""
+    """Every live tire reading, once per vehicle, second and sensor.
+
+    A resent message adds only the sensors that earlier ones lacked.
+    """
     store = _after_messages(spark, data_dir, messages.TIRE_DETAILS)
     return tires.detail_table(store).read().drop("payload_no", "slot_no", "day")
 
 
 def stream_tire_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tire messages that were published for alerting, read back from their JSON."""
+    """The messages published for alerting: each tire payload's sensors, hottest first.
+
+    They are read back from the JSON files that the stream wrote.
+    """
     store = _after_messages(spark, data_dir, messages.TIRE_MESSAGES)
     return tires.message_folder(store).read().drop("first_message_id")
 
 
 def stream_sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The health row of every tire sensor."""
+    """When each tire sensor was first and last heard, where it sits, and its first battery alert.
+
+    `vehicle_last_seen` tells a sensor that fell silent from one whose whole vehicle did.
+    """
     store = _after_messages(spark, data_dir, messages.SENSOR_HEALTH)
     return sensor_health.health_table(store).read().select(sensor_health.HEALTH_COLUMNS)
 
 
+def tire_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tire sensors to replace: silent for a day while the vehicle reported, or low on battery.
+
+    It is read from the health table, and leaves out sensors that already have a successor.
+    """
+    store = _after_messages(spark, data_dir, messages.SENSOR_HEALTH)
+    return sensor_health.sensor_faults(sensor_health.health_table(store).read())
+
+
 def stream_daily_tire_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's lowest tire pressure and highest tire temperature per day."""
+    """Each vehicle's lowest tire pressure and highest tire temperature per UTC day.
+
+    A late message updates its own day, however old.
+    """
     store = _after_messages(spark, data_dir, messages.TIRE_EXTREMES)
     return tires.daily_extreme_table(store).read().drop("first_message_id")
 
 
 def stream_partner_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged notices of what partners already got by another route."""
+    """The staged notices of positions that a partner already got by another route.
+
+    One row per message that names a device and a real time.
+    """
     topic = Dataset(spark, data_dir).stream("partner_messages")
     return partners.notice_table(_caught_up(partners.start_notice_stream, topic)).read()
 
 
 def stream_brake_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded values of every braking."""
+    """Each braking once, decoded from the first binary frame that reported it.
+
+    It has the start, the duration, the speeds, the altitude change and the mean pressure.
+    """
     store = _caught_up(brakes.start_frame_stream, Dataset(spark, data_dir).stream("brake_frames"))
     return event_table(store).read().drop(*SET_LATER, "message_day")
 
 
 def stream_brake_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The brakings that were matched with a loaded position from the second stream."""
+    """The brakings with their vehicle and load, joined from two streams.
+
+    A frame may arrive before or after its position, by any delay.
+    """
     data = Dataset(spark, data_dir)
     sources = (data.stream("brake_frames"), data.stream("positions"), data.vehicles)
     enriched = brakes.enriched_event_table(_caught_up(brakes.start_enrichment_stream, *sources))
@@ -145,12 +190,18 @@ def stream_brake_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cumulative_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vehicle's daily distance and odometer total."""
+    """Each vehicle's daily distance and odometer total, kept current as positions land.
+
+    A late position corrects its own day and all later ones.
+    """
     landed = Dataset(spark, data_dir).stream("positions")
     return timelines.live_odometer(_caught_up(timelines.start_odometer_stream, landed))
 
 
 def stream_trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips, as the stream keeps them."""
+    """The trips, kept current as positions land.
+
+    A late position may start, lengthen, split or join trips, also on the following days.
+    """
     landed = Dataset(spark, data_dir).stream("positions")
     return timelines.live_trips(_caught_up(timelines.start_trip_stream, landed)).drop("day")

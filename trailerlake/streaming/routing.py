@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailerlake.operators.ranking import drop_copies
 from trailerlake.sources.merges import append_unseen
@@ -38,9 +39,9 @@ def route_messages(messages: DataFrame, *payloads: str) -> DataFrame:
     )
 
 
-def routed_to(routed: DataFrame, route: str) -> DataFrame:
-    """The messages of one accepted route as positions. Live diagnostics count without a session."""
-    return as_positions(routed.where(f"route = '{route}'"), diag_counts="true")
+def routed_to(routed: DataFrame, *routes: str) -> DataFrame:
+    """The messages of accepted routes as positions. Live diagnostics count without a session."""
+    return as_positions(routed.where(F.col("route").isin(*routes)), diag_counts="true")
 
 
 def route_table(store: Store) -> Table:

@@ -6,6 +6,8 @@ order and more than once.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ HEALTH_COLUMNS = [
     "vehicle_last_seen",
 ]
 
+# A sensor is taken for silent once its vehicle has gone on reporting for this long without it.
+SILENT_AFTER = timedelta(days=1)
+
 
 def health_table(store: Store) -> VersionedTable:
     """One row per customer, vehicle and sensor."""
@@ -67,6 +72,24 @@ def store_sensor_health(store: Store, routed: DataFrame) -> None:
     restate(health, health_rows, vehicles)
 
 
+def sensor_faults(health: DataFrame, silent_after: timedelta = SILENT_AFTER) -> DataFrame:
+    """The sensors that need a workshop's attention, with the `fault` SILENT or LOW_BATTERY.
+
+    A silent sensor is left out if another one has been heard in its place since, because then it
+    was replaced.
+    """
+    place = [*OWNER, "tire_position"]
+    places = health.groupBy(place).agg(F.max("last_seen").alias("place_last_seen"))
+    silent = F.col("vehicle_last_seen") - F.col("last_seen") >= F.lit(silent_after)
+    fault = (
+        F.when(silent & (F.col("place_last_seen") > F.col("last_seen")), None)
+        .when(silent, "SILENT")
+        .when(F.isnotnull("first_battery_alert"), "LOW_BATTERY")
+    )
+    judged = health.join(places, place, "left").select(*HEALTH_COLUMNS, fault.alias("fault"))
+    return judged.where("fault IS NOT NULL")
+
+
 def _single_readings(positions: DataFrame) -> DataFrame:
     """Each reading as the health row of a sensor that was seen only then."""
     return readings(positions).selectExpr(

@@ -12,10 +12,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from trailerlake.execution import cached
 from trailerlake.plans.odometer import totals
 from trailerlake.plans.register.vehicles import of_vehicles
 from trailerlake.plans.trips import segments
-from trailerlake.session import cached
 from trailerlake.sources.merges import insert_first, upsert
 from trailerlake.sources.positions import VEHICLE_DAY, from_landed
 from trailerlake.sources.tables import Store, VersionedTable

@@ -7,10 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailerlake.execution import cached
 from trailerlake.functions.lists import nulls_last_key, record
 from trailerlake.functions.tires import is_valid_slot, tire_position
 from trailerlake.plans.tires.readings import readings, tire_payloads
-from trailerlake.session import cached
 from trailerlake.sources.merges import accumulate, insert_first
 from trailerlake.sources.tables import PartitionedTable, Store, VersionedTable
 from trailerlake.streaming.routing import TRAILER, routed_to
