@@ -12,6 +12,7 @@ from trailerlake.plans.conduct.jobs import infraction_table
 from trailerlake.plans.control.run_log import RunLog
 from trailerlake.plans.nightly import jobs
 from trailerlake.plans.positions.jobs import staging_table
+from trailerlake.plans.positions.queries import zone_staging
 from trailerlake.plans.tires.jobs import daily_tire_table, tire_detail_table
 
 
@@ -56,3 +57,8 @@ def test_a_late_position_corrects_its_day_and_a_restart_doubles_nothing(store, d
         (date(2024, 3, 7), 2, 1, 2),
     ]
     assert not staging_table(store).partitions() and not staging_table(store).unused_folders()
+
+
+def test_a_register_without_buckets_stages_nothing(spark, dataset):
+    data = dataset(positions=[position("05 10:00:00")], vehicles=[vehicle(gmt_bucket=None)])
+    assert zone_staging(spark, data.folder).isEmpty()

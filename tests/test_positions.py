@@ -53,7 +53,7 @@ def test_files_are_loaded_once_even_after_a_stop(store, dataset, tmp_path):
     jobs.load_position_files(store, str(inbox), vehicles)
 
     later = [body_of(position("05 02:00:00", veiculo=number)) for number in (0, 2)]
-    (inbox / "second.json").write_text("\n".join(later))
+    (inbox / "second.json").write_text("\r\n".join(later).replace(", ", ",\r"))
     table = jobs.load_position_files(
         store, str(inbox), vehicles, default_zone="America/Sao_Paulo", drop_unassigned=True
     )

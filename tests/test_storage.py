@@ -37,6 +37,19 @@ def test_a_stopped_write_leaves_the_old_version_whole(store, rows):
     assert contents(table) == [("a", 1, 1), ("b", 2, 1)]
 
 
+def test_a_rewrite_never_drops_what_another_job_has_just_added(store, rows):
+    table = store.versioned("state", "part")
+    other_job = Store(store.spark, store.root).versioned("state", "part")
+    table.append(rows("('a', 1, 1), ('b', 2, 1)"))
+    changed = table.read().selectExpr("part", "key", "9 AS arrival")
+    other_job.append(rows("('a', 3, 2)"))
+
+    with pytest.raises(tables.ConcurrentWriteError):
+        table.replace_partitions(changed, ["a", "b"])
+    table.replace_partitions(changed.where("part = 'b'"), ["b"])
+    assert contents(table) == [("a", 1, 1), ("a", 3, 2), ("b", 2, 9)]
+
+
 def test_partitions_with_odd_names_can_be_read_and_emptied(store, rows):
     table = store.versioned("state", "part")
     table.replace(rows("('+05:30', 1, 1), ('a=b/[c]*%', 2, 1), (NULL, 3, 1), ('z', 4, 1)"))

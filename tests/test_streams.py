@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.awkward_fleet import awkward_tables
-from tests.builders import add_file, at, body_of, position, tires
+from tests.builders import add_file, at, body_of, naive, position, tires
 from tests.comparison import assert_same_rows, defined_rows, values
 from tests.faults import stopped_before_commit
 from trailerlake.plans.brakes.jobs import event_table, quarantine_table
@@ -132,3 +132,13 @@ def test_late_positions_correct_the_odometer(replay, assert_defined):
 def test_late_positions_correct_the_trips(replay, assert_defined):
     store = replay(timelines.start_trip_stream, "positions", stop_at="live_trip_days")
     assert_defined(timelines.live_trips(store), "stream_trip_segments")
+
+
+def test_a_later_batch_continues_a_trip_from_a_settled_day(spark, store, tmp_path):
+    for row in (position("05 23:58:00", cause=4), position("06 00:02:00")):
+        add_file(tmp_path, "positions", [row])
+        landed = Dataset(spark, tmp_path).stream("positions")
+        timelines.start_trip_stream(landed, store, store.checkpoint("test")).awaitTermination()
+
+    begins = values(timelines.live_trips(store), "begin_time")
+    assert begins == [naive("05 23:58:00"), naive("06 00:02:00")]

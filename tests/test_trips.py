@@ -11,6 +11,7 @@ from tests.comparison import assert_same_rows, defined_rows, rows_of, sql_rows,
 from tests.faults import stopped_before_commit
 from trailerlake.definitions import sql_over_definitions
 from trailerlake.periods import CLOCK_DAYS, DayRange
+from trailerlake.plans.control.carried_state import CarriedState
 from trailerlake.plans.odometer import jobs as odometer
 from trailerlake.plans.trips import episodes, jobs, segments, summaries
 from trailerlake.sources.positions import timeline
@@ -123,6 +124,16 @@ def test_the_odometer_survives_resets_and_repeated_runs(store, dataset):
         odometer.load_odometer(store, positions, DayRange.parse("2024-03-02"))
 
 
+def test_a_rerun_over_several_days_leaves_no_stale_state_between_them(store, spark):
+    states = CarriedState(store, "state", "total int")
+    for days, total in (("2024-03-01", 10), ("2024-03-02", 20), ("2024-03-01..2024-03-02", 25)):
+        states.save(DayRange.parse(days), spark.sql(f"SELECT {total} AS total"))
+
+    assert values(states.before(DayRange.parse("2024-03-03")), "total") == [25]
+    with pytest.raises(ValueError, match="Start at 2024-03-01"):
+        states.before(DayRange.parse("2024-03-02"))
+
+
 def test_the_chain_needs_only_its_state_of_earlier_days_and_survives_a_stop(store, awkward):
     states = defined_rows("trip_last_position_state", awkward.folder)
     carried_day = min(state["state_day"] for state in states if state["carried_in"])

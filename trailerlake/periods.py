@@ -46,6 +46,11 @@ class DayRange:
         first, last = rows.agg(F.min(day), F.max(day)).first()
         return cls(first, last) if first else cls(CLOCK_DAYS.first, CLOCK_DAYS.first)
 
+    @property
+    def is_one_day(self) -> bool:
+        """Whether this is a regular daily run rather than a backfill."""
+        return self.first == self.last
+
     @property
     def start(self) -> datetime:
         """The midnight that opens the first day."""

@@ -38,13 +38,15 @@ class BiTable:
         """Write the rows of the windows, in place of any that an earlier attempt wrote."""
         label = F.date_format(windows.start_of(self.time_column), "yyyy-MM-dd_HHmmss")
         rows = self.build(data, windows).withColumn("bi_window", label)
+        if windows.count > 1:
+            rows = rows.hint("rebalance", "bi_window")
         if not self.json_copy:
-            self.open(store).write_partitions(rows)
+            self.open(store).write_partitions(rows, arranged=True)
             return
         copy = store.partitioned(f"bi_copies/{self.name}", "bi_window", "json", compression="gzip")
-        with cached(rows.hint("rebalance", "bi_window")) as arranged_rows:
-            self.open(store).write_partitions(arranged_rows, arranged=True)
-            copy.write_partitions(arranged_rows, arranged=True)
+        with cached(rows):
+            self.open(store).write_partitions(rows, arranged=True)
+            copy.write_partitions(rows, arranged=True)
 
 
 @dataclass(frozen=True)

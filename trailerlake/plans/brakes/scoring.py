@@ -152,16 +152,23 @@ def _fit(blocks: DataFrame, wanted: Column, size: int) -> DataFrame:
 def _described_blocks(numbered: DataFrame, size: int) -> DataFrame:
     """The brakings in overlapping blocks, each with the figures of the window that it ends."""
     in_block = Window.partitionBy(_BLOCK).orderBy("event_no")
-    recent = in_block.rowsBetween(1 - size, 0)
-    retarder = F.avg("retarder_share").over(recent)
+
+    def window_sum(value: Column | str) -> Column:
+        """A difference of running sums, because Spark adds up a sliding frame anew for each row."""
+        up_to_end = F.sum(value).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+        before_start = F.sum(value).over(in_block.rowsBetween(Window.unboundedPreceding, -size))
+        return up_to_end - F.zeroifnull(before_start)
+
+    retarder = window_sum("retarder_share") / size
+    brake_values = window_sum(F.isnotnull("brake").cast("int"))
     return overlapping_blocks(numbered, "event_no", size, WINDOWS_PER_BLOCK).withColumns(
         {
             "window_no": F.col("event_no") - (size - 1),
-            "complete": F.col("ends_window") & (F.count("brake").over(recent) == size),
+            "complete": F.col("ends_window") & (brake_values == size),
             "first_time": F.lag("message_time", size - 1).over(in_block),
             "last_time": F.col("message_time"),
             "last_frame_id": F.col("frame_id"),
-            "mean_load_t": F.avg("load_t").over(recent),
+            "mean_load_t": window_sum("load_t") / size,
             "rolling_retarder": retarder,
             "adjusted_pressure": adjusted_pressure(F.col("pressure_bar"), retarder),
         }

@@ -37,8 +37,8 @@ class CarriedState:
         return self._newest_of([run for run in runs if run.last < days.first])
 
     def save(self, days: DayRange, state: DataFrame) -> None:
-        """Store the state after `days`, in place of any other for the same last day."""
-        outdated = {str(run) for run in self._runs() if run.last == days.last}
+        """Store the state after `days`, in place of those that earlier runs left within them."""
+        outdated = {str(run) for run in self._runs() if run.last in days}
         self._table.replace_partitions(state.withColumn("run_days", F.lit(str(days))), outdated)
 
     def _runs(self) -> list[DayRange]:

@@ -33,7 +33,7 @@ def store_odometer(store: Store, readings: DataFrame, days: DayRange) -> DataFra
     summaries = advance_odometer_state(store, readings, days)
     known = readings.where("odometro IS NOT NULL").select(*VEHICLE_DAY, "position_time", "odometro")
     rows = totals.with_running_total(known, summaries).drop("opening_total")
-    odometer_table(store).replace_partitions(rows, days)
+    odometer_table(store).replace_days(rows, days)
     return summaries
 
 

@@ -126,7 +126,8 @@ def load_position_files(
                 if target.last_label() != str(load_no):
                     target.append(new_rows, label=str(load_no))
 
-    files = store.spark.readStream.text(input_folder)
+    # A carriage return is white space to JSON, and must not end a line.
+    files = store.spark.readStream.text(input_folder, lineSep="\n")
     lines = files.selectExpr("value AS body", "_metadata.file_path AS source_file")
     start_stream(lines, load, store, store.checkpoint("position_files")).awaitTermination()
     return table
@@ -137,7 +138,7 @@ def load_truck_assets(
 ) -> None:
     """Replace the given days of the truck and asset table."""
     rows = trucks_and_assets(sent_on(positions, days), vehicles)
-    truck_asset_table(store).replace_partitions(rows, days)
+    truck_asset_table(store).replace_days(rows, days)
 
 
 def stage_zones(

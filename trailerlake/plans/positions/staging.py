@@ -45,6 +45,9 @@ def per_run(staged: DataFrame) -> DataFrame:
 
 
 def zone_buckets(vehicles: DataFrame) -> list[str]:
-    """The time-zone buckets in use. There is one per nightly run, so only a few."""
+    """The time-zone buckets in use. There is one per nightly run, so only a few.
+
+    A register that names none gets the unnamed bucket, whose run stages nothing.
+    """
     buckets = vehicles.select("gmt_bucket").dropna().distinct()
-    return sorted(bucket for (bucket,) in buckets.collect())
+    return sorted(bucket for (bucket,) in buckets.collect()) or [""]

@@ -121,8 +121,10 @@ class RequestDesk:
     def _write_files(self, report: Report, rows: DataFrame) -> str:
         name = f"reports/{report.report_type.lower()}"
         files = self._store.partitioned(name, "request_id", **report.file_options)
-        order = ("request_id", "reported_time", "device_name")
-        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        # The hash settles ties, so that even the rows of a single second can be split over tasks.
+        order = ("request_id", "reported_time", "device_name", "tie")
+        hashed = rows.withColumn("tie", F.xxhash64(*report.overview))
+        ordered = hashed.repartitionByRange(*order).sortWithinPartitions(*order)
         elements = ordered.select("request_id", *named_columns(report.layout()))
         files.write_partitions(elements, arranged=True)
         return files.path

@@ -50,7 +50,7 @@ def _build(requests: DataFrame, data: ReportData) -> DataFrame:
     )
     releases = latest_firmware(sightings, ["request_id", "vehicle_id"])
     documents = (
-        positions.join(sightings.select("ingest_id"), "ingest_id", "left_semi")
+        positions.join(sightings.select("ingest_id").distinct(), "ingest_id", "left_semi")
         .select("vehicle_id", "position_time", *_POSITION_VALUES, document().alias("document"))
         .distinct()
     )

@@ -80,18 +80,17 @@ class TripRun:
 
     def write_sensor_details(self) -> VersionedTable:
         """The wide table of tire slots, cargo probes and asset slots."""
-        rows = sensors.sensor_details(self._tagged)
-        return self._write(trip_detail_table(self._store), rows, arranged=True)
+        table = trip_detail_table(self._store)
+        table.replace_partitions(sensors.sensor_details(self._tagged), self._days, arranged=True)
+        return table
 
     def write_cargo_temperatures(self) -> VersionedTable:
         """The probe values for cold-chain reports."""
         rows = sensors.cargo_temperatures(self._tagged)
         return self._write(trip_temperature_table(self._store), rows)
 
-    def _write(
-        self, table: VersionedTable, rows: DataFrame, arranged: bool = False
-    ) -> VersionedTable:
-        table.replace_partitions(rows, self._days, arranged)
+    def _write(self, table: VersionedTable, rows: DataFrame) -> VersionedTable:
+        table.replace_days(rows, self._days)
         return table
 
 

@@ -159,6 +159,15 @@ def with_carry_overs(plans: DataFrame, last_positions: DataFrame | None = None)
     )
 
 
+def closing_state(days: DataFrame) -> DataFrame:
+    """How each vehicle's latest day ended, as the `last_positions` for the days after it."""
+    return days.groupBy("vehicle_id").agg(
+        F.expr("max(day) AS state_day"),
+        F.expr("max(last_time) AS last_time"),
+        F.expr("int(max_by(ends_in_trip, day)) AS stop_move"),
+    )
+
+
 def _possible_trips(rows: DataFrame) -> DataFrame:
     """The `trip` that would start at each motion message, and at each day's first row."""
     # Running backward through the day, a growing frame holds the rows that lie ahead.

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trailerlake.periods import DayRange
 from trailerlake.session import configure, scratch_folder
 from trailerlake.sources.files import Folder
 
@@ -39,6 +40,10 @@ _WITHOUT_CHECKSUM_FILES = {
 }
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed a table while this one worked on it. Running it again is safe."""
+
+
 class Table(ABC):
     """Files under one path. A partition is named by the text of the first partition column."""
 
@@ -151,11 +156,15 @@ class _Version:
 class VersionedTable(Table):
     """A table whose newest file in `_versions` lists the folders that are in force.
 
-    Readers see the state before a write or after it, never a mix. There must be one writer at a
-    time. Folders that this object wrote are removed once they are two versions out of date;
-    those of earlier runs are left alone and reported by `unused_folders`.
+    Readers see the state before a write or after it, never a mix. There should be one writer at a
+    time; a write that would drop rows added since this object last looked is refused.
+
+    Folders that this object wrote are removed once they are two versions out of date. Those of
+    earlier runs are left alone and reported by `unused_folders`.
     """
 
+    _last_seen: _Version | None = None
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. The table remembers the last `label`, so a loader can tell what it has done."""
         self._commit(self._write(rows), (), rows.schema, label)
@@ -170,6 +179,10 @@ class VersionedTable(Table):
         """In one step, drop the given partitions and add `rows`."""
         self._commit(self._write(rows, arranged), partitions, rows.schema)
 
+    def replace_days(self, rows: DataFrame, days: DayRange) -> None:
+        """Replace some days of a table by day. The rows of a single day need no gathering."""
+        self.replace_partitions(rows, days, arranged=days.is_one_day)
+
     def drop_partitions(self, partitions: Container[str]) -> None:
         """Take partitions out of the table, and free at once what this object wrote for them."""
         self._commit([], partitions)
@@ -195,7 +208,7 @@ class VersionedTable(Table):
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
     def _contents(self) -> tuple[list[str], StructType | None]:
-        version = self._latest()
+        version = self._last_seen = self._latest()
         return version.folders, StructType.fromJson(version.schema) if version.schema else None
 
     def _latest(self) -> _Version:
@@ -220,6 +233,8 @@ class VersionedTable(Table):
     ) -> None:
         before = self._latest()
         kept = [name for name in before.folders if self._partition_of(name) not in dropped]
+        if self._last_seen and set(before.folders) - {*kept, *self._last_seen.folders}:
+            raise ConcurrentWriteError(f"Another job has written to {self.path} meanwhile.")
         after = _Version(
             number=before.number + 1,
             folders=kept + added,
@@ -227,6 +242,7 @@ class VersionedTable(Table):
             label=label or before.label,
         )
         self._root.publish_text(after.file, json.dumps(asdict(after)))
+        self._last_seen = after
         logger.info("%s is at version %d.", self.path, after.number)
         self._root.remove_own_entries(keep=before.entries | after.entries)
 

@@ -1,41 +1,79 @@
 """Odometer totals and trips, kept current as positions land.
 
 Both work the same way. The few columns needed are kept as a stored timeline. A batch summarizes
-again the vehicle-days that it touched, chains them with those vehicles' other days, and writes the
+again the vehicle-days that it touched, chains them with those vehicles' later days, and writes the
 days that came out different. So a late position corrects its own day and all that depend on it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trailerlake.execution import cached
 from trailerlake.plans.odometer import totals
-from trailerlake.plans.register.vehicles import of_vehicles
 from trailerlake.plans.trips import segments
 from trailerlake.sources.merges import insert_first, upsert
 from trailerlake.sources.positions import VEHICLE_DAY, from_landed
 from trailerlake.sources.tables import Store, VersionedTable
 from trailerlake.streaming.runner import start_stream
 
-Step = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class _Subject:
+    """A batch calculation that works day by day.
+
+    Attributes:
+        name: What its tables are named after.
+        inputs: What its timeline must hold.
+        summarize: Turns a timeline into one row per vehicle-day, each on its own.
+        chain: Adds what depends on earlier days, going on from a state if there is one.
+        closing_state: The state that chained days leave for later ones.
+    """
+
+    name: str
+    inputs: Sequence[str]
+    summarize: Callable[[DataFrame], DataFrame]
+    chain: Callable[[DataFrame, DataFrame | None], DataFrame]
+    closing_state: Callable[[DataFrame], DataFrame]
+
+    def timeline_table(self, store: Store) -> VersionedTable:
+        return store.versioned(f"live_{self.name}_timeline", "day")
+
+    def day_table(self, store: Store) -> VersionedTable:
+        return store.versioned(f"live_{self.name}_days", "day")
+
+
+_ODOMETER = _Subject(
+    name="odometer",
+    inputs=[totals.READING],
+    summarize=totals.summarize_days,
+    chain=totals.chain_days,
+    closing_state=totals.closing_state,
+)
+_TRIPS = _Subject(
+    name="trip",
+    inputs=segments.RULE_INPUTS,
+    summarize=segments.plan_days,
+    chain=segments.with_carry_overs,
+    closing_state=segments.closing_state,
+)
 
 
 def start_odometer_stream(
     landed: DataFrame, store: Store, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `live_odometer` current from a stream of landed positions."""
-    handle = _day_refresher(store, "odometer", totals.summarize_days, totals.chain_days)
-    rows = _timeline_rows(landed, [totals.READING])
-    return start_stream(rows, handle, store, checkpoint, interval)
+    return _start(_ODOMETER, landed, store, checkpoint, interval)
 
 
 def live_odometer(store: Store) -> DataFrame:
     """The distance and closing total of each vehicle-day with a reading."""
-    days = _day_table(store, "odometer").read().where("position_count > 0")
+    days = _ODOMETER.day_table(store).read().where("position_count > 0")
     return days.selectExpr(
         "vehicle_id", "day AS odometer_day", "position_count", "distance", "closing_total"
     )
@@ -45,43 +83,41 @@ def start_trip_stream(
     landed: DataFrame, store: Store, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep `live_trips` current from a stream of landed positions."""
-    handle = _day_refresher(store, "trip", segments.plan_days, segments.with_carry_overs)
-    rows = _timeline_rows(landed, segments.RULE_INPUTS)
-    return start_stream(rows, handle, store, checkpoint, interval)
+    return _start(_TRIPS, landed, store, checkpoint, interval)
 
 
 def live_trips(store: Store) -> DataFrame:
     """The trips of all positions that have landed so far."""
-    return segments.trips_of(_day_table(store, "trip").read())
-
-
-def _day_table(store: Store, subject: str) -> VersionedTable:
-    return store.versioned(f"live_{subject}_days", "day")
-
+    return segments.trips_of(_TRIPS.day_table(store).read())
 
-def _timeline_rows(landed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return from_landed(landed).selectExpr(*VEHICLE_DAY, "position_time", "ingest_id", *columns)
 
-
-def _day_refresher(
-    store: Store, subject: str, summarize: Step, chain: Step
-) -> Callable[[DataFrame, int], None]:
-    timeline, days = store.versioned(f"live_{subject}_timeline", "day"), _day_table(store, subject)
+def _start(
+    subject: _Subject, landed: DataFrame, store: Store, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    timeline, days = subject.timeline_table(store), subject.day_table(store)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
             insert_first(timeline, batch, ["vehicle_id", "position_time"], "ingest_id")
             touched = batch.select(VEHICLE_DAY).distinct()
-            whole_days = timeline.read(timeline.partitions_of(batch))
-            with cached(summarize(whole_days.join(touched, VEHICLE_DAY, "left_semi"))) as fresh:
-                upsert(days, _changed_days(days, fresh, chain), VEHICLE_DAY)
+            stored = timeline.read(timeline.partitions_of(batch))
+            with cached(subject.summarize(stored.join(touched, VEHICLE_DAY, "left_semi"))) as fresh:
+                upsert(days, _changed_days(subject, days, fresh), VEHICLE_DAY)
 
-    return handle
+    columns = (*VEHICLE_DAY, "position_time", "ingest_id", *subject.inputs)
+    rows = from_landed(landed).selectExpr(*columns)
+    return start_stream(rows, handle, store, checkpoint, interval)
 
 
-def _changed_days(days: VersionedTable, fresh: DataFrame, chain: Step) -> DataFrame:
+def _changed_days(subject: _Subject, days: VersionedTable, fresh: DataFrame) -> DataFrame:
+    """Each vehicle's days before its first fresh one are settled, and count only as a state."""
     if not days.partitions():
-        return chain(fresh)
-    history = of_vehicles(days.read(), fresh)
-    untouched = history.select(fresh.columns).join(fresh, VEHICLE_DAY, "left_anti")
-    return chain(untouched.unionByName(fresh)).select(history.columns).subtract(history)
+        return subject.chain(fresh, None)
+    first_fresh = fresh.groupBy("vehicle_id").agg(F.min("day").alias("first_fresh"))
+    history = days.read().join(first_fresh, "vehicle_id")
+    settled = history.where("day < first_fresh")
+    affected = history.where("day >= first_fresh").drop("first_fresh")
+
+    untouched = affected.select(fresh.columns).join(fresh, VEHICLE_DAY, "left_anti")
+    chained = subject.chain(untouched.unionByName(fresh), subject.closing_state(settled))
+    return chained.select(affected.columns).subtract(affected)
