@@ -21,7 +21,7 @@ SMALL_JOB_SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-        f" -Dderby.stream.error.file={os.devnull}"
+        f" -Xms1g -Xmn400m -XX:MetaspaceSize=400m -Dderby.stream.error.file={os.devnull}"
     ),
     "spark.buffer.pageSize": "1m",
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from trailerlake.functions.lists import Value, length
 from trailerlake.functions.text import iso_text, xml_safe
+from trailerlake.operators.ranking import drop_copies
 from trailerlake.plans.monitoring.document import document
 from trailerlake.plans.positions.facts import latest_firmware
 from trailerlake.plans.reports.report import Report, ReportData, undelivered, xml_files
@@ -50,7 +51,8 @@ def _build(requests: DataFrame, data: ReportData) -> DataFrame:
     )
     releases = latest_firmware(sightings, ["request_id", "vehicle_id"])
     documents = (
-        positions.join(sightings.select("ingest_id").distinct(), "ingest_id", "left_semi")
+        drop_copies(positions, "ingest_id")
+        .join(sightings.select("ingest_id").distinct(), "ingest_id", "left_semi")
         .select("vehicle_id", "position_time", *_POSITION_VALUES, document().alias("document"))
         .distinct()
     )

@@ -7,12 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from trailerlake.execution import materialize
 from trailerlake.functions.lists import project
 from trailerlake.periods import CLOCK_DAYS, SNAPSHOT_TIME, history_then_recent
-from trailerlake.plans.odometer.totals import odometer_days
+from trailerlake.plans.odometer.totals import READING, odometer_days
 from trailerlake.plans.trips import jobs, sensors, summaries
-from trailerlake.plans.trips.episodes import UNIT_STATE, day_totals, episode_totals
-from trailerlake.plans.trips.segments import TRIP, find_trips, on_trips, tagged_timeline
+from trailerlake.plans.trips.episodes import (
+    STOP_MOVE_INPUTS,
+    UNIT_STATE,
+    day_totals,
+    episode_totals,
+)
+from trailerlake.plans.trips.segments import (
+    RULE_INPUTS,
+    TRIP,
+    find_trips,
+    on_trips,
+    tagged_timeline,
+)
 from trailerlake.sources.dataset import Dataset
-from trailerlake.sources.positions import timeline
+from trailerlake.sources.positions import shared_timeline, timeline
 from trailerlake.sources.tables import Store
 
 
@@ -30,8 +41,7 @@ def trip_stop_move_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row has its episode of the day, and the minutes and kilometres up to the next position.
     """
-    rows, run = _run_over_all_days(spark, data_dir)
-    return run.write_stop_move(odometer_days(rows)).read().drop("day", "powered", *UNIT_STATE)
+    return _stop_move_rows(spark, data_dir).drop("day", "powered", *UNIT_STATE)
 
 
 def stop_move_episode_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +49,12 @@ def stop_move_episode_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per episode with its place, minutes and kilometres; a day's episodes cover all of it.
     """
-    rows, run = _run_over_all_days(spark, data_dir)
-    return episode_totals(run.write_stop_move(odometer_days(rows)).read())
+    return episode_totals(_stop_move_rows(spark, data_dir))
 
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table: one row per trip with its mode, places, distance, time and average speed."""
-    _, run = _run_over_all_days(spark, data_dir)
-    return run.write_trips().read().drop("day")
+    return _run_over_all_days(spark, data_dir).write_trips().read().drop("day")
 
 
 def trip_sensor_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +62,7 @@ def trip_sensor_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A trip position has one row per combination of a tire slot, a cargo probe and an asset slot.
     """
-    _, run = _run_over_all_days(spark, data_dir)
-    table = run.write_sensor_details()
+    table = _run_over_all_days(spark, data_dir).write_sensor_details()
     return table.read().select(
         "vehicle_id",
         "begin_time",
@@ -78,14 +85,14 @@ def trip_sensor_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_cargo_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cargo probe values at each trip position, unfiltered, as evidence of the cold chain."""
-    _, run = _run_over_all_days(spark, data_dir)
-    return run.write_cargo_temperatures().read()
+    return _run_over_all_days(spark, data_dir).write_cargo_temperatures().read()
 
 
 def trip_last_position_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle-day's last position, from which the next run continues a trip past midnight."""
-    rows, run = _run_over_all_days(spark, data_dir)
-    return run.write_last_positions(odometer_days(rows)).read()
+    with shared_timeline(Dataset(spark, data_dir).positions, *RULE_INPUTS, READING) as rows:
+        run = jobs.TripRun(Store.scratch(spark), rows, CLOCK_DAYS)
+        return run.write_last_positions(odometer_days(rows)).read()
 
 
 def daily_trip_chain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +154,17 @@ def trip_status_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.withColumns({"tires": tires, "assets": assets})
 
 
-def _run_over_all_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, jobs.TripRun]:
-    """A timeline and its run. Nothing is cached, so each table reads only the columns it needs."""
+def _run_over_all_days(spark: SparkSession, data_dir: str) -> jobs.TripRun:
+    """A run for one table. Its timeline isn't cached, so only that table's columns are read."""
     rows = timeline(Dataset(spark, data_dir).positions, *jobs.run_inputs())
-    return rows, jobs.TripRun(Store.scratch(spark), rows, CLOCK_DAYS)
+    return jobs.TripRun(Store.scratch(spark), rows, CLOCK_DAYS)
+
+
+def _stop_move_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    positions = Dataset(spark, data_dir).positions
+    with shared_timeline(positions, *RULE_INPUTS, *STOP_MOVE_INPUTS) as rows:
+        run = jobs.TripRun(Store.scratch(spark), rows, CLOCK_DAYS)
+        return run.write_stop_move(odometer_days(rows)).read()
 
 
 def _summary(spark: SparkSession, data_dir: str, aspect: summaries.Aspect) -> DataFrame:
