@@ -16,11 +16,12 @@ from trailerlake.sources.tables import Store, VersionedTable
 # How far a usable braking has come. It is retired if the load settings change while it waits.
 _PENDING, _CONSUMED, _RETIRED = "pending", "consumed", "retired"
 
-SET_LATER = {**enrichment.ENRICHMENT, "change_time": "timestamp", "outdated": "boolean"}
+FLAG_COLUMNS = ("change_time", "outdated")
+_NOT_FLAGGED = ("timestamp(NULL) AS change_time", "false AS outdated")
 
 
 def event_table(store: Store) -> VersionedTable:
-    """Each braking once. Its vehicle, load and flag are null until later jobs set them."""
+    """Each braking once. Its vehicle and load are null until the enrichment finds them."""
     return store.versioned("brake_events", "message_day")
 
 
@@ -48,7 +49,8 @@ def store_events(store: Store, frames: DataFrame) -> None:
     """Decode frames and store the brakings that aren't in the event table yet."""
     events = decode_frames(frames).selectExpr(
         "*",
-        *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in SET_LATER.items()),
+        *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in enrichment.ENRICHMENT.items()),
+        *_NOT_FLAGGED,
         "to_date(message_time) AS message_day",
     )
     insert_first(event_table(store), events, EVENT_KEY, "frame_id")
@@ -61,9 +63,10 @@ def enrich_stored_events(
     eligible = eligible_vehicle_table(store)
     eligible.replace(enrichment.eligible_vehicles(vehicles))
     table = event_table(store)
-    waiting = table.read(days).where("vehicle_id IS NULL").drop(*enrichment.ENRICHMENT)
+    stored = table.read(days)
+    waiting = stored.where("vehicle_id IS NULL").drop(*enrichment.ENRICHMENT)
     enriched = enrichment.enrich(waiting, sent_on(positions, days), eligible.read())
-    upsert(table, enriched.where("vehicle_id IS NOT NULL"), ["frame_id"])
+    table.replace_days(stored.where("vehicle_id IS NOT NULL").unionByName(enriched), days)
 
 
 def flag_stored_events(store: Store, versions: DataFrame) -> None:
@@ -148,7 +151,7 @@ def _scoring_queue(store: Store) -> VersionedTable:
 
 def _store_scores(store: Store, numbered: DataFrame, vehicles: DataFrame, size: int) -> None:
     rows = scoring.scores(numbered, enrichment.eligible_vehicles(vehicles), size).selectExpr(
-        "*", "timestamp(NULL) AS change_time", "false AS outdated", "date(score_time) AS score_day"
+        "*", *_NOT_FLAGGED, "date(score_time) AS score_day"
     )
     upsert(score_table(store), rows, scoring.SCORE_KEY)
 

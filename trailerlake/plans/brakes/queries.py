@@ -99,7 +99,7 @@ def brake_performance_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     jobs.score_frames(store, *_inputs(Dataset(spark, data_dir)))
     stored = jobs.score_table(store).read()
-    return stored.drop(*scoring.LAST_BRAKING, "change_time", "outdated", "score_day")
+    return stored.drop(*scoring.LAST_BRAKING, *jobs.FLAG_COLUMNS, "score_day")
 
 
 def brake_incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from trailerlake.plans.brakes.jobs import SET_LATER, event_table
+from trailerlake.plans.brakes.enrichment import ENRICHMENT
+from trailerlake.plans.brakes.jobs import FLAG_COLUMNS, event_table
 from trailerlake.sources.dataset import Dataset
 from trailerlake.sources.tables import Store
 from trailerlake.streaming import (
@@ -173,7 +174,7 @@ def stream_brake_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     It has the start, the duration, the speeds, the altitude change and the mean pressure.
     """
     store = _caught_up(brakes.start_frame_stream, Dataset(spark, data_dir).stream("brake_frames"))
-    return event_table(store).read().drop(*SET_LATER, "message_day")
+    return event_table(store).read().drop(*ENRICHMENT, *FLAG_COLUMNS, "message_day")
 
 
 def stream_brake_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
