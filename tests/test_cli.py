@@ -19,7 +19,7 @@ from trailerlake.sources.database import Database
 from trailerlake.streaming.brakes import enriched_event_table
 
 COMMANDS = """
-    load-positions
+    load-positions --landed 2024-03-05
     export-days --days 2024-03-01..2024-03-31 --folder {root}/backup
     restore-days --days 2024-03-05 --folder {root}/backup
     stream notices
@@ -96,6 +96,24 @@ def test_a_source_table_can_come_from_the_catalog(spark, store, dataset):
         main(["load-positions", *places, "--table", "trucks", "register"])
 
 
+def test_a_request_is_served_again_after_late_rows_were_loaded(store, dataset):
+    data = dataset(
+        positions=[position("05 10:00:00"), position("05 11:00:00", data_insert=at("07 09:00:00"))],
+        vehicles=[vehicle()],
+        report_requests=[request(number, "INDEX", "05 09:00:00", None) for number in (1, 2)],
+    )
+    for command in (
+        "load-positions --landed 2024-03-05",
+        "serve-reports",
+        "load-positions --landed 2024-03-05..2024-03-07",
+        "serve-reports --again 2",
+    ):
+        main([*command.split(), "--data", data.folder, "--store", store.root])
+
+    requests = store.versioned("report_requests").read()
+    assert values(requests, "request_id", "row_count") == [(1, 1), (2, 2)]
+
+
 def test_a_result_can_go_into_the_catalog(spark, store, dataset):
     places = ["--data", dataset(vehicles=[vehicle()]).folder, "--store", store.root]
     main(["query", "vehicle_dimension", *places, "--into", "devices"])

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from trailerlake.catalog import all_queries
-from trailerlake.periods import DayRange, midnight
+from trailerlake.periods import CLOCK_DAYS, ONE_DAY, DayRange, midnight
 from trailerlake.plans.bi import jobs as bi
 from trailerlake.plans.brakes import jobs as brakes
 from trailerlake.plans.control.run_log import RunLog
@@ -31,15 +31,19 @@ from trailerlake.plans.warehouse import jobs as warehouse
 from trailerlake.session import build_session
 from trailerlake.sources.database import Database
 from trailerlake.sources.dataset import Dataset
+from trailerlake.sources.positions import LOOK_BACK_DAYS, landed_on
 from trailerlake.sources.tables import Store
 from trailerlake.sources.topics import Kafka
 from trailerlake.streaming import brakes as brake_streams
 from trailerlake.streaming import messages, partners, timelines
 
 
-def load_positions(data: Dataset, store: Store, _: Namespace) -> None:
+def load_positions(data: Dataset, store: Store, args: Namespace) -> None:
     """Add the landed rows to the position table."""
-    positions.load_landed_positions(store, data.table("positions"), data.vehicles)
+    landed = data.table("positions")
+    if args.landed:
+        landed = landed_on(landed, args.landed)
+    positions.load_landed_positions(store, landed, data.vehicles)
     store.compact()
 
 
@@ -53,7 +57,7 @@ def load_files(data: Dataset, store: Store, args: Namespace) -> None:
 
 def feed_warehouse(_: Dataset, store: Store, args: Namespace) -> None:
     """Deliver the position, sensor, rFMS and asset tag feeds of the insert days."""
-    stored = _stored_positions(store)
+    stored = _stored_positions(store, args.days)
     warehouse.load_warehouse_positions(store, stored, args.days, args.rerun)
     warehouse.load_warehouse_sensors(store, stored, args.days)
     warehouse.load_rfms_positions(store, stored, args.days, args.now)
@@ -62,14 +66,14 @@ def feed_warehouse(_: Dataset, store: Store, args: Namespace) -> None:
 
 def daily_trips(data: Dataset, store: Store, args: Namespace) -> None:
     """Run the odometer and trip chain, and record the coupled trucks and assets."""
-    stored = _stored_positions(store)
+    stored = _stored_positions(store, args.days)
     run_daily_chain(store, stored, args.days, rerun=args.rerun)
     positions.load_truck_assets(store, stored, data.vehicles, args.days)
 
 
 def nightly(data: Dataset, store: Store, args: Namespace) -> None:
     """Run the staging, infraction and tire chain for time-zone buckets."""
-    stored, policies = _stored_positions(store), data.table("usage_policies")
+    stored, policies = _stored_positions(store, args.days), data.table("usage_policies")
     run_nightly_chain(store, stored, data.vehicles, policies, args.buckets, args.days)
 
 
@@ -92,6 +96,9 @@ def merge_delivered(_: Dataset, store: Store, args: Namespace) -> None:
 def serve_reports(data: Dataset, store: Store, args: Namespace) -> None:
     """Take in new report requests, settle their ranges and serve them."""
     desk = RequestDesk(store, _report_data(data, store), args.now)
+    if args.again:
+        desk.serve_again(args.again)
+        return
     desk.submit(data.table("report_requests"))
     desk.dispatch()
     desk.serve_all(IN_PROCESS)
@@ -106,8 +113,8 @@ def extract_bi(data: Dataset, store: Store, args: Namespace) -> None:
 
 def score_brakes(data: Dataset, store: Store, args: Namespace) -> None:
     """Enrich and flag the brakings that the stream stored, and score the new windows."""
-    versions = data.table("vehicle_versions")
-    brakes.score_stored_events(store, _stored_positions(store), data.vehicles, versions, args.days)
+    stored, versions = _stored_positions(store, args.days), data.table("vehicle_versions")
+    brakes.score_stored_events(store, stored, data.vehicles, versions, args.days)
 
 
 def export_days(_: Dataset, store: Store, args: Namespace) -> None:
@@ -156,8 +163,10 @@ def query(data: Dataset, store: Store, args: Namespace) -> None:
         result.read().show()
 
 
-def _stored_positions(store: Store) -> DataFrame:
-    return positions.read_positions(positions.position_table(store))
+def _stored_positions(store: Store, days: DayRange = CLOCK_DAYS) -> DataFrame:
+    """The position table, without listing the history that a run over `days` cannot need."""
+    in_reach = DayRange(days.first - LOOK_BACK_DAYS * ONE_DAY, date.max)
+    return positions.read_positions(positions.position_table(store), in_reach)
 
 
 def _report_data(data: Dataset, store: Store) -> ReportData:
@@ -207,6 +216,8 @@ _ARGUMENTS = {
         "help": "read a source table from the catalog instead of --data; may be repeated",
     },
     "--days": {"required": True, "type": DayRange.parse, "help": "a day, or FIRST..LAST"},
+    "--landed": {"type": DayRange.parse, "help": "read only the rows of these insert days"},
+    "--again": {"nargs": "+", "type": int, "metavar": "ID", "help": "serve just these requests"},
     "--rerun": {"action": "store_true", "help": "run the days even if they are logged as done"},
     "--now": {"type": _utc_time, "help": "the present time in UTC (default: the clock's)"},
     "--folder": {"required": True, "help": "folder of the input files or the backup"},
@@ -223,7 +234,7 @@ _ARGUMENTS = {
 }
 
 _COMMANDS: dict[Callable[[Dataset, Store, Namespace], None], list[str]] = {
-    load_positions: [],
+    load_positions: ["--landed"],
     load_files: ["--folder", "--default-zone", "--drop-unassigned"],
     feed_warehouse: ["--days", "--rerun", "--now"],
     daily_trips: ["--days", "--rerun"],
@@ -231,7 +242,7 @@ _COMMANDS: dict[Callable[[Dataset, Store, Namespace], None], list[str]] = {
     customer_vehicles: [],
     service_usage: ["--connection", "--now"],
     merge_delivered: ["--days"],
-    serve_reports: ["--now"],
+    serve_reports: ["--again", "--now"],
     extract_bi: ["--since", "--now"],
     score_brakes: ["--days"],
     export_days: ["--days", "--folder"],

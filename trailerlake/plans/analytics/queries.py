@@ -41,7 +41,7 @@ def trip_infraction_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many seconds late the positions of each insert day landed, to judge the look-back.
+    """How many seconds late the positions of each insert day landed, to size the look-back.
 
     The quantiles are estimates whose rank is off by at most 0.1%; the counts and the maximum are
     exact.

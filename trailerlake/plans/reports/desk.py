@@ -69,17 +69,16 @@ class RequestDesk:
 
         Returns the overview of the reported rows.
         """
-        if request_ids is None:
-            chosen = self._with_status(REQUESTED)
-        else:
-            chosen = self.table.read().where(F.col("request_id").isin(list(request_ids)))
+        chosen = self._with_status(REQUESTED) if request_ids is None else self._named(request_ids)
         return self._serve(report, _of_type(report, self._ranges(chosen)))
 
     def serve_all(self, status: str = REQUESTED, reports: Sequence[Report] = REPORTS) -> None:
         """Send each request with that status to its report. One that fails holds up no other."""
-        due = self._ranges(self._with_status(status))
-        passes = (partial(self._serve_or_isolate, one, _of_type(one, due)) for one in reports)
-        side_by_side(self._store.spark, *passes)
+        self._serve_each_type(reports, self._with_status(status))
+
+    def serve_again(self, request_ids: Sequence[int]) -> None:
+        """Serve finished or failed requests of any type once more, in place of their output."""
+        self._serve_each_type(REPORTS, self._named(request_ids))
 
     def rejected_rows(self, report: Report) -> VersionedTable:
         """The input rows that a report had to leave out of each request."""
@@ -88,10 +87,18 @@ class RequestDesk:
     def _with_status(self, status: str) -> DataFrame:
         return self.table.read().where(F.col("status") == status)
 
+    def _named(self, request_ids: Sequence[int]) -> DataFrame:
+        return self.table.read().where(F.col("request_id").isin(list(request_ids)))
+
     def _ranges(self, requests: DataFrame) -> DataFrame:
         """Fixed on disk, because the table changes while they are being served."""
         return materialize(ranges(requests, self._now))
 
+    def _serve_each_type(self, reports: Sequence[Report], requests: DataFrame) -> None:
+        due = self._ranges(requests)
+        passes = (partial(self._serve_or_isolate, one, _of_type(one, due)) for one in reports)
+        side_by_side(self._store.spark, *passes)
+
     def _serve(self, report: Report, requests: DataFrame) -> DataFrame:
         rows = materialize(report.build(requests, self._data))
         folder = self._write_files(report, rows)

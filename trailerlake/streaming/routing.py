@@ -31,7 +31,8 @@ _ACCEPTED = f"route IN {(TRAILER, TRACKER)}"
 def route_messages(messages: DataFrame, *payloads: str) -> DataFrame:
     """Each message once, decoded with the named payload lists, and with its `route`.
 
-    Only rejected messages keep their `body`.
+    Copies are dropped first, because that shuffle also spreads the parsing over all cores, however
+    few partitions the topic has. Only rejected messages keep their `body`.
     """
     decoded = decode_transmissions(drop_copies(messages, "message_id"), *payloads)
     return decoded.selectExpr("*", f"{_ROUTE} AS route").selectExpr(

@@ -86,8 +86,8 @@ def sensor_faults(health: DataFrame, silent_after: timedelta = SILENT_AFTER) ->
         .when(silent, "SILENT")
         .when(F.isnotnull("first_battery_alert"), "LOW_BATTERY")
     )
-    judged = health.join(places, place, "left").select(*HEALTH_COLUMNS, fault.alias("fault"))
-    return judged.where("fault IS NOT NULL")
+    sensors = health.join(places, place, "left").select(*HEALTH_COLUMNS, fault.alias("fault"))
+    return sensors.where("fault IS NOT NULL")
 
 
 def _single_readings(positions: DataFrame) -> DataFrame:
