@@ -9,18 +9,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import trailerlake
+from trailerlake import plans
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of all `queries` modules."""
+    """The public functions of the `queries` modules of the batch and streaming jobs."""
+    subjects = [found.name for found in pkgutil.iter_modules(plans.__path__, "trailerlake.plans.")]
     found = {}
-    for module_info in pkgutil.walk_packages(trailerlake.__path__, "trailerlake."):
-        if module_info.name.endswith(".queries"):
-            module = importlib.import_module(module_info.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == module.__name__ and not name.startswith("_"):
-                    found[name] = function
+    for package in [*subjects, "trailerlake.streaming"]:
+        module = importlib.import_module(f"{package}.queries")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                found[name] = function
     return found
