@@ -131,9 +131,9 @@ class ArrayTokenizer:
         """The token ids of all texts end to end, and the offsets that separate the texts."""
         data, bounds = byte_layout(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = True
         is_cut[bounds] = True
+        spaces = np.flatnonzero(data[:-1] == SPACE)
+        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
         cuts = np.flatnonzero(is_cut)
 
         words = cut_bytes(data, cuts).dictionary_encode()
