@@ -11,6 +11,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import xor
 from typing import NamedTuple
 
 import numpy as np
@@ -44,9 +46,11 @@ _CLOCK = r"(?:\[?\d{1,2}:\d\d(?::\d\d)?\]? )?"
 _MARKER = re.compile(rf"{_CLOCK}(?:{'|'.join(_MARKER_FORMS)}) ?")
 _GROUP_OF = {name: group for group, names in enumerate(SPEAKERS, 1) for name in names}
 
-# Unknown speakers are told apart by the order in which they first speak, and by their number.
+# A line's speaker value is 0 without a marker, else its group, else that of a stray name. If no
+# name is well known, they are told apart by their number and by the order in which they appear.
+_STRAY = len(SPEAKERS) + 1
 _UNKNOWN_SPEAKERS = 3
-_SPEAKER_VALUES = len(SPEAKERS) + 1 + _UNKNOWN_SPEAKERS**2
+_SPEAKER_VALUES = _STRAY + 1 + _UNKNOWN_SPEAKERS**2
 _LENGTH_VALUES = 12
 # The number of values of each feature, in the order of `line_features`.
 _FEATURE_SIZES = (3 * _SPEAKER_VALUES, 2 * _LENGTH_VALUES, 6, 3)
@@ -121,36 +125,24 @@ def line_features(lines: list[str]) -> tuple[np.ndarray, list[int]]:
     code fence; the length; what precedes the line; and how it ends.
     """
     markers = [_MARKER.match(line) for line in lines]
-    marked = [(number, found) for number, found in enumerate(markers) if found]
-    forms = Counter(found.lastindex for _, found in marked)
-    forms.update(found.lastindex for _, found in marked if _speaker(found) in _GROUP_OF)
-    usual = max(forms, key=forms.get, default=None)
-    regular = [(number, _speaker(found)) for number, found in marked if found.lastindex == usual]
-    unknown = {name: rank for rank, name in enumerate(dict.fromkeys(name for _, name in regular))}
-    all_unknown = not any(name in _GROUP_OF for name in unknown)
-    gaps = [not lines[number - 1].strip() for number, _ in regular if number]
-    spaced_out = 2 * sum(gaps) > len(gaps)
-
-    rows, fenced, previous = [], False, 2
-    for line, found in zip(lines, markers):
-        speaker = _GROUP_OF.get(_speaker(found), len(SPEAKERS) + 2) if found else 0
-        if found and all_unknown and found.lastindex == usual:
-            size = min(len(unknown), _UNKNOWN_SPEAKERS) - 1
-            rank = min(unknown[_speaker(found)], size)
-            speaker = len(SPEAKERS) + 1 + size * _UNKNOWN_SPEAKERS + rank
-        setting = 2 if fenced else int(bool(found) and found.lastindex != usual)
-        body = line[found.end() if found else 0 :].strip()
+    marker_ends = [found.end() if found else 0 for found in markers]
+    bodies = [line[end:].strip() for line, end in zip(lines, marker_ends)]
+    fenced = list(accumulate((body.startswith("```") for body in bodies), xor, initial=False))
+    layout = _layout(lines, {n: each for n, each in enumerate(markers) if each and not fenced[n]})
+
+    rows, previous = [], 2
+    for line, found, body, in_fence in zip(lines, markers, bodies, fenced):
+        setting = 2 if in_fence else int(bool(found) and found.lastindex != layout.usual_form)
         rows.append(
             (
-                3 * speaker + setting,
-                2 * min(len(body).bit_length(), _LENGTH_VALUES - 1) + bool(found),
-                2 * previous + spaced_out,
+                3 * (layout.speakers.get(_speaker(found), _STRAY) if found else 0) + setting,
+                2 * min(len(body).bit_length(), _LENGTH_VALUES - 1) + bool(found and not in_fence),
+                2 * previous + layout.spaced_out,
                 1 if body.endswith("?") else 2 * body.endswith((".", "!")),
             )
         )
-        fenced ^= body.startswith("```")
         previous = int(not line.strip())
-    return np.array(rows) + _FEATURE_STARTS[:-1], [found.end() if found else 0 for found in markers]
+    return np.array(rows) + _FEATURE_STARTS[:-1], marker_ends
 
 
 def viterbi(transitions: np.ndarray, likelihoods: np.ndarray) -> list[int]:
@@ -167,6 +159,29 @@ def viterbi(transitions: np.ndarray, likelihoods: np.ndarray) -> list[int]:
     return path[::-1]
 
 
+class _Layout(NamedTuple):
+    """A transcript's form of marker, its speakers' values, and whether blank lines part turns."""
+
+    usual_form: int | None
+    speakers: dict[str, int]
+    spaced_out: bool
+
+
+def _layout(lines: list[str], markers: dict[int, re.Match]) -> _Layout:
+    """Judged by the markers of well-known speakers, or by all if there are none."""
+    known = {number: found for number, found in markers.items() if _speaker(found) in _GROUP_OF}
+    forms = Counter(found.lastindex for found in (known or markers).values())
+    usual = max(forms, key=forms.get, default=None)
+    regular = {n: found for n, found in (known or markers).items() if found.lastindex == usual}
+    gaps = [not lines[number - 1].strip() for number in regular if number]
+
+    names = dict.fromkeys(map(_speaker, regular.values()))
+    last = min(len(names), _UNKNOWN_SPEAKERS) - 1
+    first_value = _STRAY + 1 + last * _UNKNOWN_SPEAKERS
+    by_rank = {name: first_value + min(rank, last) for rank, name in enumerate(names)}
+    return _Layout(usual, _GROUP_OF if known else by_rank, 2 * sum(gaps) > len(gaps))
+
+
 def _speaker(marker: re.Match) -> str:
     return marker[marker.lastindex].lower()
 
