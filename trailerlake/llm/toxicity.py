@@ -16,39 +16,57 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailerlake.execution import snapshot
 from trailerlake.llm.batches import (
+    SLICE_BYTES,
     TextFunction,
     in_small_batches,
     over_texts,
     text_slices,
     whole_text,
 )
-from trailerlake.llm.characters import SPACE, SubstringHashes, WordFolder, mix, runs
+from trailerlake.llm.characters import SPACE, SubstringHashes, WordFolder, runs
 from trailerlake.llm.optimizer import Adam
 from trailerlake.llm.tables import training_sample
 
 STEM_LETTERS = (5, 7)
-# A cue's value reaches half its maximum if it occurs once in this many words.
-HALF_VALUE_WORDS = 1000
+# A cue has half its greatest value if it is one of this many words. Tiny texts count as longer.
+HALF_VALUE_WORDS = 100
+EXTRA_WORDS = 50
+# In the choice of cues, one text can vote this often for each.
+MAX_VOTES = 8
 
 
 class Training(NamedTuple):
     """The bounds of the training sample and of the vocabulary, and the settings of the fit.
 
-    The matrix that is fitted has at most `max_toxic + max_unlabelled` rows of `max_cues` numbers.
+    The sparse matrix that is fitted has at most `max_toxic + max_unlabelled` rows and `max_cues`
+    columns. A cue must stand out by `min_significance` standard errors, and an estimated
+    `min_precision` of its uses must be in toxic texts.
     """
 
     max_toxic: int = 5_000
     max_unlabelled: int = 15_000
-    max_cues: int = 256
-    min_significance: float = 5.0
-    steps: int = 400
+    max_cues: int = 512
+    min_significance: float = 2.5
+    min_precision: float = 0.25
+    steps: int = 300
     rate: float = 0.1
-    penalty: float = 1e-3
+    penalty: float = 1e-5
+
+
+class SparseMatrix(NamedTuple):
+    """The entries of a matrix that aren't 0."""
+
+    row: np.ndarray
+    column: np.ndarray
+    value: np.ndarray
+
+    def times(self, weights: np.ndarray, rows: int) -> np.ndarray:
+        return np.bincount(self.row, self.value * weights[self.column], rows)
 
 
 class ToxicityModel(NamedTuple):
@@ -86,21 +104,29 @@ def fit_toxicity(
         .withColumn("toxic", F.lit(True))
         .union(training_sample(unlabelled, training.max_unlabelled).withColumn("_", F.lit(False)))
     )
-    cues = _telling_cues(sample, training)
+    cues = _telling_cues(sample, prior, training)
     if not len(cues):
         share = np.clip(prior, 1e-9, 1 - 1e-9)
         return ToxicityModel(cues, np.zeros(0), float(np.log(share / (1 - share))))
 
     def start_task() -> TextFunction:
         reader = CueReader()
-        return lambda texts: pa.array(list(reader.values(texts, cues)), pa.list_(pa.float32()))
 
-    values = over_texts(F.col("text"), start_task, "array<float>").alias("values")
-    rows = sample.select("toxic", F.xxhash64("text").alias("order"), values).toArrow()
+        def describe(texts: pa.Array) -> pa.Array:
+            row, column, value = reader.values(texts, cues)
+            offsets = np.searchsorted(row, range(len(texts) + 1))
+            return pa.MapArray.from_arrays(offsets, column, value)
+
+        return describe
+
+    values = over_texts(F.col("text"), start_task, "map<long, double>")
+    rows = sample.select("toxic", F.xxhash64("text"), F.map_entries(values))
+    rows = rows.toDF("toxic", "order", "entries").toArrow()
     rows = rows.sort_by([("toxic", "ascending"), ("order", "ascending")])
-    matrix = rows["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(cues))
-    is_toxic = rows["toxic"].to_numpy()
-    return ToxicityModel(cues, *minimize_risk(matrix[is_toxic], matrix[~is_toxic], prior, training))
+    entries = rows["entries"].combine_chunks()
+    parts = (entries.value_parent_indices(), *entries.flatten().flatten())
+    matrix = SparseMatrix(*(part.to_numpy() for part in parts))
+    return ToxicityModel(cues, *minimize_risk(matrix, rows["toxic"].to_numpy(), prior, training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -110,8 +136,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
         reader = CueReader()
 
         def score(texts: pa.Array) -> pa.Array:
-            margins = (reader.values(texts, model.cues) * model.weights).sum(axis=1) + model.bias
-            return pa.array(_sigmoid(margins))
+            evidence = reader.values(texts, model.cues).times(model.weights, len(texts))
+            return pa.array(_sigmoid(evidence + model.bias))
 
         return score
 
@@ -120,30 +146,27 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
 
 def minimize_risk(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, training: Training = Training()
+    matrix: SparseMatrix, positive: np.ndarray, prior: float, training: Training = Training()
 ) -> tuple[np.ndarray, float]:
     """The weights and bias that minimise the non-negative risk under the sigmoid loss.
 
-    Weights are penalised by their size and kept from going below 0, as a cue never excuses a text.
+    Rows that aren't `positive` are unlabelled. A score is the loss of taking its row for harmless,
+    and 1 minus it that of taking it for toxic. No weight goes below 0: a cue never excuses a text.
     """
-    parameters = np.zeros(positive.shape[1] + 1)
-    parameters[:-1], parameters[-1] = 2.0, -1.0
+    parameters = np.append(np.full(matrix.column.max() + 1, 4.0), -2.0)
+    weights = parameters[:-1]
     optimizer = Adam(parameters, training.rate)
-
-    def flagged(rows: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean score, which is the loss if all rows were harmless, and its gradient."""
-        scores = _sigmoid(rows @ parameters[:-1].astype(rows.dtype) + parameters[-1])
-        slopes = scores * (1 - scores) / len(rows)
-        return scores.mean(), np.append(slopes.astype(rows.dtype) @ rows, slopes.sum())
+    as_toxic = prior * positive / positive.sum()
+    as_harmless = ~positive / (~positive).sum() - as_toxic
 
     for _ in range(training.steps):
-        (hits, hits_slope), (alarms, alarms_slope) = flagged(positive), flagged(unlabelled)
-        harmless_risk, harmless_slope = alarms - prior * hits, alarms_slope - prior * hits_slope
-        gradient = harmless_slope - prior * hits_slope if harmless_risk >= 0 else -harmless_slope
-        gradient[:-1] += training.penalty * prior
-        optimizer.descend(gradient)
-        np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    return parameters[:-1], float(parameters[-1])
+        scores = _sigmoid(matrix.times(weights, len(positive)) + parameters[-1])
+        overfitted = as_harmless @ scores < 0
+        slopes = scores * (1 - scores) * (-as_harmless if overfitted else as_harmless - as_toxic)
+        by_cue = np.bincount(matrix.column, matrix.value * slopes[matrix.row])
+        optimizer.descend(np.append(by_cue + training.penalty * prior * weights, slopes.sum()))
+        np.maximum(weights, 0, out=weights)
+    return weights, float(parameters[-1])
 
 
 class CueReader:
@@ -167,47 +190,52 @@ class CueReader:
         text, cue = (np.concatenate(part) for part in zip(*found))
         return text, cue.view(np.int64), words
 
-    def values(self, texts: pa.Array, cues: np.ndarray) -> np.ndarray:
+    def values(self, texts: pa.Array, cues: np.ndarray) -> SparseMatrix:
         """A row per text and a column per cue, from 0 to 1 by the cue's share of the words."""
         text, cue, words = self.occurrences(texts)
         column = pd.Index(cues).get_indexer(cue)
-        counts = np.zeros((len(texts), len(cues)))
-        np.add.at(counts, (text[column >= 0], column[column >= 0]), 1)
-        return (counts / (counts + (words[:, None] + 1) / HALF_VALUE_WORDS)).astype(np.float32)
+        row, column, count = _counted(text[column >= 0], column[column >= 0])
+        half_value = (words[row] + EXTRA_WORDS) / HALF_VALUE_WORDS
+        return SparseMatrix(row, column, count / (count + half_value))
+
+
+def _counted(row: np.ndarray, column: np.ndarray) -> SparseMatrix:
+    cells, counts = np.unique(row << 32 | column, return_counts=True)
+    return SparseMatrix(*np.divmod(cells, 2**32), counts)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 
 
-def _count_texts_by_cue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = CueReader()
     for batch in batches:
         is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        for part in text_slices(batch["text"], 2**21):
+        for part in text_slices(batch["text"], 4 * SLICE_BYTES):
             text, cue, _ = reader.occurrences(batch["text"][part])
-            first = ~pd.Index(mix(text, cue)).duplicated()
-            which, cues = pd.factorize(cue[first])
-            toxic = np.bincount(which[is_toxic[part][text[first]]], minlength=len(cues))
-            yield pa.record_batch({"cue": cues, "toxic": toxic, "texts": np.bincount(which)})
+            which, cues = pd.factorize(cue)
+            row, column, count = _counted(text, which)
+            votes, toxic = np.minimum(count, MAX_VOTES), is_toxic[part][row]
+            sums = [np.bincount(column, votes * side).astype(np.int32) for side in (toxic, ~toxic)]
+            yield pa.record_batch([cues, *sums], ["cue", "toxic", "unlabelled"])
 
 
-def _telling_cues(sample: DataFrame, training: Training) -> np.ndarray:
-    """The cues that are most clearly more common among toxic texts than among unlabelled ones."""
-    toxic, texts = sample.select(F.count_if("toxic"), F.count("*")).first()
-    if toxic in (0, texts):
+def _telling_cues(sample: DataFrame, prior: float, training: Training) -> np.ndarray:
+    """The cues that are most clearly more common in the toxic texts than in the unlabelled ones."""
+    toxic, unlabelled = sample.select(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not toxic or not unlabelled:
         return np.empty(0, np.int64)
-
-    # The arcsine of a share's root has the same variance for rare and for common cues.
-    def angle(count: Column, total: int) -> Column:
-        return 2 * F.asin(F.sqrt(count / total))
-
-    gap = angle(F.sum("toxic"), toxic) - angle(F.sum("texts") - F.sum("toxic"), texts - toxic)
+    # The root of a rate has the same variance for rare and for common cues.
+    error = (1 / toxic + 1 / unlabelled) ** 0.5 / 2
     chosen = (
-        sample.mapInArrow(_count_texts_by_cue, "cue long, toxic long, texts long")
+        sample.mapInArrow(_count_votes, "cue long, toxic int, unlabelled int")
         .groupBy("cue")
-        .agg((gap / (1 / toxic + 1 / (texts - toxic)) ** 0.5).alias("significance"))
+        .agg(F.sum("toxic") / toxic, F.sum("unlabelled") / unlabelled)
+        .toDF("cue", "toxic_rate", "usual_rate")
+        .withColumn("significance", (F.sqrt("toxic_rate") - F.sqrt("usual_rate")) / error)
         .where(F.col("significance") >= training.min_significance)
+        .where(prior * F.col("toxic_rate") >= training.min_precision * F.col("usual_rate"))
         .orderBy(F.desc("significance"), "cue")
         .limit(training.max_cues)
     )
