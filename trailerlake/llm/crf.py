@@ -1,98 +1,109 @@
-"""A pairwise conditional random field on a graph with loops, solved by belief propagation.
+"""A conditional random field on a graph with loops, solved by belief propagation.
+
+All edges of a kind share one potential: a reward if their two nodes have the same label. It favours
+no label, so repeating a token any number of times is no evidence by itself.
 
 Scores are logarithms. Arrays have one row per label and one column per node or message.
 """
 
 from __future__ import annotations
 
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from trailerlake.llm.optimizer import Adam
 
 SWEEPS = 6
+# Stands where a feature doesn't apply.
+NO_FEATURE = 0
 
 
 class Graph(NamedTuple):
-    """Nodes as columns of feature numbers, and for each kind of edge its two rows of nodes."""
+    """Nodes as columns of 64-bit features, and for each kind of edge its two rows of nodes."""
 
     features: np.ndarray
     edges: list[np.ndarray]
 
+    def edge_kinds(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.edges)), [each.shape[1] for each in self.edges])
 
-class Potentials(NamedTuple):
-    """A score for each label and feature, and one for each kind of edge and pair of labels."""
 
-    node: np.ndarray
-    edge: np.ndarray
+class Potentials(NamedTuple):
+    """The known features, their scores by label, and the reward for each kind of edge.
 
+    The scores have one more column, of zeros, for all unknown features.
+    """
 
-def propagate(graph: Graph, potentials: Potentials) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Sum-product message passing along all edges in both directions.
+    features: np.ndarray
+    scores: np.ndarray
+    agreement: np.ndarray
 
-    Returns each node's label probabilities. For each kind of edge, it also returns what its left
-    and right nodes believe apart from that edge, as an array of (end, label, edge).
-    """
-    left, right = np.hstack(graph.edges)
-    senders, receivers = np.stack([left, right]), np.concatenate([right, left])
-    ends = np.cumsum([0, *(edges.shape[1] for edges in graph.edges)])
-    kinds = [slice(*limits) for limits in pairwise(ends)]
-    factors = np.exp(potentials.edge)
 
-    own = np.stack([scores.take(graph.features).sum(axis=0) for scores in potentials.node])
-    beliefs = own
-    messages = np.zeros((len(own), *senders.shape), np.float32)
-    for _ in range(SWEEPS):
-        apart = _softmax(beliefs.take(senders, axis=1) - messages[:, ::-1])
-        for factor, kind in zip(factors, kinds):
-            messages[:, 0, kind] = factor.T @ apart[:, 0, kind]
-            messages[:, 1, kind] = factor @ apart[:, 1, kind]
-        np.log(messages, out=messages)
-        heard = [np.bincount(receivers, label.ravel(), own.shape[1]) for label in messages]
-        beliefs = own + np.array(heard, np.float32)
-    return _softmax(beliefs), [apart[:, :, kind].swapaxes(0, 1) for kind in kinds]
+def label_probabilities(graph: Graph, potentials: Potentials) -> np.ndarray:
+    """How likely each label is for each node."""
+    return _propagate(_numbered(graph, potentials.features), potentials)[0]
 
 
 def fit_potentials(
     graph: Graph,
     labels: np.ndarray,
-    shape: tuple[int, int],
-    steps: int = 60,
-    rate: float = 0.15,
-    penalty: float = 0.3,
+    label_count: int,
+    steps: int = 80,
+    rate: float = 0.8,
+    penalty: float = 0.1,
+    min_uses: int = 6,
 ) -> Potentials:
-    """Maximise the penalised likelihood of the labels; `shape` counts labels and features.
+    """Maximise the penalised likelihood of the labels.
 
     The gradient is the difference between expected and observed counts, where belief propagation
-    gives the expectations.
+    gives the expectations. A feature with fewer than `min_uses` would only be memorised.
     """
-    used, renumbered = np.unique(graph.features, return_inverse=True)
-    graph = Graph(renumbered.reshape(graph.features.shape), graph.edges)
-    size = shape[0]
-    node = np.zeros((size, len(used)), np.float32)
-    edge = np.zeros((len(graph.edges), size, size), np.float32)
-    node_steps, edge_steps = Adam(node, rate), Adam(edge, rate)
-
-    observed = np.eye(size, dtype=np.float32)[:, labels]
-    observed_pairs = np.array([observed[:, a] @ observed[:, b].T for a, b in graph.edges])
+    seen, uses = np.unique(graph.features, return_counts=True)
+    known = seen[(uses >= min_uses) & (seen != NO_FEATURE)]
+    graph = _numbered(graph, known)
+    scores = np.zeros((label_count, len(known) + 1), np.float32)
+    fitted = Potentials(known, scores, np.zeros(len(graph.edges), np.float32))
+    node_steps, edge_steps = Adam(scores[:, :-1], rate), Adam(fitted.agreement, rate)
+
+    feature, node = graph.features[graph.features >= 0], np.nonzero(graph.features >= 0)[1]
+    observed = np.eye(label_count, dtype=np.float32)[:, labels]
+    agrees = np.equal(*labels[np.hstack(graph.edges)])
     for _ in range(steps):
-        expected, apart = propagate(graph, Potentials(node, edge))
-        surplus = np.tile(expected - observed, len(graph.features))
-        by_feature = np.array([np.bincount(graph.features.ravel(), label) for label in surplus])
-        pairs = np.array([_expected_pairs(np.exp(f), *ends) for f, ends in zip(edge, apart)])
-        node_steps.descend(by_feature + penalty * node)
-        edge_steps.descend(pairs - observed_pairs + penalty * edge)
+        expected, may_agree = _propagate(graph, fitted)
+        by_feature = [np.bincount(feature, surplus[node]) for surplus in expected - observed]
+        by_kind = np.bincount(graph.edge_kinds(), may_agree - agrees, len(graph.edges))
+        node_steps.descend(np.array(by_feature) + penalty * scores[:, :-1])
+        edge_steps.descend(by_kind + penalty * fitted.agreement)
+    return fitted
+
+
+def _numbered(graph: Graph, known: np.ndarray) -> Graph:
+    columns = pd.Index(known).get_indexer(graph.features.ravel())
+    return Graph(columns.reshape(graph.features.shape), graph.edges)
 
-    all_features = np.zeros(shape, np.float32)
-    all_features[:, used] = node
-    return Potentials(all_features, edge)
 
+def _propagate(graph: Graph, potentials: Potentials) -> tuple[np.ndarray, np.ndarray]:
+    """Sum-product message passing along all edges in both directions.
+
+    Returns the label probabilities of each node, and for each edge the chance that its ends agree.
+    """
+    senders = np.hstack(graph.edges)
+    receivers = senders[::-1].ravel()
+    bonus = np.expm1(potentials.agreement)[graph.edge_kinds()]
 
-def _expected_pairs(factor: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    totals = (left * (factor @ right)).sum(axis=0)
-    return factor * ((left / totals) @ right.T)
+    own = np.stack([scores.take(graph.features).sum(axis=0) for scores in potentials.scores])
+    beliefs = own
+    messages = np.zeros((len(own), *senders.shape), np.float32)
+    for _ in range(SWEEPS):
+        # A node tells a neighbour what it believes apart from what that neighbour told it.
+        apart = _softmax(beliefs.take(senders, axis=1) - messages[:, ::-1])
+        messages = np.log1p(bonus * apart)
+        heard = [np.bincount(receivers, label.ravel(), own.shape[1]) for label in messages]
+        beliefs = own + np.array(heard, np.float32)
+    by_chance = apart.prod(axis=1).sum(axis=0)
+    return _softmax(beliefs), (1 + bonus) * by_chance / (1 + bonus * by_chance)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:

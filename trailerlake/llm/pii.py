@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailerlake.llm.batches import TextFunction, in_small_batches, over_texts, whole_text
-from trailerlake.llm.crf import Potentials, fit_potentials, propagate
-from trailerlake.llm.pii_graph import FEATURES, GraphBuilder
+from trailerlake.llm.crf import Potentials, fit_potentials, label_probabilities
+from trailerlake.llm.pii_graph import GraphBuilder
 from trailerlake.llm.pii_patterns import PATTERN_KINDS, SPAN_TYPE, SPANS, Span, pattern_spans
 
 LEARNED_KINDS = ("name", "secret", "number")
+# Real text has far fewer entities than the examples, so a mere majority isn't enough.
+MIN_PROBABILITY = 0.8
 MAX_EXAMPLES = 2_000
 MAX_EXAMPLE_CHARS = 10_000
 
@@ -40,7 +42,7 @@ def fit_tagger(
     if not len(nodes.text):
         return None
     labels = nodes.covered_by([row.spans for row in rows], LEARNED_KINDS)
-    return fit_potentials(graph, labels, (len(LEARNED_KINDS) + 1, FEATURES))
+    return fit_potentials(graph, labels, len(LEARNED_KINDS) + 1)
 
 
 def find_personal_data(docs: DataFrame, model: Potentials | None, text: str = "text") -> DataFrame:
@@ -87,7 +89,8 @@ class Tagger:
         if self._model is None:
             return spans
         graph, nodes = self._build(texts, spans)
-        labels = propagate(graph, self._model)[0].argmax(axis=0)
+        chances = label_probabilities(graph, self._model)
+        labels = chances.argmax(axis=0) * (chances.max(axis=0) >= MIN_PROBABILITY)
         labels[nodes.covered_by(spans, PATTERN_KINDS) > 0] = 0
 
         left, right = np.hstack(graph.edges[:2])

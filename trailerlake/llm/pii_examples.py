@@ -42,6 +42,9 @@ PHRASES = {
 }
 DECOY_PHRASES = ("{}", "the {}", "is {}", "by {}", "in {}", "({})", '"{}"', "Note: {}", "id = {}")
 
+_OPENINGS = (phrase.partition("{}")[0] for phrases in PHRASES.values() for phrase in phrases)
+_TELLING = re.compile("|".join(map(re.escape, _OPENINGS)))
+
 # A phrase, the value that fills it, and the kind of that value unless it is a decoy.
 Mention = tuple[str, str, str | None]
 
@@ -61,14 +64,17 @@ def seeded_examples(
 
 
 def _examples(text: str) -> list[tuple[str, list[Span]]]:
-    chance, words = random.Random(text), text.split(" ")
+    # From its own first telling phrase on, a text may hold real entities that would go unlabelled.
+    chance, words = random.Random(text), _TELLING.split(text, maxsplit=1)[0].split(" ")
     return [_example(words, chance) for _ in range(EXAMPLES_PER_PASSAGE)]
 
 
 def _example(words: list[str], chance: random.Random) -> tuple[str, list[Span]]:
     first = chance.randrange(max(len(words) - PASSAGE_WORDS, 1))
-    parts: list[Mention] = [("{}", word[:64], None) for word in words[first:][:PASSAGE_WORDS]]
-    for invent in chance.choices([_person, _secret, _number], [4, 1, 2], k=2):
+    # Headlines and shouting are full of capitals, and hold no more names than other text.
+    (case,) = chance.choices([str, str.title, str.upper], [18, 1, 1])
+    parts = [("{}", case(word[:64]), None) for word in words[first:][:PASSAGE_WORDS]]
+    for invent in chance.choices([_person, _secret, _number], [3, 2, 2], k=3):
         for mention in invent(chance):
             parts.insert(chance.randint(0, len(parts)), mention)
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
 from trailerlake.llm.characters import (
     SPACE,
@@ -22,10 +23,9 @@ from trailerlake.llm.characters import (
     mix,
     runs,
 )
-from trailerlake.llm.crf import Graph
+from trailerlake.llm.crf import NO_FEATURE, Graph
 from trailerlake.llm.pii_patterns import PATTERN_KINDS, Span
 
-FEATURES = 2**18
 # Numbers are similar if they end alike, as in "the card ending in 1111".
 SHARED_DIGITS = 4
 
@@ -49,7 +49,8 @@ class Nodes(NamedTuple):
             for kind, start, end in own_spans:
                 if kind in kinds:
                     first = np.searchsorted(self.end[own], start, side="right")
-                    marks[own][first : np.searchsorted(self.start[own], end)] = kinds.index(kind) + 1
+                    last = np.searchsorted(self.start[own], end)
+                    marks[own][first:last] = kinds.index(kind) + 1
         return marks
 
 
@@ -76,51 +77,50 @@ class GraphBuilder:
         at = np.flatnonzero((mixture > _LOWER) | (pattern > 0))
         start, end = starts[at], ends[at]
 
-        def neighbour(step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """The word and the mixture of a token nearby, and all that lies between."""
-            other = np.clip(at + step, 0, len(starts) - 1)
-            exists = (other == at + step) & (text[other] == text[at])
-            gap = hashes(end, starts[other]) if step > 0 else hashes(ends[other], start)
-            word = hashes(starts[other], ends[other])
+        def preceding(steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """The word and the mixture of an earlier token, and all that lies between."""
+            other = np.maximum(at - steps, 0)
+            exists = (at >= steps) & (text[other] == text[at])
+            word, gap = hashes(starts[other], ends[other]), hashes(ends[other], start)
             return word * exists, mixture[other] * exists, gap * exists
 
         word = hashes(start, end)
         shape = mix(mixture[at], classes[start], pattern[at])
         length = np.minimum(end - start, 4) + np.log2(end - start).astype(np.int64)
-        before, kind_before, gap_before = neighbour(-1)
-        after, kind_after, gap_after = neighbour(1)
-        earlier = neighbour(-2)[0]
+        before, kind_before, gap_before = preceding(1)
+        earlier, earliest = preceding(2)[0], preceding(3)[0]
 
         is_number = mixture[at] == _DIGIT
         likeness = np.where(is_number, hashes(np.maximum(end - SHARED_DIGITS, start), end), word)
-        _, first, group, mentions = np.unique(mix(text[at], likeness), True, True, True)
-        templates = [
-            (shape,),
-            (shape, length),
-            (shape, np.log2(mentions[group]).astype(np.int64).clip(max=4)),
-            (word,),
-            (shape, gap_before, kind_before),
-            (shape, gap_after, kind_after),
-            (shape, length, gap_before, gap_after),
-            (mixture[at], gap_before, before),
-            (mixture[at], gap_before, before, earlier),
-            (mixture[at], gap_after, after),
+        _, first, group = np.unique(mix(text[at], likeness), return_index=True, return_inverse=True)
+        node, hub = np.arange(len(at)), first[group]
+        # A token's looks count at its first mention, and each of its contexts counts once.
+        looks = [mix(0, 0), mix(1, shape), mix(2, shape, length), mix(3, word)]
+        contexts = [
+            mix(4, is_number, gap_before, before),
+            mix(5, is_number, gap_before, before, earlier),
+            mix(6, shape, gap_before, kind_before, earlier),
+            mix(7, shape, gap_before, kind_before, earlier, earliest),
         ]
-        features = [mix(number, *parts) % FEATURES for number, parts in enumerate(templates)]
-
-        # Only tokens with one or two characters between them, on one line, can form one entity.
-        gap = start[1:] - end[:-1]
-        joined = (np.diff(at) == 1) & (gap <= 2) & (codes[start[1:] - 1] != ord("\n"))
-        spaced = (gap == 1) & (codes[end[:-1]] == SPACE)
-        punctuated = ~spaced & ((codes[start[1:] - 1] != SPACE) | (codes[end[:-1]] == ord(")")))
-        chains = [np.flatnonzero(joined & kind) + [[0], [1]] for kind in (spaced, punctuated)]
+        features = [np.where(hub == node, look, NO_FEATURE) for look in looks]
+        for context in contexts:
+            repeated = pd.Index(mix(group, context)).duplicated()
+            features.append(np.where(repeated | (before == 0), NO_FEATURE, context))
+        features.append(np.where(pattern[at] > 0, mix(8, pattern[at]), NO_FEATURE))
+
+        # The words of one entity differ, and have one character between them, or ") " in a number.
+        gap, separator = start[1:] - end[:-1], codes[end[:-1]]
+        joined = (gap == 1) | (gap == 2) & (separator == ord(")")) & is_number[1:]
+        joined &= (np.diff(at) == 1) & (separator != ord("\n"))
+        joined &= (word[1:] != word[:-1]) | is_number[1:]
+        spaced = separator == SPACE
+        chains = [np.flatnonzero(joined & kind) + [[0], [1]] for kind in (spaced, ~spaced)]
 
-        node, hub = np.arange(len(at)), first[group]
         later = (hub != node) & (end - start >= np.where(is_number, SHARED_DIGITS, 2))
         same = (word == word[hub]) & (shape == shape[hub])
         skips = [np.stack([hub, node])[:, later & kind] for kind in (same, ~same)]
 
-        graph = Graph(np.array(features, np.int64), chains + skips)
+        graph = Graph(np.array(features), chains + skips)
         return graph, Nodes(*(column[at] for column in tokens))
 
 
