@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +23,16 @@ from trailerlake.llm.characters import SPACE, CharacterTable
 
 # Words repeat more within larger slices.
 TOKENIZER_SLICE_BYTES = 2**21
-_REMEMBERED_BYTES = 64 * 2**20
+_REMEMBERED_BYTES = 128 * 2**20
 _BYTES_PER_ENTRY = 150
 _NO_PAIR = np.iinfo(np.int32).max
 
 # The first bytes of all white-space characters in UTF-8.
 _MAY_START_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_ENDS_WORD = np.isin(np.arange(256), list(b"\n!\"#$%&)*,.:;?"))
+# A text with every kind of cut, on which a tokenizer file has to agree with its library.
+_PROBE = "It's a  test.\nOf cuts,\n\nlines \n and (words)?! No.1 x:y, 2024\u00a0\u00c9t\u00e9\n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -84,7 +89,8 @@ def _without_overlaps(at: np.ndarray) -> np.ndarray:
 class Vocabulary:
     """What tasks need of a byte-level BPE file in the JSON format of `tokenizers`.
 
-    Its pre-tokens must never run on from a word into the space before the next word.
+    Texts are cut into words before they are pre-tokenised. A file whose pre-tokens run across such
+    cuts is refused.
     """
 
     def __init__(self, path: str) -> None:
@@ -110,6 +116,10 @@ class Vocabulary:
         without_model = {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": []}
         self.splitting = json.dumps(spec | without_model)
 
+        expected = Tokenizer.from_file(path).encode(_PROBE, add_special_tokens=False).ids
+        if ArrayTokenizer(self).encode(pa.array([_PROBE]))[0].tolist() != expected:
+            raise ValueError(f"The pre-tokens of {path} run across word boundaries.")
+
 
 class ArrayTokenizer:
     """Encodes slices of texts. Each different word is merged once and remembered for a while."""
@@ -118,6 +128,7 @@ class ArrayTokenizer:
         splitting = Tokenizer.from_str(vocabulary.splitting)
         self._normalize = splitting.normalizer.normalize_str if splitting.normalizer else str
         self._split = splitting.pre_tokenizer.pre_tokenize_str
+        self._before_word = self._split(self._normalize(" a"))[-1][0].removesuffix("a")
         self._merges = MergeTable(vocabulary.merges)
         self._inner = CharacterTable(vocabulary.inner.__getitem__)
         self._final = CharacterTable(vocabulary.final.__getitem__)
@@ -130,12 +141,7 @@ class ArrayTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts end to end, and the offsets that separate the texts."""
         data, bounds = byte_layout(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
-        cuts = np.flatnonzero(is_cut)
-
+        cuts = _word_cuts(data, bounds)
         words = cut_bytes(data, cuts).dictionary_encode()
         encoded = pa.array(self._recall(words.dictionary.to_pylist()), pa.large_binary())
         ids, word_bounds = byte_layout(encoded.take(words.indices))
@@ -154,12 +160,15 @@ class ArrayTokenizer:
         """The ids of each stretch between two cuts, which may hold any number of pre-tokens."""
         pre_tokens, counts, special = [], [0], {}
         for word in words:
-            for part in self._specials.split(word.decode()):
-                if part in self._special:
-                    special[len(pre_tokens)] = self._special[part]
-                    pre_tokens.append("?")
-                else:
-                    pre_tokens += [token for token, _ in self._split(self._normalize(part))]
+            if word[0] == SPACE and word[1:].isalpha() and word.islower():
+                pre_tokens.append(self._before_word + word[1:].decode())
+            else:
+                for part in self._specials.split(word.decode()):
+                    if part in self._special:
+                        special[len(pre_tokens)] = self._special[part]
+                        pre_tokens.append("?")
+                    else:
+                        pre_tokens += [token for token, _ in self._split(self._normalize(part))]
             counts.append(len(pre_tokens))
 
         lengths = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
@@ -172,3 +181,16 @@ class ArrayTokenizer:
         owner = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         symbols, owner = self._merges.apply(symbols, owner)
         return cut_bytes(symbols, np.searchsorted(owner, counts))
+
+
+def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The text bounds, and the places in UTF-8 bytes where a pre-token is sure to start."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    at = np.flatnonzero(data[:-1] < ord("A"))
+    before_word = at[~_MAY_START_SPACE[data[at + 1]] & ~is_cut[at + 1]]
+    line_breaks = before_word[data[before_word] == ord("\n")]
+    is_cut[before_word[data[before_word] == SPACE]] = True
+    is_cut[line_breaks] = is_cut[line_breaks + 1] = True
+    is_cut[at[_ENDS_WORD[data[at]] & _IS_LETTER[data[at - 1]]]] = True
+    return np.flatnonzero(is_cut)
