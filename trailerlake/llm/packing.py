@@ -28,6 +28,7 @@ from trailerlake.llm.batches import (
     whole_text,
 )
 from trailerlake.llm.bpe import TOKENIZER_SLICE_BYTES, ArrayTokenizer, Vocabulary
+from trailerlake.llm.groups import shuffle_width
 
 _CUT_DOCUMENTS = "doc_id long, copy long, start long, doc_tokens long, ids binary"
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
@@ -74,6 +75,7 @@ def pack_sequences(
     id_type = np.min_scalar_type(max(vocabulary.size - 1, packing.end_id))
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 1
     pools = (docs.select(F.sum(size)).first()[0] or 0) // packing.pool_bytes + 1
+    tasks = min(pools, shuffle_width(docs.sparkSession))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = ArrayTokenizer(vocabulary)
@@ -89,8 +91,9 @@ def pack_sequences(
         F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text")
     )
     pieces = texts.mapInArrow(cut, _CUT_DOCUMENTS)
-    pool = F.pmod(F.xxhash64("doc_id", "copy", "start", "ids"), F.lit(pools))
-    return pieces.withColumn("pool", pool).groupBy("pool").applyInArrow(pack, _SEQUENCES)
+    pool = F.pmod(F.xxhash64("doc_id", "copy", "start", "ids"), F.lit(pools)).cast("int")
+    dealt = pieces.withColumn("pool", pool).repartitionById(tasks, "pool")
+    return dealt.groupBy("pool").applyInArrow(pack, _SEQUENCES)
 
 
 def sequence_pieces(sequences: DataFrame) -> DataFrame:
