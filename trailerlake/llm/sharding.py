@@ -100,7 +100,8 @@ def number_rows(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, int]:
     starts = list(accumulate((sizes.get(index, 0) for index in range(ranges + 1)), initial=0))
     rank = F.row_number().over(Window.partitionBy("range").orderBy("id", "tie"))
     number = F.get(_numbers(starts), F.col("range")) + rank - 1
-    return rows.select("row", number.alias("number")), starts[-1]
+    one_range_each = rows.repartitionById(ranges, "range")
+    return one_range_each.select("row", number.alias("number")), starts[-1]
 
 
 def _numbers(values: list[int]) -> Column:
