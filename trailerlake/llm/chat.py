@@ -85,8 +85,17 @@ def fit_transcript_model(examples: DataFrame, smoothing: float = 0.1) -> Transcr
     origin, target = np.indices((_STATES + 1, _STATES))
     possible = (target % 2 == 0) | (target // 2 == origin // 2)
     transitions = _log_shares((counts[:, :_STATES] + smoothing) * possible)
-    features = np.split(counts[:-1, _STATES:] + smoothing, _FEATURE_STARTS[1:-1], axis=1)
-    return TranscriptModel(transitions, np.hstack([_log_shares(each) for each in features]))
+
+    # False markers occur in all roles alike, and in other ways a rare role leans on the common
+    # ones. Else it would attract every unusual line.
+    false_markers = counts[1::2, _STATES : _STATES + _FEATURE_SIZES[0]]
+    false_markers[:] = false_markers.sum(axis=0)
+    emissions = []
+    for seen in np.split(counts[:-1, _STATES:], _FEATURE_STARTS[1:-1], axis=1):
+        pooled = np.tile(seen.reshape(len(ROLES), 2, -1).sum(axis=0), (len(ROLES), 1)) + smoothing
+        borrowed = (pooled + smoothing * seen.sum(axis=1)[:, None]) / pooled.sum(axis=1)[:, None]
+        emissions.append(_log_shares(seen + borrowed))
+    return TranscriptModel(transitions, np.hstack(emissions))
 
 
 def parse_transcripts(
