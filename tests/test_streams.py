@@ -13,15 +13,27 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.awkward_fleet import awkward_tables
-from tests.builders import add_file, at, body_of, naive, position, tires
+from tests.builders import (
+    add_file,
+    at,
+    body_of,
+    frame,
+    naive,
+    payloads,
+    position,
+    scored_vehicle,
+    tires,
+)
 from tests.comparison import assert_same_rows, defined_rows, values
 from tests.faults import stopped_before_commit
+from tests.traffic import traffic_of
 from trailerlake.plans.brakes.jobs import event_table, quarantine_table
+from trailerlake.sources import tables as stored_tables
 from trailerlake.sources.dataset import Dataset
 from trailerlake.sources.tables import Store
-from trailerlake.streaming import brakes, messages, partners, positions, routing, timelines
+from trailerlake.streaming import brakes, messages, partners, positions, routing, runner, timelines
 from trailerlake.streaming import tires as live_tires
-from trailerlake.streaming.sensor_health import health_table
+from trailerlake.streaming.sensor_health import health_rows
 
 
 @pytest.fixture
@@ -71,9 +83,9 @@ def test_all_outputs_of_the_message_stream(replay, assert_defined):
         (live_tires.detail_table, "stream_tire_details"),
         (live_tires.message_folder, "stream_tire_republish"),
         (live_tires.daily_extreme_table, "stream_daily_tire_extremes"),
-        (health_table, "stream_sensor_health"),
     ):
         assert_defined(table(store).read(), definition)
+    assert_defined(health_rows(store), "stream_sensor_health")
     refused = routing.route_table(store).read().where("route NOT IN ('TRAILER', 'TRACKER')")
     quarantined = routing.rejected_message_table(store).read()
     assert values(quarantined, "message_id", "reason") == values(refused, "message_id", "route")
@@ -142,3 +154,73 @@ def test_a_later_batch_continues_a_trip_from_a_settled_day(spark, store, tmp_pat
 
     begins = values(timelines.live_trips(store), "begin_time")
     assert begins == [naive("05 23:58:00"), naive("06 00:02:00")]
+
+
+def sent(vehicle_id: int, day: int, hour: int = 10) -> dict:
+    """A position with two tires and a load, whose odometer grows by 100 a day and 1 an hour."""
+    row = position(
+        f"{day:02} {hour}:00:00",
+        cause=4,
+        veiculo=vehicle_id,
+        odometro=100 * day + hour,
+        payload_tpm=tires(800_000, 810_000),
+        payload_ebs=payloads({"axle_load_sum_mean": 9000}),
+    )
+    row["pyaload_diag"]["header"]["owner_id"] = vehicle_id
+    return row
+
+
+def add_everywhere(folder: Path, rows: list[dict]) -> None:
+    topic = [
+        {"message_id": row["ingest_id"], "received_at": row["data_insert"], "body": body_of(row)}
+        for row in rows
+    ]
+    add_file(folder, "position_messages", topic)
+    add_file(folder, "positions", rows)
+    add_file(folder, "brake_frames", list(map(frame, rows)))
+
+
+@pytest.mark.parametrize("stream", ["sensors", "odometer", "trips", "brakings"])
+def test_one_message_costs_its_own_day_and_not_the_history(spark, store, dataset, tmp_path, stream):
+    fleet, days = range(1, 41), range(1, 26)
+    vehicles = dataset(vehicles=list(map(scored_vehicle, fleet))).vehicles
+    outputs = [messages.SENSOR_HEALTH, messages.TIRE_EXTREMES]
+    start, *sources = {
+        "sensors": (partial(messages.start_message_stream, outputs=outputs), "position_messages"),
+        "odometer": (timelines.start_odometer_stream, "positions"),
+        "trips": (timelines.start_trip_stream, "positions"),
+        "brakings": (
+            partial(brakes.start_enrichment_stream, vehicles=vehicles),
+            "brake_frames",
+            "positions",
+        ),
+    }[stream]
+
+    def feed(rows: list[dict]) -> None:
+        add_everywhere(tmp_path, rows)
+        streams = map(Dataset(spark, tmp_path).stream, sources)
+        start(*streams, store=store, checkpoint=store.checkpoint("test")).awaitTermination()
+
+    feed([sent(vehicle_id, day) for vehicle_id in fleet for day in days])
+    with traffic_of(store) as traffic:
+        feed([sent(7, days[-1], hour=11)])
+    assert 0 < sum(traffic.written.values()) <= 4
+    assert sum(traffic.opened.values()) <= (0 if stream == "sensors" else 4 * len(fleet) + 2)
+
+
+def test_days_in_any_order_go_on_from_the_right_earlier_day(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_APPENDS", 1)
+    readings = {10: 50, 20: None, 25: 60, 15: 5, 5: 70}
+    for day, reading in readings.items():
+        add_file(tmp_path, "positions", [position(f"{day:02} 10:00:00", odometro=reading)])
+        landed = Dataset(spark, tmp_path).stream("positions")
+        timelines.start_odometer_stream(landed, store, store.checkpoint("test")).awaitTermination()
+        store.compact()
+    assert values(timelines.live_odometer(store), "closing_total") == [70, 120, 125, 180]
+
+
+def test_compacting_after_each_batch_keeps_sensor_health(replay, assert_defined, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_APPENDS", 0)
+    monkeypatch.setattr(runner, "BATCHES_BETWEEN_COMPACTIONS", 1)
+    start = partial(messages.start_message_stream, outputs=[messages.SENSOR_HEALTH])
+    assert_defined(health_rows(replay(start, "position_messages")), "stream_sensor_health")

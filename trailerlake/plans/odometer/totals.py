@@ -93,6 +93,15 @@ def with_running_total(readings: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
+def state_after(day: DataFrame) -> DataFrame:
+    """What `chain_days` needs to go on from one chained day of each vehicle."""
+    return day.selectExpr(
+        "vehicle_id",
+        "closing_total AS total_odometer",
+        "coalesce(last_reading, opening_reading) AS last_odometro",
+    )
+
+
 def closing_state(days: DataFrame, state: DataFrame | None = None) -> DataFrame:
     """Each vehicle's state after the given days; vehicles without a reading keep theirs."""
     states = days.where("position_count > 0").selectExpr(

@@ -19,6 +19,10 @@ class Folder:
         self._system = self._path_class(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_entries: set[str] = set()
 
+    def exists(self, inside: str = "") -> bool:
+        """Whether the folder, or an entry inside it, is there."""
+        return self._system.exists(self._resolve(inside))
+
     def names(self, inside: str = "") -> list[str]:
         """The sorted entries of the folder or of one inside it; none if it doesn't exist."""
         path = self._resolve(inside)

@@ -6,14 +6,12 @@ the same partition. Keys must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailerlake.execution import cached
 from trailerlake.operators.ranking import first_per_key
-from trailerlake.sources.tables import Table, VersionedTable
+from trailerlake.sources.tables import Fold, Table, VersionedTable
 
 
 def append_unseen(table: Table, rows: DataFrame, keys: list[str]) -> None:
@@ -77,19 +75,23 @@ def restate(table: VersionedTable, rows: DataFrame, scope: DataFrame) -> None:
 
 def upsert(table: VersionedTable, rows: DataFrame, keys: list[str]) -> None:
     """Insert `rows`, replacing stored rows with the same keys."""
+    if not table.partitions():
+        table.append(rows)
+        return
+    with cached(rows):
+        if touched := table.partitions_of(rows):
+            kept = table.read(touched).join(rows.select(keys), keys, "left_anti")
+            table.replace_partitions(rows.unionByName(kept), touched)
 
-    def replace_matches(stored: DataFrame) -> DataFrame:
-        return rows.unionByName(stored.join(rows.select(keys), keys, "left_anti"))
 
-    _rewrite_touched(table, rows, replace_matches)
+def revise(table: VersionedTable, rows: DataFrame) -> None:
+    """Like `upsert`, but writing nothing else. The table must fold by `latest_revisions`."""
+    table.append(rows.withColumn("revision", F.lit(table.version() + 1).cast("bigint")))
 
 
-def accumulate(
-    table: VersionedTable, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge `rows` into the table by an aggregation that can be applied to its own output."""
-    reduced = reduce(rows)
-    _rewrite_touched(table, reduced, lambda stored: reduce(stored.unionByName(reduced)))
+def latest_revisions(keys: list[str]) -> Fold:
+    """The fold that keeps, for each key, the row that `revise` wrote last."""
+    return lambda rows: first_per_key(rows, keys, [F.desc("revision")])
 
 
 def _stored_matches(
@@ -97,14 +99,3 @@ def _stored_matches(
 ) -> DataFrame:
     """Asked this way round, a small batch only scans the stored keys and shuffles none of them."""
     return table.read(partitions, rows.schema).join(rows.select(keys), keys, "left_semi")
-
-
-def _rewrite_touched(
-    table: VersionedTable, rows: DataFrame, merged_with: Callable[[DataFrame], DataFrame]
-) -> None:
-    if not table.partitions():
-        table.append(rows)
-        return
-    with cached(rows):
-        if touched := table.partitions_of(rows):
-            table.replace_partitions(merged_with(table.read(touched)), touched)

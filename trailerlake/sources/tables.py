@@ -11,7 +11,7 @@ import json
 import logging
 from abc import ABC, abstractmethod
 from collections import Counter
-from collections.abc import Container, Sequence
+from collections.abc import Callable, Container, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
@@ -26,6 +26,7 @@ from trailerlake.sources.files import Folder
 logger = logging.getLogger(__name__)
 
 Schema = StructType | str
+Fold = Callable[[DataFrame], DataFrame]
 
 # A partition that is spread over more writes than this is due for compaction.
 MAX_APPENDS = 32
@@ -124,11 +125,24 @@ class PartitionedTable(Table):
         self._writer(rows).mode("append").save(self.path)
         self._written_schema = rows.schema
 
-    def write_partitions(self, rows: DataFrame, arranged: bool = False) -> None:
-        """Make `rows` the content of the partitions that they belong to; keep all others."""
+    def write_partitions(
+        self, rows: DataFrame, arranged: bool = False, covering: Iterable[str] = ()
+    ) -> None:
+        """Make `rows` the content of the partitions that they belong to; keep all others.
+
+        `covering` names the partitions that the run answers for. One that an earlier attempt wrote
+        and that has no rows now is written again as an empty file.
+        """
+        column = self.partition_by[0]
+        covering = covering if self._root.exists() else ()
+        written_before = {name for name in covering if self._root.exists(f"{column}={name}")}
         writer = self._writer(rows, arranged).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
         self._written_schema = rows.schema
+        if written_before:
+            empty = self._writer(rows.drop(column).limit(0), arranged=True).partitionBy([])
+            for name in written_before - self.partitions_of(rows):
+                empty.mode("overwrite").save(f"{self.path}/{column}={name}")
 
     def _contents(self) -> tuple[list[str], StructType | None]:
         return self._partition_folders(), self._written_schema
@@ -161,10 +175,20 @@ class VersionedTable(Table):
 
     Folders that this object wrote are removed once they are two versions out of date. Those of
     earlier runs are left alone and reported by `unused_folders`.
+
+    With a `fold`, an append is an upsert that costs no more than its own rows: the fold merges the
+    rows of each key whenever the table is read or compacted. It must accept its own output.
     """
 
+    fold: Fold | None = None
     _last_seen: _Version | None = None
 
+    def read(
+        self, partitions: Container[str] | None = None, schema: Schema | None = None
+    ) -> DataFrame:
+        rows = super().read(partitions, schema)
+        return self.fold(rows) if self.fold else rows
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. The table remembers the last `label`, so a loader can tell what it has done."""
         self._commit(self._write(rows), (), rows.schema, label)
@@ -194,6 +218,10 @@ class VersionedTable(Table):
         if scattered := {name for name, count in appends.items() if count > MAX_APPENDS}:
             self.replace_partitions(self.read(scattered), scattered)
 
+    def version(self) -> int:
+        """A number that grows with every write."""
+        return self._latest().number
+
     def last_label(self) -> str | None:
         """The label of the latest labelled append."""
         return self._latest().label
@@ -260,10 +288,11 @@ class Store:
         """A new, empty store in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark))
 
-    def versioned(self, name: str, *partition_by: str) -> VersionedTable:
+    def versioned(self, name: str, *partition_by: str, fold: Fold | None = None) -> VersionedTable:
         """The versioned Parquet table of that name."""
         if name not in self._open:
             self._open[name] = VersionedTable(self.spark, f"{self.root}/{name}", partition_by)
+            self._open[name].fold = fold
         return self._open[name]
 
     def partitioned(
@@ -282,6 +311,10 @@ class Store:
             if isinstance(table, VersionedTable):
                 table.compact()
 
+    def names(self) -> list[str]:
+        """The names of the stored tables, and of the store's other folders."""
+        return Folder(self.spark, self.root).names()
+
     def unused_folders(self) -> list[str]:
         """The folders that none of the store's versioned tables reads any more."""
         root = Folder(self.spark, self.root)

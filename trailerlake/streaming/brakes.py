@@ -11,7 +11,7 @@ from trailerlake.plans.brakes import enrichment
 from trailerlake.plans.brakes.frames import EVENT_KEY, POSITION_KEY, decode_frames
 from trailerlake.plans.brakes.jobs import quarantine_frames, store_events
 from trailerlake.plans.register.vehicles import of_vehicles
-from trailerlake.sources.merges import accumulate, insert_first, restate
+from trailerlake.sources.merges import insert_first, latest_revisions, revise
 from trailerlake.sources.positions import from_landed
 from trailerlake.sources.tables import Store, VersionedTable
 from trailerlake.streaming.runner import start_stream
@@ -32,7 +32,11 @@ def start_frame_stream(
 
 def enriched_event_table(store: Store) -> VersionedTable:
     """The brakings whose position has arrived and has a load."""
-    return store.versioned("live_enriched_brakings", "message_day")
+
+    def not_withdrawn(rows: DataFrame) -> DataFrame:
+        return latest_revisions(EVENT_KEY)(rows).where("vehicle_id IS NOT NULL")
+
+    return store.versioned("live_enriched_brakings", "message_day", fold=not_withdrawn)
 
 
 def start_enrichment_stream(
@@ -49,7 +53,9 @@ def start_enrichment_stream(
     touched, so a later position can also change or withdraw an earlier result.
     """
     events = store.versioned("live_brakings", "message_day")
-    offers = store.versioned("live_braking_positions", "message_day")
+    offers = store.versioned(
+        "live_braking_positions", "message_day", fold=enrichment.latest_candidates
+    )
     eligible = enrichment.eligible_vehicles(vehicles)
 
     def as_side(rows: DataFrame, side: str) -> DataFrame:
@@ -62,14 +68,12 @@ def start_enrichment_stream(
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
             insert_first(events, side_of(batch, "event"), EVENT_KEY, "frame_id")
-            new_offers = of_vehicles(side_of(batch, "offer"), eligible)
-            accumulate(offers, new_offers, enrichment.latest_candidates)
-
-            touched = batch.select(*POSITION_KEY, "message_day").distinct()
-            days = events.partitions_of(batch)
-            touched_events = events.read(days).join(touched, POSITION_KEY, "left_semi")
-            enriched = enrichment.enrich_from(touched_events, offers.read(days))
-            restate(enriched_event_table(store), enriched.where("vehicle_id IS NOT NULL"), touched)
+            offers.append(of_vehicles(side_of(batch, "offer"), eligible))
+
+            touched, days = batch.select(POSITION_KEY), events.partitions_of(batch)
+            stored = events.read(days), offers.read(days)
+            sides = (side.join(touched, POSITION_KEY, "left_semi") for side in stored)
+            revise(enriched_event_table(store), enrichment.enrich_from(*sides))
 
     both = as_side(decode_frames(frames), "event").unionByName(
         as_side(enrichment.candidates(from_landed(landed)), "offer"), allowMissingColumns=True

@@ -45,6 +45,12 @@ ALL_OUTPUTS = (
 )
 
 
+def sending_tire_messages(send: Callable[[DataFrame], None]) -> list[Output]:
+    """All outputs, but with the tire messages going to `send` instead of their folder."""
+    sender = TIRE_MESSAGES._replace(write=partial(tires.publish_tire_messages, send=send))
+    return [sender if output is TIRE_MESSAGES else output for output in ALL_OUTPUTS]
+
+
 def start_message_stream(
     messages: DataFrame,
     store: Store,

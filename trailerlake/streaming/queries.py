@@ -138,7 +138,7 @@ def stream_sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
     `vehicle_last_seen` tells a sensor that fell silent from one whose whole vehicle did.
     """
     store = _after_messages(spark, data_dir, messages.SENSOR_HEALTH)
-    return sensor_health.health_table(store).read().select(sensor_health.HEALTH_COLUMNS)
+    return sensor_health.health_rows(store)
 
 
 def tire_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def tire_sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     It is read from the health table, and leaves out sensors that already have a successor.
     """
     store = _after_messages(spark, data_dir, messages.SENSOR_HEALTH)
-    return sensor_health.sensor_faults(sensor_health.health_table(store).read())
+    return sensor_health.sensor_faults(sensor_health.health_rows(store))
 
 
 def stream_daily_tire_extremes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """A health row per tire sensor, to find sensors that fell silent while their vehicle did not.
 
 Each row keeps the message ids behind its first and last values, so rows can be merged in any
-order and more than once.
+order and more than once. A batch therefore only appends what it saw, and reads nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from trailerlake.operators.running import running_max
 from trailerlake.plans.tires.readings import readings
-from trailerlake.sources.merges import restate
 from trailerlake.sources.tables import Store, VersionedTable
 from trailerlake.streaming.routing import TRAILER, routed_to
 
@@ -33,56 +32,37 @@ SILENT_AFTER = timedelta(days=1)
 
 
 def health_table(store: Store) -> VersionedTable:
-    """One row per customer, vehicle and sensor."""
-    return store.versioned("sensor_health")
+    """The health row of each `sensor`, and the vehicles' sightings that those rows depend on."""
+    return store.versioned("sensor_health", fold=_fold)
 
 
-def store_sensor_health(store: Store, routed: DataFrame) -> None:
-    """Merge a batch into the health rows of all sensors of the vehicles that it mentions.
+def health_rows(store: Store) -> DataFrame:
+    """One row per customer, vehicle and sensor.
 
-    `vehicle_last_seen` is the vehicle's latest time from the sensor's first message on. To answer
-    that later, only messages with a later time than all that followed need to be kept, which for
-    a working clock is just the last one.
+    `vehicle_last_seen` is the vehicle's latest time from the sensor's first message on.
     """
-    health, sightings = health_table(store), store.versioned("vehicle_sightings")
-    positions = routed_to(routed, TRAILER)
-    vehicles = positions.select(OWNER).distinct()
+    sensors = health_table(store).read().where("sensor IS NOT NULL")
+    return sensors.select("sensor.*", "vehicle_last_seen").select(HEALTH_COLUMNS)
 
-    def with_stored(rows: DataFrame, table: VersionedTable) -> DataFrame:
-        stored = table.read(schema=rows.schema).join(vehicles, OWNER, "left_semi")
-        return rows.unionByName(stored.select(rows.columns))
 
-    sensors = _merge_sensors(with_stored(_single_readings(positions), health))
-    seen = (
-        with_stored(positions.select(*OWNER, "position_time", "message_id"), sightings)
-        .groupBy(*OWNER, "position_time")
-        .agg(F.max("message_id").alias("message_id"))
-    )
-    questions = sensors.selectExpr(*OWNER, "first_message_id AS message_id", "struct(*) AS sensor")
-    answered = running_max(
-        seen.unionByName(questions, allowMissingColumns=True),
-        OWNER,
-        [F.desc("message_id"), F.isnotnull("sensor")],
-        "position_time",
-        "vehicle_last_seen",
-    )
-    still_needed = answered.where("position_time = vehicle_last_seen").select(seen.columns)
-    health_rows = answered.where("sensor IS NOT NULL").select("sensor.*", "vehicle_last_seen")
-    restate(sightings, still_needed, vehicles)
-    restate(health, health_rows, vehicles)
+def store_sensor_health(store: Store, routed: DataFrame) -> None:
+    """Upsert a batch into the health rows of all sensors of the vehicles that it mentions."""
+    positions = routed_to(routed, TRAILER)
+    entries = _entries(_single_readings(positions), positions)
+    health_table(store).append(entries.selectExpr("*", "timestamp(NULL) AS vehicle_last_seen"))
 
 
 def sensor_faults(health: DataFrame, silent_after: timedelta = SILENT_AFTER) -> DataFrame:
     """The sensors that need a workshop's attention, with the `fault` SILENT or LOW_BATTERY.
 
-    A silent sensor is left out if another one has been heard in its place since, because then it
-    was replaced.
+    A sensor is left out if another one has been heard in its place since, because then it was
+    replaced.
     """
     place = [*OWNER, "tire_position"]
     places = health.groupBy(place).agg(F.max("last_seen").alias("place_last_seen"))
     silent = F.col("vehicle_last_seen") - F.col("last_seen") >= F.lit(silent_after)
     fault = (
-        F.when(silent & (F.col("place_last_seen") > F.col("last_seen")), None)
+        F.when(F.col("place_last_seen") > F.col("last_seen"), None)
         .when(silent, "SILENT")
         .when(F.isnotnull("first_battery_alert"), "LOW_BATTERY")
     )
@@ -90,6 +70,28 @@ def sensor_faults(health: DataFrame, silent_after: timedelta = SILENT_AFTER) ->
     return sensors.where("fault IS NOT NULL")
 
 
+def _entries(sensors: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each vehicle's times with their last message, and each `sensor` with its first message."""
+    seen = sightings.groupBy(*OWNER, "position_time").agg(F.max("message_id").alias("message_id"))
+    merged = _merge_sensors(sensors).selectExpr(
+        *OWNER, "first_message_id AS message_id", "struct(*) AS sensor"
+    )
+    return seen.unionByName(merged, allowMissingColumns=True)
+
+
+def _fold(stored: DataFrame) -> DataFrame:
+    """Of the sightings, keep those later than all that followed: with a working clock, the last."""
+    sensors = stored.where("sensor IS NOT NULL").select("sensor.*")
+    answered = running_max(
+        _entries(sensors, stored.where("sensor IS NULL")),
+        OWNER,
+        [F.desc("message_id"), F.isnotnull("sensor")],
+        "position_time",
+        "vehicle_last_seen",
+    )
+    return answered.where("sensor IS NOT NULL OR position_time = vehicle_last_seen")
+
+
 def _single_readings(positions: DataFrame) -> DataFrame:
     """Each reading as the health row of a sensor that was seen only then."""
     return readings(positions).selectExpr(

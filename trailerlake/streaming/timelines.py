@@ -3,6 +3,9 @@
 Both work the same way. The few columns needed are kept as a stored timeline. A batch summarizes
 again the vehicle-days that it touched, chains them with those vehicles' later days, and writes the
 days that came out different. So a late position corrects its own day and all that depend on it.
+
+Each stored day names the vehicle's day before it. So a batch reads the days from its earliest one
+on, plus one earlier day per vehicle, however long the history is.
 """
 
 from __future__ import annotations
@@ -10,14 +13,16 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailerlake.execution import cached
+from trailerlake.execution import cached, materialize
+from trailerlake.periods import CLOCK_DAYS, DayRange
 from trailerlake.plans.odometer import totals
+from trailerlake.plans.register.vehicles import of_vehicles
 from trailerlake.plans.trips import segments
-from trailerlake.sources.merges import insert_first, upsert
+from trailerlake.sources.merges import insert_first, latest_revisions, revise
 from trailerlake.sources.positions import VEHICLE_DAY, from_landed
 from trailerlake.sources.tables import Store, VersionedTable
 from trailerlake.streaming.runner import start_stream
@@ -32,7 +37,7 @@ class _Subject:
         inputs: What its timeline must hold.
         summarize: Turns a timeline into one row per vehicle-day, each on its own.
         chain: Adds what depends on earlier days, going on from a state if there is one.
-        closing_state: The state that chained days leave for later ones.
+        closing_state: The state that one chained day of each vehicle leaves for later ones.
     """
 
     name: str
@@ -45,7 +50,10 @@ class _Subject:
         return store.versioned(f"live_{self.name}_timeline", "day")
 
     def day_table(self, store: Store) -> VersionedTable:
-        return store.versioned(f"live_{self.name}_days", "day")
+        return store.versioned(f"live_{self.name}_days", "day", fold=latest_revisions(VEHICLE_DAY))
+
+    def last_day_table(self, store: Store) -> VersionedTable:
+        return store.versioned(f"live_{self.name}_last_days", fold=_last_days)
 
 
 _ODOMETER = _Subject(
@@ -53,7 +61,7 @@ _ODOMETER = _Subject(
     inputs=[totals.READING],
     summarize=totals.summarize_days,
     chain=totals.chain_days,
-    closing_state=totals.closing_state,
+    closing_state=totals.state_after,
 )
 _TRIPS = _Subject(
     name="trip",
@@ -95,6 +103,7 @@ def _start(
     subject: _Subject, landed: DataFrame, store: Store, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     timeline, days = subject.timeline_table(store), subject.day_table(store)
+    last_days = subject.last_day_table(store)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
@@ -102,22 +111,42 @@ def _start(
             touched = batch.select(VEHICLE_DAY).distinct()
             stored = timeline.read(timeline.partitions_of(batch))
             with cached(subject.summarize(stored.join(touched, VEHICLE_DAY, "left_semi"))) as fresh:
-                upsert(days, _changed_days(subject, days, fresh), VEHICLE_DAY)
+                revise(days, _changed_days(subject, days, last_days, fresh))
+                last_days.append(_last_days(fresh))
 
     columns = (*VEHICLE_DAY, "position_time", "ingest_id", *subject.inputs)
     rows = from_landed(landed).selectExpr(*columns)
     return start_stream(rows, handle, store, checkpoint, interval)
 
 
-def _changed_days(subject: _Subject, days: VersionedTable, fresh: DataFrame) -> DataFrame:
+def _changed_days(
+    subject: _Subject, days: VersionedTable, last_days: VersionedTable, fresh: DataFrame
+) -> DataFrame:
     """Each vehicle's days before its first fresh one are settled, and count only as a state."""
-    if not days.partitions():
-        return subject.chain(fresh, None)
+    day_before = F.lag("day").over(Window.partitionBy("vehicle_id").orderBy("day"))
+    if not last_days.partitions():
+        return subject.chain(fresh, None).withColumn("previous_day", day_before)
+
     first_fresh = fresh.groupBy("vehicle_id").agg(F.min("day").alias("first_fresh"))
-    history = days.read().join(first_fresh, "vehicle_id")
-    settled = history.where("day < first_fresh")
-    affected = history.where("day >= first_fresh").drop("first_fresh")
+    recent = days.read(DayRange(DayRange.spanning(fresh, "day").first, CLOCK_DAYS.last))
+    affected = of_vehicles(recent, fresh).join(first_fresh, "vehicle_id")
+    affected = affected.where("day >= first_fresh").drop("first_fresh", "revision")
+
+    # The day to go on from precedes the first affected one, or else is the vehicle's last.
+    beyond_last = of_vehicles(last_days.read(), fresh).selectExpr("vehicle_id", "day + 1", "day")
+    links = affected.select(*VEHICLE_DAY, "previous_day").union(beyond_last)
+    anchor = F.min_by("previous_day", "day").alias("day")
+    anchors = materialize(links.groupBy("vehicle_id").agg(anchor))
+    settled = days.read(days.partitions_of(anchors)).join(anchors, VEHICLE_DAY, "left_semi")
 
     untouched = affected.select(fresh.columns).join(fresh, VEHICLE_DAY, "left_anti")
-    chained = subject.chain(untouched.unionByName(fresh), subject.closing_state(settled))
+    chained = (
+        subject.chain(untouched.unionByName(fresh), subject.closing_state(settled))
+        .join(anchors.withColumnRenamed("day", "anchor"), "vehicle_id", "left")
+        .withColumn("previous_day", F.coalesce(day_before, "anchor"))
+    )
     return chained.select(affected.columns).subtract(affected)
+
+
+def _last_days(days: DataFrame) -> DataFrame:
+    return days.groupBy("vehicle_id").agg(F.max("day").alias("day"))

@@ -11,7 +11,7 @@ from trailerlake.execution import cached
 from trailerlake.functions.lists import nulls_last_key, record
 from trailerlake.functions.tires import is_valid_slot, tire_position
 from trailerlake.plans.tires.readings import readings, tire_payloads
-from trailerlake.sources.merges import accumulate, insert_first
+from trailerlake.sources.merges import insert_first
 from trailerlake.sources.tables import PartitionedTable, Store, VersionedTable
 from trailerlake.streaming.routing import TRAILER, routed_to
 
@@ -26,7 +26,7 @@ def detail_table(store: Store) -> VersionedTable:
 
 def daily_extreme_table(store: Store) -> VersionedTable:
     """The lowest pressure and highest temperature per vehicle and UTC day."""
-    return store.versioned("live_tire_days", "reading_day")
+    return store.versioned("live_tire_days", "reading_day", fold=_extremes)
 
 
 def message_folder(store: Store) -> PartitionedTable:
@@ -63,7 +63,7 @@ def store_daily_extremes(store: Store, routed: DataFrame) -> None:
         "temperature AS max_temperature",
         "message_id AS first_message_id",
     )
-    accumulate(daily_extreme_table(store), values, _extremes)
+    daily_extreme_table(store).append(_extremes(values))
 
 
 def _extremes(values: DataFrame) -> DataFrame:
