@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, values
-from trailerlake.operators.hierarchy import ancestors
+from trailerlake.operators.hierarchy import ancestors, subtree_sums
 from trailerlake.operators.intervals import join_ranges, tag_with_interval
 from trailerlake.operators.parsing import parse_json_column
 from trailerlake.operators.ranking import top_ranks
@@ -91,6 +91,19 @@ def test_ancestors_of_a_deep_chain_and_a_random_graph_with_cycles(spark):
 
     nodes = spark.createDataFrame(list(parents.items()), "id long, parent long")
     assert values(ancestors(nodes, "id", "parent"), "node", "ancestor", "depth") == sorted(expected)
+    some = ancestors(nodes, "id", "parent", starts=nodes.where("id % 10 = 0"))
+    assert values(some, *some.columns) == sorted(pair for pair in expected if pair[0] % 10 == 0)
+
+    sums = subtree_sums(nodes.withColumn("own", F.col("id") + 1), "id", "parent", ["own"])
+    assert values(sums, "id", "own") == [
+        (top, sum(node + 1 for node, ancestor, _ in expected if ancestor == top)) for top in parents
+    ]
+
+
+def test_a_chain_of_twenty_thousand_is_summed_without_pairs(spark):
+    chain = spark.range(20_000).selectExpr("id", "id + 1 AS parent", "1L AS size")
+    sums = subtree_sums(chain, "id", "parent", ["size"])
+    assert values(sums, "id", "size") == [(node, node + 1) for node in range(20_000)]
 
 
 def test_only_a_whole_json_object_is_parsed(spark):

@@ -1,34 +1,78 @@
-"""Ancestors in a parent-child table of any depth."""
+"""Ancestors and subtree sums in a parent-child table of any depth.
+
+A parent that is no node ends the chain, and members of a cycle are each other's ancestors. Each
+pass doubles the number of steps that a node's pointer jumps, so a depth of n takes log(n) passes.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailerlake.execution import materialize
 
 
-def ancestors(nodes: DataFrame, node: str, parent: str) -> DataFrame:
+def ancestors(
+    nodes: DataFrame, node: str, parent: str, starts: DataFrame | None = None
+) -> DataFrame:
     """Every `node` with each `ancestor`, itself included, and the least `depth` between them.
 
-    A parent that is no node ends the chain, and members of a cycle are each other's ancestors.
-    Each pass doubles the known depth: a node's farthest known ancestor lends it its own
-    ancestors. That takes log(depth) passes and makes each pair about once.
+    With `starts`, a table of nodes, only their pairs are made; any other node costs one row.
     """
-    edges = nodes.selectExpr(f"{node} AS node", f"{parent} AS ancestor", "1 AS depth")
-    selves = edges.selectExpr("node", "node AS ancestor", "0 AS depth")
-    known = materialize(
-        edges.where("node != ancestor").join(selves.select("ancestor"), "ancestor", "left_semi")
-    )
+    chosen = nodes if starts is None else nodes.join(starts.select(node), node, "left_semi")
+    selves = chosen.selectExpr(node, node, "0", "false").toDF("node", "ancestor", "depth", "jump")
+    jumps = _pointers(nodes, node, parent).where("node != target")
+    rows = materialize(selves.union(jumps.selectExpr("node", "target", "1", "true")))
+
+    # The pairs are known up to a depth of `reach - 1`, and each jump leads `reach` steps further.
     reach = 1
-    while not (frontier := known.where(f"depth = {reach}")).isEmpty():
-        beyond = (
-            frontier.selectExpr("node", "ancestor AS via")
-            .join(known.withColumnRenamed("node", "via"), "via")
-            .where("node != ancestor")
-            .selectExpr("node", "ancestor", f"depth + {reach} AS depth")
+    while not rows.where(f"NOT jump AND depth = {reach - 1}").isEmpty():
+        onward = rows.where("jump").selectExpr("node AS ancestor", "ancestor AS target")
+        further = rows.join(onward, "ancestor").selectExpr(
+            "node", "target AS ancestor", f"depth + {reach} AS depth", "jump"
         )
-        pairs = known.unionByName(beyond).groupBy("node", "ancestor")
-        known = materialize(pairs.agg(F.min("depth").alias("depth")))
+        merged = further.unionByName(rows.where("NOT jump")).groupBy("node", "ancestor", "jump")
+        rows = materialize(merged.agg(F.min("depth").alias("depth")))
         reach *= 2
-    return selves.unionByName(known)
+    return rows.where("NOT jump").drop("jump")
+
+
+def subtree_sums(nodes: DataFrame, node: str, parent: str, values: Sequence[str]) -> DataFrame:
+    """Each node with the sums of `values` over itself and all nodes below it, one row per node.
+
+    In each pass a node hands its sums so far to the node that its pointer has reached. Pointers
+    that never leave the table end up on a cycle, whose members all get the sums of its whole tree.
+    """
+    sums = [F.sum(name).cast(nodes.schema[name].dataType).alias(name) for name in values]
+    own = materialize(_pointers(nodes, node, parent, *values).selectExpr("*", "node AS least"))
+    # While a tree is unfinished, each pass ends some of its pointers. A cycle needs as many steps
+    # as it has nodes below it.
+    rows, reach, before = own, 1, None
+    while climbing := rows.where("target IS NOT NULL").count():
+        if climbing == before and climbing <= reach:
+            break
+        handed = rows.where("target IS NOT NULL").selectExpr("target AS node", *values)
+        totals = handed.union(rows.select("node", *values)).groupBy("node").agg(*sums)
+        onward = rows.selectExpr("node AS target", "target AS next", "least AS least_ahead")
+        pointers = rows.join(onward, "target").selectExpr(
+            "node", "next AS target", "least(least, least_ahead) AS least"
+        )
+        rows = materialize(totals.join(pointers, "node", "left"))
+        reach, before = 2 * reach, climbing
+
+    # A cycle is named by its least member, which each of its members has passed by now.
+    targets = rows.selectExpr("target AS node").distinct()
+    members = rows.join(targets, "node", "left_semi").selectExpr("node", "least AS cycle")
+    below = rows.select("node", "target").join(members.toDF("target", "cycle"), "target")
+    cycle_totals = own.join(below.drop("target"), "node").groupBy("cycle").agg(*sums)
+    on_cycles = members.join(cycle_totals, "cycle").select("node", *values)
+    in_trees = rows.join(targets, "node", "left_anti").select("node", *values)
+    return in_trees.union(on_cycles).withColumnRenamed("node", node)
+
+
+def _pointers(nodes: DataFrame, node: str, parent: str, *carried: str) -> DataFrame:
+    """Each `node` with its parent as `target`, or null if that is no node."""
+    known = nodes.selectExpr(f"{node} AS {parent}", f"{node} AS target")
+    return nodes.join(known, parent, "left").selectExpr(f"{node} AS node", "target", *carried)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailerlake.execution import materialize
+from trailerlake.operators.hierarchy import subtree_sums
 from trailerlake.plans.conduct.infractions import HARSH_BRAKING, LATERAL, SPEEDING
-from trailerlake.plans.register.customers import coverage, equipped_vehicles
+from trailerlake.plans.register.customers import equipped_vehicles
 from trailerlake.plans.trips.segments import TRIP, tag_with_trips
 from trailerlake.plans.trips.summaries import per_trip
 
@@ -48,7 +49,7 @@ def fleet_rollup(
 ) -> DataFrame:
     """Vehicles, trips, distance and infractions of each customer and all customers below it.
 
-    The facts are summed per owner first, so only one row per owner travels up the tree.
+    The facts are summed per owner first. From then on there is one row per customer, at any depth.
     """
     travel = routes.groupBy("vehicle_id").agg(
         F.count("*").alias("trip_count"),
@@ -60,18 +61,16 @@ def fleet_rollup(
         equipped_vehicles(vehicles)
         .join(travel, "vehicle_id", "left")
         .join(conduct, "vehicle_id", "left")
-        .groupBy("owner_id")
-        .agg(F.count("*").alias("owned"), *sums)
+        .groupBy(F.col("owner_id").alias("customer_id"))
+        .agg(F.count("*").alias("vehicle_count"), *sums)
     )
+    values = ["vehicle_count", *_TOTALS]
+    tree = customers.select("customer_id", "parent_id")
+    own = materialize(tree.join(per_owner, "customer_id", "left").fillna(0, values))
     return (
-        coverage(customers)
-        .join(per_owner, "owner_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.expr("zeroifnull(sum(owned)) AS vehicle_count"),
-            F.expr("zeroifnull(sum(owned) FILTER (WHERE depth = 0)) AS own_vehicles"),
-            *sums,
-        )
+        subtree_sums(own, "customer_id", "parent_id", values)
+        .join(own.selectExpr("customer_id", "vehicle_count AS own_vehicles"), "customer_id")
         .withColumn("distance_km", F.col("distance_km").cast("double"))
+        .select("customer_id", "vehicle_count", "own_vehicles", *_TOTALS)
         .selectExpr("*", "try_divide(100 * infraction_count, distance_km) AS infractions_per_100km")
     )

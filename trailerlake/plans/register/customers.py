@@ -9,12 +9,6 @@ from trailerlake.operators.hierarchy import ancestors
 from trailerlake.plans.register.vehicles import ON_BOARD, devices
 
 
-def coverage(customers: DataFrame) -> DataFrame:
-    """Each customer with every `owner_id` at or below it, and the `depth` down to that owner."""
-    pairs = ancestors(customers, "customer_id", "parent_id")
-    return pairs.selectExpr("ancestor AS customer_id", "node AS owner_id", "depth")
-
-
 def equipped_vehicles(vehicles: DataFrame) -> DataFrame:
     """The vehicles in service that carry a device, with their `owner_id`."""
     equipped = F.exists(devices(), lambda device: device["placement"] == ON_BOARD)
@@ -24,5 +18,8 @@ def equipped_vehicles(vehicles: DataFrame) -> DataFrame:
 
 def customer_vehicles(customers: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Every customer's own vehicles and those of all customers below it."""
-    covered = coverage(customers).join(equipped_vehicles(vehicles), "owner_id")
-    return covered.select("customer_id", "vehicle_id", "owner_id", "depth")
+    owned = equipped_vehicles(vehicles)
+    owners = owned.selectExpr("owner_id AS customer_id")
+    pairs = ancestors(customers, "customer_id", "parent_id", starts=owners)
+    covered = pairs.selectExpr("ancestor AS customer_id", "node AS owner_id", "depth")
+    return covered.join(owned, "owner_id").select("customer_id", "vehicle_id", "owner_id", "depth")
