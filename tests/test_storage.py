@@ -151,3 +151,5 @@ def test_topic_records_become_frames_and_rows_become_records(spark):
     (record,) = rows_of(topics.as_records(frames.where("payload IS NOT NULL"), "frame_id"))
     assert record["key"] == "70002"
     assert json.loads(record["value"]) == {"frame_id": 70_002, "payload": "01FD"}
+    with pytest.raises(Exception, match="topic partitions"):
+        topics.as_messages(records.withColumn("partition", records.partition + 9998)).collect()

@@ -46,8 +46,10 @@ def as_messages(records: DataFrame) -> DataFrame:
 
     The id keeps the order within a partition, and so within a vehicle if that is the topic's key.
     """
+    too_many = f"raise_error('Message ids allow for {MAX_TOPIC_PARTITIONS} topic partitions.')"
+    partition = f"IF(`partition` < {MAX_TOPIC_PARTITIONS}, `partition`, {too_many})"
     return records.selectExpr(
-        f"`offset` * {MAX_TOPIC_PARTITIONS} + `partition` AS message_id",
+        f"`offset` * {MAX_TOPIC_PARTITIONS} + {partition} AS message_id",
         "`timestamp` AS received_at",
         "make_valid_utf8(string(value)) AS body",
     )
