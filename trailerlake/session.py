@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Mapping
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -32,6 +34,8 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Unlike the default INT96, this type has statistics, so filters on times can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
@@ -69,5 +73,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, unused place inside the shared folder."""
-    return f"{shared_folder(spark)}/trailerlake-{uuid.uuid4().hex}"
+    """A new, unused place inside the shared folder. It is released when the application ends."""
+    return f"{_own_folder(spark.sparkContext, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+@cache
+def _own_folder(context: SparkContext, shared: str) -> str:
+    """Made anew for this application, and named in full, with its file system."""
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{shared}/trailerlake-{uuid.uuid4().hex}")
+    system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return system.makeQualified(path).toString()
