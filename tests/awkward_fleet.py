@@ -177,6 +177,15 @@ class _Fleet:
                 self.row("process_runs", process_name=pick("ab"), parameters=pick([None, "", "x"]))
                 for _ in range(300)
             ],
+            "brake_score_history": [
+                self.row(
+                    "brake_score_history",
+                    score_id=n,
+                    vehicle_id=pick([*VEHICLES, None]),
+                    flagged=n % 7 == 0,
+                )
+                for n in range(400)
+            ],
         }
 
     def row(self, table: str, **given) -> dict:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from datetime import timedelta
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from tests.builders import at, brakings, frame, naive, payloads, position, scored_vehicle
 from tests.comparison import assert_same_rows, defined_rows, rows_of, sql_rows, values
 from tests.faults import stopped_before_commit
+from tests.traffic import traffic_of
 from trailerlake.execution import materialize
 from trailerlake.operators.robust_fit import huber_estimates
 from trailerlake.periods import DayRange
@@ -94,6 +96,34 @@ class PlainScoring:
             }
         return list(latest.values())
 
+    def weeks(self, vehicle_id: int) -> list[dict]:
+        by_week, rows = defaultdict(list), []
+        for score in self.scores():
+            if score["vehicle_id"] == vehicle_id:
+                day = score["score_time"].date()
+                by_week[day - timedelta(day.weekday())].append(score)
+        closing = {
+            window["last_time"]: self.events[vehicle_id][window["window_no"] + 198]
+            for window, _ in self.fitted
+            if window["vehicle_id"] == vehicle_id
+        }
+        for week, scores in sorted(by_week.items()):
+            known = [score["performance"] for score in scores if score["performance"] is not None]
+            latest = scores[-1] | closing[scores[-1]["score_time"]]
+            copied = ("vehicle_id", "score_time", "performance", "confidence_range")
+            rows.append(
+                {
+                    **{name: latest[name] for name in (*copied, *scoring.LAST_BRAKING)},
+                    "week_start": week,
+                    "score_count": len(scores),
+                    "singular_count": len(scores) - len(known),
+                    "min_performance": min(known, default=None),
+                    "mean_performance": np.mean(known) if known else None,
+                    "previous_mean": rows[-1]["mean_performance"] if rows else None,
+                }
+            )
+        return rows
+
     def standing(self, vehicle_id: int) -> dict:
         events = self.events[vehicle_id]
         pending = events[-199:]
@@ -131,6 +161,11 @@ def test_standings_after_two_runs(spark, plain):
     assert_same_rows(queries.brake_incremental_scoring(spark, plain.folder), expected)
 
 
+def test_weekly_health_after_two_runs_in_arrival_order(spark, plain):
+    expected = [week for vehicle_id in plain.max_loads for week in plain.weeks(vehicle_id)]
+    assert_same_rows(queries.brake_health_report(spark, plain.folder), expected)
+
+
 def test_a_stop_between_scoring_and_marking_loses_and_doubles_nothing(store, awkward, monkeypatch):
     events = materialize(queries.brake_event_kinematics(store.spark, awkward.folder))
     early = events.where("message_time < timestamp'2024-03-16 03:00:00'")
@@ -156,7 +191,7 @@ def test_a_window_is_scored_if_the_next_one_of_its_time_has_a_gap(spark):
         "timestamp_seconds(id) AS brake_time",
         "double(1 + id) AS pressure_bar",
         "double(20 - id) AS load_t",
-        "50D AS distance_m",
+        "0D AS slope",
         "0.5D AS retarder_share",
         "IF(id < 3, pressure_bar / 4, NULL) AS brake",
     )
@@ -235,10 +270,49 @@ def test_a_load_change_flags_old_scores_and_restarts_the_window(store, dataset):
     change = {"vehicle_id": 1, "version_no": 1, "low_load": 1, "date_from": at("05 08:30:00")}
     data = dataset(positions=positions, brake_frames=frames, vehicles=[scored_vehicle(1)])
     jobs.store_events(store, data.table("brake_frames"))
-    for versions in ([], [change]):
+    for versions in ([], [change], [change, change | {"version_no": 2}]):
         history = dataset(vehicle_versions=versions).table("vehicle_versions")
         jobs.score_stored_events(store, data.positions, data.vehicles, history)
 
     assert values(jobs.score_table(store).read(), "outdated") == [False] * 2 + [True] * 4
-    assert jobs.event_table(store).read().count() == 210
+    assert values(jobs.event_table(store).read(), "outdated") == [False] * 4 + [True] * 206
     assert values(jobs.scoring_standings(store, data.vehicles), "events_needed") == [196]
+
+
+def daily_brakings(spark, vehicle_id: int, *days: int, without_value: int | None = None):
+    """One usable braking on each of these days of January 1970."""
+    return spark.sql(f"VALUES {', '.join(map(str, days))} AS days(day)").selectExpr(
+        f"{vehicle_id}L AS vehicle_id",
+        f"{100 * vehicle_id}L + day AS frame_id",
+        "make_timestamp(1970, 1, day, 0, 0, 0) AS message_time",
+        "message_time AS brake_time",
+        "double(1 + day % 4) AS pressure_bar",
+        "double(day) AS load_t",
+        "0.5D AS retarder_share",
+        "day / 100 AS slope",
+        f"IF(day = {without_value or 0}, NULL, pressure_bar / 4) AS brake",
+    )
+
+
+def test_late_brakings_correct_just_the_scores_that_they_belong_to(spark, store, dataset):
+    vehicles = dataset(vehicles=[scored_vehicle(1), scored_vehicle(2)]).vehicles
+
+    def windows_after(*days: int, **options) -> list[tuple[int, int]]:
+        jobs.score_new_events(store, daily_brakings(spark, 1, *days, **options), vehicles, size=3)
+        scores = jobs.score_table(store).read().where("vehicle_id = 1")
+        return [(first.day, last.day) for first, last in values(scores, "first_time", "score_time")]
+
+    jobs.score_new_events(store, daily_brakings(spark, 2, 8, 9, 10), vehicles, size=3)
+    assert windows_after(2, 4, 6, 8, 10, 12) == [(2, 6), (4, 8), (6, 10), (8, 12)]
+    assert windows_after(7) == [(2, 6), (4, 7), (6, 8), (7, 10), (8, 12)]
+    assert windows_after(1, 11, without_value=11) == [(1, 4), (2, 6), (4, 7), (6, 8), (7, 10)]
+    assert windows_after(3)[:3] == [(1, 3), (2, 4), (3, 6)]
+    assert values(jobs.score_table(store).read().where("vehicle_id = 2"), "slope") == [0.1]
+
+
+def test_a_regular_run_opens_no_consumed_braking_and_no_old_score(spark, store, dataset):
+    vehicles = dataset(vehicles=[scored_vehicle(1)]).vehicles
+    jobs.score_new_events(store, daily_brakings(spark, 1, *range(1, 30)), vehicles, size=3)
+    with traffic_of(store) as traffic:
+        jobs.score_new_events(store, daily_brakings(spark, 1, 30), vehicles, size=3)
+    assert (sum(traffic.opened.values()), sum(traffic.written.values())) == (2, 4)

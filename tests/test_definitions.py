@@ -19,6 +19,7 @@ WITHOUT_DEFINITION = {
     "brake_model_fit",
     "brake_performance_scores",
     "brake_incremental_scoring",
+    "brake_health_report",
     "arrival_delay_quantiles",
     "tire_pressure_quantiles",
     "fleet_distinct_counts",

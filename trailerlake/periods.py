@@ -84,6 +84,32 @@ class DayRange:
         return self.split(self.last - (self.last - self.first).days // 2 * ONE_DAY)
 
 
+@dataclass(frozen=True)
+class DaySet(DayRange):
+    """Some days of a range, with gaps that `holds` leaves out."""
+
+    days: frozenset[date]
+
+    @classmethod
+    def of(cls, rows: DataFrame, day: Column | str) -> DayRange:
+        """The clock days that rows have, as a plain range if there is no gap between them."""
+        days = {found for (found,) in rows.select(day).distinct().collect()} or {CLOCK_DAYS.first}
+        first, last = min(days), max(days)
+        has_gaps = len(days) <= (last - first).days
+        return cls(first, last, frozenset(days)) if has_gaps else DayRange(first, last)
+
+    def __contains__(self, day: object) -> bool:
+        return super().__contains__(day) and date.fromisoformat(str(day)) in self.days
+
+    def holds(self, column: str) -> Column:
+        listed = ", ".join(f"DATE '{day}'" for day in sorted(self.days))
+        return F.expr(f"{column} IN ({listed})")
+
+    def widen(self, before: int, after: int) -> DaySet:
+        near = {day + step * ONE_DAY for day in self.days for step in range(-before, after + 1)}
+        return DaySet(min(near), max(near), frozenset(near))
+
+
 # Every day that a unit's 32-bit clock can show.
 CLOCK_DAYS = DayRange(date(1970, 1, 1), date(2106, 2, 7))
 

@@ -83,9 +83,13 @@ def load_changes(versions: DataFrame) -> DataFrame:
 
 
 def flag_outdated(rows: DataFrame, versions: DataFrame, time: str = "message_time") -> DataFrame:
-    """Set `change_time`, and `outdated` on the brakings or scores up to that time."""
+    """Set `change_time`, and `outdated` on the brakings or scores up to that time.
+
+    A flag that the rows already have stays, even if the newest version changes nothing.
+    """
+    flagged = F.col("outdated") if "outdated" in rows.columns else F.lit(False)
     return (
-        rows.drop("change_time", "outdated")
+        rows.drop("change_time")
         .join(load_changes(versions), "vehicle_id", "left")
-        .selectExpr("*", f"({time} <= change_time) IS TRUE AS outdated")
+        .withColumn("outdated", flagged | F.expr(f"({time} <= change_time) IS TRUE"))
     )

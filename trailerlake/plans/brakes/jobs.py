@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,12 @@ from trailerlake.periods import CLOCK_DAYS, DayRange
 from trailerlake.plans.brakes import enrichment, scoring
 from trailerlake.plans.brakes.frames import EVENT_KEY, decode_frames, rejected_frames
 from trailerlake.plans.brakes.kinematics import kinematics, kinematics_from_frames
+from trailerlake.plans.brakes.queue import ScoringQueue
+from trailerlake.plans.register.vehicles import of_vehicles
 from trailerlake.sources.merges import append_unseen, insert_first, upsert
 from trailerlake.sources.positions import sent_on
 from trailerlake.sources.tables import Store, VersionedTable
 
-# How far a usable braking has come. It is retired if the load settings change while it waits.
-_PENDING, _CONSUMED, _RETIRED = "pending", "consumed", "retired"
-
 FLAG_COLUMNS = ("change_time", "outdated")
 _NOT_FLAGGED = ("timestamp(NULL) AS change_time", "false AS outdated")
 
@@ -69,14 +70,39 @@ def enrich_stored_events(
     table.replace_days(stored.where("vehicle_id IS NOT NULL").unionByName(enriched), days)
 
 
-def flag_stored_events(store: Store, versions: DataFrame) -> None:
-    """Flag the brakings from before their vehicle's last load change. None is deleted."""
-    _flag_stored(event_table(store), versions, "message_time", ["frame_id"])
+def flag_stored_events(store: Store, versions: DataFrame, days: DayRange = CLOCK_DAYS) -> None:
+    """Flag the brakings from before their vehicle's last load change."""
+    flag_stored(event_table(store), versions, "message_time", days)
+
+
+def flag_stored_scores(table: VersionedTable, vehicles: DataFrame, versions: DataFrame) -> None:
+    """Flag the scores of eligible vehicles from before their last load change, in any table."""
+    flag_stored(table, of_vehicles(versions, enrichment.eligible_vehicles(vehicles)), "score_time")
 
 
-def flag_stored_scores(store: Store, versions: DataFrame) -> None:
-    """Flag the scores from before their vehicle's last load change. None is deleted."""
-    _flag_stored(score_table(store), versions, "score_time", scoring.SCORE_KEY)
+def flag_stored(
+    table: VersionedTable, versions: DataFrame, time: str, partitions: Container[str] | None = None
+) -> None:
+    """Set the `FLAG_COLUMNS`, rewriting only partitions in which they change.
+
+    No row is deleted and no flag is cleared.
+    """
+    flags = f"struct({', '.join(FLAG_COLUMNS)})"
+    stored = table.read(partitions).selectExpr("*", f"{flags} AS stored")
+    changed = enrichment.flag_outdated(stored, versions, time).where(f"{flags} != stored")
+    if touched := table.partitions_of(changed):
+        rows = table.read(touched)
+        flagged = enrichment.flag_outdated(rows, versions, time).select(rows.columns)
+        table.replace_partitions(flagged, touched)
+
+
+def import_score_history(store: Store, history: DataFrame) -> VersionedTable:
+    """Take over the scores that an earlier system stored, with the flags that it had set."""
+    table = store.versioned("brake_score_history", "score_month")
+    added = "timestamp(NULL) AS change_time", "flagged AS outdated"
+    by_month = history.selectExpr("*", *added, "trunc(score_time, 'month') AS score_month")
+    append_unseen(table, by_month, ["score_id"])
+    return table
 
 
 def score_frames(
@@ -84,7 +110,8 @@ def score_frames(
 ) -> None:
     """Go all the way from raw frames to the score table."""
     events = kinematics_from_frames(frames, positions, vehicles, versions)
-    _store_scores(store, scoring.number_events(events), vehicles, scoring.WINDOW_SIZE)
+    rows = _score_rows(scoring.number_events(events), vehicles, scoring.WINDOW_SIZE)
+    upsert(score_table(store), rows, scoring.SCORE_KEY)
 
 
 def score_stored_events(
@@ -97,67 +124,65 @@ def score_stored_events(
     """The regular run on the event table: enrich, flag, and score the windows that are new.
 
     It takes in the brakings sent on `days`. Ranges may overlap from run to run, so give it as many
-    recent days as frames and positions can be late; then it doesn't read the whole history.
+    recent days as frames and positions can be late. Older days are read only after a vehicle's load
+    settings have changed, or as far as the windows of a late braking reach back.
     """
     enrich_stored_events(store, positions, vehicles, days)
-    flag_stored_events(store, versions)
-    queue = _scoring_queue(store)
-    if queue.partitions():
-        waiting = enrichment.flag_outdated(queue.read([_PENDING]), versions)
-        progress = f"IF(outdated, '{_RETIRED}', progress) AS progress"
-        queue.replace_partitions(waiting.selectExpr(*scoring.MODEL_INPUTS, progress), [_PENDING])
+    queue, changes = ScoringQueue(store), enrichment.load_changes(versions)
+    if queue.knows(changes):
+        flag_stored_events(store, versions, days)
+    else:
+        flag_stored_events(store, versions)
+        if score_table(store).partitions():
+            flag_stored_scores(score_table(store), vehicles, versions)
+        queue.retire(changes)
     usable = kinematics(event_table(store).read(days), enrichment.eligible_vehicles(vehicles))
     score_new_events(store, usable, vehicles)
-    flag_stored_scores(store, versions)
 
 
 def score_new_events(
     store: Store, new_events: DataFrame, vehicles: DataFrame, size: int = scoring.WINDOW_SIZE
 ) -> None:
-    """Add usable brakings, score the windows that they complete, and mark what is used up.
+    """Add usable brakings, score the windows that they complete or change, and mark what is used.
 
-    Only unconsumed brakings are fitted: those that came since the last run, and fewer than `size`
-    older ones per vehicle. Scores are stored before the marks, so after a stop in between, the
-    next run fits the same windows again and overwrites their scores.
+    A run fits the brakings that came since the last one, and fewer than `size` older ones per
+    vehicle. After a late braking, that vehicle's scores are made anew from its time on. Scores are
+    stored before the marks, so after a stop in between, the same call does the same again.
     """
-    queue = _scoring_queue(store)
-    arrivals = new_events.select(scoring.MODEL_INPUTS)
-    if queue.partitions():
-        since = DayRange.spanning(arrivals, F.to_date("message_time")).start
-        taken_in = queue.read().where(F.col("message_time") >= since).select("frame_id")
-        arrivals = arrivals.join(taken_in, "frame_id", "left_anti")
-    queue.append(arrivals.withColumn("progress", F.lit(_PENDING)))
-
-    numbered = scoring.number_events(queue.read([_PENDING]))
-    _store_scores(store, numbered, vehicles, size)
-    progress = f"IF(consumed, '{_CONSUMED}', '{_PENDING}') AS progress"
-    marked = scoring.with_consumed(numbered, size).selectExpr(*scoring.MODEL_INPUTS, progress)
-    queue.replace_partitions(marked, [_PENDING])
+    queue, table = ScoringQueue(store), score_table(store)
+    work = queue.work_for(new_events)
+    if table.version() and work.since.isEmpty():
+        return
+    numbered = scoring.number_events(work.events)
+    rows = _score_rows(numbered, vehicles, size)
+    _replace_scores(table, rows, work.since)
+    queue.settle(work, scoring.with_consumed(numbered, size))
 
 
 def scoring_standings(
     store: Store, vehicles: DataFrame, size: int = scoring.WINDOW_SIZE
 ) -> DataFrame:
     """Where every eligible vehicle stands after the runs of `score_new_events` so far."""
-    events = _scoring_queue(store).read([_PENDING, _CONSUMED])
-    events = events.withColumn("consumed", F.col("progress") == _CONSUMED)
-    eligible = enrichment.eligible_vehicles(vehicles)
+    eligible, events = enrichment.eligible_vehicles(vehicles), ScoringQueue(store).events()
     return scoring.standings(eligible, events, score_table(store).read(), size)
 
 
-def _scoring_queue(store: Store) -> VersionedTable:
-    return store.versioned("brake_scoring_events", "progress")
+def _score_rows(numbered: DataFrame, vehicles: DataFrame, size: int) -> DataFrame:
+    rows = scoring.scores(numbered, enrichment.eligible_vehicles(vehicles), size)
+    return rows.selectExpr("*", *_NOT_FLAGGED, "date(score_time) AS score_day")
 
 
-def _store_scores(store: Store, numbered: DataFrame, vehicles: DataFrame, size: int) -> None:
-    rows = scoring.scores(numbered, enrichment.eligible_vehicles(vehicles), size).selectExpr(
-        "*", *_NOT_FLAGGED, "date(score_time) AS score_day"
-    )
-    upsert(score_table(store), rows, scoring.SCORE_KEY)
+def _replace_scores(table: VersionedTable, rows: DataFrame, since: DataFrame) -> None:
+    """Make `rows` the scores of each listed vehicle from its time `since` on."""
+    if not table.partitions():
+        table.append(rows)
+        return
 
+    def part(scores: DataFrame, condition: str) -> DataFrame:
+        return scores.join(since, "vehicle_id", "left").where(condition).drop("since")
 
-def _flag_stored(table: VersionedTable, versions: DataFrame, time: str, keys: list[str]) -> None:
-    flags = "struct(change_time, outdated)"
-    stored = table.read().where("vehicle_id IS NOT NULL").selectExpr("*", f"{flags} AS stored")
-    changed = enrichment.flag_outdated(stored, versions, time).where(f"{flags} != stored")
-    upsert(table, changed.drop("stored"), keys)
+    redone = "score_time >= since"
+    recent = DayRange(DayRange.spanning(since, F.to_date("since")).first, CLOCK_DAYS.last)
+    touched = table.partitions_of(part(table.read(recent), redone))
+    kept = part(table.read(touched), f"({redone}) IS NOT TRUE")
+    table.replace_partitions(part(rows, redone).unionByName(kept), touched)

@@ -113,3 +113,36 @@ def brake_incremental_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     for days in history_then_recent(SNAPSHOT_TIME):
         jobs.score_new_events(store, by_day.where(days.holds("message_day")), data.vehicles)
     return jobs.scoring_standings(store, data.vehicles)
+
+
+def brake_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trailer's brakes week by week: least and mean performance, trend and latest score.
+
+    The frames are scored in two runs in the order of their arrival, so the second has to correct
+    the scores that its late brakings belong to.
+    """
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    frames, *others = _inputs(data)
+    (middle,) = frames.select(F.percentile_approx("frame_id", 0.5)).first()
+    for arrived in (F.col("frame_id") <= middle, F.col("frame_id") > middle):
+        jobs.store_events(store, frames.where(arrived))
+        jobs.score_stored_events(store, *others)
+    return scoring.weekly_health(jobs.score_table(store).read())
+
+
+def brake_score_load_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored brake score, and whether it is outdated by a change of the load settings.
+
+    Flags of earlier runs stay; `newly_flagged` marks those that this run has set.
+    """
+    data = Dataset(spark, data_dir)
+    table = jobs.import_score_history(Store.scratch(spark), data.table("brake_score_history"))
+    jobs.flag_stored_scores(table, data.vehicles, data.table("vehicle_versions"))
+    return table.read().selectExpr(
+        "score_id",
+        "vehicle_id",
+        "score_time",
+        "performance",
+        *jobs.FLAG_COLUMNS,
+        "outdated AND NOT flagged AS newly_flagged",
+    )

@@ -23,7 +23,7 @@ USUAL_RETARDER_SHARE = 0.3
 SCORE_KEY = ["vehicle_id", "score_time"]
 EVENT_ORDER = ["message_time", "brake_time", "frame_id"]
 # Values of the braking that closes a window, which are stored with its score.
-LAST_BRAKING = ["load_t", "distance_m", "retarder_share"]
+LAST_BRAKING = ["load_t", "retarder_share", "slope"]
 MODEL_INPUTS = ["vehicle_id", *EVENT_ORDER, "pressure_bar", "brake", *LAST_BRAKING]
 WINDOW_COLUMNS = [
     "vehicle_id",
@@ -100,10 +100,35 @@ def scores(numbered: DataFrame, eligible: DataFrame, size: int = WINDOW_SIZE) ->
 
 
 def with_consumed(numbered: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
-    """Mark as `consumed` the brakings that have begun a window, and so are in no later one."""
+    """Mark as `consumed` the brakings that have begun a window, and so are in no later one.
+
+    A braking that ends a window gets the time of that window's first one as `window_from`.
+    """
     counts = numbered.groupBy("vehicle_id").count()
-    consumed = f"event_no + {size - 1} <= count AS consumed"
-    return numbered.join(counts, "vehicle_id").selectExpr(*MODEL_INPUTS, consumed)
+    firsts = numbered.selectExpr(
+        "vehicle_id", f"event_no + {size - 1} AS event_no", "message_time AS window_from"
+    )
+    return (
+        numbered.join(counts, "vehicle_id")
+        .join(firsts, ["vehicle_id", "event_no"], "left")
+        .selectExpr(*MODEL_INPUTS, "window_from", f"event_no + {size - 1} <= count AS consumed")
+    )
+
+
+def weekly_health(score_rows: DataFrame) -> DataFrame:
+    """Each vehicle's scores by week from Monday: their spread, their trend and the latest one."""
+    latest = F.struct("score_time", "performance", "confidence_range", *LAST_BRAKING)
+    week = F.trunc(F.to_date("score_time"), "week").alias("week_start")
+    weeks = score_rows.groupBy("vehicle_id", week).agg(
+        F.count("*").alias("score_count"),
+        F.count_if(F.isnull("performance")).alias("singular_count"),
+        F.min("performance").alias("min_performance"),
+        F.avg("performance").alias("mean_performance"),
+        F.max_by(latest, "score_time").alias("latest"),
+    )
+    by_week = Window.partitionBy("vehicle_id").orderBy("week_start")
+    previous = F.lag("mean_performance").over(by_week)
+    return weeks.withColumn("previous_mean", previous).selectExpr("* EXCEPT (latest)", "latest.*")
 
 
 def standings(

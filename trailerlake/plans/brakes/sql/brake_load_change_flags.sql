@@ -1,17 +1,5 @@
--- uses: brake_event_enrichment
-WITH versions AS (
-    SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY version_no DESC) AS age
-    FROM vehicle_versions
-)
+-- uses: brake_event_enrichment, load_changes
 SELECT frame_id, vehicle_id, message_time, change_time,
        coalesce(message_time <= change_time, false) AS outdated
-FROM brake_event_enrichment
-LEFT JOIN (
-    SELECT newest.vehicle_id, newest.date_from::TIMESTAMP AS change_time
-    FROM versions newest
-    LEFT JOIN versions older ON older.vehicle_id = newest.vehicle_id AND older.age = 2
-    WHERE newest.age = 1
-      AND (newest.max_load_kg <> older.max_load_kg
-           OR coalesce(newest.low_load, 0) <> coalesce(older.low_load, 0))
-) USING (vehicle_id)
+FROM brake_event_enrichment LEFT JOIN load_changes USING (vehicle_id)
 WHERE vehicle_id IS NOT NULL

@@ -161,6 +161,10 @@ SOURCE_TABLES = {
     "brake_frames": """
         frame_id bigint, software_version string, unit_identifier string, session_key string,
         payload string, protocol_version string, reception_date_time string""",
+    "brake_score_history": """
+        score_id bigint, vehicle_id bigint, score_time timestamp, first_time timestamp,
+        load_t double, retarder_share double, slope double, mean_load_t double,
+        rolling_retarder double, performance double, confidence_range double, flagged boolean""",
     "vehicles": """
         vehicle_id bigint, customer_id bigint, partner_id bigint, group_id bigint,
         subgroup_id bigint, plate string, fleet_number string, timezone string,
