@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailerlake.plans.tires import jobs
+from trailerlake.plans.tires.leaks import slow_leaks
+from trailerlake.plans.tires.readings import readings, with_tire_service
 from trailerlake.sources.dataset import Dataset
 from trailerlake.sources.tables import Store
 
@@ -26,3 +28,12 @@ def tire_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     return jobs.rebuild_tire_days(Store.scratch(spark), data.local_positions, data.vehicles).read()
+
+
+def tire_slow_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitored tire's pressure loss from day to day, and whether it is leaking.
+
+    A leaking tire loses 0.1 bar a day or more, and has the days left until its warning threshold.
+    """
+    data = Dataset(spark, data_dir)
+    return slow_leaks(readings(with_tire_service(data.positions, data.vehicles)))
