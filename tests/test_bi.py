@@ -52,3 +52,13 @@ def test_a_failed_extract_keeps_its_window_and_a_restart_doubles_nothing(store,
     stored = jobs.MONITORING_TABLE.open(store).read()
     assert values(stored, "position_time", "VMotion") == [(naive(time), 1) for time in times[:2]]
     assert store.spark.read.json(f"{store.root}/bi_copies/monitoring").count() == 2
+
+
+def test_a_window_that_is_empty_the_second_time_loses_its_old_rows(store, dataset):
+    windows = Windows(at("01 00:00:00"), timedelta(hours=6), count=2)
+    for times in (["01 05:00:00", "01 07:00:00"], ["01 07:00:00"]):
+        data = ReportData(dataset(positions=list(map(position, times)), vehicles=[vehicle()]))
+        jobs.MONITORING_TABLE.load(store, data, windows)
+    stored = jobs.MONITORING_TABLE.open(store).read()
+    assert values(stored, "position_time") == [naive("01 07:00:00")]
+    assert store.spark.read.json(f"{store.root}/bi_copies/monitoring").count() == 1

@@ -7,15 +7,16 @@ import uuid
 
 import pytest
 
-from tests.builders import at, frame, payloads, position, request, tires, vehicle
+from tests.builders import at, body_of, frame, payloads, position, request, tires, vehicle
 from tests.comparison import assert_same_rows, defined_rows, values
 from trailerlake.cli import main
 from trailerlake.plans.bi import jobs as bi
 from trailerlake.plans.brakes.jobs import event_table
 from trailerlake.plans.nightly.jobs import run_figure_table
-from trailerlake.plans.positions.jobs import position_table, truck_asset_table
-from trailerlake.plans.trips.jobs import trip_table
+from trailerlake.plans.positions.jobs import position_table
+from trailerlake.plans.trips.jobs import stop_move_table, trip_table
 from trailerlake.sources.database import Database
+from trailerlake.sources.topics import Kafka
 from trailerlake.streaming.brakes import enriched_event_table
 
 COMMANDS = """
@@ -74,7 +75,7 @@ def test_a_day_of_operations(store, dataset, capsys):
     for table, definition in (
         (store.partitioned("warehouse_positions", "run_day"), "warehouse_positions_load"),
         (trip_table(store), "trip_summary"),
-        (truck_asset_table(store), "position_truck_assets"),
+        (stop_move_table(store), "position_truck_assets"),
         (enriched_event_table(store), "stream_brake_enrichment"),
         (run_figure_table(store), "nightly_zone_chain"),
         (event_table(store), "brake_event_enrichment"),
@@ -86,6 +87,71 @@ def test_a_day_of_operations(store, dataset, capsys):
         assert_same_rows(table.read().select(*expected[0]), expected)
 
 
+def run_commands(store, data, *commands: str) -> None:
+    for command in commands:
+        main([*command.split(), "--data", data.folder, "--store", store.root])
+
+
+def short_trips(*days: int) -> list[dict]:
+    """On each day, a trip of two positions behind truck 77 that adds 10 to the odometer."""
+    coupled = payloads({"vid": [{"index": 0, "id": 77, "status": "active"}]})
+    return [
+        position(f"{day:02} 10:0{step}:00", cause, odometro=10 * (trip + step), payload_wsn=coupled)
+        for trip, day in enumerate(days)
+        for step, cause in enumerate([4, 10])
+    ]
+
+
+def test_a_run_after_missed_nights_catches_up_every_table(store, dataset):
+    data = dataset(positions=short_trips(1, 5, 20), vehicles=[vehicle()])
+    jobs = ("daily-trips", "feed-warehouse --now 2024-03-21", "nightly --buckets ZERO")
+    runs = (f"{job} --days 2024-03-{day}" for day in ("01", "20") for job in jobs)
+    run_commands(store, data, "load-positions", *runs)
+
+    for table, day_column in (
+        (trip_table(store), "day"),
+        (stop_move_table(store), "day"),
+        (store.partitioned("warehouse_positions", "run_day"), "run_day"),
+        (store.partitioned("warehouse_sensors", "run_day"), "run_day"),
+        (store.versioned("rfms_positions", "received_day"), "received_day"),
+        (run_figure_table(store), "run_day"),
+    ):
+        days = table.read().selectExpr(f"day({day_column}) AS number").distinct()
+        assert values(days, "number") == [1, 5, 20], table.path
+    assert values(stop_move_table(store).read(), "truck_id", "odometer")[-1] == (77, 30)
+
+
+def test_reports_derive_the_trips_and_distance_that_the_chain_has_not_done(store, dataset):
+    data = dataset(
+        positions=short_trips(1, 3, 5),
+        vehicles=[vehicle()],
+        report_requests=[
+            request(1, "STATUS", "04 00:00:00", "06 00:00:00"),
+            request(2, "STATUS", "02 00:00:00", "06 00:00:00"),
+        ],
+    )
+    reports = "serve-reports --now 2024-04-01", "extract-bi --since 2024-03-01 --now 2024-03-12"
+    run_commands(store, data, "load-positions", "daily-trips --days 2024-03-03", *reports)
+
+    assert values(store.versioned("report_requests").read(), "row_count") == [1, 2]
+    assert [end.day for end in values(bi.STATUS_TABLE.open(store).read(), "end_time")] == [1, 3, 5]
+    assert set(values(bi.INDEX_TABLE.open(store).read(), "total_metres")) == {3000}
+
+
+def test_tire_messages_can_be_published_to_a_topic(store, dataset, monkeypatch):
+    sent = []
+
+    def publish(_kafka, rows, topic, key):
+        sent.extend((topic, *row) for row in values(rows, key, "min_pressure"))
+
+    monkeypatch.setattr(Kafka, "publish", publish)
+    body = body_of(position("05 10:00:00", payload_tpm=tires(800_000)))
+    topic = [{"message_id": 1, "received_at": at("05 10:00:01"), "body": body}]
+    command = "stream messages --publish-tires broker.example:9092 tires"
+    run_commands(store, dataset(position_messages=topic), command)
+    assert sent == [("tires", 1, 800_000)]
+
+
 def test_a_source_table_can_come_from_the_catalog(spark, store, dataset):
     register = dataset(vehicles=[vehicle(timezone="Europe/Paris")]).vehicles
     register.selectExpr("'unused' AS remark", "*").createOrReplaceTempView("register")
@@ -131,6 +197,11 @@ def test_the_database_connection_comes_from_a_file(spark, store, dataset, tmp_pa
     main(["service-usage", *places, "--connection", str(tmp_path / "register.json")])
     assert values(database.read("service_usage"), "service", "position_count") == [("WEB_CCA", 1)]
 
+    delivery = ["deliver-rfms", *places, "--connection", str(tmp_path / "register.json")]
+    for now, kept in (("2024-03-25", 1), ("2024-03-26", 0)):
+        main([*delivery, "--days", "2024-03-05", "--now", now])
+        assert database.read("rfms_positions").count() == kept
+
 
 def test_the_nightly_chain_refuses_to_run_without_a_bucket():
     with pytest.raises(SystemExit):

@@ -39,6 +39,15 @@ def test_a_job_resumes_at_its_last_logged_end_and_failures_are_not_logged(store)
     ]
 
 
+def test_a_rerun_beyond_the_logged_end_skips_no_day(store):
+    log, windows = RunLog(store, "feed"), []
+    log.run("feed", DayRange.parse("2024-03-01"), windows.append)
+    log.run("feed", DayRange.parse("2024-03-09"), windows.append, rerun=True)
+    assert str(windows[-1]) == "2024-03-02..2024-03-09"
+    assert str(log.finished_days()) == "2024-03-01..2024-03-09"
+    assert RunLog(store, "other").finished_days() is None
+
+
 def test_only_the_jobs_that_succeeded_advance(store, dataset):
     runs = [{"process_name": name, "filter_end": at("20 00:00:00")} for name in ("good", "bad")]
     log = RunLog(store)

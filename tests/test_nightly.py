@@ -44,7 +44,7 @@ def test_a_late_position_corrects_its_day_and_a_restart_doubles_nothing(store, d
     with stopped_before_commit("tire_days"):
         run("2024-03-07")
     assert tire_days() == [(800_000, 0.0)]
-    assert RunLog(store).runs().count() == 1
+    assert RunLog(store, jobs.PROCESS).runs().count() == 1
     run("2024-03-07")
 
     assert tire_days() == [(700_000, 25.0)]

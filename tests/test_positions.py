@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
+import uuid
 from datetime import date
 
 import pytest
 
-from tests.builders import at, body_of, position, tires, vehicle
+from tests.builders import at, body_of, payloads, position, tires, vehicle
 from tests.comparison import assert_same_rows, defined_rows, rows_of, values
 from tests.faults import stopped_before_commit
+from tests.traffic import traffic_of
 from trailerlake.periods import DayRange
 from trailerlake.plans.positions import backup, jobs
 from trailerlake.plans.warehouse import jobs as warehouse
 from trailerlake.plans.warehouse.feeds import lists_from_json
+from trailerlake.sources.database import Database
 from trailerlake.sources.tables import Store
 
 
@@ -32,6 +35,30 @@ def test_overlapping_loads_store_each_row_once(store, awkward):
     assert stored.where("size(payload_tpm) = 0 OR payload_diag.header.session_number < 1").isEmpty()
 
 
+def test_a_second_load_opens_only_the_days_around_its_own(store, dataset):
+    month = [position(f"{day:02} 23:30:00") for day in range(1, 29)]
+    load(store, dataset(positions=month))
+    # The vehicle has moved to a zone in which its stored row of the 5th would belong to the 6th.
+    moved = [vehicle(timezone="Europe/Paris")]
+    with traffic_of(store) as traffic:
+        table = load(store, dataset(positions=[month[4], position("20 10:00:00")], vehicles=moved))
+    opened = {file.parent.parent.name[-2:] for file in traffic.opened if "positions" in file.parts}
+    assert opened == {"04", "05", "06", "19", "20", "21"}
+    assert table.read().count() == 29
+
+
+def test_lines_of_files_never_share_an_id_with_each_other_or_landed_rows(store, dataset, tmp_path):
+    data = dataset(positions=[position("05 10:00:00", ingest_id=number) for number in range(3)])
+    (inbox := tmp_path / "inbox").mkdir()
+    for names in ("abc", "d"):
+        for name in names:
+            (inbox / f"{name}.json").write_text(f"{body_of(position('05 11:00:00'))}\n" * 3)
+        jobs.load_position_files(store, str(inbox), data.vehicles)
+        ids = values(load(store, data).read(), "ingest_id")
+    assert len(set(ids)) == len(ids) == 15
+    assert ids[-3:] == [0, 1, 2]
+
+
 def test_reading_some_days_opens_only_their_files(store, dataset):
     positions = [position("10 04:59:59"), position("10 05:00:00"), position("11 04:00:00")]
     vehicles = [vehicle(timezone="America/New_York")]
@@ -113,7 +140,7 @@ def test_warehouse_feeds_are_the_same_window_by_window_and_after_a_stop(store, a
     positions = awkward.local_positions
     early, late = awkward.insert_days.split(date(2024, 3, 12))
     warehouse.load_warehouse_positions(store, positions, early)
-    with stopped_before_commit("process_runs"):
+    with stopped_before_commit("warehouse_positions_runs"):
         warehouse.load_warehouse_positions(store, positions, late)
     flat = warehouse.load_warehouse_positions(store, positions, late)
     assert_same_rows(flat.read(), defined_rows("warehouse_positions_load", awkward.folder))
@@ -138,3 +165,33 @@ def test_rfms_rows_are_kept_for_twenty_days(store, dataset):
     kept = values(table.read(), "ingest_id", "tires")
     assert [ingest_id for ingest_id, _ in kept] == [row["ingest_id"] for row in rows[1:]]
     assert json.loads(kept[0][1]) == [{"Location": "0x00", "Pressure": 8.05, "Temperature": 20}]
+
+
+def test_an_rfms_row_received_in_the_far_future_stays(store, dataset):
+    row = position("04 10:00:00")
+    row["pyaload_diag"]["header"]["message_arrival_date"]["epoch"] *= 1000
+    positions, days = dataset(positions=[row]).local_positions, DayRange.parse("2024-03-04")
+    assert warehouse.load_rfms_positions(store, positions, days, at("30 00:00:00")).read().count()
+
+
+def test_a_stopped_rfms_delivery_is_completed_and_old_rows_are_deleted(spark, store, dataset):
+    asset = {"index": 0, "id": 2**62 + 1, "tag": " é\n", "status": "active"}
+    rows = [
+        position("04 23:59:58"),
+        position("04 23:59:59", payload_wsn=payloads({"vid": [asset]})),
+        position("04 10:00:00", pyaload_diag=None),
+        position("20 10:00:00"),
+    ]
+    database = Database(spark, f"jdbc:derby:memory:test{uuid.uuid4().hex};create=true")
+    positions = dataset(positions=rows).local_positions
+
+    def deliver(day: str, now: str) -> list[int]:
+        warehouse.deliver_rfms_positions(store, database, positions, DayRange.parse(day), at(now))
+        return values(database.read("rfms_positions"), "ingest_id")
+
+    with stopped_before_commit("rfms_delivery_runs"):
+        deliver("2024-03-04", "05 01:00:00")
+    assert deliver("2024-03-04", "05 01:00:00") == [row["ingest_id"] for row in rows[:3]]
+    assert deliver("2024-03-24", "25 01:00:00") == [row["ingest_id"] for row in rows[1:]]
+    stored = json.loads(values(database.read("rfms_positions"), "asset")[-1])
+    assert stored == [{"Rank": 0, "Identifier": "4611686018427387905", "Label": " é\n"}]

@@ -12,6 +12,7 @@ import pytest
 
 from tests.builders import at, naive, payloads, position, request, tires, vehicle
 from tests.comparison import rows_of, values
+from tests.traffic import traffic_of
 from trailerlake.periods import SNAPSHOT_TIME
 from trailerlake.plans.monitoring.queries import monitoring_document
 from trailerlake.plans.reports.alerts import ALERT_REPORT
@@ -98,6 +99,26 @@ def test_a_rerun_replaces_the_files_of_only_the_named_requests(store, dataset):
     assert (len(elements_of(second)), second["last_info_time"]) == (1, naive("05 13:00:00"))
 
 
+def test_a_rerun_without_rows_leaves_nothing_of_the_old_report(store, dataset):
+    asked = {"vehicles": [vehicle()], "report_requests": [request(1, "INDEX", "05 00:00:00", None)]}
+    desk_for(store, dataset(positions=[position("05 10:00:00")], **asked)).serve(INDEX_REPORT)
+    desk = desk_for(Store(store.spark, store.root), dataset(**asked))
+    desk.serve_again([1])
+
+    assert values(desk.table.read(), "status", "row_count", "output_path") == [("DONE", 0, None)]
+    assert files_of({"output_path": f"{store.root}/reports/index/request_id=1"}) == [b""]
+
+
+def test_serving_neither_opens_nor_rewrites_finished_requests(store, dataset):
+    finished = [request(n, "ALERT", "05 00:00:00", None, status="DONE") for n in range(1, 500)]
+    data = dataset(report_requests=[*finished, request(0, "ALERT", "05 00:00:00", None)])
+    desk = desk_for(store, data)
+    with traffic_of(store) as traffic:
+        desk.serve(ALERT_REPORT)
+    assert sum(traffic.opened.values()) == sum(traffic.written.values()) == 1
+    assert values(desk.table.read(), "status") == ["DONE"] * 500
+
+
 def test_documents_that_differ_only_in_depth_are_both_sent(store, dataset):
     data = dataset(
         positions=[position("05 10:00:00", payload_tpm=tires(value)) for value in (1, 1, 2)],

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.builders import position
+from tests.builders import position, request, vehicle
 from tests.comparison import plan_of, values
 from trailerlake.periods import SNAPSHOT_MONTH, DayRange
 from trailerlake.plans.brakes import scoring
@@ -18,12 +18,14 @@ from trailerlake.plans.control.run_log import newest_runs
 from trailerlake.plans.monitoring.document import with_text_document
 from trailerlake.plans.odometer import totals
 from trailerlake.plans.positions import jobs as position_jobs
+from trailerlake.plans.reports.report import ReportData
 from trailerlake.plans.reports.requests import requested
 from trailerlake.plans.tires.readings import daily_extremes
 from trailerlake.plans.trips import segments, sensors, summaries
 from trailerlake.plans.warehouse import feeds
 from trailerlake.sources.dataset import Dataset
 from trailerlake.sources.positions import sent_on, taken_by_runs, timeline
+from trailerlake.sources.tables import Store
 from trailerlake.streaming.routing import route_messages
 
 
@@ -123,6 +125,32 @@ def test_incremental_runs_skip_the_other_days_of_the_position_table(store, datas
         assert re.search(pruning, plan_of(rows))
 
 
+def test_a_load_shuffles_nested_rows_once_before_the_write(cluster, store, dataset):
+    data = Dataset(cluster, dataset(positions=[position("05 10:00:00")]).folder)
+    landed, stored = data.table("positions"), Store(cluster, store.root)
+    table = position_jobs.load_landed_positions(stored, landed, data.vehicles)
+    plan = plan_of(position_jobs.unloaded_rows(table, data.positions, data.vehicles))
+    (shuffle,) = re.findall(r"\) Exchange\nInput .*payload_tpm.*\n(.*)", plan)
+    assert "hashpartitioning(ingest_id" in shuffle
+
+
+def test_requests_far_apart_open_only_their_own_days_and_vehicles(store, dataset):
+    data = dataset(
+        positions=[position(f"{d:02} 10:00:00", veiculo=v) for d in (3, 15, 28) for v in (1, 2)],
+        vehicles=[vehicle(1), vehicle(2, partner_id=6)],
+        report_requests=[
+            request(1, "INDEX", "03 01:00:00", "03 23:00:00"),
+            request(2, "INDEX", "28 01:00:00", "28 23:00:00", partner_id=6),
+        ],
+    )
+    table = position_jobs.load_landed_positions(store, data.table("positions"), data.vehicles)
+    reports = ReportData(data, position_jobs.read_positions(table))
+    rows = reports.requested_positions(data.table("report_requests"))
+    (pruning,) = re.findall("PartitionFilters: .*", plan_of(rows))
+    assert re.findall(r"2024-03-(\d\d)", pruning) == ["02", "03", "04", "27", "28", "29"]
+    assert [(key, day.day) for key, day in values(rows, "vehicle_id", "day")] == [(1, 3), (2, 28)]
+
+
 def largest_task_share(rows: DataFrame) -> float:
     counts = values(rows.groupBy(F.spark_partition_id()).count(), "count")
     return max(counts) / sum(counts)

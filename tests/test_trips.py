@@ -6,14 +6,15 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.builders import at, naive, position
+from tests.builders import at, naive, payloads, position
 from tests.comparison import assert_same_rows, defined_rows, rows_of, sql_rows, values
 from tests.faults import stopped_before_commit
 from trailerlake.definitions import sql_over_definitions
 from trailerlake.periods import CLOCK_DAYS, DayRange
 from trailerlake.plans.control.carried_state import CarriedState
 from trailerlake.plans.odometer import jobs as odometer
-from trailerlake.plans.trips import episodes, jobs, segments, summaries
+from trailerlake.plans.positions.facts import TRUCK_COLUMNS
+from trailerlake.plans.trips import episodes, jobs, queries, segments, summaries
 from trailerlake.sources.positions import timeline
 
 MOTION, UNMOTION, MOVING, SAFETY = 4, 5, 10, 11
@@ -140,21 +141,57 @@ def test_the_chain_needs_only_its_state_of_earlier_days_and_survives_a_stop(stor
     history, recent = CLOCK_DAYS.split(carried_day)
     recent_positions = awkward.positions.where(recent.holds("day"))
 
-    jobs.run_daily_chain(store, awkward.positions, history, sensor_tables=False)
+    jobs.run_daily_chain(store, awkward.positions, awkward.vehicles, history)
     with stopped_before_commit("trips"):
-        jobs.run_daily_chain(store, recent_positions, recent)
-    jobs.run_daily_chain(store, recent_positions, recent, sensor_tables=False)
+        jobs.run_daily_chain(store, recent_positions, awkward.vehicles, recent)
+    jobs.run_daily_chain(store, recent_positions, awkward.vehicles, recent)
 
     assert_same_rows(jobs.last_position_table(store).read(), states)
     for table, definition in (
         (odometer.odometer_table, "cumulative_odometer"),
         (jobs.stop_move_table, "trip_stop_move_episodes"),
         (jobs.trip_table, "trip_summary"),
+        (jobs.trip_temperature_table, "trip_cargo_temperatures"),
     ):
-        stored = table(store).read().drop("day", "powered", *episodes.UNIT_STATE)
+        stored = table(store).read().drop("day", "powered", *episodes.UNIT_STATE, *TRUCK_COLUMNS)
         assert_same_rows(stored, defined_rows(definition, awkward.folder))
 
     as_sent = ("vehicle_id", "position_time", *episodes.UNIT_STATE)
     first_arrivals = sql_over_definitions(f"SELECT {', '.join(as_sent)} FROM timeline", "timeline")
     stored = jobs.stop_move_table(store).read().select(*as_sent)
     assert_same_rows(stored, sql_rows(first_arrivals, awkward.folder))
+
+
+def test_a_coupling_spell_runs_across_days_and_positions_without_a_truck(spark, dataset):
+    def pulled(time: str, odometer: int, *ids: int, cause: int = 1) -> dict:
+        assets = [{"id": asset_id, "status": "active"} for asset_id in ids]
+        return position(time, cause, odometro=odometer, payload_wsn=payloads({"vid": assets}))
+
+    rows = [
+        pulled("01 10:00:00", 0, 7, 9),
+        pulled("01 11:00:00", 10, 7, cause=MOTION),
+        pulled("01 11:05:00", 60, cause=SAFETY),
+        pulled("05 10:00:00", 100, 7, 3, 0),
+        pulled("05 11:00:00", 120, 8),
+        pulled("25 10:00:00", 500, 7),
+    ]
+    spells = queries.truck_coupling_spells(spark, dataset(positions=rows).folder)
+    assert values(spells, *spells.columns[1:]) == [
+        (naive("01 10:00:00"), naive("05 10:00:00"), 7, 3, 8.0, 5.0, [3, 9]),
+        (naive("05 11:00:00"), naive("05 11:00:00"), 8, 1, 0.0, 0.0, []),
+        (naive("25 10:00:00"), naive("25 10:00:00"), 7, 1, 0.0, 0.0, []),
+    ]
+
+
+def test_an_excursion_lasts_until_the_next_sample(spark, dataset):
+    def cooled(minute: int, value: float | None) -> dict:
+        unit = {"compartment": [{"setpoint": -18.0}], "temperature": [{"value": value}]}
+        cause = MOVING if minute else MOTION
+        return position(f"05 10:0{minute}:00", cause, payload_reefer=payloads(unit))
+
+    rows = [cooled(*sample) for sample in enumerate([-17.0, -16.0, None, -14.0, -20.5, -19.5])]
+    spells = queries.cold_chain_excursions(spark, dataset(positions=rows).folder)
+    assert values(spells, "first_time", "direction", "ended_time", *spells.columns[-4:]) == [
+        (naive("05 10:01:00"), "WARM", naive("05 10:04:00"), 180, 2, 4.0, 3.0),
+        (naive("05 10:04:00"), "COLD", None, 60, 2, -2.5, -2.0),
+    ]

@@ -8,6 +8,7 @@ import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,6 @@ from trailerlake.plans.bi import jobs as bi
 from trailerlake.plans.brakes import jobs as brakes
 from trailerlake.plans.control.run_log import RunLog
 from trailerlake.plans.nightly.jobs import run_nightly_chain
-from trailerlake.plans.odometer.jobs import odometer_state
 from trailerlake.plans.partners.jobs import last_delivered_table, merge_notices
 from trailerlake.plans.positions import backup
 from trailerlake.plans.positions import jobs as positions
@@ -26,7 +26,7 @@ from trailerlake.plans.register.jobs import load_customer_vehicles, publish_serv
 from trailerlake.plans.reports.desk import RequestDesk
 from trailerlake.plans.reports.report import ReportData
 from trailerlake.plans.reports.requests import IN_PROCESS
-from trailerlake.plans.trips.jobs import run_daily_chain, trip_table
+from trailerlake.plans.trips.jobs import ChainResults, run_daily_chain
 from trailerlake.plans.warehouse import jobs as warehouse
 from trailerlake.session import build_session
 from trailerlake.sources.database import Database
@@ -57,23 +57,27 @@ def load_files(data: Dataset, store: Store, args: Namespace) -> None:
 
 def feed_warehouse(_: Dataset, store: Store, args: Namespace) -> None:
     """Deliver the position, sensor, rFMS and asset tag feeds of the insert days."""
-    stored = _stored_positions(store, args.days)
+    stored, last_day = partial(_stored_positions, store), DayRange(args.days.last, args.days.last)
     warehouse.load_warehouse_positions(store, stored, args.days, args.rerun)
-    warehouse.load_warehouse_sensors(store, stored, args.days)
-    warehouse.load_rfms_positions(store, stored, args.days, args.now)
-    warehouse.load_asset_tags(store, stored, DayRange(args.days.last, args.days.last))
+    warehouse.load_warehouse_sensors(store, stored, args.days, args.rerun)
+    warehouse.load_rfms_positions(store, stored, args.days, args.now, args.rerun)
+    warehouse.load_asset_tags(store, stored(last_day), last_day)
+
+
+def deliver_rfms(_: Dataset, store: Store, args: Namespace) -> None:
+    """Append the rFMS positions of the insert days to a database, and delete old ones there."""
+    stored, database = partial(_stored_positions, store), _database(store, args.connection)
+    warehouse.deliver_rfms_positions(store, database, stored, args.days, args.now, args.rerun)
 
 
 def daily_trips(data: Dataset, store: Store, args: Namespace) -> None:
-    """Run the odometer and trip chain, and record the coupled trucks and assets."""
-    stored = _stored_positions(store, args.days)
-    run_daily_chain(store, stored, args.days, rerun=args.rerun)
-    positions.load_truck_assets(store, stored, data.vehicles, args.days)
+    """Run the odometer and trip chain, which also records the coupled trucks and assets."""
+    run_daily_chain(store, partial(_stored_positions, store), data.vehicles, args.days, args.rerun)
 
 
 def nightly(data: Dataset, store: Store, args: Namespace) -> None:
     """Run the staging, infraction and tire chain for time-zone buckets."""
-    stored, policies = _stored_positions(store, args.days), data.table("usage_policies")
+    stored, policies = partial(_stored_positions, store), data.table("usage_policies")
     run_nightly_chain(store, stored, data.vehicles, policies, args.buckets, args.days)
 
 
@@ -84,7 +88,7 @@ def customer_vehicles(data: Dataset, store: Store, _: Namespace) -> None:
 
 def service_usage(_: Dataset, store: Store, args: Namespace) -> None:
     """Append today's use of each subscribed service to the register database."""
-    database = Database(store.spark, **json.loads(args.connection.read_text(encoding="utf-8")))
+    database = _database(store, args.connection)
     publish_service_usage(database, _stored_positions(store), args.now.date())
 
 
@@ -102,6 +106,7 @@ def serve_reports(data: Dataset, store: Store, args: Namespace) -> None:
     desk.submit(data.table("report_requests"))
     desk.dispatch()
     desk.serve_all(IN_PROCESS)
+    desk.table.compact()
 
 
 def extract_bi(data: Dataset, store: Store, args: Namespace) -> None:
@@ -126,12 +131,15 @@ def restore_days(_: Dataset, store: Store, args: Namespace) -> None:
     """Restore the backed-up days in a range, and print their counts."""
     exports = backup.open_backup(store.spark, args.folder)
     days = {day for day in exports.partitions() if day in args.days}
-    backup.restore_days(exports, positions.position_table(store), days).show(len(days))
+    table = positions.position_table(store)
+    backup.restore_days(exports, table, days).show(len(days))
+    positions.record_firmware(store, table.read(days))
 
 
 def trim_log(_data: Dataset, store: Store, _args: Namespace) -> None:
-    """Cut the run log down to the newest runs of each job."""
-    RunLog(store).trim()
+    """Cut the run logs down to the newest runs of each job."""
+    for log in RunLog.all_in(store):
+        log.trim()
 
 
 def list_unused(_data: Dataset, store: Store, _args: Namespace) -> None:
@@ -146,6 +154,12 @@ def stream(data: Dataset, store: Store, args: Namespace) -> None:
     sources = [_stream_source(data, table, args.kafka)]
     if start is brake_streams.start_enrichment_stream:
         sources += [data.stream("positions"), data.vehicles]
+    if args.publish_tires:
+        if start is not messages.start_message_stream:
+            raise SystemExit("Only the messages stream has tire messages to publish.")
+        servers, topic = args.publish_tires
+        send = partial(Kafka(data.spark, servers).publish, topic=topic, key="vehicle_id")
+        start = partial(start, outputs=messages.sending_tire_messages(send))
     start(*sources, store, store.checkpoint(args.stream), args.interval).awaitTermination()
 
 
@@ -174,10 +188,13 @@ def _report_data(data: Dataset, store: Store) -> ReportData:
     stored = {"positions": _stored_positions(store)}
     if last_delivered_table(store).partitions():
         stored["delivered"] = last_delivered_table(store).read()
-    if trip_table(store).partitions():
-        stored["trips"] = trip_table(store).read()
-        stored["odometer_state"] = odometer_state(store).latest()
-    return ReportData(data, **stored)
+    if positions.firmware_table(store).partitions():
+        stored["firmware"] = positions.firmware_table(store).read()
+    return ReportData(data, chain=ChainResults(store), **stored)
+
+
+def _database(store: Store, connection: Path) -> Database:
+    return Database(store.spark, **json.loads(connection.read_text(encoding="utf-8")))
 
 
 def _stream_source(data: Dataset, table: str, kafka: Sequence[str] | None) -> DataFrame:
@@ -227,6 +244,11 @@ _ARGUMENTS = {
     "--since": {"required": True, "type": date.fromisoformat, "help": "day of the first window"},
     "--connection": {"required": True, "type": Path, "help": "JSON file with the JDBC options"},
     "--kafka": {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "read this topic"},
+    "--publish-tires": {
+        "nargs": 2,
+        "metavar": ("SERVERS", "TOPIC"),
+        "help": "send the tire messages to this topic instead of the store",
+    },
     "--interval": {"help": "keep running, with a batch this often, like '10 seconds'"},
     "--into": {"metavar": "CATALOG_TABLE", "help": "create this table instead of using the store"},
     "stream": {"choices": list(_STREAMS)},
@@ -237,6 +259,7 @@ _COMMANDS: dict[Callable[[Dataset, Store, Namespace], None], list[str]] = {
     load_positions: ["--landed"],
     load_files: ["--folder", "--default-zone", "--drop-unassigned"],
     feed_warehouse: ["--days", "--rerun", "--now"],
+    deliver_rfms: ["--days", "--connection", "--rerun", "--now"],
     daily_trips: ["--days", "--rerun"],
     nightly: ["--days", "--buckets"],
     customer_vehicles: [],
@@ -249,7 +272,7 @@ _COMMANDS: dict[Callable[[Dataset, Store, Namespace], None], list[str]] = {
     restore_days: ["--days", "--folder"],
     trim_log: [],
     list_unused: [],
-    stream: ["stream", "--kafka", "--interval"],
+    stream: ["stream", "--kafka", "--publish-tires", "--interval"],
     query: ["query", "--into"],
 }
 

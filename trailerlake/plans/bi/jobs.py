@@ -40,13 +40,15 @@ class BiTable:
         rows = self.build(data, windows).withColumn("bi_window", label)
         if windows.count > 1:
             rows = rows.hint("rebalance", "bi_window")
+        starts = (windows.start + number * windows.interval for number in range(windows.count))
+        labels = [f"{start:%Y-%m-%d_%H%M%S}" for start in starts]
         if not self.json_copy:
-            self.open(store).write_partitions(rows, arranged=True)
+            self.open(store).write_partitions(rows, arranged=True, covering=labels)
             return
         copy = store.partitioned(f"bi_copies/{self.name}", "bi_window", "json", compression="gzip")
         with cached(rows):
-            self.open(store).write_partitions(rows, arranged=True)
-            copy.write_partitions(rows, arranged=True)
+            self.open(store).write_partitions(rows, arranged=True, covering=labels)
+            copy.write_partitions(rows, arranged=True, covering=labels)
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 JOB = ["process_name", "parameters"]
 RUNS_KEPT = 30
+_SUFFIX = "_runs"
 
 
 def next_windows(runs: DataFrame, now: datetime) -> DataFrame:
@@ -37,10 +38,19 @@ def newest_runs(runs: DataFrame, keep: int = RUNS_KEPT) -> DataFrame:
 
 
 class RunLog:
-    """The stored log. A run is only ever logged after it has succeeded."""
+    """A stored log. A run is only ever logged after it has succeeded.
 
-    def __init__(self, store: Store) -> None:
-        self.table = store.versioned("process_runs")
+    Each job keeps the log `<process>_runs`, so that jobs which overlap never write the same table.
+    """
+
+    def __init__(self, store: Store, process: str = "process") -> None:
+        self.table = store.versioned(process + _SUFFIX)
+
+    @classmethod
+    def all_in(cls, store: Store) -> list[RunLog]:
+        """Every log of a store."""
+        logs = (name for name in store.names() if name.endswith(_SUFFIX))
+        return [cls(store, name.removesuffix(_SUFFIX)) for name in logs]
 
     def runs(self) -> DataFrame:
         """All logged runs."""
@@ -49,8 +59,11 @@ class RunLog:
     def run(
         self, process: str, days: DayRange, job: Callable[[DayRange], None], rerun: bool = False
     ) -> None:
-        """Run and log `job` for its pending days, or on a `rerun` for exactly `days`."""
-        for window in [days] if rerun else self.pending(process, days):
+        """Run and log `job` for its pending days, and on a `rerun` for all of `days` as well."""
+        windows = list(self.pending(process, days))
+        if rerun:
+            windows = [DayRange(min(each.first for each in [days, *windows]), days.last)]
+        for window in windows:
             with self.recording(process, window):
                 job(window)
 
@@ -75,6 +88,17 @@ class RunLog:
                 pending.setdefault(DayRange(first, days.last), []).append(value)
         return pending
 
+    def finished_days(self) -> DayRange | None:
+        """The latest stretch of days that the logged runs cover without a gap."""
+        if not self.table.partitions():
+            return None
+        windows = self.runs().selectExpr("date(filter_start)", "date(filter_end) - 1").dropna()
+        done = None
+        for first, last in sorted(windows.distinct().collect()):
+            follows = done and first <= done.last + ONE_DAY
+            done = DayRange(done.first, max(done.last, last)) if follows else DayRange(first, last)
+        return done
+
     @contextmanager
     def recording(
         self, process: str, days: DayRange, parameters: Sequence[str | None] = (None,)
@@ -113,3 +137,10 @@ class RunLog:
                 F.current_timestamp().alias("finished_at"),
             )
         )
+
+
+def run_logged(
+    store: Store, process: str, days: DayRange, job: Callable[[DayRange], None], rerun: bool = False
+) -> None:
+    """`RunLog.run` under the job's own log."""
+    RunLog(store, process).run(process, days, job, rerun)

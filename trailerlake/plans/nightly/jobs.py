@@ -18,6 +18,7 @@ from trailerlake.plans.positions.jobs import read_staged, stage_zones
 from trailerlake.plans.tires.jobs import daily_tire_table, load_tire_details
 from trailerlake.plans.tires.readings import daily_extremes
 from trailerlake.sources.merges import restate, upsert
+from trailerlake.sources.positions import PositionSource, opened_for
 from trailerlake.sources.tables import Store, VersionedTable
 
 PROCESS = "nightly_zone_chain"
@@ -35,7 +36,7 @@ def infraction_day_table(store: Store) -> VersionedTable:
 
 def run_nightly_chain(
     store: Store,
-    local_positions: DataFrame,
+    local_positions: PositionSource,
     vehicles: DataFrame,
     policies: DataFrame,
     buckets: Sequence[str],
@@ -46,11 +47,12 @@ def run_nightly_chain(
     Buckets that stand at the same day share one pass. An error stops the chain before the run is
     logged, so calling it again repeats that run.
     """
-    log = RunLog(store)
+    log = RunLog(store, PROCESS)
     limits = monitored_limits(vehicles, policies)
     for days, due_buckets in log.pending(PROCESS, insert_days, buckets).items():
         with log.recording(PROCESS, days, due_buckets):
-            staging = stage_zones(store, local_positions, vehicles, due_buckets, days)
+            positions = opened_for(local_positions, days)
+            staging = stage_zones(store, positions, vehicles, due_buckets, days)
             try:
                 _derive(store, read_staged(staging, due_buckets), vehicles, limits, days)
             finally:

@@ -21,6 +21,9 @@ from trailerlake.sources.positions import (
     timeline,
 )
 
+TRUCK_INPUT = f"{first_payload('wsn', 'vid')} AS coupled"
+TRUCK_COLUMNS = ("first_slot_only", "truck_id", "asset_ids")
+
 _COLLAPSED_BY_MAXIMUM = (
     "latitude",
     "longitude",
@@ -75,36 +78,39 @@ def collapse_resent(positions: DataFrame) -> DataFrame:
 
 def latest_firmware(positions: DataFrame, keys: Sequence[str] = ("vehicle_id",)) -> DataFrame:
     """Per key, the last known `software_version`, its `seen_time` and its `release` label."""
+    return firmware_sightings(positions, keys).select(
+        *keys,
+        "software_version",
+        F.col("position_time").alias("seen_time"),
+        release_label(firmware_number(F.col("software_version"))).alias("release"),
+    )
+
+
+def firmware_sightings(positions: DataFrame, keys: Sequence[str] = ("vehicle_id",)) -> DataFrame:
+    """Per key, just the columns and the position that `latest_firmware` needs."""
     known = firmware_number(F.col("software_version")).isNotNull()
     sighting = F.when(known, F.struct("position_time", "ingest_id", "software_version"))
-    return (
-        positions.groupBy(*keys)
-        .agg(F.max(sighting).alias("latest"))
-        .select(
-            *keys,
-            "latest.software_version",
-            F.col("latest.position_time").alias("seen_time"),
-            release_label(firmware_number(F.col("latest.software_version"))).alias("release"),
-        )
-    )
+    return positions.groupBy(*keys).agg(F.max(sighting).alias("latest")).select(*keys, "latest.*")
 
 
 def trucks_and_assets(positions: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """The truck that pulled the trailer at each time, 0 for none, and all listed asset ids.
+    """`with_trucks` for each position of the timeline."""
+    return with_trucks(timeline(positions, TRUCK_INPUT), positions, vehicles)
+
+
+def with_trucks(rows: DataFrame, days: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Turn the `TRUCK_INPUT` into the `truck_id` that pulled the trailer and all `asset_ids`.
 
-    Vehicles with the first-truck service take only the first slot for the truck.
+    The truck is 0 if there is none. Vehicles with the first-truck service take only the first slot
+    for it. The service is joined through the rows' vehicle-`days`, which spreads a busy vehicle.
     """
     services = vehicles.select("vehicle_id", has_service(FIRST_TRUCK_SERVICE).alias("subscribed"))
+    days = days.select(VEHICLE_DAY).distinct().join(services, "vehicle_id", "left")
     first_slot_only = F.expr("subscribed IS TRUE")
-    considered = F.when(first_slot_only, F.slice("vid", 1, 1)).otherwise(F.col("vid"))
-    return (
-        timeline(positions, f"{first_payload('wsn', 'vid')} AS vid")
-        .join(services, "vehicle_id", "left")
-        .select(
-            *VEHICLE_DAY,
-            "position_time",
-            first_slot_only.alias("first_slot_only"),
-            F.zeroifnull(first_active_asset(considered)["id"]).alias("truck_id"),
-            empty_if_null(F.array_compact("vid.id")).alias("asset_ids"),
-        )
+    considered = F.when(first_slot_only, F.slice("coupled", 1, 1)).otherwise(F.col("coupled"))
+    return rows.join(days, VEHICLE_DAY).select(
+        *(name for name in rows.columns if name != "coupled"),
+        first_slot_only.alias("first_slot_only"),
+        F.zeroifnull(first_active_asset(considered)["id"]).alias("truck_id"),
+        empty_if_null(F.array_compact("coupled.id")).alias("asset_ids"),
     )

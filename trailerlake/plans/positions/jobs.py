@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from trailerlake.execution import cached, side_by_side
 from trailerlake.functions.lists import null_if_empty
 from trailerlake.operators.ranking import drop_copies
-from trailerlake.periods import DayRange
-from trailerlake.plans.positions.facts import trucks_and_assets, unusable_rows
+from trailerlake.periods import DayRange, DaySet
+from trailerlake.plans.positions.facts import firmware_sightings, unusable_rows
 from trailerlake.plans.positions.staging import staged_positions
 from trailerlake.sources.merges import append_unseen
 from trailerlake.sources.messages import decode_transmissions
@@ -21,17 +21,18 @@ from trailerlake.sources.positions import (
     as_positions,
     from_landed,
     from_stored,
-    landed_on,
-    sent_on,
+    in_local_time,
     with_local_time,
+    with_time_zone,
 )
 from trailerlake.sources.schemas import PAYLOAD_LISTS
 from trailerlake.sources.tables import Store, VersionedTable
 from trailerlake.streaming.runner import start_stream
 
-# Lines of files have no landing number, so one is made of load, input split and line.
-_LINE_BITS = 25
-_SPLIT_BITS = 20
+# Lines of files have no landing number. They get negative ids, in a range of its own for each input
+# split that was ever loaded; Spark numbers the rows of a split in this many bits.
+_FIRST_LINE_ID = -(2**63)
+_LINE_BITS = 33
 
 
 def position_table(store: Store) -> VersionedTable:
@@ -54,9 +55,9 @@ def staging_table(store: Store) -> VersionedTable:
     return store.versioned("staging", "gmt_bucket")
 
 
-def truck_asset_table(store: Store) -> VersionedTable:
-    """The truck and the assets that were coupled at each timeline position."""
-    return store.versioned("truck_assets", "day")
+def firmware_table(store: Store) -> VersionedTable:
+    """The last loaded position of each vehicle that named its firmware."""
+    return store.versioned("vehicle_firmware", fold=firmware_sightings)
 
 
 def read_positions(table: VersionedTable, local_days: DayRange | None = None) -> DataFrame:
@@ -76,20 +77,36 @@ def payload_overview(stored: DataFrame) -> DataFrame:
 
 def load_landed_positions(store: Store, landed: DataFrame, vehicles: DataFrame) -> VersionedTable:
     """Add the landed rows that the position table doesn't hold yet; set aside unusable ones."""
-    table = position_table(store)
-    positions = from_landed(landed)
-    rows = drop_copies(for_storage(positions), "ingest_id")
-    if table.partitions():
-        loaded = landed_on(table.read(), DayRange.spanning(positions, "insert_day"))
-        rows = rows.join(loaded.select("ingest_id"), "ingest_id", "left_anti")
+    table, positions = position_table(store), from_landed(landed)
     side_by_side(
         store.spark,
-        partial(table.append, with_local_time(rows, vehicles)),
+        partial(table.append, unloaded_rows(table, positions, vehicles)),
+        partial(record_firmware, store, positions),
         partial(set_aside_unusable, store, landed),
     )
     return table
 
 
+def unloaded_rows(table: VersionedTable, positions: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """The positions that the table lacks, once each and ready to be stored.
+
+    Only ids go through the joins with the register and with the stored days that can hold them. So
+    the nested rows are shuffled just once here, and never by vehicle.
+    """
+    ids = drop_copies(positions.select("ingest_id", "vehicle_id"), "ingest_id")
+    if table.partitions():
+        low, high = positions.agg(F.min("ingest_id"), F.max("ingest_id")).first()
+        loaded = table.read(DaySet.of(positions, "day").widen(1, 1)).select("ingest_id")
+        ids = ids.join(loaded.where(F.col("ingest_id").between(low, high)), "ingest_id", "left_anti")
+    zones = with_time_zone(ids, vehicles).drop("vehicle_id")
+    return in_local_time(drop_copies(for_storage(positions), "ingest_id").join(zones, "ingest_id"))
+
+
+def record_firmware(store: Store, positions: DataFrame) -> None:
+    """Keep `firmware_table` current, so that no report has to search the history for it."""
+    firmware_table(store).append(firmware_sightings(positions))
+
+
 def set_aside_unusable(store: Store, landed: DataFrame) -> VersionedTable:
     """Keep the landed rows that are no position, so that their units can be looked into."""
     table = rejected_position_table(store)
@@ -113,18 +130,26 @@ def load_position_files(
     table, quarantine = position_table(store), rejected_line_table(store)
 
     def load(lines: DataFrame, load_no: int) -> None:
-        stamped = lines.selectExpr(
-            "*", f"{_line_id(load_no)} AS ingest_id", "current_timestamp() AS data_insert"
-        )
-        with cached(decode_transmissions(stamped, *PAYLOAD_LISTS)) as decoded:
-            unreadable = decoded.where("NOT readable").select("source_file", "data_insert", "body")
+        done, _, splits_used = (table.last_label() or " 0").partition(" ")
+        if done == str(load_no):
+            return
+        first_id = _FIRST_LINE_ID + (int(splits_used or 0) << _LINE_BITS)
+        stamps = {"ingest_id": first_id + F.monotonically_increasing_id(), "data_insert": F.now()}
+        with cached(decode_transmissions(lines.withColumns(stamps), *PAYLOAD_LISTS)) as decoded:
+            last_id = decoded.agg(F.coalesce(F.max("ingest_id"), F.lit(first_id))).first()[0]
+            if last_id >= 0:
+                raise OverflowError(f"{table.path} has used up its ids for the lines of files.")
+            if quarantine.last_label() != str(load_no):
+                unreadable = decoded.where("NOT readable")
+                rejected = unreadable.select("source_file", "data_insert", "body")
+                quarantine.append(rejected, label=str(load_no))
+
             positions = as_positions(decoded.drop("body", "source_file", "readable"))
             if drop_unassigned:
                 positions = positions.where("vehicle_id > 0")
+            record_firmware(store, positions)
             rows = with_local_time(for_storage(positions), vehicles, default_zone)
-            for target, new_rows in ((quarantine, unreadable), (table, rows)):
-                if target.last_label() != str(load_no):
-                    target.append(new_rows, label=str(load_no))
+            table.append(rows, label=f"{load_no} {(last_id - _FIRST_LINE_ID >> _LINE_BITS) + 1}")
 
     # A carriage return is white space to JSON, and must not end a line.
     files = store.spark.readStream.text(input_folder, lineSep="\n")
@@ -133,14 +158,6 @@ def load_position_files(
     return table
 
 
-def load_truck_assets(
-    store: Store, positions: DataFrame, vehicles: DataFrame, days: DayRange
-) -> None:
-    """Replace the given days of the truck and asset table."""
-    rows = trucks_and_assets(sent_on(positions, days), vehicles)
-    truck_asset_table(store).replace_days(rows, days)
-
-
 def stage_zones(
     store: Store,
     local_positions: DataFrame,
@@ -168,8 +185,3 @@ def for_storage(positions: DataFrame) -> DataFrame:
     """Positions as they are stored: without derived columns, and with null for an empty list."""
     without_empty_lists = {name: null_if_empty(F.col(name)) for name in PAYLOAD_LISTS}
     return positions.drop(*DERIVED_COLUMNS).withColumns(without_empty_lists)
-
-
-def _line_id(load_no: int) -> str:
-    split = f"{load_no << _SPLIT_BITS}L + spark_partition_id()"
-    return f"shiftleft({split}, {_LINE_BITS}) + monotonically_increasing_id() % {1 << _LINE_BITS}"

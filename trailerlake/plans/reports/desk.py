@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
 from threading import Lock
@@ -18,9 +18,9 @@ from trailerlake.plans.reports.index import INDEX_REPORT
 from trailerlake.plans.reports.interventions import INTERVENTION_REPORT
 from trailerlake.plans.reports.monitoring import MONITORING_REPORT
 from trailerlake.plans.reports.report import Report, ReportData
-from trailerlake.plans.reports.requests import DONE, FAILED, REQUESTED, ranges, resolve
+from trailerlake.plans.reports.requests import DONE, FAILED, IN_PROCESS, REQUESTED, ranges, resolve
 from trailerlake.plans.reports.status import STATUS_REPORT
-from trailerlake.sources.merges import append_unseen, restate
+from trailerlake.sources.merges import restate
 from trailerlake.sources.tables import Store, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -34,17 +34,22 @@ _OUTCOME_COLUMNS = (
     "timestamp(NULL) AS last_info_time",
 )
 
+# The two partitions of the request table. Only the first is rewritten as requests are served.
+_OPEN, _FINISHED = "open", "finished"
+_SHELF = f"IF(status IN ('{REQUESTED}', '{IN_PROCESS}'), '{_OPEN}', '{_FINISHED}')"
+
 
 class RequestDesk:
     """The stored request table, and the work of serving its requests.
 
     All requests of one type are served in a single pass over the data. A request's files go to
     `reports/<type>/request_id=<id>`; a large one gets several, which in name order are in time
-    order. A request without rows gets no output path.
+    order. A request without rows gets no output path, and files of an earlier attempt give way to
+    an empty one.
     """
 
     def __init__(self, store: Store, data: ReportData, now: datetime) -> None:
-        self.table = store.versioned("report_requests")
+        self.table = store.versioned("report_requests", "shelf")
         self._store = store
         self._data = data
         self._now = now
@@ -52,7 +57,10 @@ class RequestDesk:
 
     def submit(self, requests: DataFrame) -> None:
         """Take in the requests that aren't stored yet."""
-        append_unseen(self.table, requests.selectExpr("*", *_OUTCOME_COLUMNS), ["request_id"])
+        rows = requests.selectExpr("*", *_OUTCOME_COLUMNS, f"{_SHELF} AS shelf")
+        if self.table.partitions():
+            rows = rows.join(self.table.read().select("request_id"), "request_id", "left_anti")
+        self.table.replace_partitions(rows, (), arranged=True)
 
     def dispatch(self) -> DataFrame:
         """Accept or refuse each open request, settle its end, and return these decisions."""
@@ -85,10 +93,16 @@ class RequestDesk:
         return self._store.versioned(f"rejected_{report.report_type.lower()}_rows")
 
     def _with_status(self, status: str) -> DataFrame:
-        return self.table.read().where(F.col("status") == status)
+        return self.table.read([_OPEN]).where(F.col("status") == status)
 
     def _named(self, request_ids: Sequence[int]) -> DataFrame:
-        return self.table.read().where(F.col("request_id").isin(list(request_ids)))
+        """The given requests, after taking finished ones back among the open ones."""
+        named = F.col("request_id").isin(list(request_ids))
+        finished = self.table.read([_FINISHED])
+        if not finished.where(named).isEmpty():
+            shelf = F.when(named, _OPEN).otherwise(_FINISHED)
+            self.table.replace_partitions(finished.withColumn("shelf", shelf), [_FINISHED])
+        return self.table.read([_OPEN]).where(named)
 
     def _ranges(self, requests: DataFrame) -> DataFrame:
         """Fixed on disk, because the table changes while they are being served."""
@@ -101,7 +115,7 @@ class RequestDesk:
 
     def _serve(self, report: Report, requests: DataFrame) -> DataFrame:
         rows = materialize(report.build(requests, self._data))
-        folder = self._write_files(report, rows)
+        folder = self._write_files(report, requests, rows)
         if report.rejects:
             rejected = report.rejects(requests, self._data)
             restate(self.rejected_rows(report), rejected, requests.select("request_id"))
@@ -125,7 +139,7 @@ class RequestDesk:
         )
         return overview.drop("reported_time")
 
-    def _write_files(self, report: Report, rows: DataFrame) -> str:
+    def _write_files(self, report: Report, requests: DataFrame, rows: DataFrame) -> str:
         name = f"reports/{report.report_type.lower()}"
         files = self._store.partitioned(name, "request_id", **report.file_options)
         # The hash settles ties, so that even the rows of a single second can be split over tasks.
@@ -133,7 +147,7 @@ class RequestDesk:
         hashed = rows.withColumn("tie", F.xxhash64(*report.overview))
         ordered = hashed.repartitionByRange(*order).sortWithinPartitions(*order)
         elements = ordered.select("request_id", *named_columns(report.layout()))
-        files.write_partitions(elements, arranged=True)
+        files.write_partitions(elements, arranged=True, covering=_ids_of(requests))
         return files.path
 
     def _serve_or_isolate(self, report: Report, requests: DataFrame) -> None:
@@ -160,13 +174,20 @@ class RequestDesk:
 
     def _update(self, changes: DataFrame) -> None:
         """Set the columns of `changes` on the requests that it names; leave the others alone."""
+        changes = changes.withColumn("shelf", F.expr(_SHELF))
         packed = changes.selectExpr("request_id", "struct(*) AS changed")
         new_values = {
             name: F.expr(f"IF(changed IS NULL, {name}, changed.{name})") for name in changes.columns
         }
         with self._updating:
-            stored = self.table.read().join(packed, "request_id", "left")
-            self.table.replace(stored.withColumns(new_values).drop("changed"))
+            stored = self.table.read([_OPEN]).join(packed, "request_id", "left")
+            updated = stored.withColumns(new_values).drop("changed")
+            self.table.replace_partitions(updated, [_OPEN], arranged=True)
+
+
+def _ids_of(requests: DataFrame) -> Iterator[str]:
+    for (request_id,) in requests.select("request_id").toLocalIterator():
+        yield str(request_id)
 
 
 def _of_type(report: Report, requests: DataFrame) -> DataFrame:

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 
 from trailerlake.execution import materialize, snapshot
 from trailerlake.functions.lists import Value
-from trailerlake.periods import DayRange
-from trailerlake.plans.odometer.totals import READING, closing_state, odometer_days
+from trailerlake.periods import DayRange, DaySet
 from trailerlake.plans.partners.notices import last_delivered, notices
+from trailerlake.plans.positions.facts import latest_firmware
 from trailerlake.plans.register.vehicles import device_list, of_vehicles
-from trailerlake.plans.reports.requests import requested_days
-from trailerlake.plans.trips.segments import TRIP, find_trips, tag_with_trips
+from trailerlake.plans.reports.requests import partner_days
+from trailerlake.plans.trips.jobs import ChainResults
+from trailerlake.plans.trips.segments import tag_with_trips
 from trailerlake.sources.dataset import Dataset
-from trailerlake.sources.positions import sent_on, timeline
+from trailerlake.sources.positions import VEHICLE_DAY, sent_on, timeline
 
 
 @dataclass(frozen=True)
@@ -68,14 +69,14 @@ class ReportData:
         source: Dataset,
         positions: DataFrame | None = None,
         delivered: DataFrame | None = None,
-        odometer_state: DataFrame | None = None,
-        trips: DataFrame | None = None,
+        firmware: DataFrame | None = None,
+        chain: ChainResults | None = None,
     ) -> None:
         self.source = source
         self.positions = source.positions if positions is None else positions
         self._delivered = delivered
-        self._odometer_state = odometer_state
-        self._trips = trips
+        self._firmware = self.positions if firmware is None else firmware
+        self._chain = chain or ChainResults()
         self._devices: DataFrame | None = None
         self._making_devices = Lock()
 
@@ -97,31 +98,42 @@ class ReportData:
 
     def total_metres(self, vehicles: DataFrame) -> DataFrame:
         """The present odometer total of at least the given vehicles."""
-        state = self._odometer_state
-        if state is None:
-            readings = timeline(of_vehicles(self.positions, vehicles), READING)
-            state = closing_state(odometer_days(readings))
+        state = self._chain.odometer(of_vehicles(self.positions, vehicles))
         return state.selectExpr("vehicle_id", "total_odometer * 100 AS total_metres")
 
-    def tagged_timeline(self, vehicles: DataFrame, days: DayRange, *inputs: str) -> DataFrame:
-        """The vehicles' timeline of some days with its trips, made once for several summaries."""
-        positions = of_vehicles(self.positions, vehicles)
-        if self._trips is None:
-            # A trip can be carried over from the day before, so earlier days have to be cut too.
-            trips = find_trips(positions)
-        else:
-            trips = of_vehicles(self._trips, vehicles)
-        trips = trips.where(days.holds("day")).select(*TRIP, "end_time", "end_cause")
-        return materialize(tag_with_trips(timeline(sent_on(positions, days), *inputs), trips))
+    def releases(self, vehicles: DataFrame) -> DataFrame:
+        """The latest firmware `release` of those of the vehicles that have sent a position."""
+        latest = latest_firmware(of_vehicles(self._firmware, vehicles))
+        return latest.select("vehicle_id", "release")
+
+    def tagged_timeline(self, scope: DataFrame, days: DayRange, *inputs: str) -> DataFrame:
+        """A timeline of some days with its trips, made once for several summaries.
+
+        `scope` lists the vehicles, or even the vehicle-days, that it is wanted for.
+        """
+        trips = _within(self._chain.trips(of_vehicles(self.positions, scope), days), scope)
+        rows = timeline(_within(sent_on(self.positions, days), scope), *inputs)
+        return materialize(tag_with_trips(rows, trips))
 
     def requested_vehicles(self, requests: DataFrame) -> DataFrame:
         """The vehicles of the partners who made the requests."""
         return self.source.vehicles.join(requests.select("partner_id"), "partner_id", "left_semi")
 
+    def requested_scope(self, requests: DataFrame) -> tuple[DataFrame, DayRange]:
+        """The vehicle-days that the requests touch, and the days among them."""
+        fleet = self.source.vehicles.select("partner_id", "vehicle_id")
+        scope = snapshot(fleet.join(partner_days(requests), "partner_id").select(VEHICLE_DAY))
+        return scope, DaySet.of(scope, "day")
+
     def requested_positions(self, requests: DataFrame) -> DataFrame:
-        """The positions of those vehicles on the days that the requests can touch."""
-        positions = sent_on(self.positions, requested_days(requests))
-        return of_vehicles(positions, self.requested_vehicles(requests))
+        """The positions of those vehicle-days."""
+        scope, days = self.requested_scope(requests)
+        return _within(sent_on(self.positions, days), scope)
+
+
+def _within(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    keys = [name for name in VEHICLE_DAY if name in scope.columns]
+    return rows.join(scope.select(keys), keys, "left_semi")
 
 
 def undelivered(rows: DataFrame, devices: DataFrame, time: str) -> DataFrame:

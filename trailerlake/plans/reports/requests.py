@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailerlake.operators.intervals import join_ranges
-from trailerlake.periods import CLOCK_DAYS, DayRange
+from trailerlake.periods import CLOCK_DAYS
 
 # Values of a request's status and type.
 REQUESTED, IN_PROCESS, DONE, FAILED = "REQUESTED", "IN_PROCESS", "DONE", "ERRO"
@@ -54,10 +54,11 @@ def ranges(requests: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def requested_days(requests: DataFrame) -> DayRange:
-    """The clock days that the requests' ranges can touch, so that no others are read."""
-    ends = requests.select(F.explode(F.array("date_from", "date_to")).alias("end"))
-    return DayRange.spanning(ends, CLOCK_DAYS.clamp(F.to_date("end")))
+def partner_days(requests: DataFrame) -> DataFrame:
+    """Each partner with each clock `day` that one of its requests touches; no others are read."""
+    first, last = (CLOCK_DAYS.clamp(F.to_date(end)) for end in ("date_from", "date_to"))
+    days = F.explode(F.sequence(first, last)).alias("day")
+    return requests.where("date_from < date_to").select("partner_id", days).distinct()
 
 
 def requested(rows: DataFrame, requests: DataFrame) -> DataFrame:

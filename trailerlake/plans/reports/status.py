@@ -10,10 +10,8 @@ from trailerlake.functions.text import iso_text, xml_safe, xml_safe_fields
 from trailerlake.functions.tires import COM_CONNECTED
 from trailerlake.operators.parsing import parse_json_column
 from trailerlake.periods import DayRange
-from trailerlake.plans.positions.facts import latest_firmware
-from trailerlake.plans.register.vehicles import of_vehicles
 from trailerlake.plans.reports.report import Report, ReportData, undelivered, xml_files
-from trailerlake.plans.reports.requests import requested, requested_days
+from trailerlake.plans.reports.requests import requested
 from trailerlake.plans.trips import summaries
 from trailerlake.plans.trips.sensors import SENSOR_INPUTS, with_sensor_lists
 
@@ -35,10 +33,10 @@ TRIP_OVERVIEW = (
 OVERVIEW = ("request_id", *TRIP_OVERVIEW, "release", "tire_count", "asset_count")
 
 
-def status_timeline(data: ReportData, vehicles: DataFrame, days: DayRange) -> DataFrame:
-    """The vehicles' tagged timeline with all that `trip_statuses` and the sensor summaries need."""
+def status_timeline(data: ReportData, scope: DataFrame, days: DayRange) -> DataFrame:
+    """The scope's tagged timeline with all that `trip_statuses` and the sensor summaries need."""
     inputs = [name for aspect in _aspects() for name in aspect.inputs]
-    return data.tagged_timeline(vehicles, days, *inputs, *SENSOR_INPUTS)
+    return data.tagged_timeline(scope, days, *inputs, *SENSOR_INPUTS)
 
 
 def trip_statuses(tagged: DataFrame) -> DataFrame:
@@ -61,11 +59,10 @@ def with_wanted_mode(requests: DataFrame) -> DataFrame:
 
 
 def _build(requests: DataFrame, data: ReportData) -> DataFrame:
-    vehicles = data.requested_vehicles(requests)
-    tagged = status_timeline(data, vehicles, requested_days(requests))
+    scope, days = data.requested_scope(requests)
+    tagged = status_timeline(data, scope, days)
     statuses = with_sensor_lists(trip_statuses(tagged), tagged)
-    releases = latest_firmware(of_vehicles(data.positions, vehicles))
-    devices = data.devices.join(releases.select("vehicle_id", "release"), "vehicle_id")
+    devices = data.devices.join(data.releases(scope), "vehicle_id")
     rows = requested(undelivered(statuses, devices, "reported_begin"), with_wanted_mode(requests))
     return rows.where("wanted_mode IS NULL OR wanted_mode = trip_mode").withColumns(
         {"tire_count": length("tires"), "asset_count": length("assets")}

@@ -40,11 +40,14 @@ def with_episodes(tagged: DataFrame) -> DataFrame:
     )
 
 
-def stop_move(tagged: DataFrame, trip_days: DataFrame, odometer_days: DataFrame) -> DataFrame:
+def stop_move(
+    tagged: DataFrame, trip_days: DataFrame, odometer_days: DataFrame, *carried: str
+) -> DataFrame:
     """Every row of a tagged timeline as stopped or moving, with time and distance to the next.
 
     The rows of a day cover all of it: the first one counts from midnight and the last one up to
     23:59:59. After a carry-over, the first row also takes the distance driven across midnight.
+    The `carried` columns of the timeline are passed on.
     """
     rows = with_running_total(
         tagged.join(trip_days.select(*VEHICLE_DAY, "carried_in"), VEHICLE_DAY), odometer_days
@@ -74,6 +77,7 @@ def stop_move(tagged: DataFrame, trip_days: DataFrame, odometer_days: DataFrame)
         "load_kg",
         "powered",
         *UNIT_STATE,
+        *carried,
     )
 
 

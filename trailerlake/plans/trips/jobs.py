@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from trailerlake.execution import materialize, side_by_side
-from trailerlake.periods import ONE_DAY, DayRange
-from trailerlake.plans.control.run_log import RunLog
-from trailerlake.plans.odometer.jobs import store_odometer
+from trailerlake.periods import CLOCK_DAYS, ONE_DAY, DayRange
+from trailerlake.plans.control.run_log import RunLog, run_logged
+from trailerlake.plans.odometer import totals
+from trailerlake.plans.odometer.jobs import odometer_state, store_odometer
+from trailerlake.plans.positions.facts import TRUCK_COLUMNS, TRUCK_INPUT, with_trucks
 from trailerlake.plans.trips import episodes, segments, sensors, summaries
-from trailerlake.sources.positions import sent_on, shared_timeline
+from trailerlake.sources.positions import (
+    PositionSource,
+    opened_for,
+    sent_on,
+    shared_timeline,
+    timeline,
+)
 from trailerlake.sources.tables import Store, VersionedTable
 
+PROCESS = "daily_trip_chain"
+
 
 def last_position_table(store: Store) -> VersionedTable:
     """Each vehicle's last position of each day."""
@@ -21,7 +31,7 @@ def last_position_table(store: Store) -> VersionedTable:
 
 
 def stop_move_table(store: Store) -> VersionedTable:
-    """Every timeline position as stopped or moving."""
+    """Every timeline position as stopped or moving, with its truck and assets."""
     return store.versioned("stop_move", "day")
 
 
@@ -40,10 +50,10 @@ def trip_temperature_table(store: Store) -> VersionedTable:
     return store.versioned("trip_temperatures", "trip_day")
 
 
-def run_inputs(sensor_tables: bool = True) -> list[str]:
-    """What the timeline of a `TripRun` must hold; less if the sensor tables aren't written."""
+def run_inputs() -> list[str]:
+    """What the timeline of a `TripRun` must hold to write all tables."""
     inputs = [*segments.RULE_INPUTS, *episodes.STOP_MOVE_INPUTS, *summaries.route().inputs]
-    return [*inputs, *sensors.DETAIL_INPUTS] if sensor_tables else inputs
+    return [*inputs, *sensors.DETAIL_INPUTS, TRUCK_INPUT]
 
 
 class TripRun:
@@ -56,11 +66,7 @@ class TripRun:
     def __init__(self, store: Store, rows: DataFrame, days: DayRange) -> None:
         self._store = store
         self._days = days
-
-        states = last_position_table(store)
-        day_before = {str(days.first - ONE_DAY)} & states.partitions()
-        state = states.read(day_before) if day_before else None
-        self._trip_days = materialize(segments.trip_days(rows, state))
+        self._trip_days = materialize(segments.trip_days(rows, _state_before(store, days)))
         self._tagged = segments.tag_with_trips(rows, segments.trips_of(self._trip_days))
 
     def write_trips(self) -> VersionedTable:
@@ -68,9 +74,10 @@ class TripRun:
         rows = summaries.summarize(self._tagged, summaries.route())
         return self._write(trip_table(self._store), rows)
 
-    def write_stop_move(self, odometer_days: DataFrame) -> VersionedTable:
+    def write_stop_move(self, odometer_days: DataFrame, vehicles: DataFrame) -> VersionedTable:
         """One row per timeline position."""
-        rows = episodes.stop_move(self._tagged, self._trip_days, odometer_days)
+        coupled = with_trucks(self._tagged, self._trip_days, vehicles)
+        rows = episodes.stop_move(coupled, self._trip_days, odometer_days, *TRUCK_COLUMNS)
         return self._write(stop_move_table(self._store), rows)
 
     def write_last_positions(self, odometer_days: DataFrame) -> VersionedTable:
@@ -96,36 +103,83 @@ class TripRun:
 
 def run_daily_chain(
     store: Store,
-    positions: DataFrame,
+    positions: PositionSource,
+    vehicles: DataFrame,
     days: DayRange,
-    sensor_tables: bool = True,
     rerun: bool = False,
 ) -> None:
-    """Run the odometer job and then the trip jobs for those of `days` that aren't done yet.
+    """Run the odometer job and then the trip jobs, from the last logged end up to `days.last`.
 
     All jobs of a run share one pass over the positions. An error stops the chain before the run
     is logged, so calling it again repeats that run.
 
     Args:
         store: Holds the tables, the state of earlier runs and the run log.
-        positions: The positions; only those of `days` are read.
+        positions: The positions; only those of the days that are due are read.
+        vehicles: The register, which says how each vehicle's truck is found.
         days: The UTC days to process.
-        sensor_tables: Whether to write the large detail and cargo temperature tables too.
-        rerun: Process exactly `days` even if they are logged as done, to take in late positions.
+        rerun: Process all of `days` even if they are logged as done, to take in late positions.
             Later days build on them, so let the range run up to the last day that is done.
     """
 
     def chain(window: DayRange) -> None:
-        with shared_timeline(sent_on(positions, window), *run_inputs(sensor_tables)) as rows:
+        with shared_timeline(sent_on(opened_for(positions, window), window), *run_inputs()) as rows:
             odometer_days = store_odometer(store, rows, window)
             run = TripRun(store, rows, window)
-            writes = [
+            side_by_side(
+                store.spark,
                 run.write_trips,
-                partial(run.write_stop_move, odometer_days),
+                partial(run.write_stop_move, odometer_days, vehicles),
                 partial(run.write_last_positions, odometer_days),
-            ]
-            if sensor_tables:
-                writes += [run.write_sensor_details, run.write_cargo_temperatures]
-            side_by_side(store.spark, *writes)
+                run.write_sensor_details,
+                run.write_cargo_temperatures,
+            )
+
+    run_logged(store, PROCESS, days, chain, rerun)
+
 
-    RunLog(store).run("daily_trip_chain", days, chain, rerun)
+class ChainResults:
+    """Trips and odometer totals that are complete however far the daily chain has come.
+
+    They are read from the store for the days that its run log covers, and derived from the
+    positions for all others. Without a store, everything is derived.
+    """
+
+    def __init__(self, store: Store | None = None) -> None:
+        self._store = store
+        self._done = RunLog(store, PROCESS).finished_days() if store else None
+
+    def trips(self, positions: DataFrame, days: DayRange) -> DataFrame:
+        """The `end_time` and `end_cause` of at least the trips of those positions and days."""
+
+        def derived(stretch: DayRange, state: DataFrame | None = None) -> DataFrame:
+            rows = timeline(sent_on(positions, stretch), *segments.RULE_INPUTS)
+            return segments.trips_of(segments.trip_days(rows, state))
+
+        done = self._done
+        parts = [trip_table(self._store).read(days).where(done.holds("day"))] if done else []
+        if not done or days.first < done.first:
+            # A trip can be carried over from the day before, so earlier days have to be cut too.
+            last = min(days.last, done.first - ONE_DAY) if done else days.last
+            parts.append(derived(DayRange(min(CLOCK_DAYS.first, last), last)))
+        if done and days.last > done.last:
+            later = DayRange(done.last + ONE_DAY, days.last)
+            parts.append(derived(later, _state_before(self._store, later)))
+        parts = [part.select(*segments.TRIP, "end_time", "end_cause") for part in parts]
+        return reduce(DataFrame.unionByName, parts).where(days.holds("day"))
+
+    def odometer(self, positions: DataFrame) -> DataFrame:
+        """The present odometer state of at least the vehicles of those positions."""
+        state = None
+        if self._done:
+            first = self._done.last + ONE_DAY
+            later = DayRange(first, max(first, CLOCK_DAYS.last))
+            positions, state = sent_on(positions, later), odometer_state(self._store).before(later)
+        summarized = totals.odometer_days(timeline(positions, totals.READING), state)
+        return totals.closing_state(summarized, state)
+
+
+def _state_before(store: Store, days: DayRange) -> DataFrame | None:
+    states = last_position_table(store)
+    day_before = {str(days.first - ONE_DAY)} & states.partitions()
+    return states.read(day_before) if day_before else None

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailerlake.execution import materialize
 from trailerlake.functions.lists import project
-from trailerlake.periods import CLOCK_DAYS, SNAPSHOT_TIME, history_then_recent
+from trailerlake.periods import CLOCK_DAYS, SNAPSHOT_TIME, DayRange, history_then_recent
 from trailerlake.plans.odometer.totals import READING, odometer_days
+from trailerlake.plans.positions.facts import TRUCK_COLUMNS, TRUCK_INPUT
 from trailerlake.plans.trips import jobs, sensors, summaries
+from trailerlake.plans.trips.cold_chain import DEVIATION_INPUT, excursions
+from trailerlake.plans.trips.coupling import coupling_spells
 from trailerlake.plans.trips.episodes import (
     STOP_MOVE_INPUTS,
     UNIT_STATE,
@@ -41,7 +44,7 @@ def trip_stop_move_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each row has its episode of the day, and the minutes and kilometres up to the next position.
     """
-    return _stop_move_rows(spark, data_dir).drop("day", "powered", *UNIT_STATE)
+    return _stop_move_rows(spark, data_dir).drop("day", "powered", *UNIT_STATE, *TRUCK_COLUMNS)
 
 
 def stop_move_episode_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +57,9 @@ def stop_move_episode_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table: one row per trip with its mode, places, distance, time and average speed."""
-    return _run_over_all_days(spark, data_dir).write_trips().read().drop("day")
+    positions = Dataset(spark, data_dir).positions
+    with shared_timeline(positions, *RULE_INPUTS, *summaries.route().inputs) as rows:
+        return jobs.TripRun(Store.scratch(spark), rows, CLOCK_DAYS).write_trips().read().drop("day")
 
 
 def trip_sensor_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +105,29 @@ def daily_trip_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They are read from the tables that a backfill and a later run of the daily chain have written.
     """
-    positions, store = Dataset(spark, data_dir).positions, Store.scratch(spark)
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
     for days in history_then_recent(SNAPSHOT_TIME):
-        jobs.run_daily_chain(store, positions, days, sensor_tables=False)
+        jobs.run_daily_chain(store, data.positions, data.vehicles, days)
     return day_totals(jobs.stop_move_table(store).read(), jobs.trip_table(store).read())
 
 
+def truck_coupling_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which truck pulled each trailer, from when to when and how far, with the other assets.
+
+    It is read from the stop and move table after three runs of the daily chain. The second is
+    asked for 20 March alone, and so has to catch up the days since the first.
+    """
+    data, store = Dataset(spark, data_dir), Store.scratch(spark)
+    for days in (f"{CLOCK_DAYS.first}..2024-03-01", "2024-03-20", f"2024-03-21..{CLOCK_DAYS.last}"):
+        jobs.run_daily_chain(store, data.positions, data.vehicles, DayRange.parse(days))
+    return coupling_spells(jobs.stop_move_table(store).read())
+
+
+def cold_chain_excursions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spells of a trip in which a cooling compartment was over a degree off its setpoint."""
+    return excursions(tagged_timeline(Dataset(spark, data_dir).positions, DEVIATION_INPUT))
+
+
 def trip_ebs_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each brake and stability system acted on each trip, and the average load."""
     return _summary(spark, data_dir, summaries.brakes())
@@ -161,10 +183,10 @@ def _run_over_all_days(spark: SparkSession, data_dir: str) -> jobs.TripRun:
 
 
 def _stop_move_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    positions = Dataset(spark, data_dir).positions
-    with shared_timeline(positions, *RULE_INPUTS, *STOP_MOVE_INPUTS) as rows:
+    data = Dataset(spark, data_dir)
+    with shared_timeline(data.positions, *RULE_INPUTS, *STOP_MOVE_INPUTS, TRUCK_INPUT) as rows:
         run = jobs.TripRun(Store.scratch(spark), rows, CLOCK_DAYS)
-        return run.write_stop_move(odometer_days(rows)).read()
+        return run.write_stop_move(odometer_days(rows), data.vehicles).read()
 
 
 def _summary(spark: SparkSession, data_dir: str, aspect: summaries.Aspect) -> DataFrame:

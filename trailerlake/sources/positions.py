@@ -10,6 +10,7 @@ shuffle that many results don't need, so each job drops them where it matters, a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +18,14 @@ from pyspark.sql import functions as F
 
 from trailerlake.execution import cached
 from trailerlake.operators.ranking import first_per_key
-from trailerlake.periods import DayRange
+from trailerlake.periods import DayRange, DaySet
 from trailerlake.sources.schemas import DIAG_CONTENT
 
 VEHICLE_DAY = ["vehicle_id", "day"]
 
+# All positions, or a function that opens those which a run over the given days can need.
+PositionSource = DataFrame | Callable[[DayRange], DataFrame]
+
 # Unit clocks count seconds in 32 bits; anything else is a clock in milliseconds, or noise.
 USABLE = "veiculo IS NOT NULL AND data_posicao BETWEEN 0 AND 4294967295"
 HAS_SESSION = "pyaload_diag.header.session_number > 0"
@@ -85,9 +89,18 @@ def with_local_time(
 
     A vehicle that has no zone, or isn't registered, gets `default_zone`, or else stays on UTC.
     """
+    return in_local_time(with_time_zone(positions, vehicles), default_zone)
+
+
+def with_time_zone(rows: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Add each vehicle's `timezone` from the register."""
+    return rows.join(vehicles.select("vehicle_id", "timezone"), "vehicle_id", "left")
+
+
+def in_local_time(located: DataFrame, default_zone: str | None = None) -> DataFrame:
+    """Like `with_local_time`, for positions that already have their `timezone`."""
     zone = F.coalesce("timezone", F.lit(default_zone))
     local = F.from_utc_timestamp("position_time", F.coalesce(zone, F.lit("UTC")))
-    located = positions.join(vehicles.select("vehicle_id", "timezone"), "vehicle_id", "left")
     return located.withColumns(
         {
             "local_time": local.cast("string"),
@@ -97,10 +110,17 @@ def with_local_time(
     ).drop("timezone")
 
 
+def opened_for(source: PositionSource, days: DayRange) -> DataFrame:
+    """The positions for a run. Call this once the run log has settled which days it covers."""
+    return source if isinstance(source, DataFrame) else source(days)
+
+
 def sent_on(positions: DataFrame, days: DayRange) -> DataFrame:
     """The positions of the given UTC days, filtered so that files and partitions are skipped."""
     if "local_day" in positions.columns:
         positions = positions.where(days.widen(1, 1).holds("local_day"))
+    if isinstance(days, DaySet):
+        positions = positions.where(days.holds("day"))
     start, end = int(days.start.timestamp()), int(days.end.timestamp())
     return positions.where(f"data_posicao >= {start} AND data_posicao < {end}")
 
