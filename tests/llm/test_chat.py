@@ -32,7 +32,7 @@ def example(seed: int) -> tuple[str, list[tuple[int, str]], list[tuple[str, str]
 
 @pytest.fixture(scope="module")
 def model(spark):
-    unusable = [(None, []), ("x", None), ("x", [None]), ("x", [(0, "narrator")]), ("x", [(1, None)])]
+    unusable = [(None, []), ("x", None), ("x", [None]), ("x", [(0, "host")]), ("x", [(1, None)])]
     rows = [example(seed)[:2] for seed in range(300)] + unusable
     return fit_transcript_model(spark.createDataFrame(rows, EXAMPLES))
 

@@ -59,8 +59,8 @@ def test_exactly_the_matches_within_the_budget_are_found(error_rate):
     for number in range(120):
         item = items[number % 4][1]
         edits = max(int(error_rate * len(item)) + dice.randint(-2, 3), 0)
-        parts = prose(-number, dice.choice([0, 20])), edited(item, edits, dice), prose(9, number % 3)
-        texts.append(" ".join(" ".join(parts).split()))
+        before, after = prose(-number, dice.choice([0, 20])), prose(9, number % 3)
+        texts.append(" ".join(f"{before} {edited(item, edits, dice)} {after}".split()))
 
     found = ItemMatcher(items, error_rate)(pa.array(texts)).to_pylist()
     assert 0 < sum(map(bool, found)) < len(texts)
@@ -74,11 +74,12 @@ def test_exactly_the_matches_within_the_budget_are_found(error_rate):
 def test_leaks_among_odd_rows_and_items(spark, block_chars):
     # The question, with its case, layout and spelling changed on purpose.
     disguised = "WHICH of the nine light-houses\n on the northen coast was painted green, in 1907"
-    leaked = [(50, f"😀 Intro: {disguised}!"), (None, f"{prose(77)} {QUESTION}"), (51, QUESTION[:45])]
+    leaked = [(50, f"😀 Intro: {disguised}!"), (None, f"{prose(77)} {QUESTION}")]
+    innocent = [*odd_docs(), (51, QUESTION[:45])]
     items = benchmark(
         spark, (1, QUESTION), (1, QUESTION), (None, prose(77)), (2, None), (3, ""), (4, "a")
     )
-    docs, matching = table(spark, odd_docs() + leaked), Matching(block_chars=block_chars)
+    docs, matching = table(spark, innocent + leaked), Matching(block_chars=block_chars)
 
     found = find_leaks(docs, items, matching).selectExpr("doc_id", "inline(leaks)")
     end = len(prose(77))
@@ -88,7 +89,7 @@ def test_leaks_among_odd_rows_and_items(spark, block_chars):
         (None, None, 0, 0, end),
     ]
     clean = drop_contaminated(docs, items, matching)
-    expected = ordered((*doc, "extra") for doc in odd_docs() + leaked[2:])
+    expected = ordered((*doc, "extra") for doc in innocent)
     assert listed(clean, "doc_id", "text", "leaks") == expected
 
 

@@ -22,6 +22,7 @@ import struct
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import xxhash
@@ -160,18 +161,18 @@ def _answer(messages: pa.Table) -> pa.Table:
     return messages.append_column("bitmap", [[np.packbits(part).tobytes() for part in repeated]])
 
 
-def _cleared_fingerprints(mailbox: str, span: int) -> np.ndarray:
+def _cleared_fingerprints(mailbox: str, span: int) -> pd.Index:
     try:
         answers = pq.read_table(mailbox.replace("s3a://", "s3://"), use_threads=False)
     except (OSError, pa.ArrowException) as error:
         logging.getLogger(__name__).warning("Comparing all texts without %s: %s", mailbox, error)
-        return np.empty(0, np.int64)
+        return pd.Index([], np.int64)
     cleared = []
     for answer in answers.to_pylist():
         sent = golomb_decode(answer["message"]) + answer["owner"] * span
         repeated = np.unpackbits(np.frombuffer(answer["bitmap"], np.uint8), count=len(sent))
         cleared.append(sent[repeated == 0])
-    return np.concatenate(cleared)
+    return pd.Index(np.concatenate(cleared))
 
 
 def _receive(
@@ -182,7 +183,7 @@ def _receive(
         if cleared is None:
             cleared = _cleared_fingerprints(f"{mailboxes}/sender={batch['sender'][0]}", span)
         contents = _contents(batch)
-        unique = np.isin(_fingerprints(contents, bits), cleared)
+        unique = cleared.get_indexer(_fingerprints(contents, bits)) >= 0
         yield pa.record_batch(
             {
                 "member": batch["member"],

@@ -62,7 +62,7 @@ def find_personal_data(docs: DataFrame, model: Potentials | None, text: str = "t
 
 
 def redact(docs: DataFrame, model: Potentials | None, text: str = "text") -> DataFrame:
-    """The rows with each span of the text replaced by its kind, as in "[EMAIL]". Null stays null."""
+    """The rows with each span replaced by its kind, as in "[EMAIL]". A null text stays null."""
 
     def start_task() -> TextFunction:
         tagger = Tagger(model)

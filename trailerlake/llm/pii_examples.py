@@ -113,7 +113,7 @@ def _person(chance: random.Random) -> list[Mention]:
 
 def _secret(chance: random.Random) -> list[Mention]:
     alphabet = chance.choice(["0123456789abcdef", string.ascii_letters + string.digits])
-    value = "".join(chance.choices(alphabet, k=chance.randint(6, 64))) + chance.choice(string.digits)
+    value = "".join(chance.choices(alphabet, k=chance.randint(6, 64))) + str(chance.randrange(10))
     return _mentions("secret", value, [value], chance)
 
 

@@ -5,6 +5,9 @@ bits (Manku, Jain and Das Sarma, 2007), so each choice of blocks routes a finger
 and a fingerprint that shares its blocks with no other needs no search. Each shard gets BK-trees of
 bounded size. The trees are broadcast while their counted size allows it, and joined by shard
 beyond that. A search returns a spanning forest of its matches, never all pairs.
+
+A crowded shard is split into several trees that all meet each other. That work is spread over
+tasks, but grows with the square of the number of *different* fingerprints in the shard.
 """
 
 from __future__ import annotations
