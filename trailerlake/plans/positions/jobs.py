@@ -96,8 +96,9 @@ def unloaded_rows(table: VersionedTable, positions: DataFrame, vehicles: DataFra
     ids = drop_copies(positions.select("ingest_id", "vehicle_id"), "ingest_id")
     if table.partitions():
         low, high = positions.agg(F.min("ingest_id"), F.max("ingest_id")).first()
-        loaded = table.read(DaySet.of(positions, "day").widen(1, 1)).select("ingest_id")
-        ids = ids.join(loaded.where(F.col("ingest_id").between(low, high)), "ingest_id", "left_anti")
+        nearby = table.read(DaySet.of(positions, "day").widen(1, 1)).select("ingest_id")
+        loaded = nearby.where(F.col("ingest_id").between(low, high))
+        ids = ids.join(loaded, "ingest_id", "left_anti")
     zones = with_time_zone(ids, vehicles).drop("vehicle_id")
     return in_local_time(drop_copies(for_storage(positions), "ingest_id").join(zones, "ingest_id"))
 

@@ -6,7 +6,8 @@ SELECT vehicle_id, min(position_time) AS first_time, max(position_time) AS last_
                   IF id NOT IN (0, truck_id)]) AS other_assets
 FROM (
     SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY position_time)
-              - row_number() OVER (PARTITION BY vehicle_id, truck_id ORDER BY position_time) AS spell
+              - row_number() OVER (PARTITION BY vehicle_id, truck_id ORDER BY position_time)
+              AS spell
     FROM trip_stop_move_episodes JOIN position_truck_assets USING (vehicle_id, position_time)
     WHERE truck_id <> 0
 )
