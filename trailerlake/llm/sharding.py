@@ -21,6 +21,7 @@ ROUNDS = 8
 MAX_WALK = 128
 ROWS_PER_FILE = 100_000
 _COPIES_PER_BLOCK = 10_000
+_SAMPLED_PER_RANGE = 200
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = SEED, key: str = "doc_id") -> DataFrame:
@@ -82,13 +83,15 @@ def number_rows(docs: DataFrame, key: str = "doc_id") -> tuple[DataFrame, int]:
 
     Rows are ordered by their integer id, nulls first, and then by a hash of all their values. They
     are numbered in ranges of about equal size, and a frequent id is spread over several ranges.
+    The ranges come from a sample, which affects the balance of the tasks and never the numbers.
     """
     ranges = shuffle_width(docs.sparkSession)
     rows = docs.select(
         F.coalesce(F.col(key).cast("long"), F.lit(-(2**63))).alias("id"), F.struct("*").alias("row")
     )
     fractions = [step / ranges for step in range(1, ranges + 1)]
-    bounds = rows.select(F.percentile_approx("id", fractions, 10 * ranges)).first()[0] or []
+    sample = rows.sample(min(_SAMPLED_PER_RANGE * ranges / max(docs.count(), 1), 1.0), seed=0)
+    bounds = sample.select(F.percentile_approx("id", fractions, 10 * ranges)).first()[0] or []
 
     if rows.groupBy("id").count().where(F.col("count") > 1).isEmpty():
         rows = rows.withColumn("tie", F.lit(0))
