@@ -14,7 +14,7 @@ from trailerlake.operators.ranking import drop_copies
 from trailerlake.periods import DayRange, DaySet
 from trailerlake.plans.positions.facts import firmware_sightings, unusable_rows
 from trailerlake.plans.positions.staging import staged_positions
-from trailerlake.sources.merges import append_unseen
+from trailerlake.sources.merges import append_unseen, within_reach
 from trailerlake.sources.messages import decode_transmissions
 from trailerlake.sources.positions import (
     DERIVED_COLUMNS,
@@ -95,9 +95,8 @@ def unloaded_rows(table: VersionedTable, positions: DataFrame, vehicles: DataFra
     """
     ids = drop_copies(positions.select("ingest_id", "vehicle_id"), "ingest_id")
     if table.partitions():
-        low, high = positions.agg(F.min("ingest_id"), F.max("ingest_id")).first()
         nearby = table.read(DaySet.of(positions, "day").widen(1, 1)).select("ingest_id")
-        loaded = nearby.where(F.col("ingest_id").between(low, high))
+        loaded = nearby.where(within_reach(positions, ["ingest_id"]))
         ids = ids.join(loaded, "ingest_id", "left_anti")
     zones = with_time_zone(ids, vehicles).drop("vehicle_id")
     return in_local_time(drop_copies(for_storage(positions), "ingest_id").join(zones, "ingest_id"))

@@ -6,7 +6,7 @@ the same partition. Keys must not be null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailerlake.execution import cached
@@ -17,19 +17,16 @@ from trailerlake.sources.tables import Fold, Table, VersionedTable
 def append_unseen(table: Table, rows: DataFrame, keys: list[str]) -> None:
     """Append the rows whose keys the table doesn't hold yet.
 
-    The first key must be a number. If it grows with time, like an offset or a landing number, the
-    files of earlier appends are skipped by their statistics instead of being read.
+    If a key grows with time, like an offset or a landing number, the files of earlier appends are
+    skipped by their statistics instead of being read.
     """
     if not table.partitions():
         table.append(rows)
         return
     with cached(rows):
-        low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-        if low is None:
-            return
-        stored = _stored_matches(table, rows, keys, table.partitions_of(rows))
-        seen = stored.where(F.col(keys[0]).between(low, high)).select(keys)
-        table.append(rows.join(seen, keys, "left_anti").select(rows.columns))
+        if touched := table.partitions_of(rows):
+            seen = _stored_matches(table, rows, keys, touched).select(keys)
+            table.append(rows.join(seen, keys, "left_anti").select(rows.columns))
 
 
 def insert_first(
@@ -94,8 +91,22 @@ def latest_revisions(keys: list[str]) -> Fold:
     return lambda rows: first_per_key(rows, keys, [F.desc("revision")])
 
 
+def within_reach(rows: DataFrame, keys: list[str]) -> Column:
+    """A filter from the least to the greatest value of each key, which a source can apply itself.
+
+    Texts are left out, because a database may order them differently.
+    """
+    ranged = [(name, kind) for name, kind in rows.select(keys).dtypes if kind != "string"]
+    ends = (F.array(F.min(name), F.max(name)).cast("array<string>") for name, _ in ranged)
+    reachable = F.lit(True)
+    for (name, kind), (low, high) in zip(ranged, rows.select(*ends).first()):
+        reachable &= F.col(name).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+    return reachable
+
+
 def _stored_matches(
     table: Table, rows: DataFrame, keys: list[str], partitions: set[str]
 ) -> DataFrame:
     """Asked this way round, a small batch only scans the stored keys and shuffles none of them."""
-    return table.read(partitions, rows.schema).join(rows.select(keys), keys, "left_semi")
+    nearby = table.read(partitions, rows.schema).where(within_reach(rows, keys))
+    return nearby.join(rows.select(keys), keys, "left_semi")
