@@ -20,11 +20,11 @@ def held_out(key: str = "doc_id") -> Column:
 
 
 def training_sample(docs: DataFrame, max_texts: int, text: str = "text") -> DataFrame:
-    """The `max_texts` different texts with the least hashes, as the column `text`.
+    """Different texts, chosen by hash, as the column `text`: about `max_texts`, fewer with copies.
 
-    The choice depends neither on the layout of the rows nor on how often a text was copied. Only
-    hashes and chosen texts are shuffled.
+    The choice doesn't depend on the layout of the rows, and copies don't raise a text's chance.
+    The texts are read once, and only chosen ones are shuffled.
     """
-    hashed = docs.select(whole_text(text).alias("text")).withColumn("hash", F.xxhash64("text"))
-    chosen = hashed.select("hash").distinct().orderBy("hash").limit(max_texts)
-    return hashed.join(F.broadcast(chosen), "hash", "left_semi").select("text").distinct()
+    greatest = min(2**64 * max_texts // max(docs.count(), 1), 2**64 - 1) - 2**63
+    texts = docs.select(whole_text(text).alias("text"))
+    return texts.where(F.xxhash64("text") <= greatest).distinct()

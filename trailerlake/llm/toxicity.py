@@ -120,9 +120,9 @@ def fit_toxicity(
         return describe
 
     values = over_texts(F.col("text"), start_task, "map<long, double>")
-    rows = sample.select("toxic", F.xxhash64("text"), F.map_entries(values))
-    rows = rows.toDF("toxic", "order", "entries").toArrow()
-    rows = rows.sort_by([("toxic", "ascending"), ("order", "ascending")])
+    described = sample.select("toxic", F.xxhash64("text"), F.map_entries(values))
+    in_order = described.toDF("toxic", "hash", "entries").orderBy(F.desc("toxic"), "hash")
+    rows = in_order.limit(training.max_toxic + training.max_unlabelled).toArrow()
     entries = rows["entries"].combine_chunks()
     parts = (entries.value_parent_indices(), *entries.flatten().flatten())
     matrix = SparseMatrix(*(part.to_numpy() for part in parts))
