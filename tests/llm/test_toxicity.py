@@ -70,13 +70,23 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
     assert (one.weights.tolist(), one.bias) == (other.weights.tolist(), other.bias)
 
 
+@pytest.mark.parametrize("copied", [0, 1], ids=["toxic", "harmless"])
+def test_one_text_copied_through_half_the_corpus_misleads_nothing(spark, copied):
+    sources = [*range(600), *[copied] * 600]
+    docs = table(spark, [(key, text_of(source)) for key, source in enumerate(sources)])
+    marks = [(key, int(source % 5 == 0)) for key, source in enumerate(sources) if key % 7 < 3]
+    model = fit_from_labels(docs, spark.createDataFrame(marks, "doc_id long, toxic int"))
+    scored = score_toxicity(table(spark, [(n, text_of(n)) for n in range(2000, 2100)]), model)
+    assert values(scored.where("score >= 0.5"), "doc_id") == list(range(2000, 2100, 5))
+
+
 @pytest.mark.parametrize(
-    ("reviews", "prior"),
+    ("marks", "prior"),
     [([], 0), ([(1, None), (None, 0), (2, 0)], 0), ([(3, 1), (3, 0), (3, 1), (4, 0)], 0.5)],
 )
-def test_without_a_cue_every_text_scores_the_prior(spark, reviews, prior):
+def test_without_a_cue_every_text_scores_the_prior(spark, marks, prior):
     docs = table(spark, [(1, "a"), (2, "b"), (3, None), (4, "")])
-    model = fit_from_labels(docs, spark.createDataFrame(reviews, "doc_id long, toxic int"))
+    model = fit_from_labels(docs, spark.createDataFrame(marks, "doc_id long, toxic int"))
     assert values(score_toxicity(docs, model), "score") == pytest.approx([prior] * 4, abs=1e-6)
 
 

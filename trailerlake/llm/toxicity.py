@@ -34,7 +34,7 @@ from trailerlake.llm.tables import training_sample
 
 STEM_LETTERS = (5, 7)
 # A cue has half its greatest value if it is one of this many words. Tiny texts count as longer.
-HALF_VALUE_WORDS = 100
+HALF_VALUE_WORDS = 300
 EXTRA_WORDS = 50
 # In the choice of cues, one text can vote this often for each.
 MAX_VOTES = 8
@@ -50,12 +50,11 @@ class Training(NamedTuple):
 
     max_toxic: int = 5_000
     max_unlabelled: int = 15_000
-    max_cues: int = 512
+    max_cues: int = 2048
     min_significance: float = 2.5
     min_precision: float = 0.25
     steps: int = 300
     rate: float = 0.1
-    penalty: float = 1e-5
 
 
 class SparseMatrix(NamedTuple):
@@ -80,16 +79,26 @@ class ToxicityModel(NamedTuple):
 def fit_from_labels(
     docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
-    """Fit on `docs` (`doc_id`, `text`) and reviews of a random part of them (`doc_id`, `toxic`).
+    """Fit on `docs` (`doc_id`, `text`) and `labels` (`doc_id`, `toxic`) of a random part of them.
 
-    A document is confirmed if any review says 1, and null reviews are ignored. Reviews that say 0
-    only help to estimate the prior; their documents stay unlabelled like all others.
+    A document is confirmed if any of its labels is 1, and null labels are ignored. Labels of 0 only
+    help to estimate the prior; their documents stay unlabelled like all others. As in the fit,
+    copies count once in the prior, so that one much-copied text cannot distort it.
     """
-    reviewed = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic")).dropna()
-    prior = reviewed.select(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    confirmed = reviewed.where("toxic").orderBy(F.xxhash64("doc_id")).limit(training.max_toxic)
-    toxic = docs.select("doc_id", "text").join(F.broadcast(confirmed), "doc_id", "left_semi")
-    return fit_toxicity(toxic, docs, prior, training)
+    judged = labels.groupBy("doc_id").agg(F.max(F.col("toxic") == 1).alias("toxic")).dropna()
+    confirmed, cleared = (
+        judged.where(side).orderBy(F.xxhash64("doc_id")).limit(training.max_toxic)
+        for side in ("toxic", "NOT toxic")
+    )
+    chosen = F.broadcast(confirmed.union(cleared))
+    texts = snapshot(docs.select("doc_id", "text").join(chosen, "doc_id"))
+
+    sizes = dict(judged.groupBy("toxic").count().collect())
+    different = F.count_distinct(F.xxhash64("text")) / F.count("*")
+    shares = dict(texts.groupBy("toxic").agg(different).collect())
+    toxic, harmless = (sizes.get(side, 0) * shares.get(side, 0) for side in (True, False))
+    prior = toxic / (toxic + harmless) if toxic else 0.0
+    return fit_toxicity(texts.where("toxic"), docs, prior, training)
 
 
 def fit_toxicity(
@@ -115,11 +124,11 @@ def fit_toxicity(
         def describe(texts: pa.Array) -> pa.Array:
             row, column, value = reader.values(texts, cues)
             offsets = np.searchsorted(row, range(len(texts) + 1))
-            return pa.MapArray.from_arrays(offsets, column, value)
+            return pa.MapArray.from_arrays(offsets, column.astype(np.int32), np.float32(value))
 
         return describe
 
-    values = over_texts(F.col("text"), start_task, "map<long, double>")
+    values = over_texts(F.col("text"), start_task, "map<int, float>")
     described = sample.select("toxic", F.xxhash64("text"), F.map_entries(values))
     in_order = described.toDF("toxic", "hash", "entries").orderBy(F.desc("toxic"), "hash")
     rows = in_order.limit(training.max_toxic + training.max_unlabelled).toArrow()
@@ -152,6 +161,7 @@ def minimize_risk(
 
     Rows that aren't `positive` are unlabelled. A score is the loss of taking its row for harmless,
     and 1 minus it that of taking it for toxic. No weight goes below 0: a cue never excuses a text.
+    Weights don't decay either, or a cue that was only seen beside others would mean nothing alone.
     """
     parameters = np.append(np.full(matrix.column.max() + 1, 4.0), -2.0)
     weights = parameters[:-1]
@@ -164,7 +174,7 @@ def minimize_risk(
         overfitted = as_harmless @ scores < 0
         slopes = scores * (1 - scores) * (-as_harmless if overfitted else as_harmless - as_toxic)
         by_cue = np.bincount(matrix.column, matrix.value * slopes[matrix.row])
-        optimizer.descend(np.append(by_cue + training.penalty * prior * weights, slopes.sum()))
+        optimizer.descend(np.append(by_cue, slopes.sum()))
         np.maximum(weights, 0, out=weights)
     return weights, float(parameters[-1])
 
