@@ -44,7 +44,7 @@ def odd_docs() -> list[Doc]:
         (6, prose(4)),
         (-7, prose(5, 120_000)),
         (8, "a" * 70_001),
-        (9, "İstanbul ΟΔΟΣ Straße é \U0001f600 \x00 漢字 x y\x85z"),
+        (9, "İstanbul ΟΔΟΣ Straße e\u0301 \U0001f600 \x00 漢字\u00a0x\u2003y\x85z"),
         (2**62, "12345 !!! 678"),
     ]
 

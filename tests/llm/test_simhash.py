@@ -58,7 +58,7 @@ def clouds(seed: int) -> list[int]:
     return sorted(found)
 
 
-@given(st.text(alphabet="abABé É\t\n\x0b\x0c\r\x1c\x85 ", max_size=40))
+@given(st.text(alphabet="abABé É\t\n\x0b\x0c\r\x1c\x85\u00a0", max_size=40))
 def test_fingerprints_follow_their_definition(text):
     assert simhash.simhash(text.encode()) % 2**64 == plain_simhash(text)
 

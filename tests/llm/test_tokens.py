@@ -24,9 +24,9 @@ from trailerlake.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from trailerlake.llm.token_counts import count_tokens
 
 FRAGMENTS = [
-    *(" ", "  ", "\n", "\r\n", "\t", " ", " ", "　", "\x85", "\x1c", "\x00"),
+    *(" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00"),
     *("the", "The", "aaaaa", "'s", "'LL", "'", ".", "!?", '"', ")", "$", "12", "½", "😀", "漢字"),
-    *("é", "é", "̸", "İ", "ΟΣ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
+    *("é", "e\u0301", "\u0338", "İ", "ΟΣ", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
 ]
 
 
