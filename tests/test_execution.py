@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from threading import Barrier
 
 import pytest
@@ -56,3 +59,18 @@ def test_a_snapshot_is_shared_and_broadcast_only_while_it_is_small(spark):
     assert all(shared_folder(session).split(":")[-1] in file for file in small.inputFiles())
     assert "Broadcast" in plan_of(facts.join(small, "id"))
     assert "Broadcast" not in plan_of(facts.join(large, "id"))
+
+
+def test_a_local_session_without_settings_gets_a_shared_folder(tmp_path, pytestconfig):
+    script = """
+from trailerlake.execution import materialize, snapshot
+from trailerlake.session import CHECKPOINT_SETTING, build_session, shared_folder
+
+spark = build_session(master="local[1]")
+assert spark.conf.get(CHECKPOINT_SETTING, None) is None
+assert shared_folder(spark) == shared_folder(spark.newSession())
+assert materialize(snapshot(spark.range(3))).count() == 3
+"""
+    bare = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "TMPDIR": str(tmp_path)}
+    command = [sys.executable, "-c", script]
+    subprocess.run(command, env=bare, cwd=pytestconfig.rootpath, check=True, timeout=300)

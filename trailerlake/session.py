@@ -67,9 +67,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    folder = tempfile.mkdtemp(prefix="trailerlake-")
-    spark.conf.set(CHECKPOINT_SETTING, folder)
-    return folder
+    # The setting itself cannot be changed once a session runs.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="trailerlake-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
