@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import position, request, vehicle
 from tests.comparison import plan_of, values
+from trailerlake.execution import materialize
 from trailerlake.periods import SNAPSHOT_MONTH, DayRange
 from trailerlake.plans.brakes import scoring
 from trailerlake.plans.brakes.kinematics import kinematics_from_frames
@@ -18,13 +19,15 @@ from trailerlake.plans.control.run_log import newest_runs
 from trailerlake.plans.monitoring.document import with_text_document
 from trailerlake.plans.odometer import totals
 from trailerlake.plans.positions import jobs as position_jobs
-from trailerlake.plans.reports.report import ReportData
+from trailerlake.plans.register.vehicles import of_vehicles
+from trailerlake.plans.reports.report import ReportData, undelivered
 from trailerlake.plans.reports.requests import requested
 from trailerlake.plans.tires.readings import daily_extremes
 from trailerlake.plans.trips import segments, sensors, summaries
 from trailerlake.plans.warehouse import feeds
+from trailerlake.session import configure
 from trailerlake.sources.dataset import Dataset
-from trailerlake.sources.positions import sent_on, taken_by_runs, timeline
+from trailerlake.sources.positions import sent_on, taken_by_runs, timeline, with_time_zone
 from trailerlake.sources.tables import Store
 from trailerlake.streaming.routing import route_messages
 
@@ -156,6 +159,28 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(counts) / sum(counts)
 
 
+@pytest.mark.parametrize(
+    "join",
+    [with_time_zone, of_vehicles, lambda rows, devices: undelivered(rows, devices, "id")],
+    ids=["outer", "semi", "inner"],
+)
+def test_a_vehicle_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, join):
+    session = configure(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    # The sizes at which Spark splits a partition, scaled down with the data.
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    rows = session.range(300_000, numPartitions=16).selectExpr(
+        "id", "IF(id % 3 = 0, 0, id % 1000) AS vehicle_id", "md5(string(id)) AS payload"
+    )
+    register = session.range(1000).selectExpr(
+        "id AS vehicle_id", "'UTC' AS timezone", "-id - 1 AS delivered_until"
+    )
+    # Spark sees skew in bytes, so the payload has to pass the join, as it does in a job.
+    assert largest_task_share(materialize(join(rows, register))) < 0.15
+
+
 def test_the_history_of_one_vehicle_is_cut_into_trips_by_many_tasks(cluster):
     month_of_driving = cluster.range(0, 30 * 86_400, 600).selectExpr(
         "1L AS vehicle_id",

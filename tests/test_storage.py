@@ -153,3 +153,18 @@ def test_topic_records_become_frames_and_rows_become_records(spark):
     assert json.loads(record["value"]) == {"frame_id": 70_002, "payload": "01FD"}
     with pytest.raises(Exception, match="topic partitions"):
         topics.as_messages(records.withColumn("partition", records.partition + 9998)).collect()
+
+
+def test_messages_start_at_the_latest_offset_and_frames_at_the_earliest(spark, monkeypatch):
+    asked = []
+
+    def load(reader, subscribe, startingOffsets):
+        asked.append((subscribe, startingOffsets))
+        return spark.sql("VALUES (0L, 0, now(), X'') AS t(offset, partition, timestamp, value)")
+
+    monkeypatch.setattr(type(spark.readStream), "load", load)
+    kafka = topics.Kafka(spark, "broker.invalid:9092")
+    kafka.messages("live")
+    kafka.messages("live", start='{"live": {"0": 7}}')
+    kafka.frames("binary")
+    assert asked == [("live", "latest"), ("live", '{"live": {"0": 7}}'), ("binary", "earliest")]
