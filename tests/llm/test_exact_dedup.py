@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
 
 import duckdb
@@ -12,7 +13,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import listed, odd_docs, ordered, prose, table
 from trailerlake.llm import exact_dedup, groups, queries
 from trailerlake.llm.exact_dedup import drop_exact_duplicates, exact_duplicate_groups
@@ -54,6 +55,16 @@ def test_only_suspects_keep_their_text_for_the_shuffle(spark):
     assert 300 <= screened.where("content IS NOT NULL").count() < 310
 
 
+def test_texts_are_shuffled_once_and_only_after_copies_are_merged(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = [(number, prose(number % 2)) for number in range(300)]
+    found = exact_duplicate_groups(table(session, docs))
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*content#.*", plan_of(found))
+    assert "count#" in shuffled
+    assert listed(found, *found.columns) == plain_groups(docs)
+
+
 def test_a_partition_without_its_mailbox_suspects_every_row(tmp_path):
     batch = pa.record_batch({"member": [1, 2], "sender": [7, 7], "content": [b"A", b"b"]})
     (screened,) = exact_dedup._receive(iter([batch]), str(tmp_path), bits=20, span=2**18)

@@ -8,6 +8,7 @@ Problems" (2013). Most texts are unique, and proving that takes a few bytes each
 2. The owners answer with bitmaps that mark the fingerprints they saw more than once. The answers
    are delivered to the shared folder, one mailbox per partition.
 3. Each partition reads its mailbox, and only its suspects are shuffled and compared byte by byte.
+   Copies inside a partition are compared there, so a text leaves it once however often it occurs.
 
 A row is a suspect unless its mailbox clears it. So if a partition is recomputed with other rows,
 or cannot read its mailbox, more texts are compared and the result is the same.
@@ -122,9 +123,12 @@ def _members(docs: DataFrame, key: str, text: str, spare_bits: int) -> DataFrame
     groups = suspects.groupBy("content").agg(
         F.max("member").alias("keeper"),
         F.count("*").alias("group_size"),
-        F.collect_set("salt").alias("salt"),
+        F.collect_set("salt").alias("salts"),
     )
-    verified = suspects.join(groups.withColumn("salt", F.explode("salt")), ["content", "salt"])
+    # A verified group is addressed by its SHA-256, so the texts don't travel back to their rows.
+    address = F.unhex(F.sha2("content", 256)).alias("sha256")
+    lookup = groups.select(address, "keeper", "group_size", "salts")
+    verified = suspects.join(lookup.withColumn("salt", F.explode("salts")), ["sha256", "salt"])
     return verified.select(*cleared.columns).union(cleared)
 
 
