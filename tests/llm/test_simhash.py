@@ -18,6 +18,7 @@ from tests.llm.corpus import listed, odd_docs, ordered, prose, table
 from trailerlake.llm import queries, simhash
 from trailerlake.llm.bk_tree import BKTree
 from trailerlake.llm.components import connected_components
+from trailerlake.llm.hamming_buckets import routing_masks, shared_buckets
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -77,12 +78,27 @@ def test_a_tree_finds_exactly_the_nodes_within_the_radius(radius):
 
 @pytest.mark.parametrize(("count", "tables"), [(100, 4), (10**6, 10), (10**11, 20)])
 def test_any_three_bits_spare_one_routing_mask(count, tables):
-    masks = simhash.routing_masks(count, 3)
+    masks = routing_masks(count, 3)
     assert len(masks) == tables
     for bits in combinations(range(64), 3):
         assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
 
 
+@pytest.mark.parametrize(("radius", "max_size"), [(3, 40), (1, 1)])
+def test_crowded_buckets_are_split_without_parting_a_near_pair(spark, radius, max_size):
+    # All settings of nine bits that lie in one routing block, the sign bit among them.
+    cube = [sum((n >> k & 1) << 63 - 4 * k for k in range(9)) - 2**63 for n in range(2**9)]
+    prints = sorted([*cube, *clouds(3)])
+    rows = spark.createDataFrame([(each,) for each in prints], "fingerprint long")
+    bucketed, total = shared_buckets(rows, radius, max_size)
+
+    found = bucketed.groupBy("bucket", "count").agg({"fingerprint": "collect_list"}).collect()
+    assert total == sum(count for _, count, _ in found)
+    assert all(2 <= count == len(own) <= max(max_size, 2**radius) for _, count, own in found)
+    together = {pair for _, _, own in found for pair in combinations(sorted(own), 2)}
+    assert together >= {pair for pair in combinations(prints, 2) if distance(*pair) <= radius}
+
+
 @pytest.mark.parametrize(("tree_nodes", "broadcast_nodes"), [(4096, 10**6), (16, 0)])
 def test_links_do_not_depend_on_how_trees_are_cut_and_sent(spark, tree_nodes, broadcast_nodes):
     session = spark.newSession()

@@ -16,6 +16,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Rows of a few numbers each, marked for a broadcast if their counted number allows it."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 def _identity(key: str, text: str) -> list[Column]:
     return [F.col(key).alias("id"), F.xxhash64(text).alias("digest")]
 
@@ -53,8 +58,7 @@ def only_keepers(docs: DataFrame, members: DataFrame, key: str, text: str) -> Da
         .distinct()
     )
     total, repeats = losers.select(F.count("*"), F.count_if("repeats_keeper")).first()
-    if total <= MAX_BROADCAST_KEYS:
-        losers = F.broadcast(losers)
+    losers = broadcast_if_few(losers, total)
 
     rows = docs.select(F.struct(*_identity(key, text)), F.struct("*")).toDF("identity", "doc")
     kept = rows.join(losers, "identity", "left_anti")

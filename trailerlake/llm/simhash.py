@@ -1,20 +1,15 @@
 """Near-duplicate detection by SimHash fingerprints and sharded BK-trees.
 
-Equal fingerprints are collapsed first. Two others within the radius agree on some whole blocks of
-bits (Manku, Jain and Das Sarma, 2007), so each choice of blocks routes a fingerprint to one shard,
-and a fingerprint that shares its blocks with no other needs no search. Each shard gets BK-trees of
-bounded size. The trees are broadcast while their counted size allows it, and joined by shard
-beyond that. A search returns a spanning forest of its matches, never all pairs.
-
-A crowded shard is split into several trees that all meet each other. That work is spread over
-tasks, but grows with the square of the number of *different* fingerprints in the shard.
+Equal fingerprints are collapsed first. The others are routed to buckets of bounded size, and one
+that shares no bucket needs no search. Buckets form shards, and each shard gets a few BK-trees. The
+trees are broadcast while their counted size allows it, and joined by shard beyond that. A search
+returns a spanning forest of its matches, never all pairs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from itertools import combinations, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +22,7 @@ from trailerlake.llm.batches import in_small_batches, over_texts
 from trailerlake.llm.bk_tree import BKTree
 from trailerlake.llm.components import component_roots, connected_components
 from trailerlake.llm.groups import member, only_keepers, salted
+from trailerlake.llm.hamming_buckets import shared_buckets
 
 SHINGLE_WORDS = 3
 RADIUS = 3
@@ -34,6 +30,7 @@ SEED = 42
 
 SHARD_NODES = 256
 TREE_NODES = 4096
+TREES_PER_SHARD = 4
 # At 16 bytes a node, 32 MB.
 MAX_BROADCAST_NODES = 2_000_000
 _SHINGLES_AT_ONCE = 2**15
@@ -98,20 +95,14 @@ def spanning_links(
     max_broadcast_nodes: int = MAX_BROADCAST_NODES,
 ) -> DataFrame:
     """Links (`left`, `right`) that connect different fingerprints just as all near pairs would."""
-    masks = F.array(*(F.lit(mask) for mask in routing_masks(fingerprints.count(), radius)))
-    routed = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).select(
-        "fingerprint", F.xxhash64("mask", F.expr("fingerprint & mask")).alias("bucket")
-    )
-    shared = snapshot(routed.groupBy("bucket").count().where(F.col("count") > 1))
-    nodes = shared.agg(F.sum("count")).first()[0] or 0
+    bucketed, nodes = shared_buckets(fingerprints, radius, TREES_PER_SHARD * tree_nodes)
 
     # Small buckets are pooled. A large one is a shard by itself, with as many trees as it needs.
     pool = F.pmod("bucket", F.lit(nodes // SHARD_NODES + 1))
     shard = F.when(F.col("count") > min(SHARD_NODES, tree_nodes), F.col("bucket")).otherwise(pool)
     tree = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("count") / tree_nodes))
     trees = snapshot(
-        routed.join(shared, "bucket")
-        .groupBy(shard.alias("shard"), tree.alias("tree"))
+        bucketed.groupBy(shard.alias("shard"), tree.alias("tree"))
         .agg(F.collect_set("fingerprint").alias("nodes"))
         .mapInArrow(_build_trees, "shard long, tree long, nodes array<long>, edges array<long>")
     )
@@ -124,21 +115,6 @@ def spanning_links(
     )
 
 
-def routing_masks(count: int, radius: int) -> list[int]:
-    """Signed bit masks such that fingerprints within `radius` bits agree under at least one.
-
-    More fingerprints get more and wider masks, so that few of them share a bucket by chance.
-    """
-    if not 0 <= radius <= 16:
-        raise ValueError("The radius must be from 0 to 16 bits.")
-    wanted_bits = math.log2(count + 1) + 4
-    agreeing = next((n for n in (1, 2) if 64 * n / (n + radius) >= wanted_bits), 3)
-    stride = agreeing + radius
-    blocks = [sum(1 << bit for bit in range(first, 64, stride)) for first in range(stride)]
-    masks = [sum(chosen) for chosen in combinations(blocks, agreeing)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
-
-
 def _members(docs: DataFrame, key: str, text: str, shingle_words: int, radius: int) -> DataFrame:
     def hash_slice(texts: pa.Array) -> pa.Array:
         return pa.array([simhash(each, shingle_words) for each in texts.to_pylist()], pa.int64())
