@@ -76,6 +76,20 @@ def test_a_tree_finds_exactly_the_nodes_within_the_radius(radius):
     assert set(zip(*tree.search(np.array(probes), radius))) == expected
 
 
+@pytest.mark.parametrize("radius", [0, 3, 64])
+def test_a_tree_searched_for_its_own_nodes_finds_each_pair_once(radius):
+    # The second node differs from the root in every bit.
+    tree = BKTree.build(np.array([0, -1, -2, *clouds(4)[::3]]))
+    nodes = tree.nodes.tolist()
+    expected = [
+        (i, j)
+        for i, probe in enumerate(nodes)
+        for j, node in enumerate(nodes[: i + 1])
+        if distance(probe, node) <= radius
+    ]
+    assert sorted(zip(*tree.search(tree.nodes, radius, np.arange(len(nodes)) + 1))) == expected
+
+
 @pytest.mark.parametrize(("count", "tables"), [(100, 4), (10**6, 10), (10**11, 20)])
 def test_any_three_bits_spare_one_routing_mask(count, tables):
     masks = routing_masks(count, 3)

@@ -8,8 +8,10 @@ import numpy as np
 
 from trailerlake.llm.batches import expand_ranges
 
-# An edge is the number `parent * _STRIDE + distance`; the stride leaves room to add a radius.
+# An edge is the number `parent * _STRIDE + distance`.
 _STRIDE = 256
+# A set of child keys is a word in which bit d - 1 stands for the distance d.
+_KEYS_UP_TO = np.array([2**distance - 1 for distance in range(65)], np.uint64)
 
 
 def hamming(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -37,21 +39,40 @@ class BKTree(NamedTuple):
             waiting = np.delete(waiting, first)
         return cls(nodes, edges)
 
-    def search(self, probes: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, probes: np.ndarray, radius: int, ends: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The indexes of all probes and nodes that differ in at most `radius` bits, as pairs.
 
         By the triangle inequality, a probe at distance d from a node can only match below the
-        children whose keys are within `radius` of d.
+        children whose keys are within `radius` of d. With `ends`, each probe meets only that many
+        first nodes, at least one, so that a tree searched for its own nodes finds a pair once.
         """
+        first_child, child_keys = self._children()
+        too_near = _KEYS_UP_TO.take(np.arange(65) - radius - 1, mode="clip")
+        in_reach = _KEYS_UP_TO.take(np.arange(65) + radius, mode="clip") ^ too_near
+
         probe, node = np.arange(len(probes)), np.zeros(len(probes), np.int64)
         found = [np.empty((2, 0), np.int64)]
         while len(probe):
             distance = hamming(probes[probe], self.nodes[node])
-            near = distance <= radius
+            near = np.flatnonzero(distance <= radius)
             found.append(np.stack([probe[near], node[near]]))
-            key = node * _STRIDE + distance
-            first = np.searchsorted(self.edges, key - radius)
-            last = np.searchsorted(self.edges, key + radius, side="right")
-            visit, edge = expand_ranges(first, last - first)
-            probe, node = probe[visit], edge + 1
+
+            followed = child_keys[node] & in_reach[distance]
+            deeper = np.flatnonzero(followed != 0)
+            probe, node, distance = probe[deeper], node[deeper], distance[deeper]
+            first = first_child[node] + np.bitwise_count(child_keys[node] & too_near[distance])
+            count = np.bitwise_count(followed[deeper]).astype(np.int64)
+            if ends is not None:
+                count = np.clip(ends[probe] - first, 0, count)
+            visit, node = expand_ranges(first, count)
+            probe = probe[visit]
         return tuple(np.hstack(found))
+
+    def _children(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each node, the index of its first child and the set of its children's keys."""
+        parent, key = np.divmod(self.edges, _STRIDE)
+        keys = np.zeros(len(self.nodes), np.uint64)
+        np.bitwise_or.at(keys, parent, _KEYS_UP_TO[key] ^ _KEYS_UP_TO[key - 1])
+        return np.searchsorted(parent, np.arange(len(self.nodes))) + 1, keys

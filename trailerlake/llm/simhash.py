@@ -159,10 +159,13 @@ def _search_trees(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
 
 
 def _spanning_forest(tree: BKTree, probes: np.ndarray, radius: int) -> np.ndarray:
-    fingerprints = np.concatenate([probes, tree.nodes])
+    fingerprints, numbers = np.unique(np.concatenate([probes, tree.nodes]), return_inverse=True)
     roots = np.arange(len(fingerprints))
+    at_home = np.array_equal(probes, tree.nodes)
     for start in range(0, len(probes), _PROBES_AT_ONCE):
-        probe, node = tree.search(probes[start : start + _PROBES_AT_ONCE], radius)
-        roots = component_roots(len(roots), roots[start + probe], roots[len(probes) + node])[roots]
+        part = np.arange(start, min(start + _PROBES_AT_ONCE, len(probes)))
+        probe, node = tree.search(probes[part], radius, part + 1 if at_home else None)
+        left, right = numbers[start + probe], numbers[len(probes) + node]
+        roots = component_roots(len(roots), roots[left], roots[right])[roots]
     links = np.stack([fingerprints, fingerprints[roots]])
     return links[:, links[0] != links[1]]
