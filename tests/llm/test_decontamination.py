@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tests.llm.corpus import listed, odd_docs, ordered, prose, table
 from trailerlake.llm import queries
 from trailerlake.llm.decontamination import ItemMatcher, Matching, drop_contaminated, find_leaks
 from trailerlake.llm.edit_distance import best_match, least_distances
+from trailerlake.session import scratch_folder
 
 # A made-up test question.
 QUESTION = "Which of the nine lighthouses on the northern coast was painted green in 1907?"
@@ -93,6 +95,21 @@ def test_leaks_among_odd_rows_and_items(spark, block_chars):
     assert listed(clean, "doc_id", "text", "leaks") == expected
 
 
+def test_many_blocks_of_items_store_their_leaks_and_no_text(spark):
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    before = set(scratch.rglob("*.parquet"))
+    items = [(number, prose(number, 20)) for number in range(4)]
+    quotes = " and ".join(item for _, item in items)
+    docs = [(1, quotes), (1, quotes), (1, items[2][1]), (None, quotes), (1, prose(9, 200_000))]
+
+    found = find_leaks(table(spark, docs), benchmark(spark, *items), Matching(block_chars=1))
+    every = [0, 1, 2, 3]
+    expected = [(1, every), (1, every), (1, [2]), (None, every), (1, [])]
+    assert listed(found, "doc_id", "leaks.item_id") == ordered(expected)
+    written = set(scratch.rglob("*.parquet")) - before
+    assert 0 < sum(file.stat().st_size for file in written) < 50_000
+
+
 def test_a_match_never_spans_two_documents():
     item = prose(1, 30)
     assert ItemMatcher([(1, item)], 0.1)(pa.array([item[:90], item[90:]])).to_pylist() == [[], []]

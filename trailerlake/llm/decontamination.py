@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -54,36 +55,62 @@ class Matching(NamedTuple):
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, matching: Matching = Matching(), text: str = "text"
+    docs: DataFrame,
+    items: DataFrame,
+    matching: Matching = Matching(),
+    text: str = "text",
+    key: str = "doc_id",
 ) -> DataFrame:
     """The rows with `leaks`: the benchmark `items` (`item_id`, `text`) that they hold.
 
     A leak has the `item_id`, the edit `distance`, and the `start` and `end` of the first closest
     match in code points. Leaks are ordered by distance and item. Null and empty texts and items
-    match nothing, and a repeated item counts once. No text is shuffled: the documents are read
-    once for each block of items.
+    match nothing, and a repeated item counts once. Null and repeated ids change nothing.
+
+    The documents are read once for each block of items, and one block needs no shuffle. With more,
+    only the leaks are stored, and joined to the last reading.
     """
     if not 0 <= matching.error_rate < 0.5:
         raise ValueError("The error rate must be at least 0 and below 0.5.")
-    found = in_small_batches(docs).withColumn("leaks", F.array().cast(_LEAKS))
+    texts = whole_text(text)
+    # The id keeps the copies of one text from meeting in a join.
+    identity = F.struct(F.col(key).alias("id"), F.xxhash64(texts).alias("digest"))
+    rows = in_small_batches(docs).select(identity, texts, F.struct("*"))
+    rows = rows.toDF("identity", "text", "doc")
+
+    leaks, stored = F.array().cast(_LEAKS), []
     for number, block in enumerate(_item_blocks(items, matching)):
         if number:
-            found = snapshot(found)
-        more = _leaks(whole_text(text), block, matching.error_rate)
-        found = found.withColumn("leaks", F.concat("leaks", more))
+            stored.append(snapshot(rows.select("identity", F.explode(leaks).alias("leak"))))
+        leaks = _leaks(F.col("text"), block, matching.error_rate)
+    found = rows.select("identity", "doc", leaks.alias("leaks"))
+    if stored:
+        found = _with_stored_leaks(found, reduce(DataFrame.union, stored))
+
     ranked = F.sort_array(F.transform("leaks", lambda x: F.struct(x["distance"], x.alias("leak"))))
-    return found.withColumn("leaks", ranked["leak"])
+    kept = (F.col("doc")[name].alias(name) for name in docs.columns if name.lower() != "leaks")
+    return found.select(*kept, ranked["leak"].alias("leaks"))
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, matching: Matching = Matching(), text: str = "text"
+    docs: DataFrame,
+    items: DataFrame,
+    matching: Matching = Matching(),
+    text: str = "text",
+    key: str = "doc_id",
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, unchanged."""
     wrapped = docs.select(F.struct("*").alias("doc"))
-    found = find_leaks(wrapped, items, matching, f"doc.{text}")
+    found = find_leaks(wrapped, items, matching, f"doc.{text}", f"doc.{key}")
     return found.where(F.size("leaks") == 0).select("doc.*")
 
 
+def _with_stored_leaks(found: DataFrame, stored: DataFrame) -> DataFrame:
+    earlier = snapshot(stored.groupBy("identity").agg(F.collect_set("leak").alias("earlier")))
+    joined = found.join(earlier, "identity", "left")
+    return joined.withColumn("leaks", F.concat("leaks", F.coalesce("earlier", F.array())))
+
+
 def _item_blocks(items: DataFrame, matching: Matching) -> Iterator[list[Item]]:
     fold = WordFolder()
     block, size = [], 0
