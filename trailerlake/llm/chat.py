@@ -8,6 +8,7 @@ lines that merely look like markers inside their turns.
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -55,8 +56,10 @@ _LENGTH_VALUES = 12
 # The number of values of each feature, in the order of `line_features`.
 _FEATURE_SIZES = (3 * _SPEAKER_VALUES, 2 * _LENGTH_VALUES, 6, 3)
 _FEATURE_STARTS = np.cumsum([0, *_FEATURE_SIZES])
-_STATES = 2 * len(ROLES)
-_TURNS = "array<struct<role: string, content: string>>"
+STATES = 2 * len(ROLES)
+TURNS = "array<struct<role: string, content: string>>"
+# What precedes a line is 0 for a line of text, 1 for a blank one, and this at the very start.
+NO_LINE = 2
 
 
 class TranscriptModel(NamedTuple):
@@ -69,29 +72,59 @@ class TranscriptModel(NamedTuple):
     emissions: np.ndarray
 
 
-def fit_transcript_model(examples: DataFrame, smoothing: float = 0.1) -> TranscriptModel:
+class Layout(NamedTuple):
+    """A transcript's form of marker, its speakers' values, and whether blank lines part turns."""
+
+    usual_form: int | None
+    speakers: dict[str, int]
+    spaced_out: bool
+
+
+class Context(NamedTuple):
+    """What a page needs to know of the rest of its transcript. By default it is the only page."""
+
+    layout: Layout | None = None
+    fenced: bool = False
+    previous: int = NO_LINE
+    state_before: int = STATES
+    last_state: int | None = None
+
+    def to_json(self) -> str:
+        return json.dumps(self)
+
+    @classmethod
+    def from_json(cls, text: str) -> Context:
+        layout, *rest = json.loads(text)
+        return cls(layout and Layout(*layout), *rest)
+
+
+def fit_transcript_model(
+    examples: DataFrame, smoothing: float = 0.1, context: str | None = None
+) -> TranscriptModel:
     """Count over all examples: a `transcript` and its `openings` of (`line` from 0, `role`).
 
     Examples with a null, an unknown role or no opening on line 0 are ignored. Each task sends one
     small table of counts. Without examples, the model just believes the well-known speaker names.
+    If the examples are pages, `context` names the column that holds each one's `Context` as JSON.
     """
-    usable = in_small_batches(examples).select("transcript", "openings").dropna()
+    contexts = (F.col(context) if context else F.lit(Context().to_json())).alias("context")
+    usable = in_small_batches(examples).select("transcript", "openings", contexts).dropna()
     partial = usable.mapInArrow(_count_events, "state long, event long, count long")
     state, event, count = partial.groupBy("state", "event").sum("count").toArrow()
     counts = _prior_counts()
     counts[state.to_numpy(), event.to_numpy()] += count.to_numpy()
 
     # A line can open a turn of any role, but continue only the turn that it is in.
-    origin, target = np.indices((_STATES + 1, _STATES))
+    origin, target = np.indices((STATES + 1, STATES))
     possible = (target % 2 == 0) | (target // 2 == origin // 2)
-    transitions = _log_shares((counts[:, :_STATES] + smoothing) * possible)
+    transitions = _log_shares((counts[:, :STATES] + smoothing) * possible)
 
     # False markers occur in all roles alike, and in other ways a rare role leans on the common
     # ones. Else it would attract every unusual line.
-    false_markers = counts[1::2, _STATES : _STATES + _FEATURE_SIZES[0]]
+    false_markers = counts[1::2, STATES : STATES + _FEATURE_SIZES[0]]
     false_markers[:] = false_markers.sum(axis=0)
     emissions = []
-    for seen in np.split(counts[:-1, _STATES:], _FEATURE_STARTS[1:-1], axis=1):
+    for seen in np.split(counts[:-1, STATES:], _FEATURE_STARTS[1:-1], axis=1):
         pooled = np.tile(seen.reshape(len(ROLES), 2, -1).sum(axis=0), (len(ROLES), 1)) + smoothing
         borrowed = (pooled + smoothing * seen.sum(axis=1)[:, None]) / pooled.sum(axis=1)[:, None]
         emissions.append(_log_shares(seen + borrowed))
@@ -110,9 +143,10 @@ def parse_transcripts(
 
     def parse(texts: pa.Array) -> pa.Array:
         turn = pa.struct({"role": pa.string(), "content": pa.string()})
-        return pa.array([_turns(each, model) for each in texts.to_pylist()], pa.list_(turn))
+        decoded = [decode_turns(each.strip(), model) for each in texts.to_pylist()]
+        return pa.array(decoded, pa.list_(turn))
 
-    turns = over_texts(whole_text(text), lambda: parse, _TURNS)
+    turns = over_texts(whole_text(text), lambda: parse, TURNS)
     parsed = in_small_batches(transcripts).withColumn("turns", turns)
     return parsed.withColumn("rendered", render_chatml(F.col("turns")))
 
@@ -127,30 +161,27 @@ def render_chatml(turns: Column) -> Column:
     return F.array_join(F.transform(turns, render), "")
 
 
-def line_features(lines: list[str]) -> tuple[np.ndarray, list[int]]:
+def line_features(lines: list[str], context: Context = Context()) -> tuple[np.ndarray, list[int]]:
     """For each line, its observations as columns of the emissions, and where its marker ends.
 
     They are: the speaker, and whether the marker has the transcript's usual form or stands in a
     code fence; the length; what precedes the line; and how it ends.
     """
-    markers = [_MARKER.match(line) for line in lines]
-    marker_ends = [found.end() if found else 0 for found in markers]
-    bodies = [line[end:].strip() for line, end in zip(lines, marker_ends)]
-    fenced = list(accumulate((body.startswith("```") for body in bodies), xor, initial=False))
-    layout = _layout(lines, {n: each for n, each in enumerate(markers) if each and not fenced[n]})
-
-    rows, previous = [], 2
-    for line, found, body, in_fence in zip(lines, markers, bodies, fenced):
-        setting = 2 if in_fence else int(bool(found) and found.lastindex != layout.usual_form)
+    scan = scan_lines(lines, context)
+    usual_form, speakers, spaced_out = context.layout or judge_layout(scan.tally())
+
+    rows = []
+    for found, body, in_fence, previous in zip(*scan):
+        setting = 2 if in_fence else int(bool(found) and found.lastindex != usual_form)
         rows.append(
             (
-                3 * (layout.speakers.get(_speaker(found), _STRAY) if found else 0) + setting,
+                3 * (speakers.get(_speaker(found), _STRAY) if found else 0) + setting,
                 2 * min(len(body).bit_length(), _LENGTH_VALUES - 1) + bool(found and not in_fence),
-                2 * previous + layout.spaced_out,
+                2 * previous + spaced_out,
                 1 if body.endswith("?") else 2 * body.endswith((".", "!")),
             )
         )
-        previous = int(not line.strip())
+    marker_ends = [found.end() if found else 0 for found in scan.markers]
     return np.array(rows) + _FEATURE_STARTS[:-1], marker_ends
 
 
@@ -168,43 +199,81 @@ def viterbi(transitions: np.ndarray, likelihoods: np.ndarray) -> list[int]:
     return path[::-1]
 
 
-class _Layout(NamedTuple):
-    """A transcript's form of marker, its speakers' values, and whether blank lines part turns."""
+class Sighting(NamedTuple):
+    """A marker's form and name, whether it is in a code fence, and what precedes its line."""
 
-    usual_form: int | None
-    speakers: dict[str, int]
-    spaced_out: bool
+    form: int
+    name: str
+    fenced: bool
+    previous: int
+
+
+class Scan(NamedTuple):
+    """Facts by line. `fenced` and `previous` have one more entry, for the line that comes next."""
+
+    markers: list[re.Match | None]
+    bodies: list[str]
+    fenced: list[bool]
+    previous: list[int]
+
+    def tally(self) -> Counter[Sighting]:
+        """The markers, in the order in which they first appear."""
+        return Counter(
+            Sighting(found.lastindex, _speaker(found), fenced, previous)
+            for found, _, fenced, previous in zip(*self)
+            if found
+        )
+
+
+def scan_lines(lines: list[str], context: Context = Context()) -> Scan:
+    markers = [_MARKER.match(line) for line in lines]
+    bodies = [line[found.end() if found else 0 :].strip() for line, found in zip(lines, markers)]
+    fenced = accumulate((body.startswith("```") for body in bodies), xor, initial=context.fenced)
+    previous = [context.previous, *(int(not line.strip()) for line in lines)]
+    return Scan(markers, bodies, list(fenced), previous)
 
 
-def _layout(lines: list[str], markers: dict[int, re.Match]) -> _Layout:
+def judge_layout(tally: Counter[Sighting]) -> Layout:
     """Judged by the markers of well-known speakers, or by all if there are none."""
-    known = {number: found for number, found in markers.items() if _speaker(found) in _GROUP_OF}
-    forms = Counter(found.lastindex for found in (known or markers).values())
+    markers = [seen for seen in tally if not seen.fenced]
+    known = [seen for seen in markers if seen.name in _GROUP_OF]
+    forms = Counter()
+    for seen in known or markers:
+        forms[seen.form] += tally[seen]
     usual = max(forms, key=forms.get, default=None)
-    regular = {n: found for n, found in (known or markers).items() if found.lastindex == usual}
-    gaps = [not lines[number - 1].strip() for number in regular if number]
+    regular = [seen for seen in known or markers if seen.form == usual]
+    tight, spaced = (sum(tally[seen] for seen in regular if seen.previous == n) for n in (0, 1))
 
-    names = dict.fromkeys(map(_speaker, regular.values()))
+    names = dict.fromkeys(seen.name for seen in regular)
     last = min(len(names), _UNKNOWN_SPEAKERS) - 1
     first_value = _STRAY + 1 + last * _UNKNOWN_SPEAKERS
     by_rank = {name: first_value + min(rank, last) for rank, name in enumerate(names)}
-    return _Layout(usual, _GROUP_OF if known else by_rank, 2 * sum(gaps) > len(gaps))
+    return Layout(usual, _GROUP_OF if known else by_rank, spaced > tight)
 
 
-def _speaker(marker: re.Match) -> str:
-    return marker[marker.lastindex].lower()
+def split_lines(transcript: str) -> list[str]:
+    return transcript.replace("\r\n", "\n").split("\n")
 
 
-def _lines(transcript: str) -> list[str]:
-    return transcript.replace("\r\n", "\n").split("\n")
+def line_likelihoods(observed: np.ndarray, model: TranscriptModel) -> np.ndarray:
+    """Log likelihoods by line and state. The first line always opens a turn."""
+    likelihoods = model.emissions.T[observed].sum(axis=1)
+    likelihoods[0, 1::2] = -np.inf
+    return likelihoods
 
 
-def _turns(transcript: str, model: TranscriptModel) -> list[tuple[str, str]]:
-    if not transcript.strip():
+def decode_turns(
+    text: str, model: TranscriptModel, context: Context = Context()
+) -> list[tuple[str, str]]:
+    """The roles and contents of a transcript, or of one page of it."""
+    if not text:
         return []
-    lines = _lines(transcript.strip())
-    observed, marker_ends = line_features(lines)
-    states = viterbi(model.transitions, model.emissions.T[observed].sum(axis=1))
+    lines = split_lines(text)
+    observed, marker_ends = line_features(lines, context)
+    likelihoods = line_likelihoods(observed, model)
+    if context.last_state is not None:
+        likelihoods[-1, np.arange(STATES) != context.last_state] = -np.inf
+    states = viterbi(model.transitions[[*range(STATES), context.state_before]], likelihoods)
 
     turns: list[tuple[str, list[str]]] = []
     for line, marker_end, state in zip(lines, marker_ends, states):
@@ -215,6 +284,10 @@ def _turns(transcript: str, model: TranscriptModel) -> list[tuple[str, str]]:
     return [(role, "\n".join(own).strip().removesuffix("<|im_end|>")) for role, own in turns]
 
 
+def _speaker(marker: re.Match) -> str:
+    return marker[marker.lastindex].lower()
+
+
 def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """By state, how often each next state and each observation occurred, in one row of events."""
     counts = np.zeros_like(_prior_counts(), np.int64)
@@ -223,24 +296,25 @@ def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             roles = {opening["line"]: opening["role"] for opening in example["openings"] if opening}
             if 0 not in roles or not set(roles.values()) <= set(ROLES):
                 continue
-            lines, states = _lines(example["transcript"]), [_STATES]
+            context = Context.from_json(example["context"])
+            lines, states = split_lines(example["transcript"]), [context.state_before]
             for number in range(len(lines)):
                 states.append(2 * ROLES.index(roles[number]) if number in roles else states[-1] | 1)
             np.add.at(counts, (states[:-1], states[1:]), 1)
-            np.add.at(counts, (np.c_[states[1:]], _STATES + line_features(lines)[0]), 1)
+            np.add.at(counts, (np.c_[states[1:]], STATES + line_features(lines, context)[0]), 1)
     state, event = np.nonzero(counts)
     yield pa.record_batch({"state": state, "event": event, "count": counts[state, event]})
 
 
 def _prior_counts() -> np.ndarray:
     """A few imagined turns of each role: a well-known marker, then lines without one or in code."""
-    counts = np.zeros((_STATES + 1, _STATES + _FEATURE_STARTS[-1]))
+    counts = np.zeros((STATES + 1, STATES + _FEATURE_STARTS[-1]))
     for role in range(len(ROLES)):
         opens, continues = 2 * role, 2 * role + 1
         counts[[opens, continues], continues] = 1
-        counts[opens, _STATES + 3 * (role + 1)] = 10
-        counts[continues, _STATES] = 20
-        counts[continues, _STATES + 2 : _STATES + _FEATURE_SIZES[0] : 3] = 1
+        counts[opens, STATES + 3 * (role + 1)] = 10
+        counts[continues, STATES] = 20
+        counts[continues, STATES + 2 : STATES + _FEATURE_SIZES[0] : 3] = 1
     return counts
 
 

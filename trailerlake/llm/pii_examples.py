@@ -3,6 +3,7 @@
 Invented names, secrets and numbers are written into passages of the corpus, once after a telling
 phrase and then bare, so that only a skip edge can explain the later mentions. Decoys are written in
 the same way without the phrase, so that a capital letter or a digit proves nothing by itself.
+Each example also gets names and secrets that have neither: in lower case, or in a caseless script.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ PHRASES = {
     ),
 }
 DECOY_PHRASES = ("{}", "the {}", "is {}", "by {}", "in {}", "({})", '"{}"', "Note: {}", "id = {}")
+CASELESS_ALPHABETS = ("ابتجحدرسعفقكلمنهوي", "אבגדהוזחטילמנסעפקרשת", "कगचजतदनपबमयरलवसह", "王李张刘陈伟芳娜敏静")
 
 _OPENINGS = (phrase.partition("{}")[0] for phrases in PHRASES.values() for phrase in phrases)
 _TELLING = re.compile("|".join(map(re.escape, _OPENINGS)))
@@ -74,7 +76,8 @@ def _example(words: list[str], chance: random.Random) -> tuple[str, list[Span]]:
     # Headlines and shouting are full of capitals, and hold no more names than other text.
     (case,) = chance.choices([str, str.title, str.upper], [18, 1, 1])
     parts = [("{}", case(word[:64]), None) for word in words[first:][:PASSAGE_WORDS]]
-    for invent in chance.choices([_person, _secret, _number], [3, 2, 2], k=3):
+    inventors = chance.choices([_person, _secret, _number], [3, 2, 2], k=3)
+    for invent in inventors + chance.choices([_plain_person, _plain_secret], [2, 1], k=2):
         for mention in invent(chance):
             parts.insert(chance.randint(0, len(parts)), mention)
 
@@ -107,8 +110,28 @@ def _person(chance: random.Random) -> list[Mention]:
     )
     full = f"{given} {family}"
     if chance.random() < 0.4:
-        return _mentions("name", family, [family], chance)
-    return _mentions("name", full, [full, given, family, family, family.upper()], chance)
+        return _mentions("name", family, [family, family, family.lower()], chance)
+    forms = [full, given, family, family, family.upper(), family.lower()]
+    return _mentions("name", full, forms, chance)
+
+
+def _plain_person(chance: random.Random) -> list[Mention]:
+    caseless = chance.random() < 0.3
+    alphabet = chance.choice(CASELESS_ALPHABETS) if caseless else string.ascii_lowercase
+    given, family = (
+        "".join(chance.choices(alphabet, k=chance.randint(3 - caseless, 10))) for _ in range(2)
+    )
+    full = f"{given} {family}"
+    if chance.random() < 0.4:
+        # Without capitals, only punctuation tells a lone name from the first word of a full one.
+        (phrase, *entity), *bare = _mentions("name", family, [family], chance)
+        return [(phrase.removesuffix(",") + chance.choice(",."), *entity), *bare]
+    return _mentions("name", full, [full, given, family, family], chance)
+
+
+def _plain_secret(chance: random.Random) -> list[Mention]:
+    value = "".join(chance.choices(string.ascii_lowercase, k=chance.randint(5, 20)))
+    return _mentions("secret", value, [value], chance)
 
 
 def _secret(chance: random.Random) -> list[Mention]:

@@ -1,9 +1,9 @@
 """The skip-chain graph of a slice of texts.
 
-A token can be personal data if it has a capital or a digit, or lies in a pattern match. The other
-tokens are fixed as harmless, and count as features of their neighbours. Chain edges join adjacent
-nodes. Skip edges join every later mention to the first one in its text, at any distance, so there
-are never more of them than nodes.
+Every token is a node. It is plain if it has no capital or digit and lies in no pattern match. Chain
+edges join adjacent nodes. Skip edges join every later mention to the first one in its text, at any
+distance, so there are never more of them than nodes. Plain mentions have their own first one, with
+a single edge to the others, so that no number of "will" can outvote one "Dr. Will".
 """
 
 from __future__ import annotations
@@ -67,51 +67,54 @@ class GraphBuilder:
         described = self._describe(codes)
         classes = (described % 2**_CLASS_BITS).astype(np.uint8)
         hashes = SubstringHashes(described >> _CLASS_BITS)
-        starts, ends = runs(classes > 0)
-        text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds)))
+        start, end = runs(classes > 0)
+        firsts = np.searchsorted(start, bounds)
+        text = np.repeat(np.arange(len(texts)), np.diff(firsts))
         origin = bounds[text] + 1
-        tokens = Nodes(text, starts - origin, ends - origin)
+        tokens = Nodes(text, start - origin, end - origin)
 
         pattern = tokens.covered_by(patterns, PATTERN_KINDS)
-        mixture = np.bitwise_or.reduceat(classes, starts)
-        at = np.flatnonzero((mixture > _LOWER) | (pattern > 0))
-        start, end = starts[at], ends[at]
+        mixture = np.bitwise_or.reduceat(classes, start)
+        plain = (mixture == _LOWER) & (pattern == 0)
+        node = np.arange(len(start))
+        place = node - firsts[text]
 
-        def preceding(steps: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            """The word and the mixture of an earlier token, and all that lies between."""
-            other = np.maximum(at - steps, 0)
-            exists = (at >= steps) & (text[other] == text[at])
-            word, gap = hashes(starts[other], ends[other]), hashes(ends[other], start)
-            return word * exists, mixture[other] * exists, gap * exists
+        def preceding(values: np.ndarray, steps: int = 1) -> np.ndarray:
+            """The value of an earlier token of the same text, or 0."""
+            return np.roll(values, steps) * (place >= steps)
 
         word = hashes(start, end)
-        shape = mix(mixture[at], classes[start], pattern[at])
+        shape = mix(mixture, classes[start], pattern)
         length = np.minimum(end - start, 4) + np.log2(end - start).astype(np.int64)
-        before, kind_before, gap_before = preceding(1)
-        earlier, earliest = preceding(2)[0], preceding(3)[0]
+        before, earlier, earliest = (preceding(word, steps) for steps in (1, 2, 3))
+        kind_before, gap_before = preceding(mixture), hashes(preceding(end), start) * (place > 0)
 
-        is_number = mixture[at] == _DIGIT
+        is_number = mixture == _DIGIT
         likeness = np.where(is_number, hashes(np.maximum(end - SHARED_DIGITS, start), end), word)
-        _, first, group = np.unique(mix(text[at], likeness), return_index=True, return_inverse=True)
-        node, hub = np.arange(len(at)), first[group]
+        group = _first_equal(mix(text, likeness, plain))
+        leads = group == node
+        leaders = np.concatenate([node[leads & ~plain], node[leads & plain]])
+        hub = group.copy()
+        hub[leaders] = leaders[_first_equal(mix(text[leaders], likeness[leaders]))]
         # A token's looks count at its first mention, and each of its contexts counts once.
-        looks = [mix(0, 0), mix(1, shape), mix(2, shape, length), mix(3, word)]
+        looks = [mix(0, 0), mix(1, shape), mix(2, shape, length)]
         contexts = [
-            mix(4, is_number, gap_before, before),
-            mix(5, is_number, gap_before, before, earlier),
+            mix(4, is_number, plain, gap_before, before),
+            mix(5, is_number, plain, gap_before, before, earlier),
             mix(6, shape, gap_before, kind_before, earlier),
             mix(7, shape, gap_before, kind_before, earlier, earliest),
         ]
         features = [np.where(hub == node, look, NO_FEATURE) for look in looks]
+        features.append(np.where(leads, mix(3, word, plain), NO_FEATURE))
         for context in contexts:
             repeated = pd.Index(mix(group, context)).duplicated()
             features.append(np.where(repeated | (before == 0), NO_FEATURE, context))
-        features.append(np.where(pattern[at] > 0, mix(8, pattern[at]), NO_FEATURE))
+        features.append(np.where(pattern > 0, mix(8, pattern), NO_FEATURE))
 
         # The words of one entity differ, and have one character between them, or ") " in a number.
         gap, separator = start[1:] - end[:-1], codes[end[:-1]]
         joined = (gap == 1) | (gap == 2) & (separator == ord(")")) & is_number[1:]
-        joined &= (np.diff(at) == 1) & (separator != ord("\n"))
+        joined &= (plain[1:] == plain[:-1]) & (separator != ord("\n"))
         joined &= (word[1:] != word[:-1]) | is_number[1:]
         spaced = separator == SPACE
         chains = [np.flatnonzero(joined & kind) + [[0], [1]] for kind in (spaced, ~spaced)]
@@ -120,8 +123,13 @@ class GraphBuilder:
         same = (word == word[hub]) & (shape == shape[hub])
         skips = [np.stack([hub, node])[:, later & kind] for kind in (same, ~same)]
 
-        graph = Graph(np.array(features), chains + skips)
-        return graph, Nodes(*(column[at] for column in tokens))
+        return Graph(np.array(features), chains + skips), tokens
+
+
+def _first_equal(keys: np.ndarray) -> np.ndarray:
+    """For each key, the index of its first occurrence."""
+    numbers = pd.factorize(keys)[0]
+    return np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))[numbers]
 
 
 def _describe(character: str) -> int:
