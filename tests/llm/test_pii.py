@@ -88,6 +88,21 @@ def test_skip_edges_carry_one_telling_mention_through_its_document_only(model):
     assert all(name.startswith("Ada") for _, name in tagged(chain_only, text)[0])
 
 
+@pytest.mark.parametrize(
+    ("text", "kind", "mentions"),
+    [
+        ('set password = "letmein" there', "secret", ["letmein"]),
+        ("hello, my name is ada quill.", "name", ["ada quill"]),
+        ("hello, my name is سلمى.", "name", ["سلمى"]),
+        ("we met Dr. 王芳, who left", "name", ["王芳"]),
+        (f"we met Dr. Quill there {prose(5)} and quill left", "name", ["Quill", "quill"]),
+    ],
+    ids=["secret", "name", "arabic", "chinese", "later mention"],
+)
+def test_mentions_without_a_capital_or_digit(model, text, kind, mentions):
+    assert tagged(model, text, "and quill left") == [[(kind, each) for each in mentions], []]
+
+
 def test_the_end_of_a_card_number_is_found_again(model):
     (spans,) = tagged(model, "paid by 4012888888881881 in 2024, the card ending in 1881 is new")
     assert spans == [("card", "4012888888881881"), ("number", "1881")]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trailerlake.llm.batches import TextFunction, in_small_batches, over_texts, whole_text
 from trailerlake.llm.crf import Potentials, fit_potentials, label_probabilities
-from trailerlake.llm.pii_graph import GraphBuilder
+from trailerlake.llm.pii_graph import GraphBuilder, with_telling_contexts
 from trailerlake.llm.pii_patterns import PATTERN_KINDS, SPAN_TYPE, SPANS, Span, pattern_spans
 
 LEARNED_KINDS = ("name", "secret", "number")
@@ -42,6 +42,7 @@ def fit_tagger(
     if not len(nodes.text):
         return None
     labels = nodes.covered_by([row.spans for row in rows], LEARNED_KINDS)
+    graph = with_telling_contexts(graph, nodes, labels)
     return fit_potentials(graph, labels, len(LEARNED_KINDS) + 1)
 
 
@@ -93,10 +94,9 @@ class Tagger:
         labels = chances.argmax(axis=0) * (chances.max(axis=0) >= MIN_PROBABILITY)
         labels[nodes.covered_by(spans, PATTERN_KINDS) > 0] = 0
 
-        left, right = np.hstack(graph.edges[:2])
-        joined = labels[left] == labels[right]
+        continued = np.flatnonzero(nodes.joined & (labels[:-1] == labels[1:]))
         opens, closes = labels > 0, labels > 0
-        opens[right[joined]] = closes[left[joined]] = False
+        opens[continued + 1] = closes[continued] = False
         for first, last in zip(np.flatnonzero(opens), np.flatnonzero(closes)):
             kind = LEARNED_KINDS[labels[first] - 1]
             span = Span(kind, int(nodes.start[first]), int(nodes.end[last]))

@@ -4,6 +4,9 @@ Every token is a node. It is plain if it has no capital or digit and lies in no
 edges join adjacent nodes. Skip edges join every later mention to the first one in its text, at any
 distance, so there are never more of them than nodes. Plain mentions have their own first one, with
 a single edge to the others, so that no number of "will" can outvote one "Dr. Will".
+
+A space between two plain nodes is no chain edge. Ordinary words surround every bare mention of a
+name, and together they would outvote the one phrase that gives it away.
 """
 
 from __future__ import annotations
@@ -31,14 +34,20 @@ SHARED_DIGITS = 4
 
 _LOWER, _CAPITAL, _DIGIT = 1, 2, 4
 _CLASS_BITS = 3
+_CONTEXT_ROWS = slice(4, 8)
 
 
 class Nodes(NamedTuple):
-    """The text of each node, and its start and end in that text."""
+    """Each node's text, its start and end there, and whether it is plain.
+
+    `joined` tells of each node but the last whether it can form one entity with the next.
+    """
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    plain: np.ndarray | None = None
+    joined: np.ndarray | None = None
 
     def covered_by(self, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
         """For each node, 1 more than the index in `kinds` of a span that overlaps it, or 0."""
@@ -96,16 +105,17 @@ class GraphBuilder:
         leaders = np.concatenate([node[leads & ~plain], node[leads & plain]])
         hub = group.copy()
         hub[leaders] = leaders[_first_equal(mix(text[leaders], likeness[leaders]))]
+        later = (hub != node) & (end - start >= np.where(is_number, SHARED_DIGITS, 2))
         # A token's looks count at its first mention, and each of its contexts counts once.
         looks = [mix(0, 0), mix(1, shape), mix(2, shape, length)]
         contexts = [
-            mix(4, is_number, plain, gap_before, before),
+            mix(4, is_number, plain * kind_before, gap_before, before),
             mix(5, is_number, plain, gap_before, before, earlier),
             mix(6, shape, gap_before, kind_before, earlier),
             mix(7, shape, gap_before, kind_before, earlier, earliest),
         ]
-        features = [np.where(hub == node, look, NO_FEATURE) for look in looks]
-        features.append(np.where(leads, mix(3, word, plain), NO_FEATURE))
+        features = [np.where(later, NO_FEATURE, look) for look in looks]
+        features.append(np.where(leads | ~later, mix(3, word, plain), NO_FEATURE))
         for context in contexts:
             repeated = pd.Index(mix(group, context)).duplicated()
             features.append(np.where(repeated | (before == 0), NO_FEATURE, context))
@@ -117,13 +127,27 @@ class GraphBuilder:
         joined &= (plain[1:] == plain[:-1]) & (separator != ord("\n"))
         joined &= (word[1:] != word[:-1]) | is_number[1:]
         spaced = separator == SPACE
-        chains = [np.flatnonzero(joined & kind) + [[0], [1]] for kind in (spaced, ~spaced)]
+        kinds = spaced & ~plain[1:], ~spaced
+        chains = [np.flatnonzero(joined & kind) + [[0], [1]] for kind in kinds]
 
-        later = (hub != node) & (end - start >= np.where(is_number, SHARED_DIGITS, 2))
         same = (word == word[hub]) & (shape == shape[hub])
         skips = [np.stack([hub, node])[:, later & kind] for kind in (same, ~same)]
 
-        return Graph(np.array(features), chains + skips), tokens
+        graph = Graph(np.array(features), chains + skips)
+        return graph, tokens._replace(plain=plain, joined=joined)
+
+
+def with_telling_contexts(graph: Graph, nodes: Nodes, labels: np.ndarray) -> Graph:
+    """The graph to learn from: plain nodes keep the contexts that mostly precede an entity.
+
+    A common word has thousands of other contexts in a long text, whose chance weights would add up.
+    """
+    features = graph.features.copy()
+    for row in features[_CONTEXT_ROWS]:
+        context = pd.factorize(row)[0]
+        telling = np.bincount(context, labels > 0) > np.bincount(context) / 2
+        row[nodes.plain & ~telling[context]] = NO_FEATURE
+    return graph._replace(features=features)
 
 
 def _first_equal(keys: np.ndarray) -> np.ndarray:
