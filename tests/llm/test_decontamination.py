@@ -110,6 +110,33 @@ def test_many_blocks_of_items_store_their_leaks_and_no_text(spark):
     assert 0 < sum(file.stat().st_size for file in written) < 50_000
 
 
+@pytest.mark.parametrize("block_chars", [10**6, 1], ids=["one block", "a block per item"])
+def test_short_items_match_exactly_and_as_whole_words(spark, block_chars):
+    # Made-up test questions. The innocent texts change them on purpose.
+    english, chinese = "Who built the pier?", "北方海岸的哪座灯塔被漆成了绿色"
+    leaked = [
+        (1, "Quiz: WHO built  the pier"),
+        (2, f"请问{chinese}呢"),
+        (3, "who built the piers, who built the pier?"),
+    ]
+    innocent = [(4, "who built the piers"), (5, "xwho built the pier"), (6, "who bilt the pier")]
+    innocent += [(7, chinese[:-1]), (8, "who built"), (9, "the pier")]
+    docs, items = table(spark, leaked + innocent), benchmark(spark, (1, english), (2, chinese))
+    matching = Matching(block_chars=block_chars)
+
+    found = find_leaks(docs, items, matching).selectExpr("doc_id", "inline(leaks)")
+    assert listed(found, *found.columns) == [(1, 1, 0, 6, 25), (2, 2, 0, 2, 17), (3, 1, 0, 21, 39)]
+    assert listed(drop_contaminated(docs, items, matching), "doc_id", "text") == innocent
+
+
+def test_trivial_items_are_counted_in_a_warning_or_matched_on_request(spark, caplog):
+    docs = table(spark, [(1, "Yes, it is."), (2, "是的"), (3, "eyes")])
+    items = benchmark(spark, (1, "yes"), (2, "是的"), (3, "?"), (4, QUESTION))
+    assert drop_contaminated(docs, items).count() == 3
+    assert "Skipped 3 empty or trivial benchmark items." in caplog.messages
+    assert values(drop_contaminated(docs, items, Matching(min_item_words=1)), "doc_id") == [3]
+
+
 def test_a_match_never_spans_two_documents():
     item = prose(1, 30)
     assert ItemMatcher([(1, item)], 0.1)(pa.array([item[:90], item[90:]])).to_pylist() == [[], []]

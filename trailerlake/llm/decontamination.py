@@ -9,6 +9,8 @@ has fewer than n edits.
 
 from __future__ import annotations
 
+import logging
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -38,6 +40,14 @@ _WORD_BITS = 64
 # Sections compare characters by their low bits. Confusing two can only lower a distance.
 _ALPHABET = 128
 _HITS_AT_ONCE = 2**14
+# Scripts that put no space between words: Thai, Lao, Myanmar, Khmer, kana and ideographs.
+_UNSPACED = (
+    "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u31f0-\u31ff\u3400-\u9fff"
+    "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
+# In those, a word may end anywhere, and up to four characters count as one.
+_WORD = re.compile(f"[{_UNSPACED}]{{1,4}}|[^ {_UNSPACED}]+")
+_INSIDE_WORD = re.compile(f"(?<=[^ {_UNSPACED}])[^ {_UNSPACED}]")
 
 Item = tuple[int | None, str]
 
@@ -46,12 +56,14 @@ class Matching(NamedTuple):
     """How closely an item must match, and how many characters of items a task holds at a time.
 
     Lengths and edits count characters after case, punctuation and spacing are removed. An item
-    under `min_item_chars`, such as a bare "yes", is no evidence of a leak and matches nothing.
+    under `min_item_chars` must match without an edit, and as whole words. If it also has fewer
+    than `min_item_words`, such as a bare "yes", it is no evidence of a leak and is skipped.
     """
 
     error_rate: float = 0.1
     min_item_chars: int = 20
     block_chars: int = 2_000_000
+    min_item_words: int = 2
 
 
 def find_leaks(
@@ -65,7 +77,8 @@ def find_leaks(
 
     A leak has the `item_id`, the edit `distance`, and the `start` and `end` of the first closest
     match in code points. Leaks are ordered by distance and item. Null and empty texts and items
-    match nothing, and a repeated item counts once. Null and repeated ids change nothing.
+    match nothing, and a repeated item counts once. Null and repeated ids change nothing. A warning
+    in the log tells how many items were skipped as empty or trivial.
 
     The documents are read once for each block of items, and one block needs no shuffle. With more,
     only the leaks are stored, and joined to the last reading.
@@ -82,7 +95,7 @@ def find_leaks(
     for number, block in enumerate(_item_blocks(items, matching)):
         if number:
             stored.append(snapshot(rows.select("identity", F.explode(leaks).alias("leak"))))
-        leaks = _leaks(F.col("text"), block, matching.error_rate)
+        leaks = _leaks(F.col("text"), block, matching)
     found = rows.select("identity", "doc", leaks.alias("leaks"))
     if stored:
         found = _with_stored_leaks(found, reduce(DataFrame.union, stored))
@@ -113,30 +126,40 @@ def _with_stored_leaks(found: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _item_blocks(items: DataFrame, matching: Matching) -> Iterator[list[Item]]:
     fold = WordFolder()
-    block, size = [], 0
+    block, size, skipped = [], 0, 0
     for item_id, text in items.select("item_id", whole_text("text")).distinct().toLocalIterator():
         words = fold([text]).text().strip()
-        if len(words) < max(matching.min_item_chars, 1):
+        short = len(words) < matching.min_item_chars
+        if not words or (short and len(_WORD.findall(words)) < matching.min_item_words):
+            skipped += 1
             continue
         if block and size + len(words) > matching.block_chars:
             yield block
             block, size = [], 0
         block.append((item_id, words))
         size += len(words)
+    if skipped:
+        logging.getLogger(__name__).warning("Skipped %d empty or trivial benchmark items.", skipped)
     if block:
         yield block
 
 
-def _leaks(texts: Column, items: list[Item], error_rate: float) -> Column:
-    return over_texts(texts, lambda: ItemMatcher(items, error_rate), _LEAKS)
+def _leaks(texts: Column, items: list[Item], matching: Matching) -> Column:
+    error_rate, exact_below = matching.error_rate, matching.min_item_chars
+    return over_texts(texts, lambda: ItemMatcher(items, error_rate, exact_below), _LEAKS)
 
 
 class ItemMatcher:
-    """Finds a block of folded items in slices of texts."""
+    """Finds a block of folded items in slices of texts.
+
+    Items of fewer than `exact_below` characters match only without an edit, and as whole words.
+    """
 
-    def __init__(self, items: list[Item], error_rate: float) -> None:
-        self._items = items
-        self._budgets = [int(error_rate * len(words)) for _, words in items]
+    def __init__(self, items: list[Item], error_rate: float, exact_below: int = 0) -> None:
+        self._items, self._exact_below = items, exact_below
+        self._budgets = [
+            0 if len(words) < exact_below else int(error_rate * len(words)) for _, words in items
+        ]
         self._fold = WordFolder()
 
         sections, uses = [], defaultdict(list)
@@ -209,6 +232,14 @@ class ItemMatcher:
     ) -> tuple[int, int, int] | None:
         """The distance, start and end of the item's best match in `words[first:last]`, if any."""
         pattern, budget = self._items[item][1], self._budgets[item]
+        if len(pattern) < self._exact_below:
+            # The item is its own only piece, so every hit is a copy of it.
+            for start in starts:
+                end = start + len(pattern)
+                if not (_INSIDE_WORD.match(words, start) or _INSIDE_WORD.match(words, end)):
+                    return 0, start, end
+            return None
+
         windows: list[list[int]] = []
         for start in starts:
             low, high = max(start - budget, first), min(start + len(pattern) + budget, last)
