@@ -25,6 +25,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Listing a month of day folders takes less time than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
+    # A task that writes to few partitions keeps a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 STARTUP_DEFAULTS = {
