@@ -53,7 +53,7 @@ def trip_temperature_table(store: Store) -> VersionedTable:
 def run_inputs() -> list[str]:
     """What the timeline of a `TripRun` must hold to write all tables."""
     inputs = [*segments.RULE_INPUTS, *episodes.STOP_MOVE_INPUTS, *summaries.route().inputs]
-    return [*inputs, *sensors.DETAIL_INPUTS, TRUCK_INPUT]
+    return [*inputs, sensors.PROBE_INPUT, TRUCK_INPUT]
 
 
 class TripRun:
@@ -85,10 +85,11 @@ class TripRun:
         rows = episodes.last_positions(self._trip_days, odometer_days)
         return self._write(last_position_table(self._store), rows)
 
-    def write_sensor_details(self) -> VersionedTable:
-        """The wide table of tire slots, cargo probes and asset slots."""
+    def write_sensor_details(self, positions: DataFrame) -> VersionedTable:
+        """The wide table of the tire slots, cargo probes and asset slots in the run's positions."""
+        rows = sensors.sensor_details(sensors.with_detail_inputs(self._tagged, positions))
         table = trip_detail_table(self._store)
-        table.replace_partitions(sensors.sensor_details(self._tagged), self._days, arranged=True)
+        table.replace_partitions(rows, self._days, arranged=True)
         return table
 
     def write_cargo_temperatures(self) -> VersionedTable:
@@ -110,8 +111,8 @@ def run_daily_chain(
 ) -> None:
     """Run the odometer job and then the trip jobs, from the last logged end up to `days.last`.
 
-    All jobs of a run share one pass over the positions. An error stops the chain before the run
-    is logged, so calling it again repeats that run.
+    All jobs of a run share one timeline; only the detail table reads its sensor values itself. An
+    error stops the chain before the run is logged, so calling it again repeats that run.
 
     Args:
         store: Holds the tables, the state of earlier runs and the run log.
@@ -123,7 +124,8 @@ def run_daily_chain(
     """
 
     def chain(window: DayRange) -> None:
-        with shared_timeline(sent_on(opened_for(positions, window), window), *run_inputs()) as rows:
+        due = sent_on(opened_for(positions, window), window)
+        with shared_timeline(due, *run_inputs()) as rows:
             odometer_days = store_odometer(store, rows, window)
             run = TripRun(store, rows, window)
             side_by_side(
@@ -131,7 +133,7 @@ def run_daily_chain(
                 run.write_trips,
                 partial(run.write_stop_move, odometer_days, vehicles),
                 partial(run.write_last_positions, odometer_days),
-                run.write_sensor_details,
+                partial(run.write_sensor_details, due),
                 run.write_cargo_temperatures,
             )
 

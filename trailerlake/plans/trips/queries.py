@@ -67,7 +67,8 @@ def trip_sensor_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A trip position has one row per combination of a tire slot, a cargo probe and an asset slot.
     """
-    table = _run_over_all_days(spark, data_dir).write_sensor_details()
+    positions = Dataset(spark, data_dir).positions
+    table = _run_over_all_days(positions).write_sensor_details(positions)
     return table.read().select(
         "vehicle_id",
         "begin_time",
@@ -90,7 +91,7 @@ def trip_sensor_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_cargo_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cargo probe values at each trip position, unfiltered, as evidence of the cold chain."""
-    return _run_over_all_days(spark, data_dir).write_cargo_temperatures().read()
+    return _run_over_all_days(Dataset(spark, data_dir).positions).write_cargo_temperatures().read()
 
 
 def trip_last_position_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,10 +177,10 @@ def trip_status_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return lists.withColumns({"tires": tires, "assets": assets})
 
 
-def _run_over_all_days(spark: SparkSession, data_dir: str) -> jobs.TripRun:
+def _run_over_all_days(positions: DataFrame) -> jobs.TripRun:
     """A run for one table. Its timeline isn't cached, so only that table's columns are read."""
-    rows = timeline(Dataset(spark, data_dir).positions, *jobs.run_inputs())
-    return jobs.TripRun(Store.scratch(spark), rows, CLOCK_DAYS)
+    rows = timeline(positions, *jobs.run_inputs())
+    return jobs.TripRun(Store.scratch(positions.sparkSession), rows, CLOCK_DAYS)
 
 
 def _stop_move_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from trailerlake.functions.aggregates import first_known, last_known
 from trailerlake.functions.lists import first_payload, nulls_last_key
 from trailerlake.functions.numbers import hex_text
 from trailerlake.functions.tires import tire_position
+from trailerlake.operators.ranking import first_per_key
 from trailerlake.plans.tires.readings import valid_slots
 from trailerlake.plans.trips.episodes import with_episodes
 from trailerlake.plans.trips.segments import TRIP, on_trips
@@ -24,11 +25,8 @@ TIRE_SETTINGS = (
     "high_temperature_thr",
 )
 
-SENSOR_INPUTS = (
-    "payload_tpm",
-    "payload_wsn.content.tes AS probe_lists",
-    "payload_wsn.content.vid AS asset_lists",
-)
+PROBE_INPUT = "payload_wsn.content.tes AS probe_lists"
+SENSOR_INPUTS = ("payload_tpm", PROBE_INPUT, "payload_wsn.content.vid AS asset_lists")
 
 _AXLE_LOADS = {
     "axle_load": "axle_load_sum_mean",
@@ -51,6 +49,18 @@ _READ_ORDER = (
 )
 
 
+def with_detail_inputs(tagged: DataFrame, positions: DataFrame) -> DataFrame:
+    """The trip rows of any tagged timeline, with the `DETAIL_INPUTS` of the positions behind it.
+
+    The sensor lists are most of a position. Fetched this late they pass one shuffle, instead of
+    all those that make the timeline and tag it.
+    """
+    second = ["vehicle_id", "position_time"]
+    trip_rows = on_trips(tagged).select(*TRIP, "end_time", "position_time")
+    sent = positions.selectExpr(*second, "ingest_id", *DETAIL_INPUTS)
+    return first_per_key(sent.join(trip_rows, second), second, ["ingest_id"]).drop("ingest_id")
+
+
 def sensor_details(tagged: DataFrame) -> DataFrame:
     """At each trip position, every tire slot combined with every cargo probe and asset slot.
 
