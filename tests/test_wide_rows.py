@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import position, request, tires, vehicle
-from tests.comparison import values
+from tests.comparison import plan_of, values
 from tests.shuffles import rows_shuffled
 from trailerlake.plans.trips import sensors
+from trailerlake.plans.trips.jobs import run_inputs
 from trailerlake.plans.trips.segments import MOTION, tagged_timeline
 from trailerlake.sources.dataset import Dataset
+from trailerlake.sources.positions import timeline
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +39,7 @@ def test_trip_details_fetch_the_first_arrival_of_each_second_in_one_shuffle(clus
     assert rows_shuffled(rows, "pressure") == 7
     pressures = rows.selectExpr("payload_tpm[0].content.sensors[0].pressure AS pressure")
     assert values(pressures, "pressure") == [0, 2, 4]
+
+
+def test_the_timeline_that_the_trip_chain_caches_holds_no_tire_lists(fleet):
+    assert "payload_tpm" not in plan_of(timeline(fleet.positions, *run_inputs()))
