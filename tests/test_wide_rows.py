@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tests.builders import position, request, tires, vehicle
 from tests.comparison import plan_of, values
 from tests.shuffles import rows_shuffled
+from trailerlake.plans.monitoring.queries import monitoring_document
 from trailerlake.plans.trips import sensors
 from trailerlake.plans.trips.jobs import run_inputs
 from trailerlake.plans.trips.segments import MOTION, tagged_timeline
@@ -43,3 +44,9 @@ def test_trip_details_fetch_the_first_arrival_of_each_second_in_one_shuffle(clus
 
 def test_the_timeline_that_the_trip_chain_caches_holds_no_tire_lists(fleet):
     assert "payload_tpm" not in plan_of(timeline(fleet.positions, *run_inputs()))
+
+
+def test_monitoring_documents_shuffle_only_the_copied_position(spark, fleet):
+    documents = monitoring_document(spark, fleet.folder)
+    assert 1 <= rows_shuffled(documents, "ingest_id") <= 2
+    assert documents.count() == 20

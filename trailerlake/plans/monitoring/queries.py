@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trailerlake.functions.ebs import finished_activations, signal_state
 from trailerlake.functions.lists import first_payload, project
-from trailerlake.operators.ranking import drop_copies
+from trailerlake.operators.repeats import drop_rare_copies
 from trailerlake.plans.monitoring import parts
 from trailerlake.plans.monitoring.document import with_text_document
 from trailerlake.sources.dataset import Dataset
@@ -15,7 +15,7 @@ from trailerlake.sources.dataset import Dataset
 
 def _per_position(positions: DataFrame, **values: Column) -> DataFrame:
     named = (value.alias(name) for name, value in values.items())
-    return drop_copies(positions, "ingest_id").select("ingest_id", "vehicle_id", *named)
+    return drop_rare_copies(positions, "ingest_id").select("ingest_id", "vehicle_id", *named)
 
 
 def monitoring_document(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def monitoring_document(spark: SparkSession, data_dir: str) -> DataFrame:
     It has 117 fields for power, tires, brakes, wireless sensors and the cooling unit. A field is
     null where the position has no value for it.
     """
-    positions = drop_copies(Dataset(spark, data_dir).positions, "ingest_id")
+    positions = drop_rare_copies(Dataset(spark, data_dir).positions, "ingest_id")
     documents = with_text_document(positions)
     return documents.select("ingest_id", "vehicle_id", "position_time", "Document")
 
