@@ -9,6 +9,8 @@ from tests.builders import position, request, tires, vehicle
 from tests.comparison import plan_of, values
 from tests.shuffles import rows_shuffled
 from trailerlake.plans.monitoring.queries import monitoring_document
+from trailerlake.plans.reports.monitoring import MONITORING_REPORT
+from trailerlake.plans.reports.report import ReportData
 from trailerlake.plans.trips import sensors
 from trailerlake.plans.trips.jobs import run_inputs
 from trailerlake.plans.trips.segments import MOTION, tagged_timeline
@@ -50,3 +52,10 @@ def test_monitoring_documents_shuffle_only_the_copied_position(spark, fleet):
     documents = monitoring_document(spark, fleet.folder)
     assert 1 <= rows_shuffled(documents, "ingest_id") <= 2
     assert documents.count() == 20
+
+
+def test_a_reported_document_is_shuffled_once_however_many_requests_get_it(cluster, fleet):
+    data = Dataset(cluster, fleet.folder)
+    rows = MONITORING_REPORT.build(data.table("report_requests"), ReportData(data))
+    assert 20 <= rows_shuffled(rows, "TirePressure") <= 21
+    assert len(rows.collect()) == 60

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from trailerlake.execution import snapshot
 from trailerlake.functions.lists import Value, length
 from trailerlake.functions.text import iso_text, xml_safe
-from trailerlake.operators.ranking import drop_copies
 from trailerlake.plans.monitoring.document import document
 from trailerlake.plans.positions.facts import latest_firmware
 from trailerlake.plans.reports.report import Report, ReportData, undelivered, xml_files
@@ -39,26 +39,22 @@ OVERVIEW = (
 
 
 def _build(requests: DataFrame, data: ReportData) -> DataFrame:
-    """Documents are built and made distinct once, before they fan out to devices and requests."""
-    devices = data.devices.where("installed")
-
-    def reported(rows: DataFrame) -> DataFrame:
-        return requested(undelivered(rows, devices, "position_time"), requests)
-
-    positions = data.requested_positions(requests)
-    sightings = reported(
-        positions.select("vehicle_id", "position_time", "ingest_id", "software_version")
-    )
-    releases = latest_firmware(sightings, ["request_id", "vehicle_id"])
+    """Who gets which second is settled on narrow rows; the documents then join these just once."""
+    second, per_request = ["vehicle_id", "position_time"], ["request_id", "vehicle_id"]
+    recipient = [*second, "request_id", "device_name", "external_id", "vehicle_label"]
+    sent = data.requested_positions(requests).select(*second, "ingest_id", "software_version")
+    due = requested(undelivered(sent, data.devices.where("installed"), "position_time"), requests)
+    sightings = snapshot(due.select(*recipient, "reported_time", "ingest_id", "software_version"))
+    releases = latest_firmware(sightings, per_request).select(*per_request, "release")
+    recipients = sightings.select(*recipient, "reported_time").distinct()
     documents = (
-        drop_copies(positions, "ingest_id")
-        .join(sightings.select("ingest_id").distinct(), "ingest_id", "left_semi")
-        .select("vehicle_id", "position_time", *_POSITION_VALUES, document().alias("document"))
+        data.positions_spanning(sightings)
+        .select(*second, *_POSITION_VALUES, document().alias("document"))
+        .repartition(*second)
         .distinct()
     )
     return (
-        reported(documents)
-        .join(releases, ["request_id", "vehicle_id"])
+        documents.join(recipients.join(releases, per_request), second)
         .withColumns(
             {
                 "event_time": iso_text("position_time"),

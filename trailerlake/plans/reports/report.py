@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trailerlake.execution import materialize, snapshot
 from trailerlake.functions.lists import Value
@@ -53,6 +54,8 @@ def xml_files(root_tag: str, row_tag: str) -> dict[str, str]:
         "rootTag": root_tag,
         "rowTag": row_tag,
         "indent": "",
+        # The tags are fixed by the layouts, so checking them again in every row would find nothing.
+        "validateName": "false",
         "compression": "gzip",
     }
 
@@ -130,6 +133,15 @@ class ReportData:
         scope, days = self.requested_scope(requests)
         return _within(sent_on(self.positions, days), scope)
 
+    def positions_spanning(self, rows: DataFrame) -> DataFrame:
+        """The positions from the first to the last `position_time` of each vehicle-day in rows."""
+        by_day = rows.groupBy("vehicle_id", F.to_date("position_time").alias("day"))
+        spans = snapshot(
+            by_day.agg(F.min("position_time").alias("since"), F.max("position_time").alias("until"))
+        )
+        on_days = sent_on(self.positions, DaySet.of(spans, "day")).join(spans, VEHICLE_DAY)
+        return on_days.where("position_time BETWEEN since AND until").drop("since", "until")
+
 
 def _within(rows: DataFrame, scope: DataFrame) -> DataFrame:
     keys = [name for name in VEHICLE_DAY if name in scope.columns]
