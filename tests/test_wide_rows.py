@@ -59,3 +59,11 @@ def test_a_reported_document_is_shuffled_once_however_many_requests_get_it(clust
     rows = MONITORING_REPORT.build(data.table("report_requests"), ReportData(data))
     assert 20 <= rows_shuffled(rows, "TirePressure") <= 21
     assert len(rows.collect()) == 60
+
+
+def test_detail_tasks_grow_with_the_trip_positions_in_whole_waves(spark, fleet):
+    cores = spark.sparkContext.defaultParallelism
+    tagged = tagged_timeline(fleet.positions, *sensors.DETAIL_INPUTS)
+    for positions, waves in ((0, 1), (2 * cores * sensors.DETAIL_POSITIONS_PER_TASK + 1, 3)):
+        plan = plan_of(sensors.sensor_details(tagged, positions))
+        assert f", {waves * cores}), REPARTITION_BY_NUM" in plan

@@ -87,7 +87,9 @@ class TripRun:
 
     def write_sensor_details(self, positions: DataFrame) -> VersionedTable:
         """The wide table of the tire slots, cargo probes and asset slots in the run's positions."""
-        rows = sensors.sensor_details(sensors.with_detail_inputs(self._tagged, positions))
+        trips = segments.trips_of(self._trip_days)
+        (count,) = trips.selectExpr("zeroifnull(sum(position_count))").first()
+        rows = sensors.sensor_details(sensors.with_detail_inputs(self._tagged, positions), count)
         table = trip_detail_table(self._store)
         table.replace_partitions(rows, self._days, arranged=True)
         return table

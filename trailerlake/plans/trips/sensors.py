@@ -5,6 +5,8 @@ The functions take a timeline of the `SENSOR_INPUTS` that is tagged with its tri
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +44,9 @@ DETAIL_INPUTS = (
     "gnss_altitude",
 )
 
+# A task turns at most about this many trip positions into detail rows.
+DETAIL_POSITIONS_PER_TASK = 100_000
+
 # Time of day, payload and slot in one number, which keeps the aggregations hash-based.
 _READ_ORDER = (
     "shiftleft(unix_seconds(position_time) % 86400, 44) + shiftleft(bigint(payload_no), 22)"
@@ -61,16 +66,20 @@ def with_detail_inputs(tagged: DataFrame, positions: DataFrame) -> DataFrame:
     return first_per_key(sent.join(trip_rows, second), second, ["ingest_id"]).drop("ingest_id")
 
 
-def sensor_details(tagged: DataFrame) -> DataFrame:
+def sensor_details(tagged: DataFrame, trip_positions: int) -> DataFrame:
     """At each trip position, every tire slot combined with every cargo probe and asset slot.
 
     This needs the `DETAIL_INPUTS` and gives about 144 rows per position. They are made last, from
     rows that are already spread evenly and sorted for writing, so they never pass a shuffle.
+    Spark would size the tasks by the few bytes that go in, so their number is taken from that of
+    the `trip_positions`, in whole waves that leave no core idle.
     """
+    cores = tagged.sparkSession.sparkContext.defaultParallelism
+    waves = max(math.ceil(trip_positions / (cores * DETAIL_POSITIONS_PER_TASK)), 1)
     order = ("day", "vehicle_id", "position_time")
     return (
         on_trips(tagged)
-        .repartitionByRange(*order)
+        .repartitionByRange(waves * cores, *order)
         .sortWithinPartitions(*order)
         .withColumn("tpm", F.explode_outer("payload_tpm.content"))
         .withColumn("slot", F.explode_outer("tpm.sensors"))
