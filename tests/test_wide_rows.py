@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import position, request, tires, vehicle
-from tests.comparison import plan_of, values
+from tests.comparison import assert_same_rows, plan_of, values
 from tests.shuffles import rows_shuffled
 from trailerlake.plans.monitoring.queries import monitoring_document
+from trailerlake.plans.positions import jobs as loading
 from trailerlake.plans.reports.monitoring import MONITORING_REPORT
 from trailerlake.plans.reports.report import ReportData
 from trailerlake.plans.trips import sensors
@@ -67,3 +68,19 @@ def test_detail_tasks_grow_with_the_trip_positions_in_whole_waves(spark, fleet):
     for positions, waves in ((0, 1), (2 * cores * sensors.DETAIL_POSITIONS_PER_TASK + 1, 3)):
         plan = plan_of(sensors.sensor_details(tagged, positions))
         assert f", {waves * cores}), REPARTITION_BY_NUM" in plan
+
+
+def test_a_load_shuffles_only_the_copied_position_before_the_write(cluster, store, fleet):
+    data, table = Dataset(cluster, fleet.folder), loading.position_table(store)
+    rows = loading.unloaded_rows(table, data.positions, data.vehicles)
+    assert 1 <= rows_shuffled(rows, "pressure") <= 2
+    assert rows.count() == 20
+
+
+def test_a_register_too_large_to_broadcast_loads_the_same_rows(store, fleet, monkeypatch):
+    early = fleet.table("positions").where("minute(data_insert) < 5")
+    table = loading.load_landed_positions(store, early, fleet.vehicles)
+    broadcast = loading.unloaded_rows(table, fleet.positions, fleet.vehicles)
+    monkeypatch.setattr(loading, "MAX_BROADCAST_VEHICLES", 0)
+    assert_same_rows(loading.unloaded_rows(table, fleet.positions, fleet.vehicles), broadcast)
+    assert values(broadcast, "zone_slug") == ["Europe-Paris"] * 15

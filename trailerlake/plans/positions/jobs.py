@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trailerlake.execution import cached, side_by_side
 from trailerlake.functions.lists import null_if_empty
 from trailerlake.operators.ranking import drop_copies
+from trailerlake.operators.repeats import split_repeats
 from trailerlake.periods import DayRange, DaySet
 from trailerlake.plans.positions.facts import firmware_sightings, unusable_rows
 from trailerlake.plans.positions.staging import staged_positions
@@ -34,6 +35,9 @@ from trailerlake.streaming.runner import start_stream
 _FIRST_LINE_ID = -(2**63)
 _LINE_BITS = 33
 
+# The time zones of a register up to this size are sent to every executor.
+MAX_BROADCAST_VEHICLES = 1_000_000
+
 
 def position_table(store: Store) -> VersionedTable:
     """The table that the batch jobs read, by local day and time zone."""
@@ -90,16 +94,26 @@ def load_landed_positions(store: Store, landed: DataFrame, vehicles: DataFrame)
 def unloaded_rows(table: VersionedTable, positions: DataFrame, vehicles: DataFrame) -> DataFrame:
     """The positions that the table lacks, once each and ready to be stored.
 
-    Only ids go through the joins with the register and with the stored days that can hold them. So
-    the nested rows are shuffled just once here, and never by vehicle.
+    Nested rows are shuffled here only if their id may be repeated or stored already. With a
+    register too large to broadcast all of them are, but just once, and never by vehicle.
     """
-    ids = drop_copies(positions.select("ingest_id", "vehicle_id"), "ingest_id")
+    loaded = None
     if table.partitions():
         nearby = table.read(DaySet.of(positions, "day").widen(1, 1)).select("ingest_id")
         loaded = nearby.where(within_reach(positions, ["ingest_id"]))
-        ids = ids.join(loaded, "ingest_id", "left_anti")
-    zones = with_time_zone(ids, vehicles).drop("vehicle_id")
-    return in_local_time(drop_copies(for_storage(positions), "ingest_id").join(zones, "ingest_id"))
+
+    def unloaded(rows: DataFrame) -> DataFrame:
+        once = drop_copies(rows, "ingest_id")
+        return once if loaded is None else once.join(loaded, "ingest_id", "left_anti")
+
+    rows = for_storage(positions).where("ingest_id IS NOT NULL")
+    if vehicles.count() > MAX_BROADCAST_VEHICLES:
+        zones = with_time_zone(unloaded(rows.select("ingest_id", "vehicle_id")), vehicles)
+        located = drop_copies(rows, "ingest_id").join(zones.drop("vehicle_id"), "ingest_id")
+    else:
+        new, suspects = split_repeats(rows, ["ingest_id"], loaded)
+        located = with_time_zone(new.unionByName(unloaded(suspects)), F.broadcast(vehicles))
+    return in_local_time(located.selectExpr("ingest_id", "* EXCEPT (ingest_id)"))
 
 
 def record_firmware(store: Store, positions: DataFrame) -> None:
