@@ -10,6 +10,7 @@ from tests.comparison import assert_same_rows, plan_of, values
 from tests.shuffles import rows_shuffled
 from trailerlake.plans.monitoring.queries import monitoring_document
 from trailerlake.plans.positions import jobs as loading
+from trailerlake.plans.positions.staging import staged_positions
 from trailerlake.plans.reports.monitoring import MONITORING_REPORT
 from trailerlake.plans.reports.report import ReportData
 from trailerlake.plans.trips import sensors
@@ -84,3 +85,9 @@ def test_a_register_too_large_to_broadcast_loads_the_same_rows(store, fleet, mon
     monkeypatch.setattr(loading, "MAX_BROADCAST_VEHICLES", 0)
     assert_same_rows(loading.unloaded_rows(table, fleet.positions, fleet.vehicles), broadcast)
     assert values(broadcast, "zone_slug") == ["Europe-Paris"] * 15
+
+
+def test_staging_shuffles_only_the_copied_position(fleet):
+    staged = staged_positions(fleet.local_positions, fleet.vehicles, ["ZERO"], fleet.insert_days)
+    assert 1 <= rows_shuffled(staged, "pressure") <= 2
+    assert staged.count() == 20

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailerlake.execution import snapshot
-from trailerlake.operators.ranking import drop_copies
+from trailerlake.operators.repeats import drop_rare_copies
 from trailerlake.periods import DayRange
 from trailerlake.sources.positions import LOOK_BACK_DAYS, taken_by_runs
 
@@ -32,10 +32,11 @@ def staged_positions(
         .join(in_buckets.select("vehicle_id", "gmt_bucket"), "vehicle_id")
     )
     in_reach = insert_days.widen(LOOK_BACK_DAYS, STAGING_LOOK_AHEAD_DAYS).holds("local_day")
-    whole_days = local_positions.where(in_reach).join(touched, ["vehicle_id", "local_day"])
+    once_each = drop_rare_copies(local_positions.where(in_reach), "ingest_id")
+    whole_days = once_each.join(touched, ["vehicle_id", "local_day"])
     known = whole_days.where("insert_day <= array_max(run_days)")
     later_runs = F.expr("filter(run_days, run_day -> run_day >= insert_day)")
-    return drop_copies(known, "ingest_id").withColumn("run_days", later_runs)
+    return known.withColumn("run_days", later_runs)
 
 
 def per_run(staged: DataFrame) -> DataFrame:
