@@ -5,9 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.builders import position, request, tires, vehicle
+from tests.builders import at, payloads, position, request, tires, vehicle
 from tests.comparison import assert_same_rows, plan_of, values
 from tests.shuffles import rows_shuffled
+from trailerlake.periods import ONE_DAY
+from trailerlake.plans.bi.tables import sensor_rows
+from trailerlake.plans.bi.windows import Windows
 from trailerlake.plans.monitoring.queries import monitoring_document
 from trailerlake.plans.positions import jobs as loading
 from trailerlake.plans.positions.staging import staged_positions
@@ -91,3 +94,19 @@ def test_staging_shuffles_only_the_copied_position(fleet):
     staged = staged_positions(fleet.local_positions, fleet.vehicles, ["ZERO"], fleet.insert_days)
     assert 1 <= rows_shuffled(staged, "pressure") <= 2
     assert staged.count() == 20
+
+
+def test_sensor_rows_are_distinct_and_compared_only_within_shared_seconds(dataset):
+    def wsn(*temperatures: int) -> dict:
+        assets = [{"id": 9, "status": status} for status in ("active", "lost")]
+        return {"vid": assets, "tes": [{"temperature": value} for value in temperatures], "dos": []}
+
+    alone = [position(f"05 10:0{n}:00", payload_wsn=payloads(wsn(1, 1))) for n in range(10)]
+    shared = [
+        position("05 11:00:00", payload_wsn=payloads(wsn(2, 3), wsn(3, 4))),
+        position("05 11:00:00", payload_wsn=payloads(wsn(4, 5))),
+    ]
+    data = ReportData(dataset(positions=alone + shared, vehicles=[vehicle()]))
+    rows = sensor_rows(data, Windows(at("05 00:00:00"), ONE_DAY))
+    assert rows_shuffled(rows, "probe_temperature") == 4
+    assert values(rows, "probe_temperature") == [1] * 10 + [2, 3, 4, 5]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailerlake.functions.lists import first_payload, named_columns
+from trailerlake.functions.lists import first_payload, named_columns, project
+from trailerlake.operators.repeats import split_repeats
 from trailerlake.plans.bi.windows import Windows
 from trailerlake.plans.monitoring.document import single_values
 from trailerlake.plans.monitoring.parts import BATTERY_SOURCE, MAIN_SOURCE, PERCENT_PER_CHARGE_LEVEL
@@ -36,6 +37,12 @@ _MONITORING_VALUES = {
 }
 MONITORING_OVERVIEW = (*_DEVICE_COLUMNS, "release", *_MONITORING_VALUES)
 
+_SENSOR_FIELDS = {
+    "vid": ("index", "id", "tag", "battery_status"),
+    "tes": ("index", "temperature", "battery_status"),
+    "dos": ("index", "status", "counter", "battery_status"),
+}
+
 STATUS_OVERVIEW = (
     *TRIP_OVERVIEW,
     "sensor_id",
@@ -98,10 +105,23 @@ def monitoring_rows(data: ReportData, windows: Windows) -> DataFrame:
 
 
 def sensor_rows(data: ReportData, windows: Windows) -> DataFrame:
-    """Every combination of an asset, a probe and a door within each wireless-sensor payload."""
+    """Every combination of an asset, a probe and a door within each wireless-sensor payload.
+
+    Only payloads of the same vehicle and second can have a row in common, so only theirs are
+    compared.
+    """
+    second = ["vehicle_id", "position_time"]
+    positions = _customer_positions(data, windows)
+    payloads = positions.selectExpr(*second, "inline_outer(payload_wsn.content)")
+    alone, suspects = split_repeats(payloads, second)
+    return _sensor_combinations(alone).unionByName(_sensor_combinations(suspects).distinct())
+
+
+def _sensor_combinations(payloads: DataFrame) -> DataFrame:
+    """The combinations within one payload are distinct, because the entries of each list are."""
+    lists = {name: F.array_distinct(project(name, *kept)) for name, kept in _SENSOR_FIELDS.items()}
     return (
-        _customer_positions(data, windows)
-        .selectExpr("vehicle_id", "position_time", "inline_outer(payload_wsn.content)")
+        payloads.withColumns(lists)
         .withColumn("asset", F.explode_outer("vid"))
         .withColumn("probe", F.explode_outer("tes"))
         .withColumn("door", F.explode_outer("dos"))
@@ -120,7 +140,6 @@ def sensor_rows(data: ReportData, windows: Windows) -> DataFrame:
             "door.counter AS door_counter",
             "door.battery_status AS door_battery",
         )
-        .distinct()
     )
 
 
