@@ -1,4 +1,4 @@
-"""Counting the rows that a plan really shuffles."""
+"""Counting what a plan really shuffles and sorts."""
 
 from __future__ import annotations
 
@@ -17,6 +17,15 @@ def rows_shuffled(frame: DataFrame, field: str) -> int:
     )
 
 
+def sorts_of(frame: DataFrame, field: str) -> int:
+    """Run a small frame, and count its sorts of rows that carry the named field."""
+    frame.collect()
+    return sum(
+        step.nodeName() == "Sort" and f"{field}:" in step.schema().catalogString()
+        for step in _steps(frame._jdf.queryExecution().executedPlan())
+    )
+
+
 def _steps(step) -> Iterator:
     yield step
     if step.nodeName() == "AdaptiveSparkPlan":

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.builders import at, payloads, position, request, tires, vehicle
 from tests.comparison import assert_same_rows, plan_of, values
-from tests.shuffles import rows_shuffled
-from trailerlake.periods import ONE_DAY
+from tests.shuffles import rows_shuffled, sorts_of
+from trailerlake.periods import CLOCK_DAYS, ONE_DAY
 from trailerlake.plans.bi.tables import sensor_rows
 from trailerlake.plans.bi.windows import Windows
 from trailerlake.plans.monitoring.queries import monitoring_document
@@ -17,10 +20,11 @@ from trailerlake.plans.positions.staging import staged_positions
 from trailerlake.plans.reports.monitoring import MONITORING_REPORT
 from trailerlake.plans.reports.report import ReportData
 from trailerlake.plans.trips import sensors
-from trailerlake.plans.trips.jobs import run_inputs
+from trailerlake.plans.trips.jobs import TripRun, run_inputs, trip_detail_table
 from trailerlake.plans.trips.segments import MOTION, tagged_timeline
 from trailerlake.sources.dataset import Dataset
 from trailerlake.sources.positions import timeline
+from trailerlake.sources.tables import Store
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +53,28 @@ def test_trip_details_fetch_the_first_arrival_of_each_second_in_one_shuffle(clus
     assert values(pressures, "pressure") == [0, 2, 4]
 
 
+def test_the_detail_job_shuffles_and_sorts_the_sensor_lists_once(cluster, fleet, monkeypatch):
+    positions, store, written = Dataset(cluster, fleet.folder).positions, Store.scratch(cluster), []
+    table = trip_detail_table(store)
+    monkeypatch.setattr(table, "replace_partitions", lambda rows, *_, **__: written.append(rows))
+    TripRun(store, timeline(positions, *run_inputs()), CLOCK_DAYS).write_sensor_details(positions)
+    (rows,) = written
+    assert rows_shuffled(rows, "pressure") == 21
+    assert sorts_of(rows, "pressure") == 1
+    assert values(rows, "pressure") == list(range(20))
+
+
+def test_detail_tasks_share_a_busy_vehicle_evenly_and_write_to_few_days(spark, dataset):
+    cores, days = spark.sparkContext.defaultParallelism, (5, 6, 7)
+    seconds = [timedelta(seconds=n) for n in range(4 * cores)]
+    sent = [position(at(f"0{day} 10:00:00") + second, MOTION) for day in days for second in seconds]
+    positions = dataset(positions=sent).positions
+    rows = sensors.sensor_details(tagged_timeline(positions), len(sent), positions)
+    placed = rows.selectExpr("spark_partition_id() AS task", "day").collect()
+    assert Counter(task for task, _ in placed) == dict.fromkeys(range(cores), 12)
+    assert len(set(placed)) < cores + len(days)
+
+
 def test_the_timeline_that_the_trip_chain_caches_holds_no_tire_lists(fleet):
     assert "payload_tpm" not in plan_of(timeline(fleet.positions, *run_inputs()))
 

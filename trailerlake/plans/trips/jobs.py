@@ -89,7 +89,7 @@ class TripRun:
         """The wide table of the tire slots, cargo probes and asset slots in the run's positions."""
         trips = segments.trips_of(self._trip_days)
         (count,) = trips.selectExpr("zeroifnull(sum(position_count))").first()
-        rows = sensors.sensor_details(sensors.with_detail_inputs(self._tagged, positions), count)
+        rows = sensors.sensor_details(self._tagged, count, positions)
         table = trip_detail_table(self._store)
         table.replace_partitions(rows, self._days, arranged=True)
         return table

@@ -6,10 +6,12 @@ The functions take a timeline of the `SENSOR_INPUTS` that is tagged with its tri
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailerlake.execution import snapshot
 from trailerlake.functions.aggregates import first_known, last_known
 from trailerlake.functions.lists import first_payload, nulls_last_key
 from trailerlake.functions.numbers import hex_text
@@ -46,6 +48,7 @@ DETAIL_INPUTS = (
 
 # A task turns at most about this many trip positions into detail rows.
 DETAIL_POSITIONS_PER_TASK = 100_000
+_DETAIL_ORDER = ("day", "vehicle_id", "position_time")
 
 # Time of day, payload and slot in one number, which keeps the aggregations hash-based.
 _READ_ORDER = (
@@ -54,33 +57,39 @@ _READ_ORDER = (
 )
 
 
-def with_detail_inputs(tagged: DataFrame, positions: DataFrame) -> DataFrame:
+def with_detail_inputs(
+    tagged: DataFrame, positions: DataFrame, trip_positions: int = 0
+) -> DataFrame:
     """The trip rows of any tagged timeline, with the `DETAIL_INPUTS` of the positions behind it.
 
     The sensor lists are most of a position. Fetched this late they pass one shuffle, instead of
-    all those that make the timeline and tag it.
+    all those that make the timeline and tag it. Its tasks are sized by the `trip_positions`, and
+    a hash join drops all other positions before the only sort, so that it fits in memory.
     """
-    second = ["vehicle_id", "position_time"]
+    second = [*_DETAIL_ORDER, "_task"]
     trip_rows = on_trips(tagged).select(*TRIP, "end_time", "position_time")
-    sent = positions.selectExpr(*second, "ingest_id", *DETAIL_INPUTS)
-    return first_per_key(sent.join(trip_rows, second), second, ["ingest_id"]).drop("ingest_id")
+    sent = positions.selectExpr(*_DETAIL_ORDER, "ingest_id", *DETAIL_INPUTS)
+    spread = _detail_tasks(trip_rows, trip_positions)
+    arrivals = spread(sent).join(spread(trip_rows).hint("shuffle_hash"), second)
+    return first_per_key(arrivals, second, ["ingest_id"]).drop("ingest_id", "_task")
 
 
-def sensor_details(tagged: DataFrame, trip_positions: int) -> DataFrame:
+def sensor_details(
+    tagged: DataFrame, trip_positions: int, positions: DataFrame | None = None
+) -> DataFrame:
     """At each trip position, every tire slot combined with every cargo probe and asset slot.
 
-    This needs the `DETAIL_INPUTS` and gives about 144 rows per position. They are made last, from
-    rows that are already spread evenly and sorted for writing, so they never pass a shuffle.
-    Spark would size the tasks by the few bytes that go in, so their number is taken from that of
-    the `trip_positions`, in whole waves that leave no core idle.
+    The `DETAIL_INPUTS` are fetched from the `positions`; without those, `tagged` must hold them.
+    A position gives about 144 rows. They are made last, from rows that are already spread evenly
+    and sorted for writing, so they never pass a shuffle.
     """
-    cores = tagged.sparkSession.sparkContext.defaultParallelism
-    waves = max(math.ceil(trip_positions / (cores * DETAIL_POSITIONS_PER_TASK)), 1)
-    order = ("day", "vehicle_id", "position_time")
+    if positions is None:
+        spread = _detail_tasks(on_trips(tagged), trip_positions)
+        rows = spread(on_trips(tagged))
+    else:
+        rows = with_detail_inputs(tagged, positions, trip_positions)
     return (
-        on_trips(tagged)
-        .repartitionByRange(waves * cores, *order)
-        .sortWithinPartitions(*order)
+        rows.sortWithinPartitions(*_DETAIL_ORDER)
         .withColumn("tpm", F.explode_outer("payload_tpm.content"))
         .withColumn("slot", F.explode_outer("tpm.sensors"))
         .withColumn("wsn", F.explode_outer(F.arrays_zip("probe_lists", "asset_lists")))
@@ -209,6 +218,34 @@ def with_sensor_lists(trips: DataFrame, tagged: DataFrame) -> DataFrame:
     return trips
 
 
+def _detail_tasks(trip_rows: DataFrame, trip_positions: int) -> Callable[[DataFrame], DataFrame]:
+    """A shuffle that sends each row to the `_task` that writes its vehicle and second.
+
+    Spark would size the tasks by the few bytes that go in, so their number is taken from that of
+    the `trip_positions`, in whole waves that leave no core idle. The days are laid end to end, each
+    with one place per trip row, and cut into equal stretches, so a task writes to few days. Unlike
+    sampled ranges, these are the same for both sides of a join.
+    """
+    cores = trip_rows.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(math.ceil(trip_positions / (cores * DETAIL_POSITIONS_PER_TASK)), 1)
+    # One row per day, and the units' clocks reach fewer than 50,000 days.
+    places = trip_rows.groupBy("day").agg(
+        F.expr("count(*) AS _places"),
+        F.expr("sum(count(*)) OVER (ORDER BY day) - count(*) AS _first_place"),
+        F.expr("sum(count(*)) OVER () AS _all_places"),
+    )
+    days = F.broadcast(snapshot(places))
+    # A vehicle moves on one place a second, so even the busiest one adds only a row to each.
+    place = "_first_place + pmod(hash(vehicle_id) + unix_seconds(position_time), _places)"
+    task = f"int(({place}) * {tasks} DIV _all_places) AS _task"
+
+    def spread(rows: DataFrame) -> DataFrame:
+        placed = rows.join(days, "day").selectExpr(*rows.columns, task)
+        return placed.repartitionById(tasks, "_task")
+
+    return spread
+
+
 def _wireless_entries(tagged: DataFrame, lists: str) -> DataFrame:
     return (
         on_trips(tagged)
